@@ -1,15 +1,25 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each lies in a `sql` folder beside the code of its query. They are written for clarity and not for
-speed, and the tests hold the Spark jobs to them. `${name}` stands for the rows of another one.
+speed, and the tests hold the Spark jobs to them. A statement can use these placeholders:
+
+- `${name}` for the rows of another statement, and `${name 2021-07-25}` for those on a run day;
+- `${run_day}` and `${run_key}` for the run day as a date and as a yyyymmdd number.
+
+The daily report and its blocks are stated for any run day, all others for the pinned one.
 """
 
 from __future__ import annotations
 
 import re
+from datetime import date
 from functools import cache
 from pathlib import Path
 
+from daybook.report_calendar import PINNED_RUN_DAY
+
+_PLACEHOLDER = re.compile(r"\$\{(?P<name>\w+)(?: (?P<day>[\d-]+))?\}")
+
 
 @cache
 def _files() -> dict[str, Path]:
@@ -20,7 +30,14 @@ def has_definition(name: str) -> bool:
     return name in _files()
 
 
-def definition(name: str) -> str:
+def definition(name: str, run_day: date = PINNED_RUN_DAY) -> str:
     """One self-contained statement over views named like the source tables."""
-    text = _files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{definition(used[1])})", text)
+    values = {"run_day": f"DATE '{run_day}'", "run_key": f"{run_day:%Y%m%d}"}
+
+    def fill(placeholder: re.Match[str]) -> str:
+        used, day = placeholder["name"], placeholder["day"]
+        if used in values:
+            return values[used]
+        return f"(\n{definition(used, date.fromisoformat(day) if day else run_day)})"
+
+    return _PLACEHOLDER.sub(fill, _files()[name].read_text(encoding="utf-8"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spans of the calendar, as `trunc` names them. A week begins on Monday.
+CALENDAR_GRAINS = ("week", "month", "quarter", "year")
+
 
 def day_of(timestamp: str | Column) -> Column:
     """The calendar date of a wall-clock timestamp."""
@@ -17,8 +20,18 @@ def month_of(day: str | Column) -> Column:
 
 
 def month_number(day: str | Column) -> Column:
-    """Months since year 0, so that consecutive months differ by one."""
-    return F.year(day) * 12 + F.month(day) - 1
+    """Months since January 1970, so that consecutive months differ by one."""
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def month_from_number(number: str | Column) -> Column:
+    """The first day of the month with this `month_number`."""
+    return F.add_months(F.date_from_unix_date(F.lit(0)), number)
+
+
+def month_key(day: str | Column) -> Column:
+    """A date's month as a yyyymm number, 0 for null. Stored tables are split by it."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
 def next_year(day: str | Column) -> Column:
@@ -26,11 +39,16 @@ def next_year(day: str | Column) -> Column:
     return F.add_months(day, 12)
 
 
+def each_day(first: str | Column, last: str | Column) -> Column:
+    """A generator of the dates from `first` through `last`."""
+    numbers = F.sequence(F.unix_date(first), F.unix_date(last))
+    return F.explode(F.transform(numbers, F.date_from_unix_date))
+
+
 def date_from_key(key: Column) -> Column:
     """The date that an eight-digit yyyymmdd number names, or null if it names none."""
     year, month, day = F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100
-    epoch = F.date_from_unix_date(F.lit(0))
-    month_start = F.add_months(epoch, ((year - 1970) * 12 + month - 1).cast("int"))
+    month_start = month_from_number(((year - 1970) * 12 + month - 1).cast("int"))
     candidate = F.date_add(month_start, day - 1)
     # A day that the month lacks runs over into a neighbouring month and changes its number.
     is_real = year.between(1000, 9999) & month.between(1, 12) & (F.dayofmonth(candidate) == day)

@@ -60,7 +60,7 @@ def payment_status() -> Column:
 
 
 def is_annual() -> Column:
-    """Whether the plan's name is anything followed by "annual"; the bare word is not. Never null."""
+    """Whether the plan's name is something followed by "annual", not the bare word. Never null."""
     plan = F.col("initial_plan")
     return plan.isNotNull() & plan.endswith("annual") & (plan != "annual")
 

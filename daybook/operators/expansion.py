@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -29,17 +30,24 @@ def fan_out(rows: DataFrame, roles: Sequence[Role]) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(*options))).where("_applies").drop("_applies")
 
 
-def repeat_rows(rows: DataFrame, copies: str, cluster_by: Sequence[str]) -> DataFrame:
+def any_role(roles: Sequence[Role]) -> Column:
+    """Whether `fan_out` would keep a row at all; a filter to apply ahead of costly joins."""
+    return reduce(operator.or_, (applies for applies, _ in roles))
+
+
+def repeat_rows(rows: DataFrame, copies: str, identity: Sequence[str]) -> DataFrame:
     """Each row as often as its positive `copies` column says, numbered from 0 in `copy_index`.
 
-    It undoes a `groupBy().count()`. The work is dealt out in chunks before any copy is made, so a
-    row with a huge count fills neither one array nor one task. Other rows that agree in
-    `cluster_by` end up together, as far as they fit a partition.
+    It undoes a `groupBy().count()`. The work is dealt out in chunks, by the `identity` columns,
+    before any copy is made, so a row with a huge count fills neither one array nor one task.
     """
     last = F.col(copies) - 1
-    chunks = rows.withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))))
+    chunk_starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_from", F.explode(chunk_starts))
+    # Chunks are tiny until unfolded; a stated number of tasks keeps them from being coalesced.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = chunks.repartition(tasks, *identity, "_from")
     indexes = F.sequence("_from", F.least(F.col("_from") + (COPIES_PER_CHUNK - 1), last))
-    dealt = chunks.hint("rebalance", *cluster_by, "_from")
     return dealt.withColumn("copy_index", F.explode(indexes)).drop("_from", copies)
 
 

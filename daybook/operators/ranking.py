@@ -1,12 +1,33 @@
-"""First, previous and top rows of groups, without sorting a large group in one task."""
+"""Window functions over groups of any size.
+
+A window sorts each group in one task. These operators do that for ordinary keys only. The rows of
+the keys in `hot` take a longer way to the same result, on which they never meet in one task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.expansion import repeat_rows
+from daybook.operators.series import running_sum
+from daybook.operators.skew import is_hot
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _route(rows: DataFrame, key: str, hot: Sequence, ordinary: Step, spread: Step) -> DataFrame:
+    if not hot:
+        return ordinary(rows)
+    crowded = is_hot(key, hot)
+    return ordinary(rows.where(~crowded)).unionByName(spread(rows.where(crowded)))
+
+
+def _position(within: Sequence[str | Column], order: Sequence[Column]) -> Column:
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
@@ -16,51 +37,81 @@ def top_per_group(
     Spark applies the limit within each input partition before the shuffle, so a group's task
     receives at most `count` rows from each.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+    return rows.withColumn(rank, _position(keys, order)).where(F.col(rank) <= count)
 
 
-def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
+def flag_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str, hot: Sequence
+) -> DataFrame:
     """All rows, with `flag` true on exactly one first row of each group. Nulls group together.
 
-    A group first finds one leader per input partition. Only these leaders then meet in one task,
-    while the other rows stay apart.
+    `hot` holds values of the first key. Such a group finds one leader per input partition, and
+    only these leaders are then compared.
     """
 
-    def leads(*within: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order)) == 1
+    def ordinary(part: DataFrame) -> DataFrame:
+        return part.withColumn(flag, _position(keys, order) == 1)
+
+    def spread(part: DataFrame) -> DataFrame:
+        piece, leader = F.col("_piece"), F.col("_leader")
+        return (
+            part.withColumn("_piece", F.spark_partition_id())
+            .withColumn("_leader", _position([*keys, piece], order) == 1)
+            .withColumn(flag, leader & (_position([*keys, F.when(~leader, piece)], order) == 1))
+            .drop("_piece", "_leader")
+        )
 
-    part, leader = F.col("_part"), F.col("_leader")
-    return (
-        rows.withColumn("_part", F.spark_partition_id())
-        .withColumn("_leader", leads(part))
-        .withColumn(flag, leader & leads(F.when(~leader, part)))
-        .drop("_part", "_leader")
-    )
+    return _route(rows, keys[0], hot, ordinary, spread)
+
+
+def number_rows(
+    rows: DataFrame, key: str, order: Sequence[Column], number: str, hot: Sequence
+) -> DataFrame:
+    """Number the rows of each key from 1. Suits rows that take few different values.
+
+    For a hot key, equal rows are counted first and unfolded afterwards, so only the different
+    ones are sorted.
+    """
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return part.withColumn(number, _position([key], order).cast("long"))
+
+    def spread(part: DataFrame) -> DataFrame:
+        counted = part.groupBy(*part.columns).agg(F.count("*").alias("_copies"))
+        placed = counted.withColumn("_last", running_sum("_copies", [key], *order))
+        return repeat_rows(placed, "_copies", [key, "_last"]).select(
+            *part.columns, (F.col("_last") - F.col("copy_index")).alias(number)
+        )
+
+    return _route(rows, key, hot, ordinary, spread)
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    segments: Sequence[Column],
-    carried: Sequence[str],
+    rows: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str], hot: Sequence
 ) -> DataFrame:
     """Add `previous`, a struct of the `carried` columns of the row before; null on a first row.
 
-    It equals `lag` over the whole group, which `order` must order without ties. Each of
-    `segments`, from fine to coarse and never null, cuts that order into consecutive stretches, for
-    example hours. Rows find their neighbour inside a stretch, and only the two at its ends go on
-    to the next level, so a large group never meets in one task.
+    `order` must have no ties within a key. A hot key is cut into consecutive stretches of about
+    equal size. Rows find their neighbour inside a stretch, and only the two at its ends go on to
+    meet the ends of the other stretches.
     """
-    value, is_end = F.struct(*carried), F.col("_is_end")
-    rows = rows.withColumns({"previous": F.when(F.lit(False), value), "_is_end": F.lit(True)})
-    for level, segment in enumerate([*segments, None]):
-        apart = [] if segment is None else [segment]
-        if level:
-            apart.append(F.when(~is_end, segments[0]))
-        stretch = Window.partitionBy(*keys, *apart).orderBy(*order)
-        before = F.lag(value).over(stretch)
-        at_end = before.isNull() | F.lead(is_end).over(stretch).isNull()
-        rows = rows.withColumns({"previous": F.coalesce("previous", before), "_is_end": is_end & at_end})
-    return rows.drop("_is_end")
+
+    def neighbour(offset: int, *apart: Column) -> Column:
+        stretch = Window.partitionBy(key, *apart).orderBy(*order)
+        return F.lag(F.struct(*carried), offset).over(stretch)
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return part.withColumn("previous", neighbour(1))
+
+    def spread(part: DataFrame) -> DataFrame:
+        piece = F.col("_piece")
+        is_inside = F.isnotnull("previous") & F.isnotnull("_next")
+        return (
+            part.repartitionByRange(F.asc(key), *order)
+            .withColumn("_piece", F.spark_partition_id())
+            .withColumns({"previous": neighbour(1, piece), "_next": neighbour(-1, piece)})
+            .withColumn("previous", F.coalesce("previous", neighbour(1, F.when(is_inside, piece))))
+            .drop("_piece", "_next")
+        )
+
+    return _route(rows, key, hot, ordinary, spread)

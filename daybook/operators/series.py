@@ -7,26 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import each_day
 from daybook.report_calendar import DayRange
 
 
 def fill_days(
-    rows: DataFrame, keys: Sequence[str], day: str, span: DayRange, measures: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], span: DayRange, measures: Sequence[str]
 ) -> DataFrame:
-    """One row for each key and every day of `span`, with measures of 0 on the added days.
+    """One row for each key and every `calendar_date` of `span`, with measures of 0 on added days.
 
     `rows` has at most one row per key and day, all inside `span`. Each row fills the gap before
     it and a key's last row also the rest, so the input is read once and joined with nothing.
     """
-    series = Window.partitionBy(*keys).orderBy(day)
+    day, series = F.col("calendar_date"), Window.partitionBy(*keys).orderBy("calendar_date")
     gap_start = F.coalesce(F.date_add(F.lag(day).over(series), 1), F.lit(span.first))
-    gap_end = F.when(F.lead(day).over(series).isNull(), F.lit(span.last)).otherwise(F.col(day))
+    gap_end = F.when(F.lead(day).over(series).isNull(), F.lit(span.last)).otherwise(day)
     gaps = rows.withColumns({"_from": gap_start, "_to": gap_end})
-    filled = gaps.withColumn("_day", F.explode(F.sequence(F.unix_date("_from"), F.unix_date("_to"))))
-    is_own = F.col("_day") == F.unix_date(day)
-    return filled.select(
+    is_own = F.col("_day") == day
+    return gaps.withColumn("_day", each_day("_from", "_to")).select(
+        F.col("_day").alias("calendar_date"),
         *keys,
-        F.date_from_unix_date("_day").alias(day),
         *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures),
     )
 
@@ -40,3 +40,18 @@ def running_sum(value: str | Column, keys: Sequence[str], *order: str | Column)
 def group_sum(value: str | Column, keys: Sequence[str]) -> Column:
     """The sum of a value over all rows of this row's group."""
     return F.sum(value).over(Window.partitionBy(*keys))
+
+
+def days_earlier(value: str | Column, keys: Sequence[str], days: int) -> Column:
+    """A value that many days earlier in a series without gaps; null before the series begins."""
+    return F.lag(value, days).over(Window.partitionBy(*keys).orderBy("calendar_date"))
+
+
+def active_days(rows: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
+    """Each different `day` of each key, with the key's `previous_day`; null on its first.
+
+    Repeats are removed before the window, so a key with any number of rows sorts one per day.
+    """
+    days = rows.select(*keys, day.alias("day")).distinct()
+    earlier = F.lag("day").over(Window.partitionBy(*keys).orderBy("day"))
+    return days.withColumn("previous_day", earlier)

@@ -1,29 +1,36 @@
-"""Joining a large table in which a few keys, such as null or a placeholder, hold many rows."""
+"""Joins that stay spread over the cluster when a key, such as a placeholder, holds many rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A lookup up to this size on disk is sent to every executor.
+BROADCAST_BYTES = 8 * 1024 * 1024
+# A table below this size on disk is a single task's work anyway and is not probed for hot keys.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
 # A key with about this many rows is spread over several tasks.
 HOT_KEY_ROWS = 100_000
 # The share of rows from which key frequencies are estimated.
 PROBE_FRACTION = 0.001
-# Keys beyond this many hold under 0.1% of the rows each, and are joined in the ordinary way.
+# Keys beyond this many hold under 0.1% of the rows each, and are handled in the ordinary way.
 MAX_HOT_KEYS = 1_000
-# A table below this size on disk is a single task's work anyway and is not probed.
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size of a table, from its files. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of a column, null included, that each hold too many rows.
 
-    The answer only decides how a join is partitioned, never what it returns, so an estimate from
+    The answer only decides how work is partitioned, never what it returns, so an estimate from
     one column is enough.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_TABLE_BYTES:
+    if estimated_bytes(rows) < SMALL_TABLE_BYTES:
         return []
     frequent = (
         rows.select(key)
@@ -37,21 +44,42 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.collect()]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
-    """`rows.join(lookup, key, how)`, with the rows of each hot key split over many tasks.
+def is_hot(key: str, hot: Sequence) -> Column:
+    """Whether a row's key is one of `hot`, which may name null. Never null."""
+    named = F.col(key).isin([value for value in hot if value is not None])
+    return F.when(F.isnull(key), None in hot).otherwise(named)
+
 
-    `lookup` should be aggregated to a few rows per key; only its rows with a hot key are copied,
-    once per salt. The salt comes from a row's input partition, which also splits exact copies of
-    one row and comes out the same when a lost task is run again. Adaptive execution cannot be
-    relied on here: it splits no join whose other side arrives straight from an aggregation.
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str, hot: Sequence
+) -> DataFrame:
+    """`rows.join(other, on, how)`, with the rows of each hot key split over many tasks.
+
+    `hot` holds values of the first key. `other` should have few rows per key; only those with a
+    hot key are copied, once per salt. The salt comes from a row's input partition, which also
+    splits exact copies of one row and comes out the same when a lost task is run again.
+
+    Adaptive execution alone is not enough: it splits no join that reads from an aggregation or
+    whose partitioning is used further on.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
+        raise ValueError(f"a {how} join would return the copies of unmatched rows")
+    keys = [on] if isinstance(on, str) else list(on)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(F.isnotnull(keys[0]))
+        hot = [value for value in hot if value is not None]
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(other, keys, how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = lookup.where(F.isnotnull(key)).withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
+    crowded = is_hot(keys[0], hot)
+    salt = F.when(crowded, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0)))
+    copied = other.where(F.isnotnull(keys[0])).withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a lookup table: by broadcast if its files are small, otherwise by a salted shuffle."""
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how, find_hot_keys(rows, key))

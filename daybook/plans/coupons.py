@@ -7,25 +7,35 @@ from pyspark.sql import functions as F
 
 from daybook.functions.labels import coupon_type
 from daybook.functions.ordering import nulls_high
-from daybook.operators.expansion import repeat_rows
-from daybook.operators.series import running_sum
+from daybook.operators.ranking import number_rows
+from daybook.operators.skew import join_lookup
 from daybook.sources.schemas import SUBSCRIPTION_KEY
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import Source, Warehouse
 
 INVOICE_COLUMNS = ("dim_coupon_key", "dim_date_key", "coupon_type")
 
+# The coupon key of an invoice at the full price. Lower keys are placeholders for "unknown".
+NO_COUPON_KEY = 0
+
 
 def invoice_order() -> Column:
     """Orders invoices by day, undated ones last, then by coupon, then "full free" first."""
     return F.struct(*nulls_high("dim_date_key"), "dim_coupon_key", "coupon_type")
 
 
-def classify_invoices(transactions: DataFrame, coupons: DataFrame) -> DataFrame:
-    """Invoices with a real, known coupon, once per lookup row of that coupon. Works on streams."""
-    # Keys of 0 and below are the lookup's placeholders for "none" and "unknown".
-    real_coupons = coupons.where(F.col("dim_coupon_key") > 0)
-    types = real_coupons.select("dim_coupon_key", coupon_type().alias("coupon_type"))
-    return transactions.join(types, "dim_coupon_key").select(SUBSCRIPTION_KEY, *INVOICE_COLUMNS)
+def coupon_types(coupons: DataFrame) -> DataFrame:
+    """The `coupon_type` of every lookup row that is a real coupon."""
+    real_coupons = coupons.where(F.col("dim_coupon_key") > NO_COUPON_KEY)
+    return real_coupons.select("dim_coupon_key", coupon_type().alias("coupon_type"))
+
+
+def classify_invoices(transactions: DataFrame, coupons: DataFrame, how: str = "inner") -> DataFrame:
+    """Invoices with a real, known coupon, once per lookup row of that coupon.
+
+    With `how="left"` the other invoices stay too, with a null `coupon_type`.
+    """
+    typed = join_lookup(transactions, coupon_types(coupons), "dim_coupon_key", how)
+    return typed.select(SUBSCRIPTION_KEY, *INVOICE_COLUMNS)
 
 
 def first_coupons(invoices: DataFrame) -> DataFrame:
@@ -37,22 +47,10 @@ def first_coupons(invoices: DataFrame) -> DataFrame:
     return earliest.select(SUBSCRIPTION_KEY, *(f"invoice.{name}" for name in INVOICE_COLUMNS))
 
 
-def number_invoices(invoices: DataFrame) -> DataFrame:
-    """Number classified invoices from 1 within each subscription.
-
-    Equal invoices are counted first and unfolded afterwards. A placeholder subscription with any
-    number of invoices thus sorts at most one row per day and coupon.
-    """
-    counted = invoices.groupBy(SUBSCRIPTION_KEY, *INVOICE_COLUMNS).agg(F.count("*").alias("copies"))
-    last_number = running_sum("copies", [SUBSCRIPTION_KEY], invoice_order())
-    numbered = repeat_rows(
-        counted.withColumn("last_number", last_number), "copies", [SUBSCRIPTION_KEY, "last_number"]
-    )
-    invoice_number = F.col("last_number") - F.col("copy_index")
-    return numbered.select(SUBSCRIPTION_KEY, invoice_number.alias("invoice_number"), *INVOICE_COLUMNS)
-
-
-def coupon_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """Every coupon-bearing invoice with its coupon type and its place within the subscription."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    return number_invoices(classify_invoices(warehouse.transactions, warehouse.coupons))
+    warehouse = Warehouse.open(spark, source).check("subscription_transactions", "coupons")
+    invoices = classify_invoices(warehouse.transactions, warehouse.coupons)
+    hot = warehouse.hot_keys("subscription_transactions", SUBSCRIPTION_KEY)
+    numbered = number_rows(invoices, SUBSCRIPTION_KEY, [invoice_order()], "invoice_number", hot)
+    return numbered.select(SUBSCRIPTION_KEY, "invoice_number", *INVOICE_COLUMNS)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.measures import sum_if
 from daybook.operators.expansion import fan_out, stack_measures
 from daybook.plans.daily_subscriptions import subscription_rows
-from daybook.plans.daily_traffic import traffic_facts, traffic_rows
+from daybook.plans.daily_traffic import DayFilter, traffic_facts, traffic_rows
 from daybook.plans.layout import (
     BASE_MEASURES,
     DAILY_MEASURES,
@@ -22,15 +23,21 @@ from daybook.plans.layout import (
     period_roles,
 )
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import Source, Warehouse
 
 REPORT_VIEW = "daily_report"
 
-HEADLINE_KEYS = ("period", "calendar_date", "channel", "geonetwork_country", "has_paying_subscription")
+HEADLINE_KEYS = (
+    "period",
+    "calendar_date",
+    "channel",
+    "geonetwork_country",
+    "has_paying_subscription",
+)
 
 
 def report_rows(
-    warehouse: Warehouse, calendar: ReportCalendar, traffic_days: Sequence[date] | None = None
+    warehouse: Warehouse, calendar: ReportCalendar, traffic_days: DayFilter = F.isnotnull
 ) -> DataFrame:
     """The 42 columns of the report, one row per key; `traffic_days` narrows the traffic side.
 
@@ -38,8 +45,8 @@ def report_rows(
     share a key, so the two sides are stacked without another aggregation.
     """
     warehouse.check()
-    sides = [traffic_rows(warehouse, calendar, traffic_days), subscription_rows(warehouse, calendar)]
-    return stack_measures(sides, BASE_MEASURES).select(
+    traffic = traffic_rows(warehouse, calendar, traffic_days)
+    return stack_measures([traffic, subscription_rows(warehouse, calendar)], BASE_MEASURES).select(
         F.lit(calendar.last_date).alias("last_date"),
         *REPORT_KEYS,
         *measures_by_period(DAILY_MEASURES, LAST_YEAR),
@@ -63,22 +70,37 @@ def fold_periods(report: DataFrame) -> DataFrame:
     )
 
 
-def headline_facts(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
+def headline_facts(
+    warehouse: Warehouse, calendar: ReportCalendar, traffic_days: DayFilter = F.isnotnull
+) -> DataFrame:
     """Rows that sum to the same headline measures as `fold_periods` of the daily report.
 
     Summaries need neither distinct visitors nor the lower channel levels. Leaving them out spares
     the traffic side its two widest shuffles.
     """
+    warehouse.check()
     day = F.col("day")
     traffic = fan_out(
-        traffic_facts(warehouse, calendar, labels=["channel"]),
+        traffic_facts(warehouse, calendar, ["channel"], traffic_days),
         period_roles(day, F.lit(True), calendar.last_year.holds(day)),
     )
-    subscriptions = subscription_rows(warehouse, calendar)
-    sides = stack_measures([traffic, subscriptions], HEADLINE_MEASURES)
+    sides = stack_measures([traffic, subscription_rows(warehouse, calendar)], HEADLINE_MEASURES)
     return sides.select(*HEADLINE_KEYS, *HEADLINE_MEASURES)
 
 
-def daily_report(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def per_measure(facts: DataFrame, keys: Sequence[str | Column], **sums: Column) -> DataFrame:
+    """One row per key and headline `measure_name`, summed under each of the named conditions."""
+    measures = [
+        F.struct(
+            F.lit(measure).alias("measure_name"),
+            *(sum_if(condition, measure).alias(name) for name, condition in sums.items()),
+        )
+        for measure in HEADLINE_MEASURES
+    ]
+    totals = facts.groupBy(*keys).agg(F.array(*measures).alias("_measures"))
+    return totals.select("*", F.inline("_measures")).drop("_measures")
+
+
+def daily_report(spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY) -> DataFrame:
     """Sessions, visitors, signups, starts, first payments and terminations per day and slice."""
-    return build_daily_report(Warehouse.from_folder(spark, data_dir), run_day)
+    return build_daily_report(Warehouse.open(spark, source), run_day)

@@ -6,17 +6,16 @@ stands for, up to three in each period, and one aggregation counts them all.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
 from daybook.functions.labels import BRAINTREE, OTHER_PLATFORMS, is_new_subscription
-from daybook.operators.expansion import Role, fan_out
+from daybook.operators.expansion import Role, any_role, fan_out
+from daybook.operators.skew import join_lookup
 from daybook.plans.layout import PAYMENT_MEASURES, REPORT_KEYS, START_MEASURES, period_roles
 from daybook.plans.subscriptions import (
     annual_counts,
@@ -26,14 +25,22 @@ from daybook.plans.subscriptions import (
     with_labels,
 )
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import NON_TRIVIAL_PAYMENT, PLATFORM, RECURRING_ID, START, TERMINATION
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.schemas import (
+    BILLING_TABLES,
+    NON_TRIVIAL_PAYMENT,
+    PLATFORM,
+    RECURRING_ID,
+    SLICE_LOOKUPS,
+    START,
+    TERMINATION,
+)
+from daybook.sources.warehouse import Source, Warehouse
 
 STARTED, PAID, ENDED = "started", "paid", "ended"
 
 
 def _new_subscription_roles(calendar: ReportCalendar, event: str) -> list[Role]:
-    """The start day decides the periods of both events; a payment is shown on its own day, if any."""
+    """The start day decides the periods of both events; a payment shows on its own day, if any."""
     start_day = day_of(START)
     return period_roles(
         start_day if event == STARTED else day_of(NON_TRIVIAL_PAYMENT),
@@ -55,6 +62,7 @@ def _termination_roles(calendar: ReportCalendar) -> list[Role]:
 
 def _all_records(warehouse: Warehouse) -> DataFrame:
     """Any row can be a start, and a Braintree row is also its own termination."""
+    warehouse.check(*BILLING_TABLES, *SLICE_LOOKUPS)
     return warehouse.subscriptions.withColumns(
         {
             "is_new": is_new_subscription(),
@@ -79,12 +87,11 @@ def _records_and_closings(warehouse: Warehouse) -> DataFrame:
 
 
 def _events(records: DataFrame, warehouse: Warehouse, roles: Sequence[Role]) -> DataFrame:
-    """One row per event, period and pair of lookup rows. An unknown channel or location drops out."""
-    reportable = records.where(reduce(operator.or_, (applies for applies, _ in roles)))
+    """One row per event, period and pair of lookup rows. An unknown channel or place drops out."""
     sliced = (
-        with_labels(reportable, warehouse)
-        .join(warehouse.channels, "dim_channel_key")
-        .join(countries(warehouse), "dim_geo_network_key")
+        with_labels(records.where(any_role(roles)), warehouse)
+        .transform(join_lookup, warehouse.channels, "dim_channel_key")
+        .transform(join_lookup, countries(warehouse), "dim_geo_network_key")
     )
     return fan_out(sliced, roles)
 
@@ -94,76 +101,92 @@ def _blank_zeros(measures: Sequence[str], where: Column) -> dict[str, Column]:
     return {name: F.when(keeps_zero | (F.col(name) > 0), F.col(name)) for name in measures}
 
 
-def _new_subscription_block(
-    warehouse: Warehouse, calendar: ReportCalendar, event: str, measures: Sequence[str]
-) -> DataFrame:
-    events = _events(_all_records(warehouse), warehouse, _new_subscription_roles(calendar, event))
+def _six_measures(events: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """First, returning and all subscriptions per report key, and the annual ones; null for 0."""
     counts = events.groupBy(*REPORT_KEYS).agg(*customer_counts(F.lit(True), measures))
-    return counts.withColumns(annual_counts(measures)).withColumns(_blank_zeros(measures, F.lit(True)))
+    complete = counts.withColumns(annual_counts(measures))
+    return complete.withColumns(_blank_zeros(measures, where=F.lit(True)))
 
 
-def start_rows(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
-    """The six start measures per report key; a count of zero is null."""
-    return _new_subscription_block(warehouse, calendar, STARTED, START_MEASURES)
+def start_events(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
+    """One row per counted start, with its report key."""
+    return _events(_all_records(warehouse), warehouse, _new_subscription_roles(calendar, STARTED))
 
 
-def payment_rows(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
-    """The six payment measures per report key; a count of zero is null."""
-    return _new_subscription_block(warehouse, calendar, PAID, PAYMENT_MEASURES)
+def payment_events(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
+    """One row per counted start, with the report key of its first payment above $1."""
+    return _events(_all_records(warehouse), warehouse, _new_subscription_roles(calendar, PAID))
 
 
-def termination_rows(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
-    """Terminations per report key and platform group."""
-    events = _events(_records_and_closings(warehouse), warehouse, _termination_roles(calendar))
-    return events.groupBy(*REPORT_KEYS, "platform_group").agg(F.count("*").alias("terminations"))
+def termination_events(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
+    """One row per counted termination, with its report key and `platform_group`."""
+    return _events(_records_and_closings(warehouse), warehouse, _termination_roles(calendar))
+
+
+def ends_by_platform() -> list[Column]:
+    """Aggregates that count the terminations among events: `braintree_ends` and `other_ends`."""
+    is_end = F.col("event") == ENDED
+    return [
+        F.count_if(is_end & (F.col("platform_group") == group)).alias(f"{group}_ends")
+        for group in (BRAINTREE, OTHER_PLATFORMS)
+    ]
+
+
+def reported_ends() -> Column:
+    """The report's count under a key: where both platform groups have the same, it takes one."""
+    braintree, other = F.col("braintree_ends"), F.col("other_ends")
+    return F.when(braintree == other, braintree).otherwise(braintree + other)
 
 
 def subscription_rows(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
     """Start, payment and termination measures per report key, as the daily report shows them.
 
-    Two habits of the report are kept because its readers rely on its numbers. Where both platform
-    groups have the same count under a key, only one of them is reported. And a start or payment
-    count of zero is null when no other kind of event shares the key.
+    Two habits of the report are kept because its readers rely on its numbers: terminations follow
+    `reported_ends`, and a start or payment count of zero is null when no other kind of event
+    shares the key.
     """
     roles = [
         *_new_subscription_roles(calendar, STARTED),
         *_new_subscription_roles(calendar, PAID),
         *_termination_roles(calendar),
     ]
-    event, group = F.col("event"), F.col("platform_group")
+    event, events = F.col("event"), F.col("events")
     counts = (
         _events(_records_and_closings(warehouse), warehouse, roles)
         .groupBy(*REPORT_KEYS)
         .agg(
             *customer_counts(event == STARTED, START_MEASURES),
             *customer_counts(event == PAID, PAYMENT_MEASURES),
-            F.count_if((event == ENDED) & (group == BRAINTREE)).alias("braintree_ends"),
-            F.count_if((event == ENDED) & (group == OTHER_PLATFORMS)).alias("other_ends"),
+            *ends_by_platform(),
             F.count("*").alias("events"),
         )
         .withColumns(annual_counts(START_MEASURES) | annual_counts(PAYMENT_MEASURES))
     )
-    braintree, other, events = F.col("braintree_ends"), F.col("other_ends"), F.col("events")
     shown = {
         **_blank_zeros(START_MEASURES, where=events == F.col("total_subs")),
         **_blank_zeros(PAYMENT_MEASURES, where=events == F.col("total_subs_payment")),
-        "terminations": F.when(braintree == other, braintree).otherwise(braintree + other),
+        "terminations": reported_ends(),
     }
     return counts.select(*REPORT_KEYS, *(value.alias(name) for name, value in shown.items()))
 
 
-def daily_starts(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def daily_starts(spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY) -> DataFrame:
     """New subscriptions per start day and slice: first, returning and annual, in both periods."""
-    return start_rows(Warehouse.from_folder(spark, data_dir), ReportCalendar(run_day))
+    events = start_events(Warehouse.open(spark, source), ReportCalendar(run_day))
+    return _six_measures(events, START_MEASURES)
 
 
 def daily_first_payments(
-    spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY
+    spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
 ) -> DataFrame:
     """The same subscriptions as `daily_starts`, on the day they first paid more than $1."""
-    return payment_rows(Warehouse.from_folder(spark, data_dir), ReportCalendar(run_day))
+    events = payment_events(Warehouse.open(spark, source), ReportCalendar(run_day))
+    return _six_measures(events, PAYMENT_MEASURES)
 
 
-def daily_terminations(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def daily_terminations(
+    spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
+) -> DataFrame:
     """Ended subscriptions per day, slice and billing platform group, in both periods."""
-    return termination_rows(Warehouse.from_folder(spark, data_dir), ReportCalendar(run_day))
+    events = termination_events(Warehouse.open(spark, source), ReportCalendar(run_day))
+    return events.groupBy(*REPORT_KEYS, "platform_group").agg(F.count("*").alias("terminations"))

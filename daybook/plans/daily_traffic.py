@@ -1,8 +1,12 @@
-"""The traffic side of the daily report: sessions, visitors and signups."""
+"""The traffic side of the daily report: sessions, visitors and signups.
+
+Sessions and signups become weighted rows of one shape. They then share the join with the
+attributions and one aggregation, whose result serves both periods.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,75 +24,73 @@ from daybook.plans.sessions import (
     rows_of_sessions,
 )
 from daybook.report_calendar import ONE_DAY, PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import CHANNEL_LABELS
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.schemas import CHANNEL_LABELS, SESSION_TABLES, TRAFFIC_TABLES
+from daybook.sources.warehouse import Source, Warehouse
+
+# Says of an event's day whether it is wanted, for callers that need only a part of the report.
+DayFilter = Callable[[Column], Column]
+
+WEIGHTS = ("sessions", "signups")
 
 
 def session_facts(
-    warehouse: Warehouse,
-    calendar: ReportCalendar,
-    labels: Sequence[str] = CHANNEL_LABELS,
-    days: Sequence[date] | None = None,
+    warehouse: Warehouse, calendar: ReportCalendar, wanted: DayFilter = F.isnotnull
 ) -> DataFrame:
-    """Reportable session rows by `day`, labels, country and visitor, weighted in `sessions`.
+    """Reportable session rows with their `day`, country and visitor, weighted in `sessions`.
 
     A row without a session id weighs 0 but still brings its visitor. Only the tracker's day
-    number closes the window, so a few rows are dated on the run day. `days` narrows the facts to
-    the days that a refresh has to recount.
+    number closes the window, so a few rows are dated on the run day.
     """
     day = F.col("date_aest")
-    sessions = warehouse.web_sessions.where(is_tracked(calendar) & (day >= calendar.current.first))
-    channel_rows = warehouse.session_channels
-    if days is not None:
-        sessions = sessions.where(day.isin(days))
-        channel_rows = rows_of_sessions(warehouse, "session_channels", sessions)
-    weight = F.when(F.isnotnull("sessionid"), at_least_once("channel_rows")).otherwise(0)
-    return join_sessions(sessions, attributions(channel_rows, labels), warehouse).select(
-        day.alias("day"), *labels, "geonetwork_country", "fullvisitorid", weight.alias("sessions")
+    in_report = is_tracked(calendar) & (day >= calendar.current.first) & wanted(day)
+    return warehouse.web_sessions.where(in_report).select(
+        "sessionid",
+        day.alias("day"),
+        "geonetwork_country",
+        "fullvisitorid",
+        F.isnotnull("sessionid").cast("long").alias("sessions"),
     )
 
 
 def signup_facts(
-    warehouse: Warehouse,
-    calendar: ReportCalendar,
-    labels: Sequence[str] = CHANNEL_LABELS,
-    days: Sequence[date] | None = None,
+    warehouse: Warehouse, calendar: ReportCalendar, wanted: DayFilter = F.isnotnull
 ) -> DataFrame:
-    """Reportable signups by `day`, labels and country, weighted in `signups`.
+    """Reportable signups by session, `day` and country, weighted in `signups`.
 
-    A signup counts once per tracked session row times channel row of its session. The two large
-    tables are first cut down to sessions with a signup, and all three sides are counted before
-    they meet, so a placeholder id joins as a few rows.
+    A signup counts once per tracked row of its session. Both sides are counted before they meet,
+    so a placeholder id joins as one row per day and one per country.
     """
     day = day_of("signup_date")
-    signups = warehouse.signups.where(calendar.current.holds(day))
-    if days is not None:
-        signups = signups.where(day.isin(days))
+    signups = warehouse.signups.where(calendar.current.holds(day) & wanted(day))
     per_day = signups.groupBy("sessionid", day.alias("day")).agg(F.count("*").alias("signup_rows"))
+    tracked = warehouse.narrowed(web_sessions=warehouse.web_sessions.where(is_tracked(calendar)))
     per_country = (
-        rows_of_sessions(warehouse, "web_sessions", signups)
-        .where(is_tracked(calendar))
+        rows_of_sessions(tracked, "web_sessions", signups)
         .groupBy("sessionid", "geonetwork_country")
         .agg(F.count("*").alias("session_rows"))
     )
-    per_label = attributions(rows_of_sessions(warehouse, "session_channels", signups), labels)
-    weight = F.col("signup_rows") * at_least_once("session_rows") * at_least_once("channel_rows")
-    return (
-        per_day.join(per_country, "sessionid", "left")
-        .join(per_label, "sessionid", "left")
-        .select("day", *labels, "geonetwork_country", weight.alias("signups"))
+    weight = F.col("signup_rows") * at_least_once("session_rows")
+    return per_day.join(per_country, "sessionid", "left").select(
+        "sessionid", "day", "geonetwork_country", weight.alias("signups")
     )
 
 
+def with_attributions(
+    facts: DataFrame, warehouse: Warehouse, labels: Sequence[str] = CHANNEL_LABELS
+) -> DataFrame:
+    """Facts once per attribution of their session, their weights times its channel rows."""
+    joined = join_sessions(facts, attributions(warehouse.session_channels, labels), warehouse)
+    copies = at_least_once("channel_rows")
+    weights = {name: F.col(name) * copies for name in WEIGHTS if name in facts.columns}
+    return joined.withColumns(weights).drop("sessionid", "channel_rows")
+
+
 def traffic_facts(
-    warehouse: Warehouse,
-    calendar: ReportCalendar,
-    labels: Sequence[str] = CHANNEL_LABELS,
-    days: Sequence[date] | None = None,
+    warehouse: Warehouse, calendar: ReportCalendar, labels: Sequence[str], wanted: DayFilter
 ) -> DataFrame:
-    """Session and signup facts in one table."""
-    blocks = [facts(warehouse, calendar, labels, days) for facts in (session_facts, signup_facts)]
-    return stack_measures(blocks, ["sessions", "signups"])
+    """Session and signup facts in one table, with the given levels of their attribution."""
+    blocks = [facts(warehouse, calendar, wanted) for facts in (session_facts, signup_facts)]
+    return with_attributions(stack_measures(blocks, WEIGHTS), warehouse, labels)
 
 
 def aggregate_periods(facts: DataFrame, calendar: ReportCalendar, *measures: Column) -> DataFrame:
@@ -116,23 +118,25 @@ def _visitors() -> Column:
     return F.count_distinct("fullvisitorid").alias("visitors")
 
 
-def traffic_rows(
-    warehouse: Warehouse, calendar: ReportCalendar, days: Sequence[date] | None = None
-) -> DataFrame:
-    """Sessions, visitors and signups per period, report date and slice, from one aggregation."""
-    facts = traffic_facts(warehouse, calendar, days=days)
-    return aggregate_periods(facts, calendar, *sums(["sessions", "signups"]), _visitors())
+def traffic_rows(warehouse: Warehouse, calendar: ReportCalendar, wanted: DayFilter) -> DataFrame:
+    """Sessions, visitors and signups per period, report date and slice."""
+    facts = traffic_facts(warehouse, calendar, CHANNEL_LABELS, wanted)
+    return aggregate_periods(facts, calendar, *sums(WEIGHTS), _visitors())
 
 
-def daily_sessions(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def daily_sessions(
+    spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
+) -> DataFrame:
     """Sessions and distinct visitors per day, channel and country, in both periods."""
+    warehouse = Warehouse.open(spark, source).check(*SESSION_TABLES)
     calendar = ReportCalendar(run_day)
-    facts = session_facts(Warehouse.from_folder(spark, data_dir), calendar)
+    facts = with_attributions(session_facts(warehouse, calendar), warehouse)
     return aggregate_periods(facts, calendar, *sums(["sessions"]), _visitors())
 
 
-def daily_signups(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def daily_signups(spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY) -> DataFrame:
     """Signups per day and per channel and country of their session, in both periods."""
+    warehouse = Warehouse.open(spark, source).check(*TRAFFIC_TABLES)
     calendar = ReportCalendar(run_day)
-    facts = signup_facts(Warehouse.from_folder(spark, data_dir), calendar)
+    facts = with_attributions(signup_facts(warehouse, calendar), warehouse)
     return aggregate_periods(facts, calendar, *sums(["signups"]))

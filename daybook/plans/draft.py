@@ -1,55 +1,33 @@
 """The draft report, a rework of the daily report that runs beside it.
 
-It looks two years back, counts distinct sessions and subscriptions, and keeps starts and payments
-of unknown channel or country. Its subscription windows close at the newest start in the data and
-not at the run day. Last year is a copy of every row, dated one year later, and the blocks are
-stacked as they are, so a key can occur more than once.
+It looks two years back and counts distinct sessions and subscriptions. Last year is a copy of
+every row, dated one year later, and the blocks are stacked as they are, so a key can occur more
+than once.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of, next_year
-from daybook.functions.labels import BRAINTREE, OTHER_PLATFORMS, is_new_subscription
 from daybook.operators.expansion import fan_out, stack_measures
-from daybook.operators.ranking import flag_first
+from daybook.plans.draft_subscriptions import FinishedSubscriptions
 from daybook.plans.layout import (
     BASE_MEASURES,
     DRAFT_CURRENT,
     DRAFT_LAST,
     DRAFT_MEASURES,
-    PAYMENT_MEASURES,
     REPORT_KEYS,
-    START_MEASURES,
-    SUBSCRIPTION_SLICE,
     TRAFFIC_SLICE,
     measures_by_period,
 )
 from daybook.plans.sessions import attributions, is_tracked, join_sessions, with_fanout
-from daybook.plans.subscriptions import (
-    annual_counts,
-    countries,
-    customer_counts,
-    latest_records,
-    with_labels,
-    with_one_country,
-)
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import (
-    FIRST_PAYMENT,
-    NON_TRIVIAL_PAYMENT,
-    PLATFORM,
-    RECURRING_ID,
-    START,
-    SUBSCRIPTION_KEY,
-    TERMINATION,
-)
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.schemas import NON_TRIVIAL_PAYMENT, SESSION_TABLES, START, TRAFFIC_TABLES
+from daybook.sources.warehouse import Source, Warehouse
 
 # Years from the newest start's year to the first year whose starts count. The standing setting
 # points forward, which leaves the report without start rows; pointing it back brings them in.
@@ -57,118 +35,30 @@ STARTS_LEFT_OUT, STARTS_INCLUDED = 2, -2
 PAYMENT_YEAR_OFFSET = -2
 
 
-class DraftBlocks:
-    """The current-period rows of each block of the draft report, keyed by `calendar_date`."""
-
-    def __init__(self, warehouse: Warehouse, calendar: ReportCalendar) -> None:
-        self._warehouse = warehouse
-        self._calendar = calendar
-
-    @cached_property
-    def _newest_start(self) -> Column:
-        """The latest start day in the data, as a literal that reaches the scans. It is unfinished."""
-        (day,) = self._warehouse.subscriptions.agg(F.max(day_of(START))).first()
-        return F.lit(day).cast("date")
-
-    @cached_property
-    def _records(self) -> DataFrame:
-        return self._warehouse.subscriptions.where(day_of(START) < self._newest_start)
-
-    def prepared_subscriptions(self) -> DataFrame:
-        """Labelled records of finished days, with `is_latest` on one row per recurring id.
-
-        All records without a recurring id, whatever their platform, count as one id.
-        """
-        located = with_labels(self._records, self._warehouse).join(
-            countries(self._warehouse), "dim_geo_network_key", "left"
-        )
-        newest_first = [F.desc(START), F.desc(SUBSCRIPTION_KEY), F.asc_nulls_last("geonetwork_country")]
-        timestamps = (START, TERMINATION, FIRST_PAYMENT, NON_TRIVIAL_PAYMENT)
-        return flag_first(located, [RECURRING_ID], newest_first, "is_latest").select(
-            SUBSCRIPTION_KEY,
-            "dim_channel_key",
-            RECURRING_ID,
-            *(day_of(name).alias(name) for name in timestamps),
-            "geonetwork_country",
-            "initial_plan",
-            PLATFORM,
-            "coupon_type_first_invoice",
-            "has_paying_subscription",
-            "plan_change",
-            "is_first_subscription",
-            "is_latest",
-        )
-
-    def starts(self, year_offset: int) -> DataFrame:
-        return self._new_subscriptions(day_of(START), year_offset, START_MEASURES)
-
-    def first_payments(self) -> DataFrame:
-        return self._new_subscriptions(day_of(NON_TRIVIAL_PAYMENT), PAYMENT_YEAR_OFFSET, PAYMENT_MEASURES)
-
-    def _new_subscriptions(self, day: Column, year_offset: int, measures: tuple[str, ...]) -> DataFrame:
-        """Distinct new subscriptions per day and slice.
-
-        Once copies are gone from the records and from both lookups, a subscription reaches each
-        of its slices exactly once, so plain counts stand in for six distinct ones.
-        """
-        warehouse = self._warehouse
-        first_day = F.add_months(F.trunc(self._newest_start, "year"), 12 * year_offset)
-        in_window = is_new_subscription() & (day >= first_day) & (day < self._newest_start)
-        records = self._records.where(in_window).drop(RECURRING_ID, TERMINATION).distinct()
-        return (
-            with_labels(records, warehouse)
-            .join(warehouse.channels.distinct(), "dim_channel_key", "left")
-            .join(countries(warehouse).distinct(), "dim_geo_network_key", "left")
-            .groupBy(day.alias("calendar_date"), *SUBSCRIPTION_SLICE)
-            .agg(*customer_counts(F.lit(True), measures))
-            .withColumns(annual_counts(measures))
-        )
-
-    def terminations(self) -> DataFrame:
-        """Ends of all Braintree rows and of the other platforms' `is_latest` rows.
-
-        The latter are found by aggregation, which spares ranking the rows that lose.
-        """
-        warehouse, day = self._warehouse, day_of(TERMINATION)
-        in_window = self._calendar.draft.holds(day)
-        braintree = (
-            self._records.where(in_window & (F.col(PLATFORM) == BRAINTREE))
-            .join(countries(warehouse), "dim_geo_network_key", "left")
-            .withColumn("platform_group", F.lit(BRAINTREE))
-        )
-        others = (
-            latest_records(self._records, [RECURRING_ID])
-            .where(in_window & (F.col(PLATFORM) != BRAINTREE))
-            .transform(with_one_country, warehouse, "geonetwork_country")
-            .withColumn("platform_group", F.lit(OTHER_PLATFORMS))
-        )
-        return (
-            with_labels(braintree.unionByName(others), warehouse)
-            .join(warehouse.channels, "dim_channel_key")
-            .groupBy(day.alias("calendar_date"), *SUBSCRIPTION_SLICE, "platform_group")
-            .agg(F.count("*").alias("terminations"))
+def session_block(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
+    """Distinct sessions and visitors per day and slice."""
+    warehouse.check(*SESSION_TABLES)
+    day = F.col("date_aest")
+    rows = warehouse.web_sessions.where(is_tracked(calendar) & (day >= calendar.draft.first))
+    return (
+        join_sessions(rows, attributions(warehouse.session_channels), warehouse)
+        .groupBy(day.alias("calendar_date"), *TRAFFIC_SLICE)
+        .agg(
+            F.count_distinct("sessionid").alias("sessions"),
+            F.count_distinct("fullvisitorid").alias("visitors"),
         )
+    )
 
-    def sessions(self) -> DataFrame:
-        warehouse, day = self._warehouse, F.col("date_aest")
-        rows = warehouse.web_sessions.where(is_tracked(self._calendar) & (day >= self._calendar.draft.first))
-        return (
-            join_sessions(rows, attributions(warehouse.session_channels), warehouse)
-            .groupBy(day.alias("calendar_date"), *TRAFFIC_SLICE)
-            .agg(
-                F.count_distinct("sessionid").alias("sessions"),
-                F.count_distinct("fullvisitorid").alias("visitors"),
-            )
-        )
 
-    def signups(self) -> DataFrame:
-        day = day_of("signup_date")
-        rows = self._warehouse.signups.where(self._calendar.draft.holds(day))
-        return (
-            with_fanout(rows, self._warehouse)
-            .groupBy(day.alias("calendar_date"))
-            .agg(F.sum("fanout").alias("signups"))
-        )
+def signup_block(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
+    """Signups per day, multiplied by the rows that their session has in both session tables."""
+    warehouse.check(*TRAFFIC_TABLES)
+    day = day_of("signup_date")
+    return (
+        with_fanout(warehouse.signups.where(calendar.draft.holds(day)), warehouse)
+        .groupBy(day.alias("calendar_date"))
+        .agg(F.sum("fanout").alias("signups"))
+    )
 
 
 def with_last_year_copies(block: DataFrame) -> DataFrame:
@@ -183,12 +73,14 @@ def with_last_year_copies(block: DataFrame) -> DataFrame:
 
 def draft_rows(warehouse: Warehouse, calendar: ReportCalendar, start_year_offset: int) -> DataFrame:
     """The current-period rows of all blocks, stacked."""
-    warehouse.check()
-    draft = DraftBlocks(warehouse, calendar)
-    blocks = [draft.first_payments(), draft.sessions(), draft.signups(), draft.terminations()]
-    # A window that opens in a year after the newest start cannot hold a start.
-    if start_year_offset <= 0:
-        blocks.append(draft.starts(start_year_offset))
+    subscriptions = FinishedSubscriptions(warehouse.check())
+    offsets = {START: start_year_offset, NON_TRIVIAL_PAYMENT: PAYMENT_YEAR_OFFSET}
+    blocks = [
+        subscriptions.new_subscriptions(offsets),
+        subscriptions.terminations(calendar.draft),
+        session_block(warehouse, calendar),
+        signup_block(warehouse, calendar),
+    ]
     return stack_measures(blocks, BASE_MEASURES)
 
 
@@ -202,47 +94,55 @@ def build_draft_report(
     )
 
 
-def _blocks(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DraftBlocks:
-    return DraftBlocks(Warehouse.from_folder(spark, data_dir), ReportCalendar(run_day))
-
-
-def draft_report(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def draft_report(spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY) -> DataFrame:
     """The draft report with its standing settings, under which it has no start rows."""
-    return build_draft_report(Warehouse.from_folder(spark, data_dir), run_day)
+    return build_draft_report(Warehouse.open(spark, source), run_day)
 
 
 def draft_report_with_starts(
-    spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY
+    spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
 ) -> DataFrame:
     """The draft report with its start window two years back, so that it shows new subscriptions."""
-    return build_draft_report(Warehouse.from_folder(spark, data_dir), run_day, STARTS_INCLUDED)
+    return build_draft_report(Warehouse.open(spark, source), run_day, STARTS_INCLUDED)
 
 
-def draft_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Subscription rows as the draft sees them: located, labelled, and marked if latest."""
-    return _blocks(spark, data_dir).prepared_subscriptions()
+    return FinishedSubscriptions(Warehouse.open(spark, source)).prepared()
 
 
-def draft_first_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_first_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct subscriptions per slice and day on which they first paid more than $1."""
-    return with_last_year_copies(_blocks(spark, data_dir).first_payments())
+    subscriptions = FinishedSubscriptions(Warehouse.open(spark, source))
+    payments = subscriptions.new_subscriptions({NON_TRIVIAL_PAYMENT: PAYMENT_YEAR_OFFSET})
+    return with_last_year_copies(payments)
 
 
-def draft_starts(spark: SparkSession, data_dir: str, year_offset: int = STARTS_INCLUDED) -> DataFrame:
-    """Distinct new subscriptions per start day and slice, unknown channels and countries included."""
-    return with_last_year_copies(_blocks(spark, data_dir).starts(year_offset))
+def draft_starts(
+    spark: SparkSession, source: Source, year_offset: int = STARTS_INCLUDED
+) -> DataFrame:
+    """Distinct new subscriptions per start day and slice, of unknown channel or country too."""
+    subscriptions = FinishedSubscriptions(Warehouse.open(spark, source))
+    return with_last_year_copies(subscriptions.new_subscriptions({START: year_offset}))
 
 
-def draft_sessions(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def draft_sessions(
+    spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
+) -> DataFrame:
     """Distinct sessions and visitors per day, channel and country."""
-    return with_last_year_copies(_blocks(spark, data_dir, run_day).sessions())
+    sessions = session_block(Warehouse.open(spark, source), ReportCalendar(run_day))
+    return with_last_year_copies(sessions)
 
 
-def draft_signups(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def draft_signups(spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY) -> DataFrame:
     """Signups per day, each weighted by the session and channel rows that share its session id."""
-    return with_last_year_copies(_blocks(spark, data_dir, run_day).signups())
+    signups = signup_block(Warehouse.open(spark, source), ReportCalendar(run_day))
+    return with_last_year_copies(signups)
 
 
-def draft_terminations(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def draft_terminations(
+    spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
+) -> DataFrame:
     """Ended subscriptions per day, slice and platform group, unknown countries included."""
-    return with_last_year_copies(_blocks(spark, data_dir, run_day).terminations())
+    subscriptions = FinishedSubscriptions(Warehouse.open(spark, source))
+    return with_last_year_copies(subscriptions.terminations(ReportCalendar(run_day).draft))

@@ -46,6 +46,8 @@ BASE_MEASURES = (*TRAFFIC_MEASURES, *START_MEASURES, *PAYMENT_MEASURES, "termina
 
 # The measures that summaries use. They add up over days and slices and are never null.
 HEADLINE_MEASURES = ("sessions", "signups", "total_subs", "total_subs_payment", "terminations")
+# The measures whose movement a refresh lists for every changed row.
+DELTA_MEASURES = (*TRAFFIC_MEASURES, "total_subs", "total_subs_payment", "terminations")
 
 _SUBSCRIPTION_COLUMNS = (
     *START_MEASURES,
@@ -70,7 +72,9 @@ DRAFT_MEASURES = (
 )
 
 
-def period_roles(day: Column, in_current: Column, in_last_year: Column, **extra: Column) -> list[Role]:
+def period_roles(
+    day: Column, in_current: Column, in_last_year: Column, **extra: Column
+) -> list[Role]:
     """A row's two places in the daily report: on its own day, and one year later."""
     return [
         (in_current, {"period": F.lit(CURRENT_YEAR), "calendar_date": day, **extra}),
@@ -79,7 +83,7 @@ def period_roles(day: Column, in_current: Column, in_last_year: Column, **extra:
 
 
 def measures_by_period(columns: Sequence[str], last_year_label: str) -> list[Column]:
-    """Report columns from base measures: a row fills those of its own period and has 0 in the rest."""
+    """Report columns from base measures: a row fills those of its period and has 0 in the rest."""
     is_last_year = F.col("period") == last_year_label
     is_current = ~is_last_year
     return [

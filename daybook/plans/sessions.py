@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from daybook.operators.expansion import stack
 from daybook.operators.skew import salted_join
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import CHANNEL_LABELS
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.schemas import CHANNEL_LABELS, SESSION_TABLES
+from daybook.sources.warehouse import Source, Warehouse
 
 
 def is_tracked(calendar: ReportCalendar) -> Column:
@@ -27,14 +27,7 @@ def is_tracked(calendar: ReportCalendar) -> Column:
 
 def at_least_once(weight: str) -> Column:
     """A weight from a left join, in which a row without a match still counts once."""
-    return F.greatest(F.col(weight), F.lit(1))
-
-
-def rows_of_sessions(warehouse: Warehouse, table: str, sessions: DataFrame) -> DataFrame:
-    """The rows of a source table whose session id occurs in `sessions`."""
-    ids = sessions.select("sessionid").distinct()
-    hot = warehouse.hot_keys(table, "sessionid")
-    return salted_join(warehouse.table(table), ids, "sessionid", "left_semi", hot)
+    return F.greatest(weight, F.lit(1))
 
 
 def attributions(session_channels: DataFrame, labels: Sequence[str] = CHANNEL_LABELS) -> DataFrame:
@@ -43,24 +36,27 @@ def attributions(session_channels: DataFrame, labels: Sequence[str] = CHANNEL_LA
     return identified.groupBy("sessionid", *labels).agg(F.count("*").alias("channel_rows"))
 
 
+def known_channels(session_channels: DataFrame) -> DataFrame:
+    """Each session's different top-level channels, without the unknown one."""
+    named = session_channels.where(F.isnotnull("channel"))
+    return attributions(named, ["channel"]).drop("channel_rows")
+
+
 def join_sessions(
-    sessions: DataFrame, per_session: DataFrame, warehouse: Warehouse, how: str = "left"
+    rows: DataFrame,
+    per_session: DataFrame,
+    warehouse: Warehouse,
+    how: str = "left",
+    table: str = "web_sessions",
 ) -> DataFrame:
-    """Join rows of `web_sessions` with something known per session id."""
-    hot = warehouse.hot_keys("web_sessions", "sessionid")
-    return salted_join(sessions, per_session, "sessionid", how, hot)
-
+    """Join rows that come from a source `table` with something known per session id."""
+    return salted_join(rows, per_session, "sessionid", how, warehouse.hot_keys(table, "sessionid"))
 
-def channel_visits(warehouse: Warehouse, how: str) -> DataFrame:
-    """Visitor, day and top-level channel of every session row that names a visitor.
 
-    With `how="inner"` only known channels appear. With `"left"` all other rows get a null one.
-    """
-    visits = warehouse.web_sessions.where(F.isnotnull("fullvisitorid"))
-    channels = attributions(warehouse.session_channels, ["channel"])
-    if how == "inner":
-        channels = channels.where(F.isnotnull("channel"))
-    return join_sessions(visits, channels, warehouse, how).select("fullvisitorid", "date_aest", "channel")
+def rows_of_sessions(warehouse: Warehouse, table: str, sessions: DataFrame) -> DataFrame:
+    """The rows of a source table whose session id occurs in `sessions`."""
+    ids = sessions.select("sessionid").distinct()
+    return join_sessions(warehouse.table(table), ids, warehouse, "left_semi", table)
 
 
 def with_fanout(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -77,14 +73,13 @@ def with_fanout(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     fanout = at_least_once("session_rows") * at_least_once("channel_rows")
     repeated = counts.select("sessionid", fanout.alias("fanout")).where(F.col("fanout") > 1)
-    hot = warehouse.hot_keys("signups", "sessionid")
-    joined = salted_join(signups, repeated, "sessionid", "left", hot)
+    joined = join_sessions(signups, repeated, warehouse, table="signups")
     return joined.withColumn("fanout", at_least_once("fanout"))
 
 
-def session_base(spark: SparkSession, data_dir: str, run_day: date = PINNED_RUN_DAY) -> DataFrame:
+def session_base(spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY) -> DataFrame:
     """Session rows tracked before the run day, once for each channel row of their session."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, source).check(*SESSION_TABLES)
     sessions = warehouse.web_sessions.where(is_tracked(ReportCalendar(run_day)))
     channel_rows = warehouse.session_channels.select("sessionid", *CHANNEL_LABELS)
     return join_sessions(sessions, channel_rows, warehouse).select(

@@ -1,5 +1,7 @@
--- The days that each period of the daily report takes in on 2021-08-01, and how far it moves them.
-SELECT * FROM (VALUES
-    ('Current Year', INTERVAL 0 YEAR, DATE '2018-01-01', DATE '2021-07-31', DATE '2021-07-31'),
-    ('Last Year', INTERVAL 1 YEAR, DATE '2019-01-01', DATE '2021-02-02', DATE '2021-02-01')
-) AS periods(period, shift, first_day, last_day, last_termination_day)
+-- The days that each period of the daily report takes in, and how far it moves them.
+SELECT period, to_years(years_moved) AS shift,
+       make_date(year(${run_day}) - years_back, 1, 1) AS first_day,
+       ${run_day} - days_back AS last_day,
+       ${run_day} - termination_days_back AS last_termination_day
+FROM (VALUES ('Current Year', 0, 3, 1, 1), ('Last Year', 1, 2, 180, 181))
+    AS periods(period, years_moved, years_back, days_back, termination_days_back)

@@ -6,7 +6,7 @@ WITH blocks AS (
     UNION ALL BY NAME
     SELECT DISTINCT 'ends' AS block, * EXCLUDE (platform_group) FROM ${daily_terminations}
 )
-SELECT DATE '2021-07-31' AS last_date, period, calendar_date,
+SELECT ${run_day} - 1 AS last_date, period, calendar_date,
        channel, sub_channel, channel_detail, geonetwork_country,
        initial_plan, coupon_type_first_invoice, has_paying_subscription,
        sum(if(origin = 'sessions', b.sessions, 0))::BIGINT AS sessions,

@@ -10,10 +10,22 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import day_of
 from daybook.functions.labels import first_invoice_offer, is_annual, payment_status
 from daybook.functions.ordering import nulls_high
-from daybook.operators.skew import salted_join
+from daybook.operators.skew import join_lookup, salted_join
 from daybook.plans.coupons import classify_invoices, first_coupons
-from daybook.sources.schemas import PLATFORM, RECURRING_ID, START, SUBSCRIPTION_KEY, TERMINATION
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.schemas import (
+    BILLING_TABLES,
+    FIRST_PAYMENT,
+    NON_TRIVIAL_PAYMENT,
+    PLATFORM,
+    RECURRING_ID,
+    START,
+    SUBSCRIPTION_KEY,
+    TERMINATION,
+)
+from daybook.sources.warehouse import Source, Warehouse
+
+# The columns of a record, besides its key, that `with_labels` reads.
+LABEL_INPUTS = (START, PLATFORM, "subscription_started_on_trial", FIRST_PAYMENT, NON_TRIVIAL_PAYMENT)
 
 
 def distinct_records(subscriptions: DataFrame, *columns: str | Column) -> DataFrame:
@@ -54,13 +66,13 @@ def countries(warehouse: Warehouse) -> DataFrame:
 def with_one_channel(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add `channel` without losing or multiplying rows: the lowest known label of the key."""
     lookup = warehouse.channels.groupBy("dim_channel_key").agg(F.min("channel").alias("channel"))
-    return records.join(lookup, "dim_channel_key", "left")
+    return join_lookup(records, lookup, "dim_channel_key", "left")
 
 
 def with_one_country(records: DataFrame, warehouse: Warehouse, name: str = "country") -> DataFrame:
     """Add the country without losing or multiplying rows: the lowest known label of the key."""
     lookup = warehouse.geo_networks.groupBy("dim_geo_network_key").agg(F.min("country").alias(name))
-    return records.join(lookup, "dim_geo_network_key", "left")
+    return join_lookup(records, lookup, "dim_geo_network_key", "left")
 
 
 def customer_counts(among: Column, measures: Sequence[str]) -> list[Column]:
@@ -85,9 +97,9 @@ def annual_counts(measures: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def subscription_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subscription row with its opening offer, its payment status and whether it is annual."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+def subscription_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """Every subscription row with its opening offer, payment status and whether it is annual."""
+    warehouse = Warehouse.open(spark, source).check(*BILLING_TABLES)
     return with_labels(warehouse.subscriptions, warehouse).select(
         SUBSCRIPTION_KEY,
         "coupon_type_first_invoice",
@@ -96,9 +108,9 @@ def subscription_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_recurring_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_recurring_record(spark: SparkSession, source: Source) -> DataFrame:
     """For each recurring billing id, the record that says whether the subscription has ended."""
-    subscriptions = Warehouse.from_folder(spark, data_dir).subscriptions
+    subscriptions = Warehouse.open(spark, source).subscriptions
     records = distinct_records(
         subscriptions.where(F.isnotnull(RECURRING_ID)), RECURRING_ID, PLATFORM, START, TERMINATION
     )

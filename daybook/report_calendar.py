@@ -19,6 +19,8 @@ PINNED_RUN_DAY = date(2021, 8, 1)
 LAST_YEAR_LAG = timedelta(days=180)
 
 ONE_DAY = timedelta(days=1)
+# Going back this far lands on the same weekday of the year before.
+WEEKDAY_YEAR = timedelta(weeks=52)
 
 
 def business_day(moment: datetime | None = None) -> date:
@@ -50,6 +52,9 @@ class DayRange:
         candidates = (date(year, 2, 29) for year in years if isleap(year))
         return [day for day in candidates if self.first <= day <= self.last]
 
+    def shifted(self, by: timedelta) -> DayRange:
+        return DayRange(self.first + by, self.last + by)
+
     def reaching_back(self, days: int) -> DayRange:
         """The same range with that many more days at its beginning."""
         return DayRange(self.first - timedelta(days=days), self.last)

@@ -27,6 +27,15 @@ NON_TRIVIAL_PAYMENT = "first_successful_non_trivial_payment_date_aet"
 # The three levels of a marketing attribution, from coarse to fine.
 CHANNEL_LABELS = ("channel", "sub_channel", "channel_detail")
 
+# What a session row says. Rows that agree in all of it are deliveries of the same row.
+SESSION_CONTENT = ("sessionid", "fullvisitorid", "geonetwork_country", "date_aest", "date_key")
+
+# Tables that are read together.
+SESSION_TABLES = ("web_sessions", "session_channels")
+TRAFFIC_TABLES = (*SESSION_TABLES, "signups")
+BILLING_TABLES = ("subscriptions", "subscription_transactions", "coupons")
+SLICE_LOOKUPS = ("channels", "geo_networks")
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])

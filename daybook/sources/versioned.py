@@ -1,7 +1,8 @@
 """Parquet tables that change in whole steps.
 
-Every write goes to a new folder and becomes visible through one small commit file, which lists
-the folders that make up the table from then on::
+Spark's overwrite mode deletes the old files before the new ones are complete. Here every write
+goes to a new folder instead, and becomes visible through one small commit file, which lists the
+folders that make up the table from then on::
 
     <root>/data/write=00000002-5f0c.../period=Current Year/part-....parquet
     <root>/commits/00000002.json
@@ -13,6 +14,7 @@ version. Nothing is overwritten or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -25,6 +27,12 @@ from pyspark.sql.types import StructType
 from daybook.sources.files import Location
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to be empty, so that joins with it cost nothing."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)
+
+
 @dataclass(frozen=True)
 class Version:
     """The content of a commit file."""
@@ -41,20 +49,21 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._partition_by = tuple(partition_by)
-        self._data = Location(spark, f"{root}/data")
-        self._commits = Location(spark, f"{root}/commits")
-        self._seen = 0
+        self._data = Location(spark, root) / "data"
+        self._commits = Location(spark, root) / "commits"
+        self._latest: Version | None = None
 
     def current(self) -> Version | None:
         """The latest committed version, or None before the first one."""
-        number = self._seen or max(
-            (int(name.partition(".")[0]) for name in self._commits.names() if name.endswith(".json")),
-            default=0,
+        known = self._latest.number if self._latest else 0
+        number = known or max(
+            (int(name[:-5]) for name in self._commits.names() if name.endswith(".json")), default=0
         )
         while self._commit_file(number + 1).exists():
             number += 1
-        self._seen = number
-        return Version(**json.loads(self._commit_file(number).read_text())) if number else None
+        if number > known:
+            self._latest = Version(**json.loads(self._commit_file(number).read_text()))
+        return self._latest
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -70,10 +79,9 @@ class VersionedTable:
         if version is None:
             raise FileNotFoundError(f"nothing has been committed in {self._commits.path}")
         schema = StructType.fromJson(version.schema)
-        folders = version.folders if partitions is None else self._holding(version.folders, partitions)
+        folders = version.folders if partitions is None else _holding(version.folders, partitions)
         if not folders:
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self._spark.range(0).select(*columns).limit(0)
+            return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._data.path)
         paths = (f"{self._data.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(*schema.names)
@@ -82,17 +90,20 @@ class VersionedTable:
         """Make these rows the whole table."""
         self._commit(rows, [], properties)
 
-    def append(self, rows: DataFrame, **properties: Any) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add these rows to the table."""
-        self._commit(rows, self._folders(), properties)
+        self.replace_partitions(rows, [])
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[int | str], **properties: Any
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int | str]) -> None:
         """Put these rows in place of some partitions; the others keep their files."""
         folders = self._folders()
-        kept = set(folders) - set(self._holding(folders, partitions))
-        self._commit(rows, sorted(kept), properties)
+        kept = set(folders) - set(_holding(folders, partitions))
+        self._commit(rows, sorted(kept), self.properties())
+
+    def fragmented_partitions(self, most_writes: int) -> list[str]:
+        """The partitions whose rows lie in the folders of more than this many writes."""
+        writes = Counter(_partition_of(folder) for folder in self._folders())
+        return [partition for partition, count in writes.items() if count > most_writes]
 
     def live_paths(self) -> list[str]:
         """The folders that hold the latest version, for readers outside this library."""
@@ -123,6 +134,11 @@ class VersionedTable:
         version = self.current()
         return version.folders if version else []
 
-    def _holding(self, folders: list[str], partitions: Collection[int | str]) -> list[str]:
-        wanted = {f"{self._partition_by[0]}={value}" for value in partitions}
-        return [folder for folder in folders if folder.partition("/")[2] in wanted]
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _holding(folders: list[str], partitions: Collection[int | str]) -> list[str]:
+    wanted = {str(value) for value in partitions}
+    return [folder for folder in folders if _partition_of(folder) in wanted]

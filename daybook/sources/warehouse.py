@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import find_hot_keys
+from daybook.session import side_by_side
 from daybook.sources.schemas import SCHEMAS, conform
 
 
@@ -20,47 +22,59 @@ def table_path(folder: str, table: str) -> str:
 class Warehouse:
     """The source tables of one run. Each is opened once, so all steps see the same files."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
         self._hot_keys: dict[tuple[str, str], list] = {}
+        self._probing = Lock()
+        self._whole = self
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
-        """Parquet tables that lie side by side in a folder."""
-        return cls(lambda table: spark.read.parquet(table_path(folder, table)))
+    def open(cls, spark: SparkSession, source: Source) -> Warehouse:
+        """The Parquet tables that lie side by side in a folder. A warehouse is passed through."""
+        if isinstance(source, Warehouse):
+            return source
+        return cls(spark, lambda table: spark.read.parquet(table_path(source, table)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Warehouse:
         """Catalog tables or views; `names` says where those that are called differently are."""
-        return cls(lambda table: spark.table((names or {}).get(table, table)))
+        return cls(spark, lambda table: spark.table((names or {}).get(table, table)))
 
     def table(self, name: str) -> DataFrame:
+        """The declared columns of a source table."""
         if name not in self._tables:
             self._tables[name] = conform(name, self._open_table(name))
         return self._tables[name]
 
-    def check(self) -> None:
-        """Open all eight tables, so that a schema problem stops a run before any work is done."""
-        for name in SCHEMAS:
-            self.table(name)
+    def check(self, *names: str) -> Warehouse:
+        """Open these tables, or all eight, so that a schema problem stops a run before any work."""
+        unopened = [name for name in names or SCHEMAS if name not in self._tables]
+        side_by_side(self.spark, self.table, unopened)
+        return self
 
-    def hot_keys(self, table: str, column: str) -> list:
+    def hot_keys(self, table: str, column: str, with_null: bool = True) -> list:
         """The values of a key column that are too frequent for one task, looked up once per run."""
-        if (table, column) not in self._hot_keys:
-            self._hot_keys[table, column] = find_hot_keys(self.table(table), column)
-        return self._hot_keys[table, column]
+        whole = self._whole
+        with whole._probing:
+            if (table, column) not in whole._hot_keys:
+                whole._hot_keys[table, column] = find_hot_keys(whole.table(table), column)
+        return [key for key in whole._hot_keys[table, column] if with_null or key is not None]
+
+    def narrowed(self, **parts: DataFrame) -> Warehouse:
+        """The same warehouse with some tables replaced by a part of their rows."""
+        narrow = Warehouse(self.spark, self.table)
+        narrow._tables.update(parts)
+        narrow._whole = self._whole
+        return narrow
 
     def loaded_before(self, day: date) -> Warehouse:
         """The warehouse as it stood when a day began. Tables without load times stay whole."""
-
-        def earlier_rows(name: str) -> DataFrame:
-            rows = self.table(name)
-            if "loaded_at" not in rows.columns:
-                return rows
-            return rows.where(F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
-
-        return Warehouse(earlier_rows)
+        self.check()
+        timed = [name for name, schema in SCHEMAS.items() if "loaded_at" in schema.names]
+        is_earlier = ~loaded_since(day)
+        return self.narrowed(**{name: self.table(name).where(is_earlier) for name in timed})
 
     @property
     def web_sessions(self) -> DataFrame:
@@ -93,3 +107,12 @@ class Warehouse:
     @property
     def coupons(self) -> DataFrame:
         return self.table("coupons")
+
+
+# What a query reads: a folder of Parquet tables, or a warehouse that is already open.
+Source = str | Warehouse
+
+
+def loaded_since(day: date) -> Column:
+    """Whether a row was loaded on this day or later."""
+    return F.col("loaded_at") >= F.lit(day).cast("timestamp_ntz")

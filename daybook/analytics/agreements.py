@@ -18,13 +18,18 @@ from daybook.operators.expansion import fan_out
 from daybook.operators.series import fill_days, running_sum
 from daybook.plans.subscriptions import distinct_records, with_one_channel
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import PLATFORM, RECURRING_ID, START, SUBSCRIPTION_KEY, TERMINATION
+from daybook.sources.schemas import (
+    PLATFORM,
+    RECURRING_ID,
+    SLICE_COLUMNS,
+    START,
+    SUBSCRIPTION_KEY,
+    TERMINATION,
+)
 from daybook.sources.warehouse import Source, Warehouse
 
 # A record's agreement is named by one of these two columns; the other is null.
 AGREEMENT = ("shared_id", "own_key")
-# What an agreement takes over from its first record.
-OPENING_COLUMNS = ("initial_plan", "dim_channel_key", "dim_geo_network_key")
 
 
 def agreement_records(subscriptions: DataFrame) -> DataFrame:
@@ -39,20 +44,20 @@ def agreement_records(subscriptions: DataFrame) -> DataFrame:
 
 
 def fold_agreements(records: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per agreement: its key, opening columns, `start_day`, `end_day` and aggregates.
+    """One row per agreement: its first key and slice, `start_day`, `end_day` and aggregates.
 
     The two outer records are a `min` and a `max`, which copies do not disturb and which are
     reduced before the shuffle.
     """
     outer_records = records.groupBy(*AGREEMENT).agg(
-        F.min(F.struct(START, SUBSCRIPTION_KEY, *OPENING_COLUMNS)).alias("first"),
+        F.min(F.struct(START, SUBSCRIPTION_KEY, *SLICE_COLUMNS)).alias("first"),
         F.max(F.struct(START, SUBSCRIPTION_KEY, TERMINATION)).alias("last"),
         *aggregates,
     )
     start_day, end_day = day_of(f"first.{START}"), day_of(f"last.{TERMINATION}")
     return outer_records.select(
         F.col(f"first.{SUBSCRIPTION_KEY}").alias("agreement_key"),
-        *(f"first.{name}" for name in OPENING_COLUMNS),
+        *(f"first.{name}" for name in SLICE_COLUMNS),
         start_day.alias("start_day"),
         F.when(end_day < start_day, start_day).otherwise(end_day).alias("end_day"),
         "*",
@@ -66,9 +71,7 @@ def _agreements(warehouse: Warehouse) -> DataFrame:
 def agreement_spans(spark: SparkSession, source: Source) -> DataFrame:
     """Each billing agreement with its first plan, its first and last day, and its records."""
     rows = agreement_records(Warehouse.open(spark, source).subscriptions)
-    records = distinct_records(
-        rows, *AGREEMENT, *OPENING_COLUMNS, START, TERMINATION, "plan_change"
-    )
+    records = distinct_records(rows, *AGREEMENT, *SLICE_COLUMNS, START, TERMINATION, "plan_change")
     counts = F.count("*").alias("record_count"), F.count_if("plan_change").alias("plan_changes")
     return fold_agreements(records, *counts).drop("dim_channel_key", "dim_geo_network_key")
 

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import day_of
+from daybook.functions.dates import day_of, month_of
+from daybook.functions.labels import is_new_subscription
 from daybook.operators.ranking import with_previous
 from daybook.operators.series import group_sum
 from daybook.plans.subscriptions import distinct_records
-from daybook.sources.schemas import RECURRING_ID, START, SUBSCRIPTION_KEY
+from daybook.sources.schemas import RECURRING_ID, START, SUBSCRIPTION_KEY, TERMINATION
 from daybook.sources.warehouse import Source, Warehouse
 
+DAYS_PER_BILLING_MONTH = 30
+
 
 def successions(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame:
     """Each record that follows another under its recurring id, with that one as `previous`."""
@@ -38,3 +41,20 @@ def plan_change_matrix(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("moves"), F.avg(days_between).alias("mean_days"))
         .withColumn("move_share", F.col("moves") / group_sum("moves", ["from_plan"]))
     )
+
+
+def winback_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's comebacks under a known recurring id, by the billing months spent away.
+
+    A comeback is a new subscription that starts once the id's record before it has ended. The
+    reports then drop that earlier termination, so this is the churn that they no longer show.
+    """
+    start_day, left_on = day_of(START), day_of(f"previous.{TERMINATION}")
+    keeps_plan = F.col("initial_plan").eqNullSafe(F.col("previous.initial_plan"))
+    months_away = (F.datediff(start_day, left_on) / DAYS_PER_BILLING_MONTH).cast("int")
+    return (
+        successions(Warehouse.open(spark, source), ["initial_plan", TERMINATION])
+        .where(is_new_subscription() & (left_on <= start_day))
+        .groupBy(month_of(start_day).alias("comeback_month"), months_away.alias("months_away"))
+        .agg(F.count("*").alias("comebacks"), F.count_if(keeps_plan).alias("on_same_plan"))
+    )

@@ -22,8 +22,6 @@ THETA_PRECISION = 14
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 1_000
 QUANTILE_PERCENTS = (10, 25, 50, 75, 90)
-# Counters per possible heavy visitor; about the inverse share of the others gets a second look.
-COUNTERS_PER_HEAVY_VISITOR = 16
 
 
 def approx_lifetime_quantiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -123,24 +121,3 @@ def approx_channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
             F.least(shared, either).alias("shared_visitors"),
         )
     )
-
-
-def approx_heavy_visitors(spark: SparkSession, source: Source, one_in: int = 1_000) -> DataFrame:
-    """The visitors, mostly robots, that hold at least one in a thousand of all session rows.
-
-    A first pass adds the rows up in a fixed number of counters, by the hash of their visitor. A
-    heavy visitor's counter is heavy too, so a second pass counts only the visitors of those. No
-    heavy visitor is missed, the counts come out exact, and the mass of visitors is never shuffled.
-    """
-    visits = Warehouse.open(spark, source).web_sessions.where(F.isnotnull("fullvisitorid"))
-    counter = F.pmod(_visitor(), F.lit(one_in * COUNTERS_PER_HEAVY_VISITOR)).alias("counter")
-    counters = visits.groupBy(counter).count().toArrow().to_pandas()
-    total_rows = int(counters["count"].sum())
-    heavy = counters.loc[counters["count"] * one_in >= total_rows, "counter"].tolist()
-    return (
-        visits.where(counter.isin(heavy))
-        .groupBy("fullvisitorid")
-        .agg(F.count("*").alias("row_estimate"))
-        .where(F.col("row_estimate") * one_in >= total_rows)
-        .withColumn("total_rows", F.lit(total_rows).cast("long"))
-    )

@@ -1,19 +1,24 @@
-"""Subscription records that contradict themselves or each other."""
+"""Subscription records that contradict themselves, each other or their invoices."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.labels import BRAINTREE, RECURLY
+from daybook.functions.dates import date_from_key, day_of, month_of
+from daybook.functions.labels import BRAINTREE, RECURLY, is_new_subscription
+from daybook.functions.measures import sums
 from daybook.operators.expansion import fan_out
 from daybook.operators.ranking import with_previous
 from daybook.operators.skew import salted_join
+from daybook.plans.coupons import NO_COUPON_KEY
+from daybook.plans.subscriptions import distinct_records
 from daybook.sources.schemas import (
     FIRST_PAYMENT,
     NON_TRIVIAL_PAYMENT,
     PLATFORM,
     RECURRING_ID,
+    SLICE_COLUMNS,
     START,
     SUBSCRIPTION_KEY,
     TERMINATION,
@@ -61,3 +66,54 @@ def subscription_timeline_faults(spark: SparkSession, source: Source) -> DataFra
         SUBSCRIPTION_KEY, F.lit("overlaps_next").alias("fault")
     )
     return own.unionByName(overlaps).distinct()
+
+
+def platform_move_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Per start month, the subscriptions that a move between billing platforms left on both.
+
+    Such twins have different keys but agree in their start to the second, their slice, their end
+    and their first payment above $1. Each pair is one start too many in the reports. Twins are
+    counted per group of look-alikes and never paired up.
+    """
+    traits = (START, TERMINATION, NON_TRIVIAL_PAYMENT, *SLICE_COLUMNS)
+    starts = Warehouse.open(spark, source).subscriptions.where(
+        is_new_subscription() & F.isnotnull(START)
+    )
+    on_braintree = F.col(PLATFORM).eqNullSafe(BRAINTREE)
+    pairs = F.least(F.count_if(on_braintree), F.count_if(~on_braintree))
+    return (
+        distinct_records(starts, PLATFORM, *traits)
+        .groupBy(*traits)
+        .agg(F.count("*").alias("starts"), pairs.alias("duplicates"))
+        .groupBy(month_of(day_of(START)).alias("start_month"))
+        .agg(*sums(["starts", "duplicates"]))
+        .withColumn("duplicate_share", F.col("duplicates") / F.col("starts"))
+    )
+
+
+def invoice_timing_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Per month, the invoices that are dated within, before or after their record's life.
+
+    One after the end may be a charge that should not have been made, and a coupon on one before
+    the start can mislabel the record. Invoices without a known record or day are counted apart.
+    """
+    warehouse = Warehouse.open(spark, source).check("subscriptions", "subscription_transactions")
+    lives = distinct_records(warehouse.subscriptions, START, TERMINATION, F.lit(1).alias("known"))
+    hot = warehouse.hot_keys("subscription_transactions", SUBSCRIPTION_KEY)
+    day = F.col("day")
+    timing = (
+        F.when(F.isnull("known"), "no_record")
+        .when(day.isNull() | F.isnull(START), "undated")
+        .when(day < day_of(START), "before_start")
+        .when(day > day_of(TERMINATION), "after_end")
+        .otherwise("within")
+    )
+    return (
+        salted_join(warehouse.transactions, lives, SUBSCRIPTION_KEY, "left", hot)
+        .withColumn("day", date_from_key(F.col("dim_date_key")))
+        .groupBy(month_of(day).alias("invoice_month"), timing.alias("timing"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count_if(F.col("dim_coupon_key") > NO_COUPON_KEY).alias("coupon_invoices"),
+        )
+    )

@@ -28,10 +28,10 @@ from daybook.analytics.conversion import (
 )
 from daybook.analytics.identity import visitor_identity_groups
 from daybook.analytics.marketing import signup_touch_attribution, top_campaigns
-from daybook.analytics.plan_moves import plan_change_matrix
+from daybook.analytics.plan_moves import plan_change_matrix, winback_gaps
+from daybook.analytics.robots import approx_heavy_visitors, robot_session_share
 from daybook.analytics.sketches import (
     approx_channel_overlap,
-    approx_heavy_visitors,
     approx_lifetime_quantiles,
     approx_visitor_rollup,
 )
@@ -39,7 +39,11 @@ from daybook.analytics.starts import starts_cube, yoy_top_movers
 from daybook.analytics.visitors import new_and_returning_visitors, rolling_visitors, visitor_rollup
 from daybook.audits.columns import late_arrival_profile, source_validation
 from daybook.audits.keys import orphan_references, repeated_keys
-from daybook.audits.records import subscription_timeline_faults
+from daybook.audits.records import (
+    invoice_timing_audit,
+    platform_move_duplicates,
+    subscription_timeline_faults,
+)
 from daybook.audits.report_gaps import (
     report_reconciliation,
     signup_fanout_audit,
@@ -75,11 +79,22 @@ from daybook.plans.draft import (
 )
 from daybook.plans.sessions import session_base
 from daybook.plans.subscriptions import latest_recurring_record, subscription_labels
-from daybook.streaming.attribution import stream_signup_attribution
-from daybook.streaming.counts import stream_daily_sessions, stream_signups_yoy
-from daybook.streaming.dedup import stream_session_dedup
-from daybook.streaming.spells import stream_visitor_spells
-from daybook.streaming.upserts import stream_first_coupon_upsert, stream_terminations
+from daybook.streaming.attribution import SignupAttribution, stream_signup_attribution
+from daybook.streaming.counts import (
+    DailySessions,
+    HourlySignups,
+    stream_daily_sessions,
+    stream_signups_yoy,
+)
+from daybook.streaming.dedup import SessionDedup, stream_session_dedup
+from daybook.streaming.job import StreamJob
+from daybook.streaming.spells import VisitorSpells, stream_visitor_spells
+from daybook.streaming.upserts import (
+    FirstCoupons,
+    Terminations,
+    stream_first_coupon_upsert,
+    stream_terminations,
+)
 
 _ALL = (
     # The two reports and their blocks
@@ -118,6 +133,8 @@ _ALL = (
     attribution_coverage,
     slice_label_mismatches,
     late_arrival_profile,
+    platform_move_duplicates,
+    invoice_timing_audit,
     # Analytics
     yoy_daily_comparison,
     period_to_date_scorecard,
@@ -146,6 +163,8 @@ _ALL = (
     approx_channel_overlap,
     approx_heavy_visitors,
     visitor_identity_groups,
+    winback_gaps,
+    robot_session_share,
     # Models
     channel_removal_attribution,
     unattributed_start_allocation,
@@ -166,3 +185,16 @@ _ALL = (
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _ALL}
+
+_JOBS = (
+    DailySessions,
+    SessionDedup,
+    SignupAttribution,
+    HourlySignups,
+    FirstCoupons,
+    Terminations,
+    VisitorSpells,
+)
+
+# The jobs behind the `stream_` queries, for running them without end.
+STREAMS: dict[str, type[StreamJob]] = {job.name: job for job in _JOBS}

@@ -42,12 +42,13 @@ def visitor_segments(
     """
     sessions = Warehouse.open(spark, source).web_sessions
     visitors = materialize(visitor_habits(sessions, ReportCalendar(run_day).last_date), "habits")
-    if visitors.isEmpty():
+    habits = materialize(visitors.groupBy(*HABITS).count(), "different-habits")
+    if len(habits.take(2)) < 2:
         return visitors.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*(F.log1p(name) for name in HABITS)))
     # Each seeding step adds a new point, so this many find a seed for every segment if any can.
     kmeans = KMeans(k=segments, initSteps=segments, weightCol="count", maxIter=40, tol=0.01, seed=0)
-    model = kmeans.fit(visitors.groupBy(*HABITS).count().withColumn("features", point))
+    model = kmeans.fit(habits.withColumn("features", point))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     segment = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
     assigned = model.transform(visitors.withColumn("features", point))

@@ -7,16 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these. They only make the jobs faster.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins skip their sorts where every partition of one side has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Noting the Python line of every expression is most of the cost of building a wide plan.
@@ -27,8 +25,8 @@ RECOMMENDED_SETTINGS = {
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, then the given ones on top."""
-    conf = SparkConf().setAll([*RECOMMENDED_SETTINGS.items(), *(settings or {}).items()])
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    chosen = RECOMMENDED_SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 @contextmanager

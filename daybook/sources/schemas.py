@@ -23,6 +23,8 @@ START = "subscription_start_date"
 TERMINATION = "termination_date"
 FIRST_PAYMENT = "first_successful_payment_date_aet"
 NON_TRIVIAL_PAYMENT = "first_successful_non_trivial_payment_date_aet"
+# The columns that say on which plan, through which channel and where a record was sold.
+SLICE_COLUMNS = ("initial_plan", "dim_channel_key", "dim_geo_network_key")
 
 # The three levels of a marketing attribution, from coarse to fine.
 CHANNEL_LABELS = ("channel", "sub_channel", "channel_detail")

@@ -111,22 +111,23 @@ class VersionedTable:
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced and unfinished writes, for a retention job to expire."""
-        used = {folder.partition("/")[0] for folder in self._folders()}
-        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
+        stored = {folder for name in self._data.names() for folder in self._written_by(name)}
+        return [f"{self._data.path}/{folder}" for folder in sorted(stored - set(self._folders()))]
 
     def _commit(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
         earlier = self.current()
         number = earlier.number + 1 if earlier else 1
         name = f"write={number:08d}-{uuid4().hex}"
-        target = self._data / name
-        rows.write.partitionBy(*self._partition_by).parquet(target.path)
-        written = [name]
-        if self._partition_by:
-            prefix = f"{self._partition_by[0]}="
-            written = [f"{name}/{part}" for part in target.names() if part.startswith(prefix)]
-        version = Version(number, rows.schema.jsonValue(), kept + written, properties)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self._data.path}/{name}")
+        folders = kept + self._written_by(name)
+        version = Version(number, rows.schema.jsonValue(), folders, properties)
         self._commit_file(number).create_text(json.dumps(asdict(version)))
 
+    def _written_by(self, write: str) -> list[str]:
+        if not self._partition_by:
+            return [write]
+        return [f"{write}/{name}" for name in (self._data / write).names() if "=" in name]
+
     def _commit_file(self, number: int) -> Location:
         return self._commits / f"{number:08d}.json"
 

@@ -13,6 +13,7 @@ from daybook.operators.expansion import fan_out
 from daybook.plans.coupons import classify_invoices, first_coupons
 from daybook.plans.subscriptions import latest_records
 from daybook.sources.schemas import PLATFORM, RECURRING_ID, START, SUBSCRIPTION_KEY, TERMINATION
+from daybook.sources.versioned import VersionedTable
 from daybook.streaming.job import MergingJob
 from daybook.streaming.monthly_table import MonthlyTable
 
@@ -60,9 +61,9 @@ class Terminations(MergingJob):
         return self.table("deciding_records", schema, day_of(START))
 
     @cached_property
-    def counts(self) -> MonthlyTable:
-        schema = "termination_day date, platform_group string, terminations bigint"
-        return self.table("counts", schema, "termination_day")
+    def counts(self) -> VersionedTable:
+        """Two rows per day at most, so it is simply replaced."""
+        return VersionedTable(self.spark, f"{self.folder}/counts")
 
     def merge(self, batch: DataFrame) -> None:
         arrived = self._candidates(batch)
@@ -74,7 +75,7 @@ class Terminations(MergingJob):
             .groupBy("termination_day", "platform_group")
             .agg(F.count("*").alias("terminations"))
         )
-        self.counts.swap(self.counts.read(), recounted)
+        self.counts.replace(recounted)
 
     def result(self) -> DataFrame:
         return self.counts.read()

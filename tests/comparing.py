@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    return _tuples(run_sql(data_dir, statement))
+
+
 def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
@@ -58,3 +64,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
         differing = [pair for pair in pairs if not _is_close(*pair)]
         assert not differing, f"{name} differs in {len(differing)} rows, such as {differing[:3]}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

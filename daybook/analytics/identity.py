@@ -12,7 +12,7 @@ from daybook.sources.warehouse import Source, Warehouse
 
 
 def _links(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Edges from the lowest visitor id of a session to each of its others: a star, not all pairs."""
+    """Edges from a session's lowest visitor id to each of its others: a star, not all pairs."""
     shared = (
         visits.groupBy("sessionid")
         .agg(F.min("fullvisitorid").alias("a"), F.max("fullvisitorid").alias("highest"))

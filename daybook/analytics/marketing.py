@@ -9,7 +9,13 @@ from daybook.analytics.visitors import dated_visits
 from daybook.functions.dates import day_of, month_of
 from daybook.functions.measures import sums
 from daybook.operators.ranking import top_per_group
-from daybook.plans.sessions import attributions, join_sessions, known_channels, rows_of_sessions
+from daybook.plans.sessions import (
+    attributing_only,
+    attributions,
+    join_sessions,
+    known_channels,
+    rows_of_sessions,
+)
 from daybook.sources.schemas import CHANNEL_LABELS, TRAFFIC_TABLES
 from daybook.sources.warehouse import Source, Warehouse
 
@@ -18,7 +24,7 @@ def top_campaigns(spark: SparkSession, source: Source, top: int = 5) -> DataFram
     """The campaigns of each channel and month that brought the most signed-up users."""
     warehouse = Warehouse.open(spark, source).check("signups", "session_channels")
     signups = warehouse.signups.where(F.isnotnull("signup_date"))
-    campaigns = attributions(rows_of_sessions(warehouse, "session_channels", signups))
+    campaigns = attributions(attributing_only(warehouse, signups))
     users = (
         join_sessions(signups, campaigns, warehouse, "inner", table="signups")
         .groupBy(month_of(day_of("signup_date")).alias("signup_month"), *CHANNEL_LABELS)
@@ -58,7 +64,7 @@ def _with_touches(users: DataFrame, warehouse: Warehouse, lookback_days: int) ->
     """
     visits = dated_visits(warehouse.web_sessions)
     touches = (
-        join_sessions(visits, known_channels(warehouse.session_channels), warehouse, "inner")
+        join_sessions(visits, known_channels(warehouse), warehouse, "inner")
         .select("fullvisitorid", "date_aest", "channel")
         .distinct()
     )

@@ -50,7 +50,7 @@ def _visitor() -> Column:
 
 def daily_visitor_sketches(warehouse: Warehouse) -> DataFrame:
     """One mergeable `sketch` of the visitors per `calendar_date` and channel."""
-    channels = attributions(warehouse.check(*SESSION_TABLES).session_channels, ["channel"])
+    channels = attributions(warehouse.check(*SESSION_TABLES), ["channel"])
     return (
         join_sessions(dated_visits(warehouse.web_sessions), channels, warehouse)
         .groupBy(F.col("date_aest").alias("calendar_date"), "channel")
@@ -100,7 +100,7 @@ def approx_channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.open(spark, source).check(*SESSION_TABLES)
     visits = warehouse.web_sessions.where(F.isnotnull("fullvisitorid"))
     audiences = (
-        join_sessions(visits, known_channels(warehouse.session_channels), warehouse, "inner")
+        join_sessions(visits, known_channels(warehouse), warehouse, "inner")
         .groupBy("channel")
         .agg(F.theta_sketch_agg(_visitor(), THETA_PRECISION).alias("sketch"))
         .transform(materialize, "audiences")

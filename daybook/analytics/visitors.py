@@ -63,7 +63,10 @@ def visitor_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .select(is_visitor, country, F.inline("spans"))
         .withColumn("geonetwork_country", F.when(~F.col("all_countries"), country))
         .groupBy("grain", "span_start", "all_countries", country)
-        .agg(sum_if(~is_visitor, "ids").alias("sessions"), sum_if(is_visitor, "ids").alias("visitors"))
+        .agg(
+            sum_if(~is_visitor, "ids").alias("sessions"),
+            sum_if(is_visitor, "ids").alias("visitors"),
+        )
     )
 
 

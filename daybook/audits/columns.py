@@ -45,7 +45,7 @@ def source_validation(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.open(spark, source).check()
     cells = [spark.range(len(_COLUMNS)).selectExpr("CAST(id AS INT) AS place", "0L AS rows")]
     for name in SCHEMAS:
-        own = [_cell(place, field) for place, (table, field) in enumerate(_COLUMNS) if table == name]
+        own = [_cell(_COLUMNS.index((name, field)), field) for field in SCHEMAS[name]]
         cells.append(warehouse.table(name).select(F.inline(F.array(*own))))
     values = stack(cells).groupBy("place", *_SLOTS).agg(F.sum("rows").alias("rows"))
 

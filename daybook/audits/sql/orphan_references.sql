@@ -16,7 +16,8 @@ WITH links(child_table, parent_table, key_name) AS (VALUES
     FROM subscriptions
     UNION ALL SELECT 'geo_networks', 'dim_geo_network_key', dim_geo_network_key::VARCHAR
     FROM geo_networks
-    UNION ALL SELECT 'subscription_transactions', 'dim_subscription_key', dim_subscription_key::VARCHAR
+    UNION ALL SELECT 'subscription_transactions', 'dim_subscription_key',
+        dim_subscription_key::VARCHAR
     FROM subscription_transactions
     UNION ALL SELECT 'subscriptions', 'dim_subscription_key', dim_subscription_key::VARCHAR
     FROM subscriptions

@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT subscription_start_date::DATE AS day, plan_change,
-           (SELECT count(*) FROM channels c WHERE c.dim_channel_key = s.dim_channel_key) AS channels,
+           (SELECT count(*) FROM channels c WHERE c.dim_channel_key = s.dim_channel_key)
+               AS channels,
            (SELECT count(*) FROM geo_networks g
             WHERE g.dim_geo_network_key = s.dim_geo_network_key) AS places
     FROM subscriptions s

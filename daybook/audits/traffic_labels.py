@@ -66,12 +66,13 @@ def slice_label_mismatches(spark: SparkSession, source: Source) -> DataFrame:
         )
         for kind, table, column, is_lookup in LABEL_COLUMNS
     )
+    in_lookup = F.col("is_lookup")
     known_label = F.when(F.col("is_known"), F.col("traffic_label"))
     alike = Window.partitionBy("label_kind", "canonical")
     return (
         labels.where(F.isnotnull("traffic_label"))
         .groupBy("label_kind", "traffic_label")
-        .agg(F.count_if(~F.col("is_lookup")).alias("row_count"), F.max("is_lookup").alias("is_known"))
+        .agg(F.count_if(~in_lookup).alias("row_count"), F.max(in_lookup).alias("is_known"))
         .withColumn("canonical", _canonical("traffic_label"))
         .withColumn("suggested_label", F.min(known_label).over(alike))
         .where(~F.col("is_known"))

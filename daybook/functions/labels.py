@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
-from daybook.sources.schemas import FIRST_PAYMENT, NON_TRIVIAL_PAYMENT, PLATFORM, START
+from daybook.sources.schemas import FIRST_PAYMENT, NON_TRIVIAL_PAYMENT, ON_TRIAL, PLATFORM, START
 
 # Billing platforms, as the warehouse spells them, and the report's name for all but Braintree.
 RECURLY = "recurly"
@@ -38,11 +38,7 @@ def coupon_type() -> Column:
 
 def is_free_trial() -> Column:
     """Whether a record began as a free trial. The flag means that only on Recurly since launch."""
-    return (
-        F.col("subscription_started_on_trial")
-        & (F.col(PLATFORM) == RECURLY)
-        & (day_of(START) >= TRIAL_LAUNCH)
-    )
+    return F.col(ON_TRIAL) & (F.col(PLATFORM) == RECURLY) & (day_of(START) >= TRIAL_LAUNCH)
 
 
 def first_invoice_offer(first_coupon_type: Column) -> Column:

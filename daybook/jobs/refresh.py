@@ -24,7 +24,7 @@ from daybook.plans.layout import (
     LAST_YEAR_SUFFIX,
     REPORT_KEYS,
 )
-from daybook.plans.sessions import is_tracked, rows_of_sessions
+from daybook.plans.sessions import attributing_only, is_tracked, rows_of_sessions
 from daybook.report_calendar import ONE_DAY, PINNED_RUN_DAY, DayRange, ReportCalendar
 from daybook.sources.scratch import scratch_folder
 from daybook.sources.warehouse import Source, Warehouse, loaded_since
@@ -80,8 +80,7 @@ def _recount(warehouse: Warehouse, calendar: ReportCalendar, days: Sequence[date
             warehouse.signups.where(is_stale(day_of("signup_date"))),
         ]
     )
-    their_channels = rows_of_sessions(warehouse, "session_channels", recounted)
-    return report_rows(warehouse.narrowed(session_channels=their_channels), calendar, is_stale)
+    return report_rows(attributing_only(warehouse, recounted), calendar, is_stale)
 
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def with_outcome(warehouse: Warehouse) -> DataFrame:
 
     The tracker's day may be one off the business day. Of a row's deliveries, the first is kept.
     """
-    hot = warehouse.hot_keys("web_sessions", "sessionid")
-    flagged = flag_first(warehouse.web_sessions, SESSION_CONTENT, [F.asc("loaded_at")], "first", hot)
+    sessions, hot = warehouse.web_sessions, warehouse.hot_keys("web_sessions", "sessionid")
+    flagged = flag_first(sessions, SESSION_CONTENT, [F.asc("loaded_at")], "first", hot)
     days_off = F.abs(F.datediff(date_from_key(F.col("date_key")), "date_aest"))
     outcome = (
         F.when(F.isnull("sessionid"), "no_session_id")

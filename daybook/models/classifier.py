@@ -35,7 +35,7 @@ def learn_and_score(
     features: Mapping[str, Column],
     is_training: Column,
 ) -> DataFrame:
-    """Fit the boolean `outcome` on the training rows, and give every other row its `score`.
+    """Fit the boolean `outcome` on the training rows, and `score` the others by non-null `key`.
 
     Each feature is a category, null included. Hashing needs no vocabulary, and a value that
     training never saw adds nothing. Equal training rows are merged into one weighted example, so
@@ -45,13 +45,15 @@ def learn_and_score(
         F.coalesce(value.cast("string"), F.lit("(null)")).alias(name)
         for name, value in features.items()
     ]
-    prepared = rows.select(key, outcome, is_training.alias("is_training"), *categories)
-    examples = materialize(prepared, "examples")
-    training, scored = examples.where("is_training"), examples.where("NOT is_training")
-    total, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if positives in (0, total):
+    scored_key = F.when(~is_training, F.col(key)).alias(key)
+    examples = materialize(rows.groupBy(scored_key, outcome, *categories).count(), "examples")
+    training, scored = examples.where(F.isnull(key)), examples.where(F.isnotnull(key))
+    seen = dict(training.groupBy(outcome).sum("count").collect())
+    total = sum(seen.values())
+    if len(seen) < 2:
         # Without both outcomes there is nothing to tell apart; this is the rule of succession.
-        return scored.select(key, outcome, F.lit((positives + 1) / (total + 2)).alias(score))
+        chance = (seen.get(True, 0) + 1) / (total + 2)
+        return scored.select(key, outcome, F.lit(chance).alias(score))
 
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
@@ -63,7 +65,7 @@ def learn_and_score(
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
-    weighted = training.groupBy(*features, F.col(outcome).cast("double").alias("label")).count()
-    model = regression.fit(hasher.transform(weighted))
+    labelled = training.withColumn("label", F.col(outcome).cast("double"))
+    model = regression.fit(hasher.transform(labelled))
     probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
     return model.transform(hasher.transform(scored)).select(key, outcome, probability.alias(score))

@@ -6,8 +6,10 @@ all of them together, and split by their recent shares.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
+from functools import reduce
 from statistics import mean, median
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,17 @@ def _coming_week(totals: Mapping[date, int], horizon: DayRange) -> list[float]:
     return [sessions * median(drifts or [1.0]) for sessions in _typical_week(totals, recent)]
 
 
+def _seasonal_sessions(sessions: DataFrame, season: DayRange) -> DataFrame:
+    """Sessions per day and country in this season and the same one of earlier years.
+
+    Other days count 0. Their ids need no shuffle, and yet their countries become known.
+    """
+    seasons = [season.shifted(-back * WEEKDAY_YEAR) for back in range(SEASON_YEARS + 1)]
+    is_needed = reduce(operator.or_, (days.holds(F.col("date_aest")) for days in seasons))
+    thinned = sessions.withColumn("sessionid", F.when(is_needed, F.col("sessionid")))
+    return materialize(sessions_per_country(thinned), "daily-sessions")
+
+
 def session_forecast(
     spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY, weeks: int = 4
 ) -> DataFrame:
@@ -67,18 +80,10 @@ def session_forecast(
     """
     horizon = _weeks_ending(ReportCalendar(run_day).last_date, weeks)
     share_days = _weeks_ending(horizon.first - ONE_DAY, SHARE_WEEKS)
-    day, rows = F.col("calendar_date"), Warehouse.open(spark, source).web_sessions
-    looked_at = DayRange(share_days.first - SEASON_YEARS * WEEKDAY_YEAR, horizon.last)
-    in_season = F.pmod(F.datediff(F.lit(horizon.last), "date_aest"), WEEKDAY_YEAR.days) < (
-        horizon.length + share_days.length
-    )
-    # Sessions of other days are not needed, which leaves little to shuffle. Their countries are.
-    needed_id = F.when(looked_at.holds(F.col("date_aest")) & in_season, F.col("sessionid"))
-    known = rows.where(F.col("date_aest") <= horizon.last).withColumn("sessionid", needed_id)
-    daily = materialize(sessions_per_country(known), "daily-sessions")
-
+    season, day = DayRange(share_days.first, horizon.last), F.col("calendar_date")
+    daily = _seasonal_sessions(Warehouse.open(spark, source).web_sessions, season)
     history = daily.where(day < horizon.first)
-    totals = dict(history.where(looked_at.holds(day)).groupBy(day).sum("sessions").collect())
+    totals = dict(history.groupBy(day).sum("sessions").collect())
     recent_total = max(sum(totals.get(past, 0) for past in share_days.days()), 1)
     overall = F.lit(_coming_week(totals, horizon))[F.datediff(day, F.lit(horizon.first)) % 7]
     return (

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
-from daybook.operators.expansion import stack
 from daybook.plans.sessions import join_sessions, known_channels
 from daybook.sources.schemas import TRAFFIC_TABLES
 from daybook.sources.scratch import materialize
@@ -28,19 +27,19 @@ def channel_steps(warehouse: Warehouse) -> DataFrame:
     signup_days = warehouse.signups.groupBy("sessionid").agg(
         F.min(day_of("signup_date")).alias("signup_day")
     )
-    session_facts = stack([known_channels(warehouse.session_channels), signup_days])
-    visits = warehouse.web_sessions.where(F.isnotnull("fullvisitorid"))
+    visits = warehouse.web_sessions.where(F.isnotnull("fullvisitorid") & F.isnotnull("sessionid"))
     journey = Window.partitionBy("fullvisitorid").orderBy("date_aest", "channel")
     whole_journey = journey.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day, signup_day = F.col("date_aest"), F.col("signup_day")
-    neighbours = {"previous": F.lag("channel").over(journey), "next": F.lead("channel").over(journey)}
+    before, after = F.lag("channel").over(journey), F.lead("channel").over(journey)
     return (
-        join_sessions(visits, session_facts, warehouse, "inner")
+        join_sessions(visits, known_channels(warehouse), warehouse)
+        .transform(join_sessions, signup_days, warehouse)
         .groupBy("fullvisitorid", day, "channel")
         .agg(F.min(signup_day).alias("signup_day"))
         .withColumn("signup_day", F.min(signup_day).over(whole_journey))
         .where(F.isnotnull("channel") & (day <= F.coalesce(signup_day, day)))
-        .withColumns(neighbours)
+        .withColumns({"previous": before, "next": after})
         .groupBy("previous", "channel")
         .agg(
             F.count("*").alias("steps"),
@@ -82,7 +81,7 @@ def channel_removal_attribution(spark: SparkSession, source: Source) -> DataFram
     warehouse = Warehouse.open(spark, source).check(*TRAFFIC_TABLES)
     steps = materialize(channel_steps(warehouse), "channel-steps")
     if steps.select("channel").distinct().count() > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} top-level channels; clean up their labels first")
+        raise ValueError(f"more than {MAX_CHANNELS} channels; clean up their labels first")
     chances = spark.createDataFrame(solve_chain(steps.toArrow().to_pandas()))
     kept_share = F.try_divide("probability_without", "base_probability")
     return chances.withColumn("removal_effect", 1 - kept_share)

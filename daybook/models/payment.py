@@ -13,7 +13,14 @@ from daybook.models.classifier import learn_and_score
 from daybook.plans.coupons import classify_invoices
 from daybook.plans.subscriptions import with_one_channel, with_one_country
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import BILLING_TABLES, PLATFORM, SLICE_LOOKUPS, START, SUBSCRIPTION_KEY
+from daybook.sources.schemas import (
+    BILLING_TABLES,
+    ON_TRIAL,
+    PLATFORM,
+    SLICE_LOOKUPS,
+    START,
+    SUBSCRIPTION_KEY,
+)
 from daybook.sources.warehouse import Source, Warehouse
 
 
@@ -45,12 +52,11 @@ def payment_propensity(
         .transform(with_one_channel, warehouse)
         .transform(with_one_country, warehouse)
     )
-    plain = ("channel", "country", "initial_plan", PLATFORM, "is_first_subscription")
+    plain = ("channel", "country", "initial_plan", PLATFORM, ON_TRIAL, "is_first_subscription")
     features = {name: F.col(name) for name in plain} | {
-        "on_trial": F.col("subscription_started_on_trial"),
         "coupon_type": F.col("coupon.coupon_type"),
         "coupon_key": F.col("coupon.dim_coupon_key"),
-        "offer": F.struct("subscription_started_on_trial", "coupon.coupon_type"),
+        "offer": F.struct(ON_TRIAL, "coupon.coupon_type"),
     }
     is_training = F.col("start_day") < F.add_months(F.lit(run_day), -12)
     return learn_and_score(starts, SUBSCRIPTION_KEY, "paid", "probability", features, is_training)

@@ -54,7 +54,7 @@ def _counts(warehouse: Warehouse, windows: dict[str, DayRange], horizon_days: in
         stack_measures([sessions.withColumn("sessions", F.lit(1)), signups], ["sessions"])
         .groupBy("sessionid", "window")
         .agg(F.max("sessions").alias("sessions"), F.count_distinct("user_id").alias("signups"))
-        .transform(join_sessions, attributions(warehouse.session_channels, ["channel"]), warehouse)
+        .transform(join_sessions, attributions(warehouse, ["channel"]), warehouse)
     )
     starts = distinct_records(
         within(warehouse.subscriptions.where(is_new_subscription()), day_of(START)),

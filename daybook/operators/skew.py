@@ -70,6 +70,8 @@ def salted_join(
         hot = [value for value in hot if value is not None]
     if not hot:
         return rows.join(other, keys, how)
+    if list(hot) == [None] and len(keys) == 1:
+        return _join_spreading_nulls(rows, other, keys[0], how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = is_hot(keys[0], hot)
     salt = F.when(crowded, F.spark_partition_id() % salts).otherwise(0)
@@ -78,6 +80,17 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+    """A null key matches nothing, so it may travel as any key. `other` keeps its partitioning."""
+    stand_in = F.spark_partition_id().cast(rows.schema[key].dataType)
+    is_match = F.isnotnull(key) & (F.col("_key") == F.col("_other_key"))
+    return (
+        rows.withColumn("_key", F.coalesce(key, stand_in))
+        .join(other.withColumnRenamed(key, "_other_key"), is_match, how)
+        .drop("_key", "_other_key")
+    )
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a lookup table: by broadcast if its files are small, otherwise by a salted shuffle."""
     if estimated_bytes(lookup) <= BROADCAST_BYTES:

@@ -18,6 +18,7 @@ from daybook.operators.expansion import fan_out, stack_measures
 from daybook.plans.layout import TRAFFIC_KEYS, TRAFFIC_SLICE, period_roles
 from daybook.plans.sessions import (
     at_least_once,
+    attributing_only,
     attributions,
     is_tracked,
     join_sessions,
@@ -79,7 +80,7 @@ def with_attributions(
     facts: DataFrame, warehouse: Warehouse, labels: Sequence[str] = CHANNEL_LABELS
 ) -> DataFrame:
     """Facts once per attribution of their session, their weights times its channel rows."""
-    joined = join_sessions(facts, attributions(warehouse.session_channels, labels), warehouse)
+    joined = join_sessions(facts, attributions(warehouse, labels), warehouse)
     copies = at_least_once("channel_rows")
     weights = {name: F.col(name) * copies for name in WEIGHTS if name in facts.columns}
     return joined.withColumns(weights).drop("sessionid", "channel_rows")
@@ -138,5 +139,6 @@ def daily_signups(spark: SparkSession, source: Source, run_day: date = PINNED_RU
     """Signups per day and per channel and country of their session, in both periods."""
     warehouse = Warehouse.open(spark, source).check(*TRAFFIC_TABLES)
     calendar = ReportCalendar(run_day)
-    facts = with_attributions(signup_facts(warehouse, calendar), warehouse)
+    signups = signup_facts(warehouse, calendar)
+    facts = with_attributions(signups, attributing_only(warehouse, warehouse.signups))
     return aggregate_periods(facts, calendar, *sums(["signups"]))

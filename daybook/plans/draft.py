@@ -41,7 +41,7 @@ def session_block(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
     day = F.col("date_aest")
     rows = warehouse.web_sessions.where(is_tracked(calendar) & (day >= calendar.draft.first))
     return (
-        join_sessions(rows, attributions(warehouse.session_channels), warehouse)
+        join_sessions(rows, attributions(warehouse), warehouse)
         .groupBy(day.alias("calendar_date"), *TRAFFIC_SLICE)
         .agg(
             F.count_distinct("sessionid").alias("sessions"),

@@ -30,16 +30,22 @@ def at_least_once(weight: str) -> Column:
     return F.greatest(weight, F.lit(1))
 
 
-def attributions(session_channels: DataFrame, labels: Sequence[str] = CHANNEL_LABELS) -> DataFrame:
-    """Each session's different attributions, with the number of `channel_rows` behind each."""
-    identified = session_channels.where(F.isnotnull("sessionid"))
-    return identified.groupBy("sessionid", *labels).agg(F.count("*").alias("channel_rows"))
+def attributions(warehouse: Warehouse, labels: Sequence[str] = CHANNEL_LABELS) -> DataFrame:
+    """Each session's different attributions, with the number of `channel_rows` behind each.
 
+    They are meant to be joined on the session id, and are never broadcast: they grow with the
+    traffic, and take many times their files' size in memory.
+    """
+    rows = warehouse.session_channels.where(F.isnotnull("sessionid"))
+    if not warehouse.hot_keys("session_channels", "sessionid", with_null=False):
+        # There is nothing to combine before the shuffle, so one by id serves the join as well.
+        rows = rows.repartition("sessionid")
+    return rows.groupBy("sessionid", *labels).agg(F.count("*").alias("channel_rows")).hint("merge")
 
-def known_channels(session_channels: DataFrame) -> DataFrame:
+
+def known_channels(warehouse: Warehouse) -> DataFrame:
     """Each session's different top-level channels, without the unknown one."""
-    named = session_channels.where(F.isnotnull("channel"))
-    return attributions(named, ["channel"]).drop("channel_rows")
+    return attributions(warehouse, ["channel"]).where(F.isnotnull("channel")).drop("channel_rows")
 
 
 def join_sessions(
@@ -59,6 +65,12 @@ def rows_of_sessions(warehouse: Warehouse, table: str, sessions: DataFrame) -> D
     return join_sessions(warehouse.table(table), ids, warehouse, "left_semi", table)
 
 
+def attributing_only(warehouse: Warehouse, sessions: DataFrame) -> Warehouse:
+    """The warehouse with the channel rows of a few sessions, so that the rest is not aggregated."""
+    their_rows = rows_of_sessions(warehouse, "session_channels", sessions)
+    return warehouse.narrowed(session_channels=their_rows)
+
+
 def with_fanout(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add `fanout`: how many rows a signup becomes when joined with both session tables."""
     both_tables = stack(

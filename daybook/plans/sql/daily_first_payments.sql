@@ -4,8 +4,10 @@ SELECT period, CAST(paid_day + shift AS DATE) AS calendar_date,
        nullif(count(*) FILTER (is_first_subscription), 0) AS first_subs_payment,
        nullif(count(*) FILTER (NOT is_first_subscription), 0) AS return_subs_payment,
        count(*) AS total_subs_payment,
-       nullif(count(*) FILTER (is_annual AND is_first_subscription), 0) AS first_subs_annual_payment,
-       nullif(count(*) FILTER (is_annual AND NOT is_first_subscription), 0) AS return_subs_annual_payment,
+       nullif(count(*) FILTER (is_annual AND is_first_subscription), 0)
+           AS first_subs_annual_payment,
+       nullif(count(*) FILTER (is_annual AND NOT is_first_subscription), 0)
+           AS return_subs_annual_payment,
        nullif(count(*) FILTER (is_annual), 0) AS total_subs_annual_payment
 FROM ${labelled_subscriptions} records
 JOIN channels USING (dim_channel_key)

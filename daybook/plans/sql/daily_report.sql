@@ -28,15 +28,21 @@ SELECT ${run_day} - 1 AS last_date, period, calendar_date,
        sum(if(origin = 'payments', b.first_subs_payment, 0))::BIGINT AS first_subs_payment,
        sum(if(origin = 'payments', b.return_subs_payment, 0))::BIGINT AS return_subs_payment,
        sum(if(origin = 'payments', b.total_subs_payment, 0))::BIGINT AS total_subs_payment,
-       sum(if(origin = 'payments', b.first_subs_annual_payment, 0))::BIGINT AS first_subs_annual_payment,
-       sum(if(origin = 'payments', b.return_subs_annual_payment, 0))::BIGINT AS return_subs_annual_payment,
-       sum(if(origin = 'payments', b.total_subs_annual_payment, 0))::BIGINT AS total_subs_annual_payment,
+       sum(if(origin = 'payments', b.first_subs_annual_payment, 0))::BIGINT
+           AS first_subs_annual_payment,
+       sum(if(origin = 'payments', b.return_subs_annual_payment, 0))::BIGINT
+           AS return_subs_annual_payment,
+       sum(if(origin = 'payments', b.total_subs_annual_payment, 0))::BIGINT
+           AS total_subs_annual_payment,
        sum(if(origin = 'payments_ly', b.first_subs_payment, 0))::BIGINT AS first_subs_payment_ly,
        sum(if(origin = 'payments_ly', b.return_subs_payment, 0))::BIGINT AS return_subs_payment_ly,
        sum(if(origin = 'payments_ly', b.total_subs_payment, 0))::BIGINT AS total_subs_payment_ly,
-       sum(if(origin = 'payments_ly', b.first_subs_annual_payment, 0))::BIGINT AS first_subs_annual_payment_ly,
-       sum(if(origin = 'payments_ly', b.return_subs_annual_payment, 0))::BIGINT AS return_subs_annual_payment_ly,
-       sum(if(origin = 'payments_ly', b.total_subs_annual_payment, 0))::BIGINT AS total_subs_annual_payment_ly,
+       sum(if(origin = 'payments_ly', b.first_subs_annual_payment, 0))::BIGINT
+           AS first_subs_annual_payment_ly,
+       sum(if(origin = 'payments_ly', b.return_subs_annual_payment, 0))::BIGINT
+           AS return_subs_annual_payment_ly,
+       sum(if(origin = 'payments_ly', b.total_subs_annual_payment, 0))::BIGINT
+           AS total_subs_annual_payment_ly,
        sum(if(origin = 'ends', b.terminations, 0))::BIGINT AS terminations,
        sum(if(origin = 'ends_ly', b.terminations, 0))::BIGINT AS terminations_ly,
        sum(if(origin = 'sessions_ly', b.sessions, 0))::BIGINT AS sessions_ly,

@@ -36,7 +36,9 @@ SELECT period, calendar_date, channel, sub_channel, channel_detail, geonetwork_c
        if(period = 'L', coalesce(b.first_subs_payment, 0), 0) AS first_subs_payment_ly,
        if(period = 'L', coalesce(b.return_subs_payment, 0), 0) AS return_subs_payment_ly,
        if(period = 'L', coalesce(b.total_subs_payment, 0), 0) AS total_subs_payment_ly,
-       if(period = 'L', coalesce(b.first_subs_annual_payment, 0), 0) AS first_subs_annual_payment_ly,
-       if(period = 'L', coalesce(b.return_subs_annual_payment, 0), 0) AS return_subs_annual_payment_ly,
+       if(period = 'L', coalesce(b.first_subs_annual_payment, 0), 0)
+           AS first_subs_annual_payment_ly,
+       if(period = 'L', coalesce(b.return_subs_annual_payment, 0), 0)
+           AS return_subs_annual_payment_ly,
        if(period = 'L', coalesce(b.total_subs_annual_payment, 0), 0) AS total_subs_annual_payment_ly
 FROM blocks b

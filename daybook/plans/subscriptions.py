@@ -16,6 +16,7 @@ from daybook.sources.schemas import (
     BILLING_TABLES,
     FIRST_PAYMENT,
     NON_TRIVIAL_PAYMENT,
+    ON_TRIAL,
     PLATFORM,
     RECURRING_ID,
     START,
@@ -25,7 +26,7 @@ from daybook.sources.schemas import (
 from daybook.sources.warehouse import Source, Warehouse
 
 # The columns of a record, besides its key, that `with_labels` reads.
-LABEL_INPUTS = (START, PLATFORM, "subscription_started_on_trial", FIRST_PAYMENT, NON_TRIVIAL_PAYMENT)
+LABEL_INPUTS = (START, PLATFORM, ON_TRIAL, FIRST_PAYMENT, NON_TRIVIAL_PAYMENT)
 
 
 def distinct_records(subscriptions: DataFrame, *columns: str | Column) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 SUBSCRIPTION_KEY = "dim_subscription_key"
 RECURRING_ID = "recurly_subscription_id"
 PLATFORM = "subscription_platform"
+ON_TRIAL = "subscription_started_on_trial"
 START = "subscription_start_date"
 TERMINATION = "termination_date"
 FIRST_PAYMENT = "first_successful_payment_date_aet"

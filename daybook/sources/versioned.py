@@ -51,22 +51,20 @@ class VersionedTable:
         self._partition_by = tuple(partition_by)
         self._data = Location(spark, root) / "data"
         self._commits = Location(spark, root) / "commits"
-        self._latest: Version | None = None
 
     def current(self) -> Version | None:
         """The latest committed version, or None before the first one."""
-        known = self._latest.number if self._latest else 0
-        number = known or max(
-            (int(name[:-5]) for name in self._commits.names() if name.endswith(".json")), default=0
-        )
-        while self._commit_file(number + 1).exists():
-            number += 1
-        if number > known:
-            self._latest = Version(**json.loads(self._commit_file(number).read_text()))
-        return self._latest
+        # Commits are numbered without gaps, so the last is found without listing them all.
+        number, stride = 0, 1
+        while stride:
+            if self._commit_file(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return Version(**json.loads(self._commit_file(number).read_text())) if number else None
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return self._commit_file(1).exists()
 
     def properties(self) -> dict[str, Any]:
         """What the writer noted with the latest version."""

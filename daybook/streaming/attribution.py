@@ -6,12 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.dates import day_of
 from daybook.operators.expansion import stack
 from daybook.operators.skew import salted_join
-from daybook.session import temporary_defaults
 from daybook.sources.schemas import CHANNEL_LABELS, SCHEMAS
 from daybook.sources.versioned import VersionedTable
 from daybook.sources.warehouse import Warehouse
@@ -99,15 +98,12 @@ class SignupAttribution(StreamJob):
     """Appends signups to a table as they find a channel row or run out of time for one."""
 
     name = "signup_attribution"
+    settings = STATE_SETTINGS
 
     def writer(self) -> DataStreamWriter:
         rows = attribute(self.read_stream("signups"), self.read_stream("session_channels"))
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/released")
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        with temporary_defaults(self.spark, STATE_SETTINGS):
-            return super().start(every)
-
     def result(self) -> DataFrame:
         return _shown(self._released())
 

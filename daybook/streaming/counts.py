@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import day_of, next_year
 from daybook.operators.expansion import fan_out
 from daybook.operators.skew import find_hot_keys, salted_join
-from daybook.plans.sessions import attributions, rows_of_sessions
+from daybook.plans.sessions import attributing_only, attributions
 from daybook.streaming.job import MergingJob
 from daybook.streaming.monthly_table import MonthlyTable
 
@@ -61,8 +61,8 @@ class DailySessions(DistinctCounts):
 
     def sightings_in(self, batch: DataFrame) -> DataFrame:
         dated = batch.where(F.isnotnull("date_aest"))
-        channel_rows = rows_of_sessions(self.warehouse(), "session_channels", dated)
-        channels, hot = attributions(channel_rows, ["channel"]), find_hot_keys(batch, "sessionid")
+        channels = attributions(attributing_only(self.warehouse(), dated), ["channel"])
+        hot = find_hot_keys(batch, "sessionid")
         return salted_join(dated, channels, "sessionid", "left", hot).withColumnsRenamed(
             {"date_aest": "calendar_date", "sessionid": "sessions", "fullvisitorid": "visitors"}
         )

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from daybook.session import temporary_defaults
 from daybook.sources.files import Location
 from daybook.sources.schemas import SCHEMAS
 from daybook.sources.scratch import scratch_folder
@@ -25,6 +26,8 @@ class StreamJob(ABC):
     """
 
     name: str
+    # What the stream runs with, unless the session has its own choice.
+    settings: dict[str, str]
 
     def __init__(
         self,
@@ -50,7 +53,8 @@ class StreamJob(ABC):
         """Run a batch at an interval such as "1 minute", or by default until all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with temporary_defaults(self.spark, self.settings):
+            return writer.trigger(**trigger).start()
 
     def drain(self) -> None:
         """Process all input that has arrived, and stop. Losing a row to a watermark is an error."""
@@ -94,11 +98,15 @@ class MergingJob(StreamJob):
     """A stream that merges each batch of one source table into its stored tables."""
 
     source_table: str
+    # Even a small batch spans many months, whose files should be written side by side.
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
     @abstractmethod
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch. Doing so again, after a stop at any point, must give the same result."""
 
     def writer(self) -> DataStreamWriter:
-        rows = self.read_stream(self.source_table)
-        return rows.writeStream.foreachBatch(lambda batch, _: self.merge(batch))
+        def merge_in_stream_session(batch: DataFrame, _batch_id: int) -> None:
+            type(self)(batch.sparkSession, self.data_dir, self.folder).merge(batch)
+
+        return self.read_stream(self.source_table).writeStream.foreachBatch(merge_in_stream_session)

@@ -27,7 +27,8 @@ class FirstCoupons(MergingJob):
     @cached_property
     def firsts(self) -> MonthlyTable:
         schema = (
-            f"{SUBSCRIPTION_KEY} bigint, dim_coupon_key bigint, dim_date_key int, coupon_type string"
+            f"{SUBSCRIPTION_KEY} bigint, dim_coupon_key bigint, "
+            "dim_date_key int, coupon_type string"
         )
         return self.table("first_coupons", schema, date_from_key(F.col("dim_date_key")))
 

@@ -92,12 +92,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         recurring = maybe(crowded("shared", f"r{pick(range(70))}"), 0.3)
         ends = (maybe(after(day, (-1, 0, 0, 1, 14, 15, 45, 60, 61, 365)), 0.3) for _ in range(3))
         flags = (maybe(pick([True, False, likely])) for likely in (True, True, False))
-        began = maybe(after(day, [0]), 0.03)
-        records.append((key, *places, recurring, pick(PLATFORMS), began, *ends, *flags, pick(PLANS)))
+        platform, began = pick(PLATFORMS), maybe(after(day, [0]), 0.03)
+        records.append((key, *places, recurring, platform, began, *ends, *flags, pick(PLANS)))
         for _ in range(pick(range(4))):
             coupon = pick([0, 0, 1, 2, 3, 4, 5, -1, 9, None])
             invoices.append((maybe(crowded(-1, key)), coupon, key_near(day), after(day)))
-    twins = [(key + 1000, c, g, None, "braintree", *rest) for key, c, g, _, _, *rest in records[:90]]
+    twins = [(row[0] + 1000, *row[1:3], None, "braintree", *row[5:]) for row in records[:90]]
 
     channels = [(key, *labels()) for key in (1, 2, 2, 3, 4)] + [(-1, None, None, None)]
     places = [(1, "Aland"), (2, "Ñand"), (2, None), (3, "\U0001f30d"), (3, "￮")]

@@ -49,7 +49,11 @@ def area_under_curve(outcomes, scores):
 
 @pytest.mark.parametrize(
     ("name", "least_area", "largest_bias"),
-    [("payment_propensity", 0.72, 0.08), ("churn_risk", 0.70, 0.08), ("signup_propensity", 0.64, 0.03)],
+    [
+        ("payment_propensity", 0.72, 0.08),
+        ("churn_risk", 0.80, 0.08),
+        ("signup_propensity", 0.72, 0.03),
+    ],
 )
 def test_scores_rank_and_match_held_out_outcomes(spark, medium_dir, name, least_area, largest_bias):
     rows = QUERIES[name](spark, medium_dir).toArrow().to_pandas()
@@ -68,13 +72,12 @@ def test_odd_rows_are_each_scored_once(spark, awkward_dir, as_if_large, name):
 def without_future(warehouse, name):
     """The warehouse with everything erased that a model must not know of the rows it scores."""
     records, invoices = warehouse.subscriptions, warehouse.transactions
+    events = (FIRST_PAYMENT, NON_TRIVIAL_PAYMENT, TERMINATION)
     if name == "payment_propensity":
-        columns = (FIRST_PAYMENT, NON_TRIVIAL_PAYMENT, TERMINATION)
-        known = {column: F.expr(f"if({START} < '2020-08-01', {column}, NULL)") for column in columns}
+        known = {event: F.expr(f"if({START} < '2020-08-01', {event}, NULL)") for event in events}
         return warehouse.narrowed(subscriptions=records.withColumns(known))
     if name == "churn_risk":
-        columns = (FIRST_PAYMENT, NON_TRIVIAL_PAYMENT, TERMINATION)
-        known = {column: F.expr(f"if({column} < '2021-05-01', {column}, NULL)") for column in columns}
+        known = {event: F.expr(f"if({event} < '2021-05-01', {event}, NULL)") for event in events}
         return warehouse.narrowed(
             subscriptions=records.withColumns(known),
             subscription_transactions=invoices.where("dim_date_key < 20210501"),
@@ -94,7 +97,8 @@ def test_no_score_depends_on_the_outcome_it_predicts(spark, small_dir, name):
 
 def test_a_model_that_saw_one_outcome_only_still_scores(spark, tables):
     data = tables(subscriptions=[record(1, "2020-01-01"), record(2, "2021-01-01")])
-    assert QUERIES["payment_propensity"](spark, data).collect() == [(2, False, pytest.approx(1 / 3))]
+    scored = QUERIES["payment_propensity"](spark, data)
+    assert scored.collect() == [(2, False, pytest.approx(1 / 3))]
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
@@ -120,7 +124,8 @@ def test_the_forecast_covers_every_known_country_and_ignores_later_rows(spark, a
              generate_series(DATE '2021-07-04', DATE '2021-07-31', INTERVAL 1 DAY) days(day)
     """
     forecast, warehouse = QUERIES["session_forecast"], Warehouse.open(spark, awkward_dir)
-    history = warehouse.narrowed(web_sessions=warehouse.web_sessions.where("date_aest < '2021-07-04'"))
+    earlier_sessions = warehouse.web_sessions.where("date_aest < '2021-07-04'")
+    history = warehouse.narrowed(web_sessions=earlier_sessions)
     informed = forecast(spark, warehouse)
     assert_same_rows(informed.drop("forecast"), run_sql(awkward_dir, statement))
     assert_same_rows(informed.drop("actual"), forecast(spark, history).drop("actual"))
@@ -156,7 +161,9 @@ def test_few_different_visitors_use_as_many_segments_as_they_can(spark, tables,
 
 def signup_chance(steps, removed=None):
     """Move all probability along the counted steps until none is left under way."""
-    leaving = Counter(origin for origin, _ in steps.elements())
+    leaving = Counter()
+    for (origin, _), times in steps.items():
+        leaving[origin] += times
     under_way, signed_up = {"(start)": 1.0}, 0.0
     while sum(under_way.values()) > 1e-14:
         arrived = defaultdict(float)
@@ -204,7 +211,8 @@ def test_the_allocation_equals_spreading_every_start_by_itself(spark, request, d
     statement = f"""
         SELECT date_trunc('month', min({START}))::DATE, min(channel), min(country)
         FROM subscriptions
-        LEFT JOIN channels USING (dim_channel_key) LEFT JOIN geo_networks USING (dim_geo_network_key)
+        LEFT JOIN channels USING (dim_channel_key)
+        LEFT JOIN geo_networks USING (dim_geo_network_key)
         WHERE NOT plan_change AND {START} IS NOT NULL
         GROUP BY dim_subscription_key
     """
@@ -219,7 +227,8 @@ def test_the_allocation_equals_spreading_every_start_by_itself(spark, request, d
                 received[cell] += values[cell] / sum(values[other] for other in cells)
         values = received
     rows = QUERIES["unattributed_start_allocation"](spark, data_dir).collect()
-    assert sorted(rows) == [(*cell, known[cell], pytest.approx(values[cell])) for cell in sorted(known)]
+    expected = [(*cell, known[cell], pytest.approx(values[cell])) for cell in sorted(known)]
+    assert sorted(rows) == expected
 
 
 def test_a_planted_trial_effect_is_told_apart_from_growth_and_season(spark, tables):

@@ -48,7 +48,7 @@ def test_lifetime_quantiles_are_within_one_percent_in_rank(spark, data_dir):
         assert any(abs(at - size * percent / 100) <= size / 100 + 1 for at in positions)
 
 
-def test_visitor_estimates_are_within_five_percent_and_read_only_sketches(spark, data_dir, tmp_path):
+def test_stored_sketches_alone_give_visitors_within_five_percent(spark, data_dir, tmp_path):
     visitors = defaultdict(set)
     for visitor, day, channel in sql_rows(data_dir, f"{CHANNEL_VISITS} AND date_aest IS NOT NULL"):
         for span in (("month", day.replace(day=1)), ("year", day.replace(month=1, day=1))):

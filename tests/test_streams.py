@@ -40,7 +40,8 @@ LAST_COMMITS = {
 @pytest.fixture
 def resume(spark, tmp_path):
     """A new job object on the test's one folder, as after a restart."""
-    return lambda name, data, **options: STREAMS[name](spark, data, str(tmp_path / "out"), **options)
+    folder = str(tmp_path / "out")
+    return lambda name, data, **options: STREAMS[name](spark, data, folder, **options)
 
 
 @pytest.mark.parametrize("name", LAST_COMMITS)
@@ -54,7 +55,8 @@ def test_unordered_batches_a_stop_and_a_replay_give_the_batch_result(tables, res
     with stopped_at_commit(f"/{LAST_COMMITS[name]}/commits"):
         resume(name, data, files_per_batch=1).catch_up()
 
-    job, expected = resume(name, data, files_per_batch=1), run_sql(data, definition(f"stream_{name}"))
+    job = resume(name, data, files_per_batch=1)
+    expected = run_sql(data, definition(f"stream_{name}"))
     assert_same_rows(job.catch_up(), expected)
     job.merge(job.warehouse().table(source))
     assert_same_rows(job.result(), expected)

@@ -20,7 +20,7 @@ DAYS_PER_BILLING_MONTH = 30
 
 def successions(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame:
     """Each record that follows another under its recurring id, with that one as `previous`."""
-    rows = warehouse.subscriptions.where(F.isnotnull(RECURRING_ID) & F.isnotnull(START))
+    rows = warehouse.by_key("subscriptions", RECURRING_ID).where(F.isnotnull(START))
     records = distinct_records(rows, RECURRING_ID, START, "plan_change", *columns)
     order = [F.asc(START), F.asc(SUBSCRIPTION_KEY)]
     hot = warehouse.hot_keys("subscriptions", RECURRING_ID, with_null=False)

@@ -35,15 +35,16 @@ FOREIGN_KEYS = {
 }
 
 
-def _repeats(name: str, rows: DataFrame, key: str) -> DataFrame:
-    content = [column for column in rows.columns if column != "loaded_at"]
+def _repeats(warehouse: Warehouse, table: str, key: str) -> DataFrame:
+    rows = warehouse.by_key(table, key).drop("loaded_at")
+    names = F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value")
     return (
-        rows.where(F.isnotnull(key))
-        .groupBy(*content)
+        rows.groupBy(*rows.columns)
         .count()
-        .groupBy(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"))
+        .groupBy(key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
         .where(F.col("row_count") > 1)
+        .select(*names, "row_count", "variants")
     )
 
 
@@ -53,7 +54,7 @@ def repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
     One variant means plain copies; more mean that the rows disagree.
     """
     warehouse = Warehouse.open(spark, source).check(*UNIQUE_KEYS)
-    return stack(_repeats(name, warehouse.table(name), key) for name, key in UNIQUE_KEYS.items())
+    return stack(_repeats(warehouse, table, key) for table, key in UNIQUE_KEYS.items())
 
 
 def _orphans(warehouse: Warehouse, key: str, links: Sequence[tuple[str, str]]) -> DataFrame:

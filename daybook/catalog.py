@@ -30,13 +30,14 @@ from daybook.analytics.identity import visitor_identity_groups
 from daybook.analytics.marketing import signup_touch_attribution, top_campaigns
 from daybook.analytics.plan_moves import plan_change_matrix, winback_gaps
 from daybook.analytics.robots import approx_heavy_visitors, robot_session_share
+from daybook.analytics.rollup import visitor_rollup
 from daybook.analytics.sketches import (
     approx_channel_overlap,
     approx_lifetime_quantiles,
     approx_visitor_rollup,
 )
 from daybook.analytics.starts import starts_cube, yoy_top_movers
-from daybook.analytics.visitors import new_and_returning_visitors, rolling_visitors, visitor_rollup
+from daybook.analytics.visitors import new_and_returning_visitors, rolling_visitors
 from daybook.audits.columns import late_arrival_profile, source_validation
 from daybook.audits.keys import orphan_references, repeated_keys
 from daybook.audits.records import (

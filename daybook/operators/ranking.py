@@ -6,23 +6,14 @@ the keys in `hot` take a longer way to the same result, on which they never meet
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.expansion import repeat_rows
 from daybook.operators.series import running_sum
-from daybook.operators.skew import is_hot
-
-Step = Callable[[DataFrame], DataFrame]
-
-
-def _route(rows: DataFrame, key: str, hot: Sequence, ordinary: Step, spread: Step) -> DataFrame:
-    if not hot:
-        return ordinary(rows)
-    crowded = is_hot(key, hot)
-    return ordinary(rows.where(~crowded)).unionByName(spread(rows.where(crowded)))
+from daybook.operators.skew import route_hot_keys
 
 
 def _position(within: Sequence[str | Column], order: Sequence[Column]) -> Column:
@@ -61,7 +52,7 @@ def flag_first(
             .drop("_piece", "_leader")
         )
 
-    return _route(rows, keys[0], hot, ordinary, spread)
+    return route_hot_keys(rows, keys[0], hot, ordinary, spread)
 
 
 def number_rows(
@@ -83,7 +74,7 @@ def number_rows(
             *part.columns, (F.col("_last") - F.col("copy_index")).alias(number)
         )
 
-    return _route(rows, key, hot, ordinary, spread)
+    return route_hot_keys(rows, key, hot, ordinary, spread)
 
 
 def with_previous(
@@ -114,4 +105,4 @@ def with_previous(
             .drop("_piece", "_next")
         )
 
-    return _route(rows, key, hot, ordinary, spread)
+    return route_hot_keys(rows, key, hot, ordinary, spread)

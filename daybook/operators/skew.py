@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ PROBE_FRACTION = 0.001
 # Keys beyond this many hold under 0.1% of the rows each, and are handled in the ordinary way.
 MAX_HOT_KEYS = 1_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size of a table, from its files. No job is run."""
@@ -50,6 +52,16 @@ def is_hot(key: str, hot: Sequence) -> Column:
     return F.when(F.isnull(key), None in hot).otherwise(named)
 
 
+def route_hot_keys(
+    rows: DataFrame, key: str, hot: Sequence, ordinary: Step, spread: Step
+) -> DataFrame:
+    """Send the rows of hot keys through the step `spread`, and all others through `ordinary`."""
+    if not hot:
+        return ordinary(rows)
+    crowded = is_hot(key, hot)
+    return ordinary(rows.where(~crowded)).unionByName(spread(rows.where(crowded)))
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str, hot: Sequence
 ) -> DataFrame:

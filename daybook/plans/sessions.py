@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.expansion import stack
-from daybook.operators.skew import salted_join
+from daybook.operators.expansion import repeat_rows, stack
+from daybook.operators.skew import is_hot, route_hot_keys, salted_join
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
 from daybook.sources.schemas import CHANNEL_LABELS, SESSION_TABLES
 from daybook.sources.warehouse import Source, Warehouse
@@ -36,10 +36,7 @@ def attributions(warehouse: Warehouse, labels: Sequence[str] = CHANNEL_LABELS) -
     They are meant to be joined on the session id, and are never broadcast: they grow with the
     traffic, and take many times their files' size in memory.
     """
-    rows = warehouse.session_channels.where(F.isnotnull("sessionid"))
-    if not warehouse.hot_keys("session_channels", "sessionid", with_null=False):
-        # There is nothing to combine before the shuffle, so one by id serves the join as well.
-        rows = rows.repartition("sessionid")
+    rows = warehouse.by_key("session_channels", "sessionid")
     return rows.groupBy("sessionid", *labels).agg(F.count("*").alias("channel_rows")).hint("merge")
 
 
@@ -90,14 +87,24 @@ def with_fanout(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def session_base(spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY) -> DataFrame:
-    """Session rows tracked before the run day, once for each channel row of their session."""
+    """Session rows tracked before the run day, once for each channel row of their session.
+
+    An id with too many channel rows for one task joins their counts, which are then unfolded.
+    """
     warehouse = Warehouse.open(spark, source).check(*SESSION_TABLES)
+    hot = warehouse.hot_keys("session_channels", "sessionid", with_null=False)
+    channel_rows, crowded = warehouse.session_channels, is_hot("sessionid", hot)
+    columns = ["date_aest", "sessionid", "fullvisitorid", "geonetwork_country", *CHANNEL_LABELS]
+
+    def join_rows(part: DataFrame) -> DataFrame:
+        return join_sessions(part, channel_rows.where(~crowded), warehouse).select(*columns)
+
+    def join_counts(part: DataFrame) -> DataFrame:
+        counts = attributions(warehouse.narrowed(session_channels=channel_rows.where(crowded)))
+        copies = at_least_once("channel_rows").alias("copies")
+        weighted = join_sessions(part, counts, warehouse).select(*columns, copies)
+        return repeat_rows(weighted, "copies", columns).select(*columns)
+
     sessions = warehouse.web_sessions.where(is_tracked(ReportCalendar(run_day)))
-    channel_rows = warehouse.session_channels.select("sessionid", *CHANNEL_LABELS)
-    return join_sessions(sessions, channel_rows, warehouse).select(
-        F.col("date_aest").alias("session_date"),
-        "sessionid",
-        "fullvisitorid",
-        "geonetwork_country",
-        *CHANNEL_LABELS,
-    )
+    joined = route_hot_keys(sessions, "sessionid", hot, join_rows, join_counts)
+    return joined.withColumnRenamed("date_aest", "session_date")

@@ -17,7 +17,9 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Joins skip their sorts where every partition of one side has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Noting the Python line of every expression is most of the cost of building a wide plan.
+    # One report alone compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every expression slows the building of a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -62,6 +62,15 @@ class Warehouse:
                 whole._hot_keys[table, column] = find_hot_keys(whole.table(table), column)
         return [key for key in whole._hot_keys[table, column] if with_null or key is not None]
 
+    def by_key(self, table: str, key: str) -> DataFrame:
+        """The rows that have a key, for several steps that each group or join on it and more.
+
+        Unless a key is hot there is little to combine ahead of a shuffle, so they are shuffled
+        once, by the key alone, for all those steps. Otherwise each step combines and shuffles.
+        """
+        rows = self.table(table).where(F.isnotnull(key))
+        return rows if self.hot_keys(table, key, with_null=False) else rows.repartition(key)
+
     def narrowed(self, **parts: DataFrame) -> Warehouse:
         """The same warehouse with some tables replaced by a part of their rows."""
         narrow = Warehouse(self.spark, self.table)

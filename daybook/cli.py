@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.catalog import QUERIES, STREAMS
@@ -128,9 +129,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         rows = args.run(SparkSession.getActiveSession() or create_session("daybook"), args)
-    except (UsageError, SourceSchemaError, FileNotFoundError) as error:
+        if args.output:
+            export(rows, args.output, args.format)
+        else:
+            rows.show(truncate=30)
+    except (UsageError, SourceSchemaError, FileNotFoundError, AnalysisException) as error:
         sys.exit(f"daybook: {error}")
-    if args.output:
-        export(rows, args.output, args.format)
-    else:
-        rows.show(truncate=30)

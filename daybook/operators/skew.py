@@ -18,6 +18,7 @@ PROBE_FRACTION = 0.001
 # Keys beyond this many hold under 0.1% of the rows each, and are handled in the ordinary way.
 MAX_HOT_KEYS = 1_000
 
+Keys = str | Sequence[str]
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -62,9 +63,7 @@ def route_hot_keys(
     return ordinary(rows.where(~crowded)).unionByName(spread(rows.where(crowded)))
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str, hot: Sequence
-) -> DataFrame:
+def salted_join(rows: DataFrame, other: DataFrame, on: Keys, how: str, hot: Sequence) -> DataFrame:
     """`rows.join(other, on, how)`, with the rows of each hot key split over many tasks.
 
     `hot` holds values of the first key. `other` should have few rows per key; only those with a
@@ -76,7 +75,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched rows")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     if how in ("inner", "left_semi"):
         rows = rows.where(F.isnotnull(keys[0]))
         hot = [value for value in hot if value is not None]
@@ -103,8 +102,13 @@ def _join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, how: str)
     )
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join a lookup table: by broadcast if its files are small, otherwise by a salted shuffle."""
+    keys = _as_list(on)
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how, find_hot_keys(rows, key))
+        return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how, find_hot_keys(rows, keys[0]))
+
+
+def _as_list(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

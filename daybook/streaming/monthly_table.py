@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.functions.dates import month_key
-from daybook.operators.skew import find_hot_keys, salted_join
+from daybook.operators.skew import join_lookup
 from daybook.sources.scratch import materialize
 from daybook.sources.versioned import VersionedTable, no_rows
 
@@ -53,9 +53,14 @@ class MonthlyTable:
         return self.read(set(days.values())).where(is_wanted)
 
     def with_keys_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows, of any month, whose key occurs in `rows`."""
-        stored, wanted = self.read(), rows.select(*keys).distinct()
-        return salted_join(stored, wanted, keys, "left_semi", find_hot_keys(stored, keys[0]))
+        """The stored rows, of any month, whose key occurs in `rows`.
+
+        The table is scanned once, and is not shuffled if the keys prove few enough to broadcast.
+        """
+        if self.is_new():
+            return self.read()
+        wanted = materialize(rows.select(*keys).distinct(), "keys")
+        return materialize(join_lookup(self.read(), wanted, keys, "left_semi"), "held")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in one step."""

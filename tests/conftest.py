@@ -10,10 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from daybook.operators import skew
-from daybook.session import create_session, temporary_defaults
+from daybook.session import create_session
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
+from tests.scale import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -70,11 +70,6 @@ def tables(tmp_path: Path) -> Callable[..., str]:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Makes small tables take the ways of huge ones: nothing is broadcast, and keys run hot."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with treated_as_large(spark):
         yield

@@ -2,32 +2,49 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from daybook.catalog import QUERIES
 from daybook.definitions import definition, has_definition
 from tests.comparing import assert_same_rows, run_sql
+from tests.scale import treated_as_large
+
+# The fixture that gives each case's tables, and whether they are treated as large.
+CASES = {
+    "sample": ("small_dir", False),
+    "awkward": ("awkward_dir", False),
+    "hot keys": ("awkward_dir", True),
+    "empty": ("empty_dir", False),
+}
 
-DEFINED = [name for name in QUERIES if has_definition(name)]
 
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    """A folder of tables, and the outcome of each selected query on it.
 
-def assert_matches_definition(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, definition(name)))
+    Tables this small leave most cores idle, so the queries are run several at a time.
+    """
+    tables, is_large = CASES[request.param]
+    data_dir = request.getfixturevalue(tables)
+    tests = (item for item in request.session.items if "case" in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_definition(spark, name, small_dir)
+    with treated_as_large(spark) if is_large else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in names}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables_with_hot_keys(spark, awkward_dir, as_if_large, name):
-    assert_matches_definition(spark, name, awkward_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
+def test_a_query_returns_the_rows_of_its_statement(case, name):
+    data_dir, outcomes = case
+    assert_same_rows(outcomes[name].result(), run_sql(data_dir, definition(name)))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if has_definition(name):
-        assert_matches_definition(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
+def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

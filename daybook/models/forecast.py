@@ -12,11 +12,10 @@ from datetime import date
 from functools import reduce
 from statistics import mean, median
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.analytics.anomalies import sessions_per_country
-from daybook.functions.dates import each_day
 from daybook.functions.measures import sum_if
 from daybook.report_calendar import ONE_DAY, PINNED_RUN_DAY, WEEKDAY_YEAR, DayRange, ReportCalendar
 from daybook.sources.scratch import materialize
@@ -27,8 +26,8 @@ LEVEL_WEEKS = 4
 SHARE_WEEKS = 12
 # The earlier years from which the season's drift is taken.
 SEASON_YEARS = 3
-# Sessions per week added to both sides of a drift, which pulls that of thin years towards none.
-DRIFT_DAMPING = 200
+# Sessions added to both sides of a ratio, which pulls one of small counts towards 1.
+DAMPING = 200
 
 
 def _weeks_ending(last: date, weeks: int) -> DayRange:
@@ -53,7 +52,7 @@ def _coming_week(totals: Mapping[date, int], horizon: DayRange) -> list[float]:
         return sum(_typical_week(totals, weeks.shifted(-years_back * WEEKDAY_YEAR)))
 
     drifts = [
-        (level(horizon, back) + DRIFT_DAMPING) / (level(recent, back) + DRIFT_DAMPING)
+        (level(horizon, back) + DAMPING) / (level(recent, back) + DAMPING)
         for back in range(1, SEASON_YEARS + 1)
         if level(recent, back)
     ]
@@ -71,6 +70,29 @@ def _seasonal_sessions(sessions: DataFrame, season: DayRange) -> DataFrame:
     return materialize(sessions_per_country(thinned), "daily-sessions")
 
 
+def _per_country(daily: DataFrame, share_days: DayRange, horizon: DayRange) -> DataFrame:
+    """Each country of the history, with its `recent` sessions by weekday and its `actuals`."""
+    day = F.col("calendar_date")
+    weekday = F.when(share_days.holds(day), F.datediff(day, F.lit(share_days.first)) % 7)
+    return (
+        daily.groupBy("geonetwork_country")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.array(*(sum_if(weekday == n, "sessions") for n in range(7))).alias("recent"),
+            F.array(*(sum_if(day == on, "sessions") for on in horizon.days())).alias("actuals"),
+        )
+        .where(F.col("first_day") < horizon.first)
+    )
+
+
+def _share(totals: Mapping[date, int], share_days: DayRange, weekday: Column) -> Column:
+    """A country's share of a weekday's sessions. Only a large one gets a rhythm of its own."""
+    everyone = [sum(totals.get(day, 0) for day in share_days.days()[n::7]) for n in range(7)]
+    recent = F.col("recent")
+    overall = sum(recent[n] for n in range(7)) / max(sum(everyone), 1)
+    return overall * (recent[weekday] + DAMPING) / (overall * F.lit(everyone)[weekday] + DAMPING)
+
+
 def session_forecast(
     spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY, weeks: int = 4
 ) -> DataFrame:
@@ -80,21 +102,19 @@ def session_forecast(
     """
     horizon = _weeks_ending(ReportCalendar(run_day).last_date, weeks)
     share_days = _weeks_ending(horizon.first - ONE_DAY, SHARE_WEEKS)
-    season, day = DayRange(share_days.first, horizon.last), F.col("calendar_date")
-    daily = _seasonal_sessions(Warehouse.open(spark, source).web_sessions, season)
-    history = daily.where(day < horizon.first)
-    totals = dict(history.groupBy(day).sum("sessions").collect())
-    recent_total = max(sum(totals.get(past, 0) for past in share_days.days()), 1)
-    overall = F.lit(_coming_week(totals, horizon))[F.datediff(day, F.lit(horizon.first)) % 7]
+    sessions = Warehouse.open(spark, source).web_sessions
+    daily = _seasonal_sessions(sessions, DayRange(share_days.first, horizon.last))
+    history = daily.where((F.col("calendar_date") < horizon.first) & (F.col("sessions") > 0))
+    totals = dict(history.groupBy("calendar_date").sum("sessions").collect())
+    weekday = F.col("days_ahead") % 7
+    forecast = F.lit(_coming_week(totals, horizon))[weekday] * _share(totals, share_days, weekday)
     return (
-        history.groupBy("geonetwork_country")
-        .agg((sum_if(share_days.holds(day), "sessions") / recent_total).alias("share"))
-        .withColumn("calendar_date", each_day(F.lit(horizon.first), F.lit(horizon.last)))
-        .join(daily.where(horizon.holds(day)), ["geonetwork_country", "calendar_date"], "left")
+        _per_country(daily, share_days, horizon)
+        .select("*", F.posexplode("actuals").alias("days_ahead", "actual"))
         .select(
             "geonetwork_country",
-            day,
-            F.coalesce("sessions", F.lit(0)).alias("actual"),
-            (F.col("share") * overall).alias("forecast"),
+            F.date_add(F.lit(horizon.first), "days_ahead").alias("calendar_date"),
+            "actual",
+            forecast.alias("forecast"),
         )
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from daybook.sources.versioned import VersionedTable, no_rows
 # A month that more appends than this have added to is rewritten in one piece.
 MAX_APPENDS_PER_MONTH = 48
 
-# Some days, each with its month, or None for all days. The day of an undated row is None.
-Days = dict[date | None, int] | None
+# Some days by their `unix_date`, each with its month, or None for all days.
+Days = dict[int | None, int] | None
 
 
 class MonthlyTable:
@@ -43,14 +42,14 @@ class MonthlyTable:
         """The days of the table that these rows bear on: their own, or all if it is new."""
         if self.is_new():
             return None
-        return dict(rows.select(self._day, month_key(self._day)).distinct().collect())
+        return dict(rows.select(F.unix_date(self._day), month_key(self._day)).distinct().collect())
 
     def on_days(self, days: Days) -> DataFrame:
         """The stored rows of some days. No other month is opened."""
         if days is None:
             return self.read()
-        is_wanted = self._day.isin([day for day in days if day]) | self._day.isNull()
-        return self.read(set(days.values())).where(is_wanted)
+        dates = [F.date_from_unix_date(F.lit(day)) for day in days if day is not None]
+        return self.read(set(days.values())).where(self._day.isin(dates) | self._day.isNull())
 
     def with_keys_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows, of any month, whose key occurs in `rows`.

@@ -40,6 +40,11 @@ OUTCOMES = {
 }
 
 
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def area_under_curve(outcomes, scores):
     """The chance that a positive row is scored above a negative one."""
     positives, negatives = outcomes.sum(), (~outcomes).sum()
@@ -56,8 +61,9 @@ def area_under_curve(outcomes, scores):
     ],
 )
 def test_scores_rank_and_match_held_out_outcomes(spark, medium_dir, name, least_area, largest_bias):
-    rows = QUERIES[name](spark, medium_dir).toArrow().to_pandas()
-    outcomes, scores = rows.iloc[:, 1], rows.iloc[:, 2]
+    rows = QUERIES[name](spark, medium_dir).toArrow()
+    assert_same_rows(rows.select([0, 1]), run_sql(medium_dir, OUTCOMES[name]))
+    outcomes, scores = rows[1].to_pandas(), rows[2].to_pandas()
     assert area_under_curve(outcomes, scores) >= least_area
     assert scores.mean() == pytest.approx(outcomes.mean(), abs=largest_bias)
 
@@ -114,7 +120,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.1)
 
 
-def test_the_forecast_covers_every_known_country_and_ignores_later_rows(spark, awkward_dir):
+def test_the_forecast_covers_every_known_country_and_ignores_later_rows(spark, data_dir):
     statement = """
         SELECT geonetwork_country, day::DATE AS calendar_date,
                (SELECT count(DISTINCT sessionid) FROM web_sessions w WHERE date_aest = day
@@ -123,23 +129,21 @@ def test_the_forecast_covers_every_known_country_and_ignores_later_rows(spark, a
               WHERE date_aest <= '2021-07-03') known,
              generate_series(DATE '2021-07-04', DATE '2021-07-31', INTERVAL 1 DAY) days(day)
     """
-    forecast, warehouse = QUERIES["session_forecast"], Warehouse.open(spark, awkward_dir)
+    forecast, warehouse = QUERIES["session_forecast"], Warehouse.open(spark, data_dir)
     earlier_sessions = warehouse.web_sessions.where("date_aest < '2021-07-04'")
     history = warehouse.narrowed(web_sessions=earlier_sessions)
     informed = forecast(spark, warehouse)
-    assert_same_rows(informed.drop("forecast"), run_sql(awkward_dir, statement))
+    assert_same_rows(informed.drop("forecast"), run_sql(data_dir, statement))
     assert_same_rows(informed.drop("actual"), forecast(spark, history).drop("actual"))
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
-def test_segments_are_tight_and_hold_their_nearest_visitors(spark, request, data):
+def test_segments_are_tight_and_hold_their_nearest_visitors(spark, data_dir):
     statement = """
         SELECT fullvisitorid, count(DISTINCT sessionid) AS sessions,
                (max(date_aest) - min(date_aest))::INT AS span_days,
                (DATE '2021-07-31' - max(date_aest))::INT AS idle_days
         FROM web_sessions WHERE fullvisitorid IS NOT NULL AND date_aest <= '2021-07-31' GROUP BY ALL
     """
-    data_dir = request.getfixturevalue(data)
     visitors = QUERIES["visitor_segments"](spark, data_dir).toArrow()
     assert_same_rows(visitors.drop_columns("segment"), run_sql(data_dir, statement))
     points = np.log1p(visitors.select([1, 2, 3]).to_pandas().to_numpy(float))
@@ -174,8 +178,7 @@ def signup_chance(steps, removed=None):
     return signed_up
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])
-def test_removal_effects_equal_those_of_walking_the_chain(spark, request, as_if_large, data):
+def test_removal_effects_equal_those_of_walking_the_chain(spark, data_dir, as_if_large):
     statement = """
         WITH converted AS (
             SELECT fullvisitorid, min(signup_date)::DATE AS day
@@ -189,7 +192,7 @@ def test_removal_effects_equal_those_of_walking_the_chain(spark, request, as_if_
           AND date_aest <= coalesce(day, 'infinity')
         GROUP BY fullvisitorid, day
     """
-    data_dir, steps, touches = request.getfixturevalue(data), Counter(), Counter()
+    steps, touches = Counter(), Counter()
     for channels, converted in sql_rows(data_dir, statement):
         steps.update(pairwise(["(start)", *channels, "(signup)" if converted else "(loss)"]))
         touches.update(channels)
@@ -206,8 +209,7 @@ def test_without_any_signup_a_removal_has_no_defined_effect(spark, tables):
     assert journeys.channel_removal_attribution(spark, data).collect() == [("Email", 1, 0, 0, None)]
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])
-def test_the_allocation_equals_spreading_every_start_by_itself(spark, request, data):
+def test_the_allocation_equals_spreading_every_start_by_itself(spark, data_dir):
     statement = f"""
         SELECT date_trunc('month', min({START}))::DATE, min(channel), min(country)
         FROM subscriptions
@@ -216,13 +218,15 @@ def test_the_allocation_equals_spreading_every_start_by_itself(spark, request, d
         WHERE NOT plan_change AND {START} IS NOT NULL
         GROUP BY dim_subscription_key
     """
-    data_dir = request.getfixturevalue(data)
     starts = sql_rows(data_dir, statement)
     values = known = Counter(start for start in starts if None not in start)
+    agreeing_cells = [
+        [cell for cell in known if all(own in (None, label) for own, label in zip(start, cell))]
+        for start in starts
+    ]
     for _ in range(20):
         received = defaultdict(float)
-        for start in starts:
-            cells = [cell for cell in known if all(a in (None, b) for a, b in zip(start, cell))]
+        for cells in agreeing_cells:
             for cell in cells:
                 received[cell] += values[cell] / sum(values[other] for other in cells)
         values = received

@@ -11,8 +11,9 @@ from daybook.plans.sessions import join_sessions
 from daybook.sources.warehouse import Source, Warehouse
 
 
-def _links(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _links(warehouse: Warehouse) -> DataFrame:
     """Edges from a session's lowest visitor id to each of its others: a star, not all pairs."""
+    visits = warehouse.by_key("web_sessions", "sessionid").where(F.isnotnull("fullvisitorid"))
     shared = (
         visits.groupBy("sessionid")
         .agg(F.min("fullvisitorid").alias("a"), F.max("fullvisitorid").alias("highest"))
@@ -33,7 +34,7 @@ def visitor_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     visits = warehouse.web_sessions.where(F.isnotnull("fullvisitorid"))
-    members = connected_components(_links(visits, warehouse))
+    members = connected_components(_links(warehouse))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

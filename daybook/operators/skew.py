@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 # A lookup up to this size on disk is sent to every executor.
 BROADCAST_BYTES = 8 * 1024 * 1024
-# A table below this size on disk is a single task's work anyway and is not probed for hot keys.
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
+# Spark reads a file below this size in one task anyway, so it is not probed for hot keys.
+SMALL_TABLE_BYTES = 4 * 1024 * 1024
 # A key with about this many rows is spread over several tasks.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 50_000
 # The share of rows from which key frequencies are estimated.
 PROBE_FRACTION = 0.001
 # Keys beyond this many hold under 0.1% of the rows each, and are handled in the ordinary way.

@@ -48,9 +48,18 @@ class Location:
         if self.exists() or not self._system.rename(pending._handle, self._handle):
             raise FileExistsError(f"{self.path} was created by another writer")
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Make a uniquely named folder in this one; it is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._system.mkdirs(folder._handle)
-        self._system.deleteOnExit(folder._handle)
-        return folder
+
+class TemporaryFolder(Location):
+    """A newly made, uniquely named folder that is removed by the end of the application.
+
+    These are the only paths that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._system.mkdirs(self._handle)
+        self._system.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+        self._system.cancelDeleteOnExit(self._handle)

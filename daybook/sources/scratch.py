@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.files import Location
+from daybook.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -27,8 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared one that lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder(f"daybook-{purpose}").path
+    """A new, empty folder in the shared one. It lasts for the `scratch_scope` or application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"daybook-{purpose}")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the block's scratch folders when it ends, as an endless stream must per batch."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

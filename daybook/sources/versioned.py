@@ -108,7 +108,7 @@ class VersionedTable:
         return [f"{self._data.path}/{folder}" for folder in self._folders()]
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced and unfinished writes, for a retention job to expire."""
+        """Folders of replaced and unfinished writes, for a retention job to expire once old."""
         stored = {folder for name in self._data.names() for folder in self._written_by(name)}
         return [f"{self._data.path}/{folder}" for folder in sorted(stored - set(self._folders()))]
 

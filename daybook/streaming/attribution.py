@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.dates import day_of
 from daybook.operators.expansion import stack
-from daybook.operators.skew import salted_join
+from daybook.operators.skew import is_hot, salted_join
+from daybook.sources.files import Location
 from daybook.sources.schemas import CHANNEL_LABELS, SCHEMAS
 from daybook.sources.versioned import VersionedTable
 from daybook.sources.warehouse import Warehouse
@@ -22,8 +25,10 @@ MAX_DISTANCE = timedelta(hours=48)
 CLOCK_SLACK = timedelta(hours=2)
 # How far loads may arrive out of their order.
 LOAD_DELAY = "6 hours"
-# Load time is cut into stretches that are part of the join key. They split a frequent session id.
+# Load time is cut into stretches that are part of the join key, which splits an id in a backlog.
 STRETCH_DAYS = 32
+# The signups of a hot session id are split into this many parts, and its channel rows copied.
+SALTS = 64
 
 # State on disk, with checkpoints that hold only what a batch changed.
 STATE_SETTINGS = {
@@ -46,28 +51,31 @@ def _is_near(first: str, second: str, distance: timedelta) -> Column:
     return F.col(first).between(F.col(second) - distance, F.col(second) + distance)
 
 
-def attribute(signups: DataFrame, channel_rows: DataFrame) -> DataFrame:
+def attribute(signups: DataFrame, channel_rows: DataFrame, hot_ids: Sequence[str]) -> DataFrame:
     """Signups with each channel row of their session that was loaded near them, or with none.
 
     Both streams must come in load order. Spark then holds only a few days of each as state, and
     releases a signup as unmatched once no channel row can follow.
     """
-    # A signup without a session matches nothing, so any stretch that spreads those will do.
-    spread = F.when(F.isnull("sessionid"), F.xxhash64("user_id"))
+    salts = F.when(is_hot("sessionid", [*hot_ids, None]), SALTS).otherwise(1)
     waiting = (
         signups.withColumn("signup_time", F.col("loaded_at").cast("timestamp_ltz"))
         .withWatermark("signup_time", LOAD_DELAY)
-        .withColumn("stretch", F.coalesce(spread, _stretch("loaded_at")))
+        .withColumn("stretch", _stretch("loaded_at"))
+        .withColumn("salt", F.pmod(F.hash(*SIGNUP_COLUMNS), salts))
     )
     reach = [_stretch("channel_loaded_at", side * MAX_DISTANCE.days) for side in (-1, 1)]
     offered = (
-        channel_rows.withColumn("channel_time", F.col("loaded_at").cast("timestamp_ltz"))
+        channel_rows.where(F.isnotnull("sessionid"))
+        .withColumn("channel_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .withColumn("channel_time", F.col("loaded_at").cast("timestamp_ltz"))
         .withColumnsRenamed({"sessionid": "channel_session", "loaded_at": "channel_loaded_at"})
         .withWatermark("channel_time", LOAD_DELAY)
         .withColumn("channel_stretch", F.explode(F.sequence(*reach)))
     )
     is_match = [
         F.col("sessionid") == F.col("channel_session"),
+        F.col("salt") == F.col("channel_salt"),
         F.col("stretch") == F.col("channel_stretch"),
         _is_near("channel_time", "signup_time", MAX_DISTANCE + CLOCK_SLACK),
         _is_near("channel_loaded_at", "loaded_at", MAX_DISTANCE),
@@ -101,7 +109,8 @@ class SignupAttribution(StreamJob):
     settings = STATE_SETTINGS
 
     def writer(self) -> DataStreamWriter:
-        rows = attribute(self.read_stream("signups"), self.read_stream("session_channels"))
+        signups, channel_rows = self.read_stream("signups"), self.read_stream("session_channels")
+        rows = attribute(signups, channel_rows, self._hot_ids())
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/released")
 
     def result(self) -> DataFrame:
@@ -120,6 +129,14 @@ class SignupAttribution(StreamJob):
         waiting.replace(_not_yet_released(warehouse, released))
         return _shown(stack([released, waiting.read()]))
 
+    def _hot_ids(self) -> list[str]:
+        """The session ids that many signups share. They shape the state, so they never change."""
+        note = Location(self.spark, self.folder) / "hot_session_ids.json"
+        if not note.exists():
+            found = self.warehouse().hot_keys("signups", "sessionid", with_null=False)
+            note.create_text(json.dumps(found))
+        return json.loads(note.read_text())
+
     def _released(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/released")
 

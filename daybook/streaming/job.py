@@ -10,12 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from daybook.session import temporary_defaults
 from daybook.sources.files import Location
 from daybook.sources.schemas import SCHEMAS
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import scratch_folder, scratch_scope
 from daybook.sources.warehouse import Warehouse, table_path
 from daybook.streaming.monthly_table import MonthlyTable
 
 # A backlog is worked off in batches of this much input per source.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
+# Spark would otherwise skip a file that turns up with a timestamp over a week behind the newest.
+MAX_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -79,7 +81,7 @@ class StreamJob(ABC):
     def read_stream(self, table: str) -> DataFrame:
         """A source table's files as they arrive, once its schema has been checked."""
         self.warehouse().check(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
@@ -107,6 +109,7 @@ class MergingJob(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         def merge_in_stream_session(batch: DataFrame, _batch_id: int) -> None:
-            type(self)(batch.sparkSession, self.data_dir, self.folder).merge(batch)
+            with scratch_scope():
+                type(self)(batch.sparkSession, self.data_dir, self.folder).merge(batch)
 
         return self.read_stream(self.source_table).writeStream.foreachBatch(merge_in_stream_session)

@@ -67,12 +67,14 @@ def record(
     return (key, channel, geo, recurring, platform, *times, trial, first, plan_change, plan)
 
 
-def add_file(folder: str | Path, table: str, rows: Sequence[tuple]) -> None:
+def add_file(folder: str | Path, table: str, rows: Sequence[tuple]) -> Path:
     """Deliver rows as one more file of a source table."""
     schema, target = to_arrow_schema(SCHEMAS[table]), Path(table_path(folder, table))
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    file = target / f"part-{len(list(target.iterdir())):04d}.parquet"
+    pq.write_table(content, file)
+    return file
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]], files: int = 1) -> str:

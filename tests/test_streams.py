@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -98,7 +100,19 @@ def test_a_stream_on_an_interval_keeps_its_table_current(tables, resume):
     assert sorted(row.sessionid for row in job.result().collect()) == ["a", "b"]
 
 
-def test_signups_find_channel_rows_across_batches_and_restarts(tables, resume):
+def test_an_old_file_is_read_and_its_batch_leaves_no_working_tables(spark, tables, resume):
+    data = tables(subscription_transactions=[invoice(1, HALF_COUPON, 20210401)])
+    resume("first_coupon_upsert", data).catch_up()
+    a_year_ago = time.time() - 365 * 24 * 3600
+    late_file = add_file(data, "subscription_transactions", [invoice(2, HALF_COUPON, 20210401)])
+    os.utime(late_file, (a_year_ago, a_year_ago))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    assert resume("first_coupon_upsert", data).catch_up().count() == 2
+    assert set(scratch.iterdir()) == before
+
+
+def test_signups_find_channel_rows_across_batches_and_restarts(tables, resume, as_if_large):
     rows, data = awkward_tables(), tables()
     cuts = [datetime.min, datetime(2021, 2, 2), datetime(2021, 3, 14, 3), datetime.max]
     for since, until in zip(cuts, cuts[1:]):

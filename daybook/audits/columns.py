@@ -1,4 +1,4 @@
-"""A profile of every source column, and of how late rows arrive."""
+"""A profile of every source column."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StructField
 
-from daybook.functions.dates import date_from_key, day_of
+from daybook.functions.dates import date_from_key
 from daybook.functions.measures import sum_if
 from daybook.operators.expansion import stack
-from daybook.operators.series import group_sum, running_sum
 from daybook.sources.schemas import SCHEMAS
 from daybook.sources.warehouse import Source, Warehouse
 
@@ -65,26 +64,3 @@ def source_validation(spark: SparkSession, source: Source) -> DataFrame:
     )
     names = (table_name.alias("table_name"), column_name.alias("column_name"))
     return profile.select(*names, "*").drop("place")
-
-
-def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Rows by the days between their event and their load, and the share that has arrived by then.
-
-    It shows how long a day's figures keep moving after they were first reported.
-    """
-    event_days = {
-        "web_sessions": F.col("date_aest"),
-        "signups": day_of("signup_date"),
-        "subscription_transactions": date_from_key(F.col("dim_date_key")),
-    }
-    warehouse = Warehouse.open(spark, source).check(*event_days)
-    lags = stack(
-        warehouse.table(name).select(
-            F.lit(name).alias("table_name"), F.datediff(day_of("loaded_at"), day).alias("lag_days")
-        )
-        for name, day in event_days.items()
-    )
-    counts = lags.groupBy("table_name", "lag_days").agg(F.count("*").alias("row_count"))
-    dated_rows = F.when(F.isnotnull("lag_days"), F.col("row_count"))
-    arrived = running_sum(dated_rows, ["table_name"], F.asc_nulls_first("lag_days"))
-    return counts.withColumn("arrived_share", arrived / group_sum(dated_rows, ["table_name"]))

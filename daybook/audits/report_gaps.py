@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of, month_of
-from daybook.functions.measures import sum_if
+from daybook.functions.measures import growth, sum_if
 from daybook.operators.expansion import stack
 from daybook.operators.skew import join_lookup
 from daybook.plans.daily import headline_facts, per_measure
@@ -17,7 +18,7 @@ from daybook.plans.draft import STARTS_INCLUDED, draft_rows
 from daybook.plans.layout import CURRENT_YEAR, REPORT_KEYS
 from daybook.plans.sessions import with_fanout
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import SLICE_LOOKUPS, START, TRAFFIC_TABLES
+from daybook.sources.schemas import SCHEMAS, SLICE_LOOKUPS, START, TRAFFIC_TABLES
 from daybook.sources.warehouse import Source, Warehouse
 
 
@@ -56,22 +57,55 @@ def termination_undercount(
     )
 
 
+def _current_facts(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
+    return headline_facts(warehouse, calendar).where(F.col("period") == CURRENT_YEAR)
+
+
+def _monthly_comparison(slices: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """The headline measures per month and slice, with a column for each of the named sides."""
+    facts = stack(rows.withColumn("side", F.lit(name)) for name, rows in sides.items())
+    keys = [month_of("calendar_date").alias("calendar_month"), *slices]
+    return per_measure(facts, keys, **{name: F.col("side") == name for name in sides})
+
+
 def report_reconciliation(
     spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
 ) -> DataFrame:
     """The daily and the draft report side by side per month, channel and headline measure."""
     warehouse, calendar = Warehouse.open(spark, source), ReportCalendar(run_day)
-    published = headline_facts(warehouse, calendar).where(F.col("period") == CURRENT_YEAR)
-    draft = draft_rows(warehouse, calendar, STARTS_INCLUDED)
-    both = stack(
-        [published.withColumn("is_draft", F.lit(False)), draft.withColumn("is_draft", F.lit(True))]
+    compared = _monthly_comparison(
+        ["channel"],
+        published_value=_current_facts(warehouse, calendar),
+        draft_value=draft_rows(warehouse, calendar, STARTS_INCLUDED),
     )
-    keys = [month_of("calendar_date").alias("calendar_month"), "channel"]
-    is_draft = F.col("is_draft")
-    compared = per_measure(both, keys, published_value=~is_draft, draft_value=is_draft)
     return compared.withColumn("difference", F.col("draft_value") - F.col("published_value"))
 
 
+def _without_repeats(warehouse: Warehouse) -> Warehouse:
+    """The warehouse with only the first delivery of every row. Conflicting rows all stay."""
+
+    def first_deliveries(rows: DataFrame) -> DataFrame:
+        if "loaded_at" not in rows.columns:
+            return rows.distinct()
+        content = rows.drop("loaded_at").columns
+        return rows.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at"))
+
+    return warehouse.narrowed(**{name: first_deliveries(warehouse.table(name)) for name in SCHEMAS})
+
+
+def repeat_inflation(
+    spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
+) -> DataFrame:
+    """Per month, the daily report's headline measures with and without the rows that came twice."""
+    warehouse, calendar = Warehouse.open(spark, source).check(), ReportCalendar(run_day)
+    compared = _monthly_comparison(
+        [],
+        reported_value=_current_facts(warehouse, calendar),
+        value_without_repeats=_current_facts(_without_repeats(warehouse), calendar),
+    )
+    return compared.withColumn("inflation", growth("reported_value", "value_without_repeats"))
+
+
 def start_exclusion_reasons(
     spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
 ) -> DataFrame:

@@ -38,14 +38,16 @@ from daybook.analytics.sketches import (
 )
 from daybook.analytics.starts import starts_cube, yoy_top_movers
 from daybook.analytics.visitors import new_and_returning_visitors, rolling_visitors
-from daybook.audits.columns import late_arrival_profile, source_validation
+from daybook.audits.columns import source_validation
 from daybook.audits.keys import orphan_references, repeated_keys
+from daybook.audits.loads import late_arrival_profile, load_gaps
 from daybook.audits.records import (
     invoice_timing_audit,
     platform_move_duplicates,
     subscription_timeline_faults,
 )
 from daybook.audits.report_gaps import (
+    repeat_inflation,
     report_reconciliation,
     signup_fanout_audit,
     start_exclusion_reasons,
@@ -136,6 +138,8 @@ _ALL = (
     late_arrival_profile,
     platform_move_duplicates,
     invoice_timing_audit,
+    repeat_inflation,
+    load_gaps,
     # Analytics
     yoy_daily_comparison,
     period_to_date_scorecard,

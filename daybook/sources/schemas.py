@@ -37,6 +37,7 @@ SESSION_CONTENT = ("sessionid", "fullvisitorid", "geonetwork_country", "date_aes
 SESSION_TABLES = ("web_sessions", "session_channels")
 TRAFFIC_TABLES = (*SESSION_TABLES, "signups")
 BILLING_TABLES = ("subscriptions", "subscription_transactions", "coupons")
+LOADED_TABLES = (*TRAFFIC_TABLES, "subscription_transactions")
 SLICE_LOOKUPS = ("channels", "geo_networks")
 
 

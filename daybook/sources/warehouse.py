@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.skew import find_hot_keys
 from daybook.session import side_by_side
-from daybook.sources.schemas import SCHEMAS, conform
+from daybook.sources.schemas import LOADED_TABLES, SCHEMAS, conform
 
 
 def table_path(folder: str, table: str) -> str:
@@ -81,9 +81,8 @@ class Warehouse:
     def loaded_before(self, day: date) -> Warehouse:
         """The warehouse as it stood when a day began. Tables without load times stay whole."""
         self.check()
-        timed = [name for name, schema in SCHEMAS.items() if "loaded_at" in schema.names]
         is_earlier = ~loaded_since(day)
-        return self.narrowed(**{name: self.table(name).where(is_earlier) for name in timed})
+        return self.narrowed(**{name: self.table(name).where(is_earlier) for name in LOADED_TABLES})
 
     @property
     def web_sessions(self) -> DataFrame:

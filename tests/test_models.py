@@ -21,22 +21,9 @@ from tests.rows import channel_row, record, session
 
 # The rows that each propensity scores, with what became of them.
 OUTCOMES = {
-    "payment_propensity": f"""
-        SELECT DISTINCT dim_subscription_key,
-               coalesce({NON_TRIVIAL_PAYMENT}::DATE - {START}::DATE BETWEEN 0 AND 60, false) AS paid
-        FROM subscriptions
-        WHERE NOT plan_change AND {START}::DATE BETWEEN '2020-08-01' AND '2021-06-01'
-    """,
-    "churn_risk": f"""
-        SELECT agreement_key, coalesce(end_day <= '2021-07-29', false) AS churned
-        FROM ({definition("agreement_spans")})
-        WHERE start_day < '2021-05-01' AND (end_day IS NULL OR end_day >= '2021-05-01')
-    """,
-    "signup_propensity": """
-        SELECT sessionid, EXISTS (FROM signups s WHERE s.sessionid = w.sessionid) AS signed_up
-        FROM web_sessions w WHERE sessionid IS NOT NULL
-        GROUP BY sessionid HAVING min(date_aest) BETWEEN '2020-08-01' AND '2021-07-31'
-    """,
+    "payment_propensity": definition("payment_outcomes"),
+    "churn_risk": definition("churn_outcomes"),
+    "signup_propensity": definition("signup_outcomes"),
 }
 
 
@@ -108,44 +95,26 @@ def test_a_model_that_saw_one_outcome_only_still_scores(spark, tables):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
-    statement = """
-        SELECT geonetwork_country, isodow(date_aest), count(DISTINCT sessionid) FROM web_sessions
-        WHERE date_aest BETWEEN '2021-06-27' AND '2021-07-03' GROUP BY ALL
-    """
-    last_week = {row[:2]: row[2] for row in sql_rows(large_dir, statement)}
-    rows = QUERIES["session_forecast"](spark, large_dir).collect()
-    actual, forecast = np.array([row[2:] for row in rows]).T
-    naive = np.array([last_week.get((row[0], row[1].isoweekday()), 0) for row in rows])
-    assert abs(forecast - actual).sum() < 0.9 * abs(naive - actual).sum()
-    assert forecast.sum() == pytest.approx(actual.sum(), rel=0.1)
+    ours = QUERIES["session_forecast"](spark, large_dir).toArrow().to_pandas()
+    naive = run_sql(large_dir, definition("naive_forecast")).to_pandas()
+    assert abs(ours.forecast - ours.actual).sum() < 0.9 * abs(naive.forecast - naive.actual).sum()
+    assert ours.forecast.sum() == pytest.approx(ours.actual.sum(), rel=0.1)
 
 
 def test_the_forecast_covers_every_known_country_and_ignores_later_rows(spark, data_dir):
-    statement = """
-        SELECT geonetwork_country, day::DATE AS calendar_date,
-               (SELECT count(DISTINCT sessionid) FROM web_sessions w WHERE date_aest = day
-                AND w.geonetwork_country IS NOT DISTINCT FROM known.geonetwork_country) AS actual
-        FROM (SELECT DISTINCT geonetwork_country FROM web_sessions
-              WHERE date_aest <= '2021-07-03') known,
-             generate_series(DATE '2021-07-04', DATE '2021-07-31', INTERVAL 1 DAY) days(day)
-    """
     forecast, warehouse = QUERIES["session_forecast"], Warehouse.open(spark, data_dir)
     earlier_sessions = warehouse.web_sessions.where("date_aest < '2021-07-04'")
     history = warehouse.narrowed(web_sessions=earlier_sessions)
     informed = forecast(spark, warehouse)
-    assert_same_rows(informed.drop("forecast"), run_sql(data_dir, statement))
+    naive = run_sql(data_dir, definition("naive_forecast"))
+    assert_same_rows(informed.drop("forecast"), naive.drop_columns("forecast"))
     assert_same_rows(informed.drop("actual"), forecast(spark, history).drop("actual"))
 
 
 def test_segments_are_tight_and_hold_their_nearest_visitors(spark, data_dir):
-    statement = """
-        SELECT fullvisitorid, count(DISTINCT sessionid) AS sessions,
-               (max(date_aest) - min(date_aest))::INT AS span_days,
-               (DATE '2021-07-31' - max(date_aest))::INT AS idle_days
-        FROM web_sessions WHERE fullvisitorid IS NOT NULL AND date_aest <= '2021-07-31' GROUP BY ALL
-    """
     visitors = QUERIES["visitor_segments"](spark, data_dir).toArrow()
-    assert_same_rows(visitors.drop_columns("segment"), run_sql(data_dir, statement))
+    habits = run_sql(data_dir, definition("visitor_habits"))
+    assert_same_rows(visitors.drop_columns("segment"), habits)
     points = np.log1p(visitors.select([1, 2, 3]).to_pandas().to_numpy(float))
     segment = visitors["segment"].to_numpy()
     assert set(segment) == {0, 1, 2, 3, 4}
@@ -179,21 +148,8 @@ def signup_chance(steps, removed=None):
 
 
 def test_removal_effects_equal_those_of_walking_the_chain(spark, data_dir, as_if_large):
-    statement = """
-        WITH converted AS (
-            SELECT fullvisitorid, min(signup_date)::DATE AS day
-            FROM web_sessions JOIN signups USING (sessionid) GROUP BY ALL
-        )
-        SELECT list(channel ORDER BY date_aest, channel), day IS NOT NULL
-        FROM (SELECT DISTINCT fullvisitorid, date_aest, channel
-              FROM web_sessions JOIN session_channels USING (sessionid))
-        LEFT JOIN converted USING (fullvisitorid)
-        WHERE fullvisitorid IS NOT NULL AND channel IS NOT NULL
-          AND date_aest <= coalesce(day, 'infinity')
-        GROUP BY fullvisitorid, day
-    """
     steps, touches = Counter(), Counter()
-    for channels, converted in sql_rows(data_dir, statement):
+    for channels, converted in sql_rows(data_dir, definition("visitor_journeys")):
         steps.update(pairwise(["(start)", *channels, "(signup)" if converted else "(loss)"]))
         touches.update(channels)
     rows = journeys.channel_removal_attribution(spark, data_dir).collect()
@@ -210,15 +166,7 @@ def test_without_any_signup_a_removal_has_no_defined_effect(spark, tables):
 
 
 def test_the_allocation_equals_spreading_every_start_by_itself(spark, data_dir):
-    statement = f"""
-        SELECT date_trunc('month', min({START}))::DATE, min(channel), min(country)
-        FROM subscriptions
-        LEFT JOIN channels USING (dim_channel_key)
-        LEFT JOIN geo_networks USING (dim_geo_network_key)
-        WHERE NOT plan_change AND {START} IS NOT NULL
-        GROUP BY dim_subscription_key
-    """
-    starts = sql_rows(data_dir, statement)
+    starts = sql_rows(data_dir, definition("located_starts"))
     values = known = Counter(start for start in starts if None not in start)
     agreeing_cells = [
         [cell for cell in known if all(own in (None, label) for own, label in zip(start, cell))]

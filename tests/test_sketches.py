@@ -14,14 +14,10 @@ from daybook.analytics.sketches import (
     approx_lifetime_quantiles,
     approx_visitor_rollup,
 )
+from daybook.definitions import definition
+from daybook.sources.warehouse import Warehouse
 from tests.comparing import sql_rows
 
-CHANNEL_VISITS = """
-    SELECT fullvisitorid, date_aest, channel
-    FROM web_sessions LEFT JOIN session_channels USING (sessionid)
-    WHERE fullvisitorid IS NOT NULL
-"""
-
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
 def data_dir(request):
@@ -30,13 +26,8 @@ def data_dir(request):
 
 
 def test_lifetime_quantiles_are_within_one_percent_in_rank(spark, data_dir):
-    statement = """
-        SELECT year(subscription_start_date), initial_plan, list(days ORDER BY days)
-        FROM (SELECT DISTINCT *, termination_date::DATE - subscription_start_date::DATE AS days
-              FROM subscriptions)
-        WHERE days >= 0 GROUP BY ALL
-    """
-    lifetimes = {(year, plan): days for year, plan, days in sql_rows(data_dir, statement)}
+    groups = sql_rows(data_dir, definition("record_lifetimes"))
+    lifetimes = {(year, plan): days for year, plan, days in groups}
     rows = approx_lifetime_quantiles(spark, data_dir).collect()
     assert Counter(row[:3] for row in rows) == {
         (*group, percent): 1 for group in lifetimes for percent in (10, 25, 50, 75, 90)
@@ -50,7 +41,9 @@ def test_lifetime_quantiles_are_within_one_percent_in_rank(spark, data_dir):
 
 def test_stored_sketches_alone_give_visitors_within_five_percent(spark, data_dir, tmp_path):
     visitors = defaultdict(set)
-    for visitor, day, channel in sql_rows(data_dir, f"{CHANNEL_VISITS} AND date_aest IS NOT NULL"):
+    for visitor, day, channel in sql_rows(data_dir, definition("channel_visits")):
+        if day is None:
+            continue
         for span in (("month", day.replace(day=1)), ("year", day.replace(month=1, day=1))):
             visitors[(*span, False, channel)].add(visitor)
             visitors[(*span, True, None)].add(visitor)
@@ -64,8 +57,9 @@ def test_stored_sketches_alone_give_visitors_within_five_percent(spark, data_dir
 
 def test_overlaps_are_within_three_percent_of_the_union(spark, data_dir):
     audiences = defaultdict(set)
-    for visitor, _, channel in sql_rows(data_dir, f"{CHANNEL_VISITS} AND channel IS NOT NULL"):
-        audiences[channel].add(visitor)
+    for visitor, _, channel in sql_rows(data_dir, definition("channel_visits")):
+        if channel is not None:
+            audiences[channel].add(visitor)
     rows = approx_channel_overlap(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(audiences), 2))
     for first, second, either, shared in rows:
@@ -76,8 +70,8 @@ def test_overlaps_are_within_three_percent_of_the_union(spark, data_dir):
 
 @pytest.mark.parametrize("one_in", [1_000, 20])
 def test_heavy_visitors_are_exactly_those_above_the_share(spark, data_dir, one_in):
-    statement = "SELECT fullvisitorid FROM web_sessions WHERE fullvisitorid IS NOT NULL"
-    counts = Counter(visitor for (visitor,) in sql_rows(data_dir, statement))
+    sessions = Warehouse.open(spark, data_dir).web_sessions.toArrow()
+    counts = Counter(sessions["fullvisitorid"].drop_null().to_pylist())
     total = counts.total()
     heavy = [(visitor, rows, total) for visitor, rows in counts.items() if rows * one_in >= total]
     assert sorted(approx_heavy_visitors(spark, data_dir, one_in).collect()) == sorted(heavy)

@@ -45,6 +45,11 @@ def each_day(first: str | Column, last: str | Column) -> Column:
     return F.explode(F.transform(numbers, F.date_from_unix_date))
 
 
+def key_of_date(day: str | Column) -> Column:
+    """A date as a yyyymmdd number."""
+    return month_key(day) * 100 + F.dayofmonth(day)
+
+
 def date_from_key(key: Column) -> Column:
     """The date that an eight-digit yyyymmdd number names, or null if it names none."""
     year, month, day = F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import date_from_key, month_of
+from daybook.functions.dates import key_of_date, month_of
 from daybook.operators.ranking import flag_first
 from daybook.sources.schemas import SESSION_CONTENT
 from daybook.sources.scratch import scratch_folder
@@ -38,11 +38,11 @@ def with_outcome(warehouse: Warehouse) -> DataFrame:
     """
     sessions, hot = warehouse.web_sessions, warehouse.hot_keys("web_sessions", "sessionid")
     flagged = flag_first(sessions, SESSION_CONTENT, [F.asc("loaded_at")], "first", hot)
-    days_off = F.abs(F.datediff(date_from_key(F.col("date_key")), "date_aest"))
+    good_keys = [key_of_date(F.date_add("date_aest", days_off)) for days_off in (-1, 0, 1)]
     outcome = (
         F.when(F.isnull("sessionid"), "no_session_id")
         .when(F.isnull("date_aest"), "no_date")
-        .when(F.coalesce(days_off > 1, F.lit(True)), "bad_date_key")
+        .when(F.isnull("date_key") | ~F.col("date_key").isin(good_keys), "bad_date_key")
         .when(~F.col("first"), "repeat")
         .otherwise(ACCEPTED)
     )

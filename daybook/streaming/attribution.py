@@ -43,6 +43,11 @@ STATE_SETTINGS = {
 SIGNUP_COLUMNS = SCHEMAS["signups"].names
 
 
+def _event_time() -> Column:
+    """The load time as watermarks take it. They begin in 1970 and would drop anything earlier."""
+    return F.greatest(F.col("loaded_at").cast("timestamp_ltz"), F.timestamp_seconds(F.lit(1)))
+
+
 def _stretch(loaded_at: str, days_later: int = 0) -> Column:
     return F.floor((F.unix_date(day_of(loaded_at)) + days_later) / STRETCH_DAYS)
 
@@ -59,7 +64,7 @@ def attribute(signups: DataFrame, channel_rows: DataFrame, hot_ids: Sequence[str
     """
     salts = F.when(is_hot("sessionid", [*hot_ids, None]), SALTS).otherwise(1)
     waiting = (
-        signups.withColumn("signup_time", F.col("loaded_at").cast("timestamp_ltz"))
+        signups.withColumn("signup_time", _event_time())
         .withWatermark("signup_time", LOAD_DELAY)
         .withColumn("stretch", _stretch("loaded_at"))
         .withColumn("salt", F.pmod(F.hash(*SIGNUP_COLUMNS), salts))
@@ -68,7 +73,7 @@ def attribute(signups: DataFrame, channel_rows: DataFrame, hot_ids: Sequence[str
     offered = (
         channel_rows.where(F.isnotnull("sessionid"))
         .withColumn("channel_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .withColumn("channel_time", F.col("loaded_at").cast("timestamp_ltz"))
+        .withColumn("channel_time", _event_time())
         .withColumnsRenamed({"sessionid": "channel_session", "loaded_at": "channel_loaded_at"})
         .withWatermark("channel_time", LOAD_DELAY)
         .withColumn("channel_stretch", F.explode(F.sequence(*reach)))

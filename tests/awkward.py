@@ -9,8 +9,9 @@ from __future__ import annotations
 from datetime import date, datetime, time, timedelta
 from random import Random
 
-# The limits of all report windows, a leap day, the trial's launch and a change of clocks.
+# The epoch, the limits of all report windows, a leap day, the trial's launch, a change of clocks.
 BOUNDARIES = [
+    date(1970, 1, 1),
     date(2017, 1, 1),
     date(2018, 1, 1),
     date(2019, 1, 1),

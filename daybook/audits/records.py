@@ -10,7 +10,7 @@ from daybook.functions.labels import BRAINTREE, RECURLY, is_new_subscription
 from daybook.functions.measures import sums
 from daybook.operators.expansion import fan_out
 from daybook.operators.ranking import with_previous
-from daybook.operators.skew import salted_join
+from daybook.operators.skew import find_hot_keys, salted_join
 from daybook.plans.coupons import NO_COUPON_KEY
 from daybook.plans.subscriptions import distinct_records
 from daybook.sources.schemas import (
@@ -45,16 +45,18 @@ def _own_faults() -> dict[str, Column]:
 
 def _overlapping_records(warehouse: Warehouse) -> DataFrame:
     """Records that are still open at the next start under their recurring id."""
-    records = warehouse.subscriptions.dropna(subset=[RECURRING_ID, START])
+    moment = [RECURRING_ID, START]
+    records = warehouse.subscriptions.dropna(subset=moment)
     hot = warehouse.hot_keys("subscriptions", RECURRING_ID, with_null=False)
-    starts = records.select(RECURRING_ID, START).distinct()
+    starts = records.select(*moment).distinct()
     followed = (
         with_previous(starts, RECURRING_ID, [F.desc(START)], [START], hot)
-        .select(RECURRING_ID, START, F.col(f"previous.{START}").alias("next_start"))
+        .select(*moment, F.col(f"previous.{START}").alias("next_start"))
         .where(F.isnotnull("next_start"))
     )
     still_open = F.isnull(TERMINATION) | (F.col(TERMINATION) > F.col("next_start"))
-    return salted_join(records, followed, [RECURRING_ID, START], "inner", hot).where(still_open)
+    with_next = salted_join(records, followed, moment, "inner", find_hot_keys(records, moment))
+    return with_next.where(still_open)
 
 
 def subscription_timeline_faults(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.ordering import nulls_high
 from daybook.models.classifier import learn_and_score, magnitude
 from daybook.operators.series import running_sum
-from daybook.operators.skew import salted_join
+from daybook.operators.skew import find_hot_keys, salted_join
 from daybook.report_calendar import PINNED_RUN_DAY
 from daybook.sources.schemas import TRAFFIC_TABLES
 from daybook.sources.warehouse import Source, Warehouse
@@ -64,7 +64,7 @@ def signup_propensity(
         _visitor_histories(sessions),
         ["fullvisitorid", "day"],
         "left",
-        warehouse.hot_keys("web_sessions", "fullvisitorid"),
+        find_hot_keys(warehouse.web_sessions, ["fullvisitorid", "date_aest"]),
     ).withColumn("signed_up", F.isnotnull("signup_rows"))
     features = {
         "channel": F.col("labels.channel"),

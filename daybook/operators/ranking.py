@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.expansion import repeat_rows
 from daybook.operators.series import running_sum
-from daybook.operators.skew import route_hot_keys
+from daybook.operators.skew import HotKeys, route_hot_keys
 
 
 def _position(within: Sequence[str | Column], order: Sequence[Column]) -> Column:
@@ -32,7 +32,7 @@ def top_per_group(
 
 
 def flag_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str, hot: Sequence
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str, hot: HotKeys
 ) -> DataFrame:
     """All rows, with `flag` true on exactly one first row of each group. Nulls group together.
 
@@ -56,7 +56,7 @@ def flag_first(
 
 
 def number_rows(
-    rows: DataFrame, key: str, order: Sequence[Column], number: str, hot: Sequence
+    rows: DataFrame, key: str, order: Sequence[Column], number: str, hot: HotKeys
 ) -> DataFrame:
     """Number the rows of each key from 1. Suits rows that take few different values.
 
@@ -78,7 +78,7 @@ def number_rows(
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str], hot: Sequence
+    rows: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str], hot: HotKeys
 ) -> DataFrame:
     """Add `previous`, a struct of the `carried` columns of the row before; null on a first row.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from math import ceil
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +13,19 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 8 * 1024 * 1024
 # Spark reads a file below this size in one task anyway, so it is not probed for hot keys.
 SMALL_TABLE_BYTES = 4 * 1024 * 1024
-# A key with about this many rows is spread over several tasks.
-HOT_KEY_ROWS = 50_000
 # The share of rows from which key frequencies are estimated.
 PROBE_FRACTION = 0.001
+# A key with fewer rows than this is never split.
+HOT_KEY_ROWS = 50_000
+# A hot key is split into pieces of which this many make up an average task.
+PIECES_PER_TASK = 8
 # Keys beyond this many hold under 0.1% of the rows each, and are handled in the ordinary way.
 MAX_HOT_KEYS = 1_000
 
+# One or several key columns.
 Keys = str | Sequence[str]
+# Hot values of a key, null included, each with the number of pieces that it needs.
+HotKeys = Mapping[Any, int]
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -27,34 +34,45 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of a column, null included, that each hold too many rows.
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_hot_keys(rows: DataFrame, on: Keys) -> HotKeys:
+    """The values of a key that each hold too many rows for one task.
 
-    The answer only decides how work is partitioned, never what it returns, so an estimate from
-    one column is enough.
+    The answer only decides how work is partitioned, never what it returns, so an estimate is
+    enough. All pieces together are about `PIECES_PER_TASK` per task, however the rows are skewed.
     """
     if estimated_bytes(rows) < SMALL_TABLE_BYTES:
-        return []
-    frequent = (
-        rows.select(key)
+        return {}
+    counts = (
+        rows.select(_value_of(on).alias("key"))
         .sample(PROBE_FRACTION, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .rollup("key")
+        .agg(F.grouping("key").alias("is_total"), F.count("*").alias("seen"))
+        .where(F.col("seen") >= HOT_KEY_ROWS * PROBE_FRACTION)
+        .orderBy(F.desc("is_total"), F.desc("seen"))
+        .take(1 + MAX_HOT_KEYS)
     )
-    return [row[key] for row in frequent.collect()]
+    all_pieces = PIECES_PER_TASK * shuffle_tasks(rows)
+    pieces = {row.key: ceil(all_pieces * row.seen / counts[0].seen) for row in counts[1:]}
+    return {key: needed for key, needed in pieces.items() if needed > 1}
 
 
-def is_hot(key: str, hot: Sequence) -> Column:
-    """Whether a row's key is one of `hot`, which may name null. Never null."""
-    named = F.col(key).isin([value for value in hot if value is not None])
-    return F.when(F.isnull(key), None in hot).otherwise(named)
+def without_null(hot: HotKeys) -> HotKeys:
+    return {key: pieces for key, pieces in hot.items() if key is not None}
+
+
+def is_hot(on: Keys, hot: Collection) -> Column:
+    """Whether a row's key is one of `hot`. Never null."""
+    value = _value_of(on)
+    is_named = value.isin([key for key in hot if key is not None])
+    return F.when(value.isNull(), None in hot).otherwise(is_named)
 
 
 def route_hot_keys(
-    rows: DataFrame, key: str, hot: Sequence, ordinary: Step, spread: Step
+    rows: DataFrame, key: str, hot: HotKeys, ordinary: Step, spread: Step
 ) -> DataFrame:
     """Send the rows of hot keys through the step `spread`, and all others through `ordinary`."""
     if not hot:
@@ -63,12 +81,12 @@ def route_hot_keys(
     return ordinary(rows.where(~crowded)).unionByName(spread(rows.where(crowded)))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, on: Keys, how: str, hot: Sequence) -> DataFrame:
+def salted_join(rows: DataFrame, other: DataFrame, on: Keys, how: str, hot: HotKeys) -> DataFrame:
     """`rows.join(other, on, how)`, with the rows of each hot key split over many tasks.
 
-    `hot` holds values of the first key. `other` should have few rows per key; only those with a
-    hot key are copied, once per salt. The salt comes from a row's input partition, which also
-    splits exact copies of one row and comes out the same when a lost task is run again.
+    `other` should have few rows per key; only those with a hot key are copied, once per piece. A
+    row's piece follows from its input partition, which also splits exact copies of one row and
+    comes out the same when a lost task is run again.
 
     Adaptive execution alone is not enough: it splits no join that reads from an aggregation or
     whose partitioning is used further on.
@@ -77,18 +95,23 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Keys, how: str, hot: Sequ
         raise ValueError(f"a {how} join would return the copies of unmatched rows")
     keys = _as_list(on)
     if how in ("inner", "left_semi"):
-        rows = rows.where(F.isnotnull(keys[0]))
-        hot = [value for value in hot if value is not None]
+        rows, hot = rows.where(F.isnotnull(keys[0])), without_null(hot)
     if not hot:
         return rows.join(other, keys, how)
-    if list(hot) == [None] and len(keys) == 1:
+    if not without_null(hot):
         return _join_spreading_nulls(rows, other, keys[0], how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = is_hot(keys[0], hot)
-    salt = F.when(crowded, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0)))
+    pieces = _pieces(on, hot)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     copied = other.where(F.isnotnull(keys[0])).withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join a lookup table: by broadcast if its files are small, otherwise by a salted shuffle."""
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), _as_list(on), how)
+    return salted_join(rows, lookup, on, how, find_hot_keys(rows, on))
 
 
 def _join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
@@ -102,12 +125,18 @@ def _join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, how: str)
     )
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Join a lookup table: by broadcast if its files are small, otherwise by a salted shuffle."""
+def _pieces(on: Keys, hot: HotKeys) -> Column:
+    """The number of pieces of a row's key; 1 unless it is hot."""
+    value, named = _value_of(on), without_null(hot)
+    by_value = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
+    of_hot_key = F.when(value.isNull(), hot.get(None)).otherwise(F.element_at(by_value, value))
+    return F.when(is_hot(on, hot), of_hot_key).otherwise(1)
+
+
+def _value_of(on: Keys) -> Column:
+    """A key as one value. For several columns a hash will do: a collision only splits more."""
     keys = _as_list(on)
-    if estimated_bytes(lookup) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how, find_hot_keys(rows, keys[0]))
+    return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
 
 
 def _as_list(on: Keys) -> list[str]:

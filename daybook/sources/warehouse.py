@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import find_hot_keys
+from daybook.operators.skew import HotKeys, find_hot_keys, without_null
 from daybook.session import side_by_side
 from daybook.sources.schemas import LOADED_TABLES, SCHEMAS, conform
 
@@ -26,7 +26,7 @@ class Warehouse:
         self.spark = spark
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
-        self._hot_keys: dict[tuple[str, str], list] = {}
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
         self._probing = Lock()
         self._whole = self
 
@@ -54,13 +54,14 @@ class Warehouse:
         side_by_side(self.spark, self.table, unopened)
         return self
 
-    def hot_keys(self, table: str, column: str, with_null: bool = True) -> list:
+    def hot_keys(self, table: str, column: str, with_null: bool = True) -> HotKeys:
         """The values of a key column that are too frequent for one task, looked up once per run."""
         whole = self._whole
         with whole._probing:
             if (table, column) not in whole._hot_keys:
                 whole._hot_keys[table, column] = find_hot_keys(whole.table(table), column)
-        return [key for key in whole._hot_keys[table, column] if with_null or key is not None]
+        hot = whole._hot_keys[table, column]
+        return hot if with_null else without_null(hot)
 
     def by_key(self, table: str, key: str) -> DataFrame:
         """The rows that have a key, for several steps that each group or join on it and more.

@@ -12,11 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.dates import day_of
 from daybook.operators.expansion import stack
-from daybook.operators.skew import is_hot, salted_join
+from daybook.operators.skew import find_hot_keys, is_hot, salted_join
 from daybook.sources.files import Location
 from daybook.sources.schemas import CHANNEL_LABELS, SCHEMAS
 from daybook.sources.versioned import VersionedTable
-from daybook.sources.warehouse import Warehouse
 from daybook.streaming.job import StreamJob
 
 # The longest time between the loads of a signup and of a channel row that still match.
@@ -90,16 +89,12 @@ def attribute(signups: DataFrame, channel_rows: DataFrame, hot_ids: Sequence[str
     )
 
 
-def _not_yet_released(warehouse: Warehouse, released: DataFrame) -> DataFrame:
+def _not_yet_released(signups: DataFrame, released: DataFrame) -> DataFrame:
     """The signups rows that are missing from the join's output. Copies share their fate."""
-    whole_row = F.struct(*SIGNUP_COLUMNS).alias("signup")
-    return salted_join(
-        warehouse.signups.select("user_id", whole_row),
-        released.select("user_id", whole_row).distinct(),
-        ["user_id", "signup"],
-        "left_anti",
-        warehouse.hot_keys("signups", "user_id"),
-    ).select("signup.*", F.lit(False).alias("matched"))
+    whole_row, keys = F.struct(*SIGNUP_COLUMNS).alias("signup"), ["user_id", "signup"]
+    arrived, done = signups.select("user_id", whole_row), released.select("user_id", whole_row)
+    waiting = salted_join(arrived, done.distinct(), keys, "left_anti", find_hot_keys(arrived, keys))
+    return waiting.select("signup.*", F.lit(False).alias("matched"))
 
 
 def _shown(rows: DataFrame) -> DataFrame:
@@ -127,11 +122,11 @@ class SignupAttribution(StreamJob):
         No later row is there to release the last unmatched signups. They are stored apart and
         replaced by the next run, in which they may still find their channel.
         """
-        warehouse = self.warehouse().check("signups")
+        signups = self.warehouse().signups
         self.drain()
         released = self._released()
         waiting = VersionedTable(self.spark, f"{self.folder}/waiting")
-        waiting.replace(_not_yet_released(warehouse, released))
+        waiting.replace(_not_yet_released(signups, released))
         return _shown(stack([released, waiting.read()]))
 
     def _hot_ids(self) -> list[str]:
@@ -139,7 +134,7 @@ class SignupAttribution(StreamJob):
         note = Location(self.spark, self.folder) / "hot_session_ids.json"
         if not note.exists():
             found = self.warehouse().hot_keys("signups", "sessionid", with_null=False)
-            note.create_text(json.dumps(found))
+            note.create_text(json.dumps(list(found)))
         return json.loads(note.read_text())
 
     def _released(self) -> DataFrame:

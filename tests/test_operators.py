@@ -21,13 +21,13 @@ from daybook.session import temporary_defaults
 from tests.comparing import assert_same_rows, physical_plan
 
 ROWS = 6_000
-HOT = [0, None]
+HOT = {0: 32, None: 16}
 
 
 @pytest.fixture
 def skewed(spark):
     """Rows in 24 partitions, of which half have the key 0 and a quarter have none."""
-    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN id % 997 END AS key"
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN 1 + id % 997 END AS key"
     rows = spark.range(ROWS, numPartitions=24).selectExpr(key, "id", "nullif(id % 5, 0) AS value")
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with temporary_defaults(spark, uncoalesced):
@@ -39,12 +39,12 @@ def largest_task_share(rows):
     return max(tasks.values()) / tasks.total()
 
 
-def test_only_frequent_keys_are_hot(skewed, as_if_large):
+def test_frequent_keys_get_pieces_by_their_share(skewed, as_if_large):
     assert find_hot_keys(skewed, "key") == HOT
     assert find_hot_keys(skewed, "id") == []
 
 
-@pytest.mark.parametrize("hot", [HOT, [None], [0], []])
+@pytest.mark.parametrize("hot", [HOT, {None: 16}, {0: 32}, {}])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, as_if_large, how, hot):
     other = spark.range(1_500).selectExpr("nullif(id % 500, 7) AS key", "id AS partner")
@@ -57,6 +57,14 @@ def test_salting_spreads_hot_keys(spark, skewed, as_if_large):
     assert largest_task_share(salted_join(skewed, other, "key", "left", HOT)) < 0.25
 
 
+def test_a_key_of_several_columns_is_hot_only_as_a_whole(skewed, as_if_large):
+    assert find_hot_keys(skewed, ["key", "id"]) == {}
+    on = ["key", "value"]
+    hot, other = find_hot_keys(skewed, on), skewed.groupBy(*on).count()
+    assert len(hot) == 10
+    assert_same_rows(salted_join(skewed, other, on, "left", hot), skewed.join(other, on, "left"))
+
+
 def test_a_join_that_keeps_the_copied_side_is_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, "key", "full", HOT)

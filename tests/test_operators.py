@@ -41,7 +41,7 @@ def largest_task_share(rows):
 
 def test_frequent_keys_get_pieces_by_their_share(skewed, as_if_large):
     assert find_hot_keys(skewed, "key") == HOT
-    assert find_hot_keys(skewed, "id") == []
+    assert find_hot_keys(skewed, "id") == {}
 
 
 @pytest.mark.parametrize("hot", [HOT, {None: 16}, {0: 32}, {}])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import key_of_date, month_of
 from daybook.operators.ranking import flag_first
+from daybook.operators.skew import HotKeys, find_hot_keys, route_hot_keys
 from daybook.sources.schemas import SESSION_CONTENT
 from daybook.sources.scratch import scratch_folder
 from daybook.sources.versioned import VersionedTable
@@ -31,12 +32,11 @@ class CheckedSessions(VersionedTable):
         return self.read([QUARANTINE]).drop("area")
 
 
-def with_outcome(warehouse: Warehouse) -> DataFrame:
+def with_outcome(sessions: DataFrame, hot: HotKeys) -> DataFrame:
     """Every session row with the first reason to set it aside, or else "accepted".
 
     The tracker's day may be one off the business day. Of a row's deliveries, the first is kept.
     """
-    sessions, hot = warehouse.web_sessions, warehouse.hot_keys("web_sessions", "sessionid")
     flagged = flag_first(sessions, SESSION_CONTENT, [F.asc("loaded_at")], "first", hot)
     good_keys = [key_of_date(F.date_add("date_aest", days_off)) for days_off in (-1, 0, 1)]
     outcome = (
@@ -53,8 +53,18 @@ def load_sessions(warehouse: Warehouse, folder: str) -> CheckedSessions:
     """Check all raw sessions and store them in `folder`, in place of an earlier load."""
     area = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
     places = {"area": area, "session_month": month_of("date_aest")}
+    sessions = warehouse.web_sessions
+    hot = find_hot_keys(sessions, SESSION_CONTENT)
+
+    def in_even_files(part: DataFrame) -> DataFrame:
+        return with_outcome(part, hot={}).withColumns(places).hint("rebalance", *places)
+
+    def left_spread_out(part: DataFrame) -> DataFrame:
+        """Rebalancing goes by compressed size, and would bring a row's many copies together."""
+        return with_outcome(part, hot).withColumns(places)
+
     stored = CheckedSessions(warehouse.spark, folder)
-    stored.replace(with_outcome(warehouse).withColumns(places).hint("rebalance", *places))
+    stored.replace(route_hot_keys(sessions, SESSION_CONTENT, hot, in_even_files, left_spread_out))
     return stored
 
 

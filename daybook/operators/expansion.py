@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import shuffle_tasks
+from daybook.operators.skew import deal_out
 
 # A condition, and the columns that a row gets when it meets the condition.
 Role = tuple[Column, dict[str, Column]]
@@ -45,9 +45,7 @@ def repeat_rows(rows: DataFrame, copies: str, identity: Sequence[str]) -> DataFr
     """
     last = F.col(copies) - 1
     chunk_starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_from", F.explode(chunk_starts))
-    # Chunks are tiny until unfolded; a stated number of tasks keeps them from being coalesced.
-    dealt = chunks.repartition(shuffle_tasks(rows), *identity, "_from")
+    dealt = deal_out(rows.withColumn("_from", F.explode(chunk_starts)), *identity, "_from")
     indexes = F.sequence("_from", F.least(F.col("_from") + (COPIES_PER_CHUNK - 1), last))
     return dealt.withColumn("copy_index", F.explode(indexes)).drop("_from", copies)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.expansion import repeat_rows
 from daybook.operators.series import running_sum
-from daybook.operators.skew import HotKeys, route_hot_keys
+from daybook.operators.skew import HotKeys, deal_out, route_hot_keys
 
 
 def _position(within: Sequence[str | Column], order: Sequence[Column]) -> Column:
@@ -36,8 +36,7 @@ def flag_first(
 ) -> DataFrame:
     """All rows, with `flag` true on exactly one first row of each group. Nulls group together.
 
-    `hot` holds values of the first key. Such a group finds one leader per input partition, and
-    only these leaders are then compared.
+    A hot group finds one leader per input partition, and these then form a piece of their own.
     """
 
     def ordinary(part: DataFrame) -> DataFrame:
@@ -45,14 +44,18 @@ def flag_first(
 
     def spread(part: DataFrame) -> DataFrame:
         piece, leader = F.col("_piece"), F.col("_leader")
+        leads_its_piece = _position([*keys, piece], order) == 1
         return (
             part.withColumn("_piece", F.spark_partition_id())
-            .withColumn("_leader", _position([*keys, piece], order) == 1)
-            .withColumn(flag, leader & (_position([*keys, F.when(~leader, piece)], order) == 1))
+            .transform(deal_out, *keys, piece)
+            .withColumn("_leader", leads_its_piece)
+            .withColumn("_piece", F.when(~leader, piece))
+            .transform(deal_out, *keys, piece)
+            .withColumn(flag, leader & leads_its_piece)
             .drop("_piece", "_leader")
         )
 
-    return route_hot_keys(rows, keys[0], hot, ordinary, spread)
+    return route_hot_keys(rows, keys, hot, ordinary, spread)
 
 
 def number_rows(

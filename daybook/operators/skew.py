@@ -34,8 +34,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def deal_out(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """Repartition rows that are much work but few bytes, such as copies, over all tasks.
+
+    Stating the number of tasks keeps adaptive execution from merging them by compressed size.
+    """
+    return rows.repartition(_shuffle_tasks(rows), *by)
 
 
 def find_hot_keys(rows: DataFrame, on: Keys) -> HotKeys:
@@ -55,7 +59,7 @@ def find_hot_keys(rows: DataFrame, on: Keys) -> HotKeys:
         .orderBy(F.desc("is_total"), F.desc("seen"))
         .take(1 + MAX_HOT_KEYS)
     )
-    all_pieces = PIECES_PER_TASK * shuffle_tasks(rows)
+    all_pieces = PIECES_PER_TASK * _shuffle_tasks(rows)
     pieces = {row.key: ceil(all_pieces * row.seen / counts[0].seen) for row in counts[1:]}
     return {key: needed for key, needed in pieces.items() if needed > 1}
 
@@ -72,12 +76,12 @@ def is_hot(on: Keys, hot: Collection) -> Column:
 
 
 def route_hot_keys(
-    rows: DataFrame, key: str, hot: HotKeys, ordinary: Step, spread: Step
+    rows: DataFrame, on: Keys, hot: HotKeys, ordinary: Step, spread: Step
 ) -> DataFrame:
     """Send the rows of hot keys through the step `spread`, and all others through `ordinary`."""
     if not hot:
         return ordinary(rows)
-    crowded = is_hot(key, hot)
+    crowded = is_hot(on, hot)
     return ordinary(rows.where(~crowded)).unionByName(spread(rows.where(crowded)))
 
 
@@ -133,6 +137,10 @@ def _pieces(on: Keys, hot: HotKeys) -> Column:
     return F.when(is_hot(on, hot), of_hot_key).otherwise(1)
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _value_of(on: Keys) -> Column:
     """A key as one value. For several columns a hash will do: a collision only splits more."""
     keys = _as_list(on)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +26,8 @@ CLOCK_SLACK = timedelta(hours=2)
 LOAD_DELAY = "6 hours"
 # Load time is cut into stretches that are part of the join key, which splits an id in a backlog.
 STRETCH_DAYS = 32
-# The signups of a hot session id are split into this many parts, and its channel rows copied.
-SALTS = 64
+# A session id that is hot in one table is split in this many pieces, and copied in the other.
+PIECES = 64
 
 # State on disk, with checkpoints that hold only what a batch changed.
 STATE_SETTINGS = {
@@ -40,6 +40,10 @@ STATE_SETTINGS = {
 }
 
 SIGNUP_COLUMNS = SCHEMAS["signups"].names
+JOINED_TABLES = ("signups", "session_channels")
+
+# The hot session ids of each of the joined tables.
+HotIds = Mapping[str, Sequence[str | None]]
 
 
 def _event_time() -> Column:
@@ -55,37 +59,46 @@ def _is_near(first: str, second: str, distance: timedelta) -> Column:
     return F.col(first).between(F.col(second) - distance, F.col(second) + distance)
 
 
-def attribute(signups: DataFrame, channel_rows: DataFrame, hot_ids: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, table: str, hot_ids: HotIds) -> DataFrame:
+    """Add `salts`: a row's own piece if its id is hot in its table, and each piece of the other."""
+    salts = []
+    for name in JOINED_TABLES:
+        pieces = F.when(is_hot("sessionid", hot_ids[name]), PIECES).otherwise(1)
+        own, each = F.spark_partition_id() % pieces, F.explode(F.sequence(F.lit(0), pieces - 1))
+        salts.append(f"{name}_piece")
+        rows = rows.withColumn(salts[-1], own if name == table else each)
+    return rows.withColumn("salts", F.struct(*salts)).drop(*salts)
+
+
+def attribute(signups: DataFrame, channel_rows: DataFrame, hot_ids: HotIds) -> DataFrame:
     """Signups with each channel row of their session that was loaded near them, or with none.
 
     Both streams must come in load order. Spark then holds only a few days of each as state, and
-    releases a signup as unmatched once no channel row can follow.
+    releases a signup as unmatched once no channel row can follow. The exception is a signup whose
+    id is hot among the channel rows: no single piece can tell that it has no match.
     """
-    salts = F.when(is_hot("sessionid", [*hot_ids, None]), SALTS).otherwise(1)
     waiting = (
-        signups.withColumn("signup_time", _event_time())
+        _salted(signups, "signups", hot_ids)
+        .withColumns({"signup_time": _event_time(), "stretch": _stretch("loaded_at")})
         .withWatermark("signup_time", LOAD_DELAY)
-        .withColumn("stretch", _stretch("loaded_at"))
-        .withColumn("salt", F.pmod(F.hash(*SIGNUP_COLUMNS), salts))
     )
-    reach = [_stretch("channel_loaded_at", side * MAX_DISTANCE.days) for side in (-1, 1)]
+    reach = [_stretch("loaded_at", side * MAX_DISTANCE.days) for side in (-1, 1)]
+    shared_names = ("sessionid", "salts", "stretch", "loaded_at")
     offered = (
-        channel_rows.where(F.isnotnull("sessionid"))
-        .withColumn("channel_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .withColumn("channel_time", _event_time())
-        .withColumnsRenamed({"sessionid": "channel_session", "loaded_at": "channel_loaded_at"})
+        _salted(channel_rows.where(F.isnotnull("sessionid")), "session_channels", hot_ids)
+        .withColumns({"channel_time": _event_time(), "stretch": F.explode(F.sequence(*reach))})
+        .withColumnsRenamed({name: f"channel_{name}" for name in shared_names})
         .withWatermark("channel_time", LOAD_DELAY)
-        .withColumn("channel_stretch", F.explode(F.sequence(*reach)))
     )
     is_match = [
-        F.col("sessionid") == F.col("channel_session"),
-        F.col("salt") == F.col("channel_salt"),
-        F.col("stretch") == F.col("channel_stretch"),
+        *(F.col(key) == F.col(f"channel_{key}") for key in ("sessionid", "salts", "stretch")),
         _is_near("channel_time", "signup_time", MAX_DISTANCE + CLOCK_SLACK),
         _is_near("channel_loaded_at", "loaded_at", MAX_DISTANCE),
     ]
-    return waiting.join(offered, is_match, "left").select(
-        *SIGNUP_COLUMNS, *CHANNEL_LABELS, F.isnotnull("channel_session").alias("matched")
+    return (
+        waiting.join(offered, is_match, "left")
+        .select(*SIGNUP_COLUMNS, *CHANNEL_LABELS, F.isnotnull("channel_sessionid").alias("matched"))
+        .where(F.col("matched") | ~is_hot("sessionid", hot_ids["session_channels"]))
     )
 
 
@@ -109,8 +122,7 @@ class SignupAttribution(StreamJob):
     settings = STATE_SETTINGS
 
     def writer(self) -> DataStreamWriter:
-        signups, channel_rows = self.read_stream("signups"), self.read_stream("session_channels")
-        rows = attribute(signups, channel_rows, self._hot_ids())
+        rows = attribute(*map(self.read_stream, JOINED_TABLES), self._hot_ids())
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/released")
 
     def result(self) -> DataFrame:
@@ -129,12 +141,16 @@ class SignupAttribution(StreamJob):
         waiting.replace(_not_yet_released(signups, released))
         return _shown(stack([released, waiting.read()]))
 
-    def _hot_ids(self) -> list[str]:
-        """The session ids that many signups share. They shape the state, so they never change."""
+    def _hot_ids(self) -> HotIds:
+        """The ids that were hot at the first start. They shape the state, so they never change."""
         note = Location(self.spark, self.folder) / "hot_session_ids.json"
         if not note.exists():
-            found = self.warehouse().hot_keys("signups", "sessionid", with_null=False)
-            note.create_text(json.dumps(list(found)))
+            hot_keys = self.warehouse().hot_keys
+            found = {
+                "signups": [None, *hot_keys("signups", "sessionid", with_null=False)],
+                "session_channels": [*hot_keys("session_channels", "sessionid", with_null=False)],
+            }
+            note.create_text(json.dumps(found))
         return json.loads(note.read_text())
 
     def _released(self) -> DataFrame:

@@ -37,7 +37,7 @@ class DistinctCounts(MergingJob):
 
     def merge(self, batch: DataFrame) -> None:
         arrived = self.sightings_in(batch)
-        self.sightings.append(arrived)
+        self.sightings.append(arrived.select(*self.keys, *self.measures).distinct())
         days = self.counts.touched_days(arrived)
         distinct_ids = (F.count_distinct(name).alias(name) for name in self.measures)
         recounted = self.sightings.on_days(days).groupBy(*self.keys).agg(*distinct_ids)

@@ -64,7 +64,7 @@ class VisitorSpells(MergingJob):
     def merge(self, batch: DataFrame) -> None:
         arrived = dated_visits(batch).select("fullvisitorid", "sessionid", "date_aest")
         earlier = self.visits.with_keys_of(arrived, ["fullvisitorid"])
-        self.visits.append(arrived)
+        self.visits.append(arrived.distinct())
         redrawn = spells_of(arrived.unionByName(earlier))
         self.spells.swap(self.spells.with_keys_of(arrived, ["fullvisitorid"]), redrawn)
 

@@ -123,6 +123,17 @@ def test_signups_find_channel_rows_across_batches_and_restarts(tables, resume, a
     assert resume("signup_attribution", data).result().where("NOT matched").count() > 0
 
 
+def test_an_id_that_is_hot_in_both_streams_loses_and_doubles_nothing(tables, resume, as_if_large):
+    data = tables(signups=[signup(99, "hot", "2020-01-01")])
+    for channel in ("Email", "Social"):
+        add_file(data, "signups", [signup(user % 4, "hot") for user in range(10)])
+        add_file(data, "session_channels", [channel_row("hot", channel)] * 10)
+    resume("signup_attribution", data).catch_up()
+    add_file(data, "signups", [signup(100, "hot")])
+    expected = run_sql(data, definition("stream_signup_attribution"))
+    assert_same_rows(resume("signup_attribution", data).catch_up(), expected)
+
+
 def test_two_days_are_forty_eight_hours_on_the_wall_clock(tables, resume):
     """The session's clock goes forward on 14 March."""
     data = tables(

@@ -32,9 +32,9 @@ BAD_DATE_KEYS = [None, -1, 0, 101, 20210230, 20211301, 20210700, 99991231, 2_000
 
 # Deliberately odd labels: case and spacing variants, both Unicode forms, characters whose order
 # differs between UTF-8 and UTF-16, and punctuation that breaks naive files.
-COUNTRIES = ["Aland", "aland ", "Ñand", "ÑAND", "￮", "\U0001f30d", "", "  ", None]
+COUNTRIES = ["Aland", "aland ", "\u00d1and", "N\u0303AND", "\uffee", "\U0001f30d", "", "  ", None]
 CHANNELS = ["Direct", "Direct", "Email", "email", "Social", "", None]
-DETAILS = ["spring", 'a,"b"\nc', "￮", "\U0001f30d", None]
+DETAILS = ["spring", 'a,"b"\nc', "\uffee", "\U0001f30d", None]
 PLANS = ["solo_monthly", "solo_annual", "annual", "xannual", "\nannual", "A_ANNUAL", "", None]
 PLATFORMS = ["recurly"] * 4 + ["braintree"] * 3 + ["Braintree", " recurly", "wallet", None]
 
@@ -101,7 +101,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     twins = [(row[0] + 1000, *row[1:3], None, "braintree", *row[5:]) for row in records[:90]]
 
     channels = [(key, *labels()) for key in (1, 2, 2, 3, 4)] + [(-1, None, None, None)]
-    places = [(1, "Aland"), (2, "Ñand"), (2, None), (3, "\U0001f30d"), (3, "￮")]
+    places = [(1, "Aland"), (2, "\u00d1and"), (2, None), (3, "\U0001f30d"), (3, "\uffee")]
     coupons = [(0, "free", 100), (1, "Gift", 100), (2, "CareFREE", 10), (3, None, None)]
     return {
         "web_sessions": with_repeats(sessions),

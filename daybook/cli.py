@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.catalog import QUERIES, STREAMS
 from daybook.jobs.backfill import backfill_snapshots, snapshot_totals
-from daybook.jobs.publish import control_totals, publish_report
+from daybook.jobs.publish import StoredReport, control_totals, publish_report
 from daybook.jobs.refresh import refresh_report
 from daybook.jobs.session_load import session_load_quarantine
 from daybook.report_calendar import business_day
@@ -62,12 +62,18 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the daily report in place of the earlier one; gives its control totals."""
-    return control_totals(publish_report(_warehouse(spark, args), args.folder, args.run_day).read())
+    stored = publish_report(_warehouse(spark, args), args.folder, args.run_day)
+    if args.view:
+        stored.expose(args.view)
+    return control_totals(stored.read())
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new days and late rows into the stored report; gives the rows that changed."""
-    return refresh_report(_warehouse(spark, args), args.folder, args.run_day)
+    changes = refresh_report(_warehouse(spark, args), args.folder, args.run_day)
+    if args.view:
+        StoredReport(spark, args.folder).expose(args.view)
+    return changes
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,6 +109,8 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--folder", required=True, help="where the job keeps its tables")
         if run in (_query, _publish, _refresh):
             sub.add_argument("--run-day", type=date.fromisoformat, help="default: today at UTC+10")
+        if run in (_publish, _refresh):
+            sub.add_argument("--view", help="a catalog view to point at the new version")
         sub.add_argument("--output", help="a new folder for the result; default: print some rows")
         sub.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
         return sub

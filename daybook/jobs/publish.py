@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from daybook.functions.measures import sums
 from daybook.plans.daily import fold_periods, report_rows
 from daybook.plans.layout import HEADLINE_MEASURES
 from daybook.report_calendar import ONE_DAY, PINNED_RUN_DAY, ReportCalendar
+from daybook.sources.files import Location
 from daybook.sources.scratch import scratch_folder
 from daybook.sources.versioned import VersionedTable
 from daybook.sources.warehouse import Source, Warehouse
@@ -30,6 +32,16 @@ class StoredReport(VersionedTable):
         """Replace the report. Until all of the new one is written, readers see the old one."""
         self.replace(report, run_day=calendar.run_day.isoformat())
 
+    def expose(self, view: str) -> None:
+        """Point a lasting catalog view at the latest version, for readers that use plain SQL."""
+        report = self.read()
+        periods = [Location(self._spark, path).uri() for path in self.live_paths()]
+        if not periods:
+            raise FileNotFoundError(f"the stored report is empty, so {view} is left as it was")
+        version = posixpath.dirname(periods[0]).replace("`", "``")
+        select = f"SELECT {', '.join(report.columns)} FROM parquet.`{version}`"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
+
 
 def publish_report(warehouse: Warehouse, folder: str, run_day: date | None = None) -> StoredReport:
     """Build the report of a run day, by default today, and store it in place of an earlier one."""

@@ -36,9 +36,9 @@ def test_misuse_is_explained(spark, arguments, message):
         main(["query", *arguments.split()])
 
 
-def test_a_published_report_is_refreshed_with_a_late_row(spark, tables, tmp_path):
+def test_a_published_report_and_its_view_are_refreshed_with_a_late_row(spark, tables, tmp_path):
     data, changes = tables(web_sessions=[session("a")]), str(tmp_path / "changes")
-    job = ["--data", data, "--folder", str(tmp_path / "report")]
+    job = ["--data", data, "--folder", str(tmp_path / "daily report"), "--view", "summary"]
     with pytest.raises(SystemExit, match="nothing has been committed"):
         main(["refresh", *job])
     main(["publish", *job, "--run-day", "2021-04-01"])
@@ -46,6 +46,8 @@ def test_a_published_report_is_refreshed_with_a_late_row(spark, tables, tmp_path
     main(["refresh", *job, "--run-day", "2021-04-02", "--output", changes])
     changed = spark.read.parquet(changes).select("calendar_date", "change_type", "sessions_delta")
     assert changed.collect() == [(day("2021-03-01"), "update", 1)]
+    seen_elsewhere = spark.newSession().sql("SELECT last_date, period, sessions FROM summary")
+    assert seen_elsewhere.collect() == [(day("2021-04-01"), "Current Year", 2)]
 
 
 @pytest.mark.parametrize(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import find_hot_keys, salted_join
+from daybook.shipping import ship_package
 from daybook.sources.scratch import materialize
 
 Batches = Iterator[pd.DataFrame]
@@ -26,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. Each level is written to the shared scratch folder,
     so the plan stays short and a lost executor costs one level at most.
     """
+    ship_package(edges.sparkSession)
     edges = materialize(edges.select("a", "b"), "edges")
     levels = []
     for level in count():
@@ -43,6 +45,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("parent", "component")
 
 
+def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and one batch of edges, the least node that each one reaches."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _rename(rows: DataFrame, column: str, parents: DataFrame, stored: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their parents, if any. `stored` is probed for hubs."""
     names = parents.select(F.col("node").alias(column), F.col("parent").alias("_parent"))
@@ -77,12 +90,7 @@ def _merge_batches(level: int) -> Callable[[Batches], Batches]:
             nodes = pd.Index(pd.concat([batch["node"], batch["neighbour"]]).unique())
             nodes = nodes[pd.util.hash_array(nodes.to_numpy(), hash_key=f"{level:016d}").argsort()]
             left, right = nodes.get_indexer(batch["node"]), nodes.get_indexer(batch["neighbour"])
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                ends = root[left], root[right]
-                np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = least_reachable(len(nodes), left, right)
             own = np.unique(left)
             yield pd.DataFrame({"node": nodes[own], "parent": nodes[root[own]]})
 

@@ -42,11 +42,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a new small file that readers see either whole or not at all."""
         pending = Location(self._spark, f"{self.path}.{uuid4().hex}.pending")
         stream = self._system.create(pending._handle, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._system.rename(pending._handle, self._handle):

@@ -6,13 +6,35 @@ or search result, with checksums where the full output would be as large as the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+from collections.abc import Iterator
+from hashlib import sha256
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm import bpe
 from daybook.llm.corpus import read_table, text_bytes
+from daybook.llm.decontamination import find_leaks
+from daybook.llm.licenses import scan_licenses
+from daybook.llm.lines import remove_repeated_lines
+from daybook.llm.pii import pseudonymise
+from daybook.llm.ragged import flat_values
 from daybook.llm.repeats import remove_repeats
 from daybook.llm.search import quantise, top_k
 from daybook.llm.simhash import near_duplicate_groups
+from daybook.llm.token_files import read_token_files, write_token_files
+from daybook.llm.tokenizer import tokenize
+from daybook.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from daybook.sources.scratch import scratch_folder
+
+# Spark hides settings with this word in their name from its logs.
+SECRET_SETTING = "spark.daybook.pseudonym.secret"
+_PROCESS_SECRET = secrets.token_hex()
+END_OF_DOCUMENT = 1
 
 # What `nearest_vectors` returns, in DuckDB's dialect.
 NEAREST_VECTORS_SQL = """
@@ -47,6 +69,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels. A third of them is held out, so that it can be judged."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and verdict, and whether its label was hidden from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity_model(spark, data_dir).score(docs, "score")
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which, and the fewest word edits to one."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.array_min("leaks.edits").alias("min_edits"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the first document of its near-duplicate group."""
     docs = read_table(spark, data_dir, "documents")
@@ -54,7 +102,72 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with pseudonyms for its personal data, and where they stand.
+
+    The secret is the session's `SECRET_SETTING`. Without it a random one is used, so pseudonyms
+    then agree only within this process and nobody can reverse them.
+    """
+    secret = spark.conf.get(SECRET_SETTING, None) or _PROCESS_SECRET
+    rewritten = pseudonymise(read_table(spark, data_dir, "documents"), secret)
+    return rewritten.select("doc_id", "text", F.size("pii").cast("long").alias("n_replaced"), "pii")
+
+
+def bpe_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and checksums of its ids and of their decoded text."""
+    tokens = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and on which lines."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.size("licenses") > 0).alias("has_license"),
+        F.sort_array(F.array_distinct("licenses.license")).alias("license_ids"),
+        F.col("licenses").alias("matches"),
+    )
+
+
+def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the blocks of lines that it shares with an earlier document."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines")
+
+
+def token_file_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and list from them where each document lies."""
+    folder = folder or scratch_folder(spark, "token-files")
+    tokens = tokenize(read_table(spark, data_dir, "documents"))
+    write_token_files(tokens, folder, end_id=END_OF_DOCUMENT)
+    checksum = F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32")
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
     vectors = quantise(read_table(spark, data_dir, "embeddings"), scale=64)
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def _ids_sha256(lists: pa.Array) -> pa.Array:
+    return pa.array([sha256(ids).hexdigest() for ids in _little_endian(lists)], pa.string())
+
+
+def _ids_crc32(lists: pa.Array) -> pa.Array:
+    return pa.array([crc32(ids) for ids in _little_endian(lists)], pa.int64())
+
+
+def _little_endian(lists: pa.Array) -> Iterator[np.ndarray]:
+    ids, offsets = flat_values(lists)
+    ids = ids.astype("<u4")
+    return (ids[start:end] for start, end in zip(offsets, offsets[1:]))

@@ -64,3 +64,29 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = values * np.uint64(0x9E3779B97F4A7C15)
     values ^= values >> np.uint64(32)
     return values
+
+
+def pack_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each row's non-negative numbers as bytes of seven bits, the lowest first."""
+    sizes = np.ones(len(numbers), np.uint8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >= 1 << bits
+    bounds = offsets_of(sizes)
+    data, places = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while len(numbers):
+        goes_on = numbers > 127
+        data[places] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        rest = np.flatnonzero(goes_on)
+        numbers, places = numbers[rest] >> 7, places[rest] + 1
+    return binary_array(data, bounds[offsets])
+
+
+def unpack_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(packed)
+    lasts = np.flatnonzero(data < 128)
+    sizes = np.diff(lasts, prepend=-1)
+    numbers = data[lasts].astype(np.int32)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        numbers[longer] = numbers[longer] << 7 | data[lasts[longer] - back] & 127
+    return numbers, lasts.searchsorted(offsets)

@@ -2,45 +2,71 @@
 
 from __future__ import annotations
 
-import posixpath
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import month_of
+from daybook.functions.dates import month_key, month_of
 from daybook.functions.measures import sums
 from daybook.plans.daily import fold_periods, report_rows
-from daybook.plans.layout import HEADLINE_MEASURES
+from daybook.plans.layout import CURRENT_YEAR, HEADLINE_MEASURES, LAST_YEAR
 from daybook.report_calendar import ONE_DAY, PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.files import Location
+from daybook.session import SMALL_PARTITIONS, temporary_defaults
 from daybook.sources.scratch import scratch_folder
-from daybook.sources.versioned import VersionedTable
+from daybook.sources.versioned import Partition, VersionedTable
 from daybook.sources.warehouse import Source, Warehouse
 
 
 class StoredReport(VersionedTable):
-    """The daily report in a folder, split by period, together with the run day it stands for."""
+    """The daily report in a folder, split by period and month, with the run day it stands for.
+
+    A refresh leaves the files of unchanged months alone, so the `last_date` that counts is the
+    one in the commit, not the one in each file.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, partition_by=["period"])
+        super().__init__(spark, folder, partition_by=["period", "month"])
 
     def calendar(self) -> ReportCalendar:
         return ReportCalendar(date.fromisoformat(self.properties()["run_day"]))
 
-    def store(self, report: DataFrame, calendar: ReportCalendar) -> None:
-        """Replace the report. Until all of the new one is written, readers see the old one."""
-        self.replace(report, run_day=calendar.run_day.isoformat())
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        rows = super().read(partitions).drop("month")
+        return rows.withColumn("last_date", F.lit(self.calendar().last_date))
+
+    def store(
+        self,
+        report: DataFrame,
+        calendar: ReportCalendar,
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
+        """Replace the report or some partitions. Until all is written, readers see the old one."""
+        rows = report.withColumn("month", report_month()).hint("rebalance", "period", "month")
+        dates = {"run_day": str(calendar.run_day), "last_date": str(calendar.last_date)}
+        with temporary_defaults(self._spark, SMALL_PARTITIONS):
+            if partitions is None:
+                self.replace(rows, **dates)
+            else:
+                self.replace_partitions(rows, partitions, **dates)
 
     def expose(self, view: str) -> None:
         """Point a lasting catalog view at the latest version, for readers that use plain SQL."""
-        report = self.read()
-        periods = [Location(self._spark, path).uri() for path in self.live_paths()]
-        if not periods:
+        columns, root = self.read().columns, self._data.uri()
+        if not (folders := self._folders()):
             raise FileNotFoundError(f"the stored report is empty, so {view} is left as it was")
-        version = posixpath.dirname(periods[0]).replace("`", "``")
-        select = f"SELECT {', '.join(report.columns)} FROM parquet.`{version}`"
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
+        selects = []
+        for period in (CURRENT_YEAR, LAST_YEAR):
+            fixed = {"last_date": f"DATE '{self.calendar().last_date}'", "period": f"'{period}'"}
+            shown = ", ".join(f"{fixed.get(name, name)} AS {name}" for name in columns)
+            if own := ",".join(folder for folder in folders if f"/period={period}/" in folder):
+                selects.append(f"SELECT {shown} FROM parquet.`{root.replace('`', '``')}/{{{own}}}`")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
+
+
+def report_month() -> Column:
+    return month_key("calendar_date")
 
 
 def publish_report(warehouse: Warehouse, folder: str, run_day: date | None = None) -> StoredReport:
@@ -68,4 +94,6 @@ def daily_report_publish(
     warehouse = Warehouse.open(spark, source)
     folder = folder or scratch_folder(spark, "report")
     publish_report(warehouse, folder, run_day - ONE_DAY)
-    return control_totals(publish_report(warehouse, folder, run_day).read())
+    stored = publish_report(warehouse, folder, run_day)
+    stored.expire(grace=timedelta(0))
+    return control_totals(stored.read())

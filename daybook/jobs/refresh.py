@@ -2,7 +2,8 @@
 
 The traffic tables only grow and note when each row arrived, so the days that new and late rows
 fall on can be found, however old, and only those are recounted. Subscription records change in
-place without a trace, so their much smaller side of the report is always rebuilt.
+place without a trace, so their much smaller side of the report is always rebuilt. Only the
+months in which a row then differs are written anew.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
-from daybook.jobs.publish import StoredReport, publish_report
+from daybook.jobs.publish import StoredReport, publish_report, report_month
 from daybook.operators.expansion import stack
+from daybook.operators.skew import join_lookup
 from daybook.plans.daily import report_rows
 from daybook.plans.layout import (
     DAILY_MEASURES,
@@ -26,7 +28,7 @@ from daybook.plans.layout import (
 )
 from daybook.plans.sessions import attributing_only, is_tracked, rows_of_sessions
 from daybook.report_calendar import ONE_DAY, PINNED_RUN_DAY, DayRange, ReportCalendar
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import materialize, scratch_folder
 from daybook.sources.warehouse import Source, Warehouse, loaded_since
 
 
@@ -38,14 +40,14 @@ def stale_traffic_days(
     Loads are examined from the day before the earlier run, in case one was still under way then.
     """
     is_new = loaded_since(earlier.last_date)
-    sessions = warehouse.web_sessions.where(is_tracked(calendar) & (is_new | ~is_tracked(earlier)))
+    is_fresh = is_tracked(calendar) & (is_new | ~is_tracked(earlier))
     relabelled = warehouse.session_channels.where(is_new).select("sessionid")
+    sessions = _some_sessions(warehouse, is_fresh, relabelled)
     touched = relabelled.union(sessions.select("sessionid"))
-    session_day, signup_day = F.col("date_aest").alias("day"), day_of("signup_date").alias("day")
+    signup_day = day_of("signup_date").alias("day")
     events = stack(
         [
-            sessions.select(session_day),
-            rows_of_sessions(warehouse, "web_sessions", relabelled).select(session_day),
+            sessions.select(F.col("date_aest").alias("day")),
             warehouse.signups.where(is_new).select(signup_day),
             rows_of_sessions(warehouse, "signups", touched).select(signup_day),
         ]
@@ -61,6 +63,13 @@ def stale_traffic_days(
     return sorted(days)
 
 
+def _some_sessions(warehouse: Warehouse, condition: Column, also_of: DataFrame) -> DataFrame:
+    """The session rows that meet a condition or share an id with `also_of`, from a single scan."""
+    ids = materialize(also_of.select("sessionid", F.lit(True).alias("is_named")).distinct(), "ids")
+    marked = join_lookup(warehouse.web_sessions, ids, "sessionid", "left")
+    return materialize(marked.where(condition | F.col("is_named")).drop("is_named"), "sessions")
+
+
 def _is_recounted(days: Sequence[date]) -> Column:
     """Whether a report row is on the subscription side or holds the traffic of one of `days`."""
     months_moved = F.when(F.col("period") == LAST_YEAR, 12).otherwise(0)
@@ -74,13 +83,10 @@ def _recount(warehouse: Warehouse, calendar: ReportCalendar, days: Sequence[date
     def is_stale(day: Column) -> Column:
         return day.isin(days)
 
-    recounted = stack(
-        [
-            warehouse.web_sessions.where(is_stale(F.col("date_aest"))),
-            warehouse.signups.where(is_stale(day_of("signup_date"))),
-        ]
-    )
-    return report_rows(attributing_only(warehouse, recounted), calendar, is_stale)
+    signups = warehouse.signups.where(is_stale(day_of("signup_date")))
+    sessions = _some_sessions(warehouse, is_stale(F.col("date_aest")), signups)
+    narrow = attributing_only(warehouse, stack([sessions, signups])).narrowed(web_sessions=sessions)
+    return report_rows(narrow, calendar, is_stale)
 
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -124,9 +130,13 @@ def refresh_report(warehouse: Warehouse, folder: str, run_day: date | None = Non
         fresh, replaced = _recount(warehouse, calendar, days), _is_recounted(days)
     else:
         fresh, replaced = report_rows(warehouse, calendar), F.lit(True)
-    kept = old.where(~replaced).withColumn("last_date", F.lit(calendar.last_date))
-    stored.store(fresh.unionByName(kept), calendar)
-    return report_changes(old.where(replaced), stored.read().where(replaced))
+    fresh = materialize(fresh, "recounted")
+    changes = materialize(report_changes(old.where(replaced), fresh), "changes")
+    changed = [tuple(row) for row in changes.select("period", report_month()).distinct().collect()]
+    is_changed = F.concat("period", report_month()).isin([f"{p}{month}" for p, month in changed])
+    merged = fresh.where(is_changed).unionByName(stored.read(changed).where(~replaced))
+    stored.store(merged, calendar, changed)
+    return changes
 
 
 def daily_report_refresh(

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# For writes of few bytes to many partitions, whose files should still be written side by side.
+SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

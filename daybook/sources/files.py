@@ -56,17 +56,24 @@ class Location:
             raise FileExistsError(f"{self.path} was created by another writer")
 
 
-class TemporaryFolder(Location):
-    """A newly made, uniquely named folder that is removed by the end of the application.
-
-    These are the only paths that the library ever deletes.
-    """
+class OwnFolder(Location):
+    """A newly made, uniquely named folder. These are the only paths that the library deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
         self._system.mkdirs(self._handle)
-        self._system.deleteOnExit(self._handle)
 
     def remove(self) -> None:
         self._system.delete(self._handle, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is removed by the end of the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._system.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._handle)

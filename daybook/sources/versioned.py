@@ -8,23 +8,38 @@ folders that make up the table from then on::
     <root>/commits/00000002.json
 
 A run that stops midway leaves a folder that no commit names, so readers keep seeing the earlier
-version. Nothing is overwritten or deleted. A table has one writer at a time.
+version. Readers outside this library take the folders from the commit file with the highest number.
+A table has one writer at a time.
+
+A run removes the writes that it has itself made and replaced, once `GRACE` has passed. What earlier
+runs wrote is never deleted; `unused_paths` lists it for the owner's retention job.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from datetime import timedelta
 from typing import Any
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.sources.files import Location
+from daybook.sources.files import Location, OwnFolder
+
+# How long a replaced write stays, for the readers that began before it was replaced.
+GRACE = timedelta(hours=1)
+
+# A value of the partition column, or one of each if there are several.
+Partition = int | str | tuple[int | str, ...]
+
+# By table, the writes of this run, each with the time since which no version needs it.
+_own_writes: dict[str, dict[OwnFolder, float | None]] = defaultdict(dict)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -44,7 +59,7 @@ class Version:
 
 
 class VersionedTable:
-    """A stored table. Methods that take `partitions` mean values of the first partition column."""
+    """A stored table, whose latest commit says which folders hold its rows."""
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
@@ -71,7 +86,7 @@ class VersionedTable:
         version = self.current()
         return version.properties if version else {}
 
-    def read(self, partitions: Collection[int | str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The latest version, whole or in part. Later commits do not change the returned rows."""
         version = self.current()
         if version is None:
@@ -88,17 +103,19 @@ class VersionedTable:
         """Make these rows the whole table."""
         self._commit(rows, [], properties)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add these rows to the table."""
-        self.replace_partitions(rows, [])
+        self.replace_partitions(rows, [], **properties)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int | str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], **properties: Any
+    ) -> None:
         """Put these rows in place of some partitions; the others keep their files."""
         folders = self._folders()
         kept = set(folders) - set(_holding(folders, partitions))
-        self._commit(rows, sorted(kept), self.properties())
+        self._commit(rows, sorted(kept), self.properties() | properties)
 
-    def fragmented_partitions(self, most_writes: int) -> list[str]:
+    def fragmented_partitions(self, most_writes: int) -> list[Partition]:
         """The partitions whose rows lie in the folders of more than this many writes."""
         writes = Counter(_partition_of(folder) for folder in self._folders())
         return [partition for partition, count in writes.items() if count > most_writes]
@@ -112,19 +129,33 @@ class VersionedTable:
         stored = {folder for name in self._data.names() for folder in self._written_by(name)}
         return [f"{self._data.path}/{folder}" for folder in sorted(stored - set(self._folders()))]
 
+    def expire(self, grace: timedelta) -> None:
+        """Remove the writes of this run that no version has needed for so long."""
+        live = {f"{self._data.path}/{folder.partition('/')[0]}" for folder in self._folders()}
+        own, now = _own_writes[self._data.path], time.monotonic()
+        for write in [write for write in own if write.path not in live]:
+            own[write] = own[write] or now
+            if now - own[write] >= grace.total_seconds():
+                write.remove()
+                del own[write]
+
     def _commit(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
         earlier = self.current()
         number = earlier.number + 1 if earlier else 1
-        name = f"write={number:08d}-{uuid4().hex}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._data.path}/{name}")
-        folders = kept + self._written_by(name)
+        write = OwnFolder(self._spark, self._data.path, f"write={number:08d}")
+        _own_writes[self._data.path][write] = None
+        rows.write.mode("append").partitionBy(*self._partition_by).parquet(write.path)
+        folders = kept + self._written_by(write.path.rpartition("/")[2])
         version = Version(number, rows.schema.jsonValue(), folders, properties)
         self._commit_file(number).create_text(json.dumps(asdict(version)))
+        self.expire(GRACE)
 
     def _written_by(self, write: str) -> list[str]:
-        if not self._partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in (self._data / write).names() if "=" in name]
+        folders = [write]
+        for _ in self._partition_by:
+            below = ((above, name) for above in folders for name in (self._data / above).names())
+            folders = [f"{above}/{name}" for above, name in below if "=" in name]
+        return folders
 
     def _commit_file(self, number: int) -> Location:
         return self._commits / f"{number:08d}.json"
@@ -134,10 +165,10 @@ class VersionedTable:
         return version.folders if version else []
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2].partition("=")[2]
+def _partition_of(folder: str) -> tuple[str, ...]:
+    return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
 
 
-def _holding(folders: list[str], partitions: Collection[int | str]) -> list[str]:
-    wanted = {str(value) for value in partitions}
+def _holding(folders: list[str], partitions: Collection[Partition]) -> list[str]:
+    wanted = {tuple(map(str, each if isinstance(each, tuple) else [each])) for each in partitions}
     return [folder for folder in folders if _partition_of(folder) in wanted]

@@ -1,12 +1,14 @@
-"""Making small tables take the ways of huge ones."""
+"""Making small tables take the ways of huge ones, and measuring what Spark does with them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.operators import skew
 from daybook.session import temporary_defaults
@@ -22,3 +24,33 @@ def treated_as_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "PROBE_FRACTION", 1.0)
         patch.setattr(skew, "HOT_KEY_ROWS", 12)
         yield
+
+
+@dataclass
+class Work:
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    rows_written: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Once the block has ended, the result holds the totals of the stages that ran in it."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for number in {stage for job in jobs if job for stage in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.rows_read += stage.inputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()
+            work.rows_written += stage.outputRecords()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage makes."""
+    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)

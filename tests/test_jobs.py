@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+import json
+from datetime import date, timedelta
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from daybook.definitions import definition
 from daybook.jobs.backfill import backfill_snapshots
-from daybook.jobs.publish import StoredReport, publish_report
+from daybook.jobs.publish import StoredReport, daily_report_publish, publish_report
 from daybook.jobs.refresh import refresh_report, stale_traffic_days
 from daybook.jobs.session_load import load_sessions
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
+from daybook.sources import versioned
+from daybook.sources.versioned import VersionedTable
 from daybook.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import channel_row, day, session, signup
+from tests.scale import measured
 from tests.stopping import stopped_at_commit
 
 WEEK_BEFORE = date(2021, 7, 25)
@@ -47,8 +52,47 @@ def test_publishing_replaces_the_report_whole_or_not_at_all(warehouse, folder, a
     assert_stored("daily_report", WEEK_BEFORE)
     stored = publish_report(warehouse, folder, PINNED_RUN_DAY)
     assert_stored("daily_report", PINNED_RUN_DAY)
-    parts = [Path(path).name for path in stored.live_paths()]
-    assert parts == ["period=Current Year", "period=Last Year"]
+    parts = {Path(path).parent.name for path in stored.live_paths()}
+    assert parts == {"period=Current Year", "period=Last Year"}
+
+    newest = json.loads(max(Path(folder, "commits").glob("[0-9]*.json")).read_text())
+    files = [f"{folder}/data/{name}/*.parquet" for name in newest["folders"]]
+    days = duckdb.read_parquet(files).aggregate("last_date, count(*)").fetchall()
+    assert days == [(date(2021, 7, 31), stored.read().count())]
+
+
+def test_the_two_day_publication_leaves_only_the_second_on_disk(spark, warehouse, folder):
+    daily_report_publish(spark, warehouse, folder=folder)
+    days = spark.read.parquet(f"{folder}/data").select("last_date").distinct().collect()
+    assert days == [(date(2021, 7, 31),)]
+
+
+def test_a_run_expires_its_own_replaced_writes_and_no_others(spark, folder, monkeypatch):
+    table, foreign = VersionedTable(spark, folder), Path(folder, "data", "write=00000000-earlier")
+    foreign.mkdir(parents=True)
+    table.replace(spark.range(1))
+    earlier_reader = table.read()
+    table.replace(spark.range(2))
+    assert earlier_reader.count() == 1
+    monkeypatch.setattr(versioned, "GRACE", timedelta(0))
+    for size in range(10):
+        table.replace(spark.range(size))
+    assert set(foreign.parent.iterdir()) == {foreign, *map(Path, table.live_paths())}
+
+
+def test_a_refresh_scans_sessions_twice_and_keeps_unchanged_months(spark, tables, folder):
+    quiet = [session(f"s{number}", "2019-01-01") for number in range(5000)]
+    data = tables(web_sessions=[*quiet, session("late", "2019-02-02", loaded="2021-07-30")])
+    warehouse = Warehouse.open(spark, data)
+    stored = publish_report(warehouse.loaded_before(WEEK_BEFORE), folder, WEEK_BEFORE)
+    before = stored.live_paths()
+    with measured(spark) as work:
+        refresh_report(warehouse, folder, PINNED_RUN_DAY)
+    assert work.rows_read // len(quiet) == 2
+    assert len(before) == 2 and set(before) < set(stored.live_paths())
+    stored.expose("refreshed_report")
+    for report in (stored.read(), spark.table("refreshed_report")):
+        assert_same_rows(report, run_sql(data, definition("daily_report")))
 
 
 def test_a_refresh_can_be_stopped_and_repeated(warehouse, folder, assert_stored):

@@ -1,8 +1,7 @@
 """Streams that keep stored tables current as source files arrive.
 
-Most of them may never drop a late row, so no watermark could ever free their state. They keep
-their memory in Parquet tables split by month instead, where it needs no executor's disk and only
-the months that a batch touches are rewritten. Each batch step gives the same tables when it is
-repeated, which makes a restart exact. Signup attribution has a bounded horizon and uses Spark's
-watermarked join.
+None of them may drop a late row, so no watermark could ever free their state. They keep their
+memory in Parquet tables instead, split by month or by key, where it needs no executor's disk. A
+batch shuffles and writes only the part that it touches. Every table notes the last batch that it
+took and ignores a replay of it, which makes a restart exact.
 """

@@ -1,160 +1,125 @@
-"""Matching the stream of signups with the stream of their sessions' channel rows."""
+"""Matching the stream of signups with the stream of their sessions' channel rows.
+
+A watermark would drop rows whose files arrive out of load order. So both sides are kept in tables
+by load time instead, and a batch meets only the stored rows that were loaded near its own.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.dates import day_of
-from daybook.operators.expansion import stack
-from daybook.operators.skew import find_hot_keys, is_hot, salted_join
-from daybook.sources.files import Location
+from daybook.operators.expansion import repeat_rows, stack
+from daybook.operators.skew import find_hot_keys, salted_join
 from daybook.sources.schemas import CHANNEL_LABELS, SCHEMAS
-from daybook.sources.versioned import VersionedTable
+from daybook.sources.scratch import materialize
 from daybook.streaming.job import StreamJob
+from daybook.streaming.monthly_table import MonthlyTable
 
 # The longest time between the loads of a signup and of a channel row that still match.
 MAX_DISTANCE = timedelta(hours=48)
-# Watermarks run on the session's clock, which daylight saving can move against the load times.
-CLOCK_SLACK = timedelta(hours=2)
-# How far loads may arrive out of their order.
-LOAD_DELAY = "6 hours"
 # Load time is cut into stretches that are part of the join key, which splits an id in a backlog.
-STRETCH_DAYS = 32
-# A session id that is hot in one table is split in this many pieces, and copied in the other.
-PIECES = 64
-
-# State on disk, with checkpoints that hold only what a batch changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-SIGNUP_COLUMNS = SCHEMAS["signups"].names
-JOINED_TABLES = ("signups", "session_channels")
-
-# The hot session ids of each of the joined tables.
-HotIds = Mapping[str, Sequence[str | None]]
-
-
-def _event_time() -> Column:
-    """The load time as watermarks take it. They begin in 1970 and would drop anything earlier."""
-    return F.greatest(F.col("loaded_at").cast("timestamp_ltz"), F.timestamp_seconds(F.lit(1)))
-
-
-def _stretch(loaded_at: str, days_later: int = 0) -> Column:
-    return F.floor((F.unix_date(day_of(loaded_at)) + days_later) / STRETCH_DAYS)
+STRETCH_DAYS = 16
 
+_SIGNUP = SCHEMAS["signups"].names
+_SHOWN = ["user_id", "sessionid", "signup_day", *CHANNEL_LABELS, "matched"]
 
-def _is_near(first: str, second: str, distance: timedelta) -> Column:
-    return F.col(first).between(F.col(second) - distance, F.col(second) + distance)
 
+def _stretch(days_later: int = 0) -> Column:
+    return F.floor((F.unix_date(day_of("loaded_at")) + days_later) / STRETCH_DAYS)
 
-def _salted(rows: DataFrame, table: str, hot_ids: HotIds) -> DataFrame:
-    """Add `salts`: a row's own piece if its id is hot in its table, and each piece of the other."""
-    salts = []
-    for name in JOINED_TABLES:
-        pieces = F.when(is_hot("sessionid", hot_ids[name]), PIECES).otherwise(1)
-        own, each = F.spark_partition_id() % pieces, F.explode(F.sequence(F.lit(0), pieces - 1))
-        salts.append(f"{name}_piece")
-        rows = rows.withColumn(salts[-1], own if name == table else each)
-    return rows.withColumn("salts", F.struct(*salts)).drop(*salts)
 
+def attribution_changes(signups: DataFrame, channel_rows: DataFrame) -> DataFrame:
+    """What the rows marked `is_new` add to the attributions; negative `copies` take rows back.
 
-def attribute(signups: DataFrame, channel_rows: DataFrame, hot_ids: HotIds) -> DataFrame:
-    """Signups with each channel row of their session that was loaded near them, or with none.
-
-    Both streams must come in load order. Spark then holds only a few days of each as state, and
-    releases a signup as unmatched once no channel row can follow. The exception is a signup whose
-    id is hot among the channel rows: no single piece can tell that it has no match.
+    Both sides are distinct rows with their `copies`. An old signup must come with all old channel
+    rows near it, to tell whether it has been reported as unmatched.
     """
-    waiting = (
-        _salted(signups, "signups", hot_ids)
-        .withColumns({"signup_time": _event_time(), "stretch": _stretch("loaded_at")})
-        .withWatermark("signup_time", LOAD_DELAY)
-    )
-    reach = [_stretch("loaded_at", side * MAX_DISTANCE.days) for side in (-1, 1)]
-    shared_names = ("sessionid", "salts", "stretch", "loaded_at")
-    offered = (
-        _salted(channel_rows.where(F.isnotnull("sessionid")), "session_channels", hot_ids)
-        .withColumns({"channel_time": _event_time(), "stretch": F.explode(F.sequence(*reach))})
-        .withColumnsRenamed({name: f"channel_{name}" for name in shared_names})
-        .withWatermark("channel_time", LOAD_DELAY)
+    reach = F.sequence(*(_stretch(side * MAX_DISTANCE.days) for side in (-1, 1)))
+    offer = F.struct(*CHANNEL_LABELS, "loaded_at", "copies", "is_new").alias("offer")
+    offers = channel_rows.select("sessionid", F.explode(reach).alias("stretch"), offer)
+    seeking, keys = signups.withColumn("stretch", _stretch()), ["sessionid", "stretch"]
+    loaded_at = F.col("loaded_at")
+    is_near = F.col("offer.loaded_at").between(loaded_at - MAX_DISTANCE, loaded_at + MAX_DISTANCE)
+    pairs = salted_join(seeking, offers, keys, "inner", find_hot_keys(seeking, keys)).where(is_near)
+    pairs = materialize(pairs.drop("stretch"), "pairs")
+
+    copies = (F.col("copies") * F.col("offer.copies")).alias("copies")
+    labels = (f"offer.{label}" for label in CHANNEL_LABELS)
+    matches = pairs.where("is_new OR offer.is_new").select(*_SIGNUP, *labels, copies)
+    unmatched = (
+        stack([signups, pairs])
+        .groupBy(*signups.columns)
+        .agg(F.bool_and("offer.is_new").alias("is_first_match"))
+        .where(F.when(F.col("is_new"), F.isnull("is_first_match")).otherwise(F.col("is_first_match")))
+        .select(*_SIGNUP, (F.when(F.col("is_new"), 1).otherwise(-1) * F.col("copies")).alias("copies"))
     )
-    is_match = [
-        *(F.col(key) == F.col(f"channel_{key}") for key in ("sessionid", "salts", "stretch")),
-        _is_near("channel_time", "signup_time", MAX_DISTANCE + CLOCK_SLACK),
-        _is_near("channel_loaded_at", "loaded_at", MAX_DISTANCE),
-    ]
-    return (
-        waiting.join(offered, is_match, "left")
-        .select(*SIGNUP_COLUMNS, *CHANNEL_LABELS, F.isnotnull("channel_sessionid").alias("matched"))
-        .where(F.col("matched") | ~is_hot("sessionid", hot_ids["session_channels"]))
-    )
-
-
-def _not_yet_released(signups: DataFrame, released: DataFrame) -> DataFrame:
-    """The signups rows that are missing from the join's output. Copies share their fate."""
-    whole_row, keys = F.struct(*SIGNUP_COLUMNS).alias("signup"), ["user_id", "signup"]
-    arrived, done = signups.select("user_id", whole_row), released.select("user_id", whole_row)
-    waiting = salted_join(arrived, done.distinct(), keys, "left_anti", find_hot_keys(arrived, keys))
-    return waiting.select("signup.*", F.lit(False).alias("matched"))
-
-
-def _shown(rows: DataFrame) -> DataFrame:
-    signup_day = day_of("signup_date").alias("signup_day")
-    return rows.select("user_id", "sessionid", signup_day, *CHANNEL_LABELS, "matched")
+    marked = [matches.withColumn("matched", F.lit(True)), unmatched.withColumn("matched", F.lit(False))]
+    return stack(marked).withColumn("signup_day", day_of("signup_date"))
 
 
 class SignupAttribution(StreamJob):
-    """Appends signups to a table as they find a channel row or run out of time for one."""
+    """Appends every signup at once, as unmatched if need be, and corrects that when a match comes."""
 
     name = "signup_attribution"
-    settings = STATE_SETTINGS
-
-    def writer(self) -> DataStreamWriter:
-        rows = attribute(*map(self.read_stream, JOINED_TABLES), self._hot_ids())
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/released")
+    source_table = "signups"
+
+    @cached_property
+    def signups(self) -> MonthlyTable:
+        return self._by_load_day("signups", SCHEMAS["signups"].toDDL())
+
+    @cached_property
+    def channel_rows(self) -> MonthlyTable:
+        return self._by_load_day("channel_rows", SCHEMAS["session_channels"].toDDL())
+
+    @cached_property
+    def attributions(self) -> MonthlyTable:
+        schema = (
+            "user_id bigint, sessionid string, signup_day date, channel string, "
+            "sub_channel string, channel_detail string, matched boolean, loaded_at timestamp_ntz"
+        )
+        return self._by_load_day("attributions", schema)
+
+    def arrivals(self) -> DataFrame:
+        return stack(
+            self.read_stream(table).withColumn("is_signup", F.lit(table == "signups"))
+            for table in ("signups", "session_channels")
+        )
+
+    def merge(self, batch: DataFrame) -> None:
+        useful = batch.where(F.col("is_signup") | F.isnotnull("sessionid"))
+        arrived = materialize(useful.groupBy(batch.columns).agg(F.count("*").alias("copies")), "batch")
+        signups, channel_rows = arrived.where("is_signup"), arrived.where("NOT is_signup")
+        days = MAX_DISTANCE.days
+        changes = attribution_changes(
+            self._with_stored(signups, self.signups, channel_rows, days),
+            self._with_stored(channel_rows, self.channel_rows, arrived, 2 * days),
+        )
+        # The changes go first: a replay can only derive them from tables without this batch.
+        self.attributions.append(changes)
+        self.signups.append(signups)
+        self.channel_rows.append(channel_rows)
 
     def result(self) -> DataFrame:
-        return _shown(self._released())
-
-    def catch_up(self) -> DataFrame:
-        """Process all input, and return the result as it stands if both streams end here.
-
-        No later row is there to release the last unmatched signups. They are stored apart and
-        replaced by the next run, in which they may still find their channel.
-        """
-        signups = self.warehouse().signups
-        self.drain()
-        released = self._released()
-        waiting = VersionedTable(self.spark, f"{self.folder}/waiting")
-        waiting.replace(_not_yet_released(signups, released))
-        return _shown(stack([released, waiting.read()]))
-
-    def _hot_ids(self) -> HotIds:
-        """The ids that were hot at the first start. They shape the state, so they never change."""
-        note = Location(self.spark, self.folder) / "hot_session_ids.json"
-        if not note.exists():
-            hot_keys = self.warehouse().hot_keys
-            found = {
-                "signups": [None, *hot_keys("signups", "sessionid", with_null=False)],
-                "session_channels": [*hot_keys("session_channels", "sessionid", with_null=False)],
-            }
-            note.create_text(json.dumps(found))
-        return json.loads(note.read_text())
-
-    def _released(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/released")
+        counted = self.attributions.read().groupBy(_SHOWN).agg(F.sum("copies").alias("copies"))
+        return repeat_rows(counted.where("copies > 0"), "copies", _SHOWN).select(_SHOWN)
+
+    def _by_load_day(self, name: str, schema: str) -> MonthlyTable:
+        return self.table(name, f"{schema}, copies bigint", day_of("loaded_at"))
+
+    @staticmethod
+    def _with_stored(new: DataFrame, table: MonthlyTable, near: DataFrame, days: int) -> DataFrame:
+        """New rows, and those of the table that were loaded within some days of the rows `near`."""
+        stored = table.on_days(table.touched_days(near, days))
+        new = new.select(*stored.columns, F.lit(True).alias("is_new"))
+        if table.is_new():
+            return new
+        old = stored.groupBy(stored.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+        return new.unionByName(old.withColumn("is_new", F.lit(False)))
 
 
 def stream_signup_attribution(

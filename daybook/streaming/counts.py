@@ -7,16 +7,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.dates import day_of, next_year
 from daybook.operators.expansion import fan_out
 from daybook.operators.skew import find_hot_keys, salted_join
-from daybook.plans.sessions import attributing_only, attributions
-from daybook.streaming.job import MergingJob
+from daybook.streaming.job import StreamJob
+from daybook.streaming.keyed_table import KeyedTable
 from daybook.streaming.monthly_table import MonthlyTable
 
 
-class DistinctCounts(MergingJob):
+class DistinctCounts(StreamJob):
     """Notes which ids were seen under which key, and recounts the days that a batch touches."""
 
     # The key columns, `calendar_date` among them, and each measure's id type, as names and types.
@@ -51,17 +52,47 @@ class DistinctCounts(MergingJob):
         return self.table(name, schema, "calendar_date")
 
 
+class SessionChannels(StreamJob):
+    """Reduces the wide channel rows, each file once, to the different channels of each session."""
+
+    name = "session_channels"
+    source_table = "session_channels"
+
+    @cached_property
+    def channels(self) -> KeyedTable:
+        return self.keyed_table("channels", "sessionid string, channel string", ["sessionid"])
+
+    def merge(self, batch: DataFrame) -> None:
+        arrived = batch.where(F.isnotnull("sessionid")).select("sessionid", "channel")
+        held = self.channels.with_keys_of(arrived)
+        self.channels.swap(held, arrived.union(held).distinct())
+
+    def result(self) -> DataFrame:
+        return self.channels.read()
+
+
 class DailySessions(DistinctCounts):
-    """Sessions and visitors per day, channel and country."""
+    """Sessions and visitors per day, channel and country.
+
+    The channels of the sessions are read when the stream starts, and stay fixed while it runs.
+    """
 
     name = "daily_sessions"
     source_table = "web_sessions"
     keys = {"calendar_date": "date", "channel": "string", "geonetwork_country": "string"}
     measures = {"sessions": "string", "visitors": "string"}
 
+    @cached_property
+    def attributing(self) -> SessionChannels:
+        return SessionChannels(self.spark, self.data_dir, f"{self.folder}/session_channels")
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self.attributing.drain()
+        return super().start(every)
+
     def sightings_in(self, batch: DataFrame) -> DataFrame:
         dated = batch.where(F.isnotnull("date_aest"))
-        channels = attributions(attributing_only(self.warehouse(), dated), ["channel"])
+        channels = self.attributing.channels.with_keys_of(dated)
         hot = find_hot_keys(batch, "sessionid")
         return salted_join(dated, channels, "sessionid", "left", hot).withColumnsRenamed(
             {"date_aest": "calendar_date", "sessionid": "sessions", "fullvisitorid": "visitors"}

@@ -7,11 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.schemas import SESSION_CONTENT
-from daybook.streaming.job import MergingJob
+from daybook.streaming.job import StreamJob
 from daybook.streaming.monthly_table import MonthlyTable
 
 
-class SessionDedup(MergingJob):
+class SessionDedup(StreamJob):
     """Appends each session row once, however long after its first delivery it comes again.
 
     All deliveries of a row bear the same day, so a batch is compared with its own days only.

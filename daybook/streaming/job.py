@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from daybook.session import temporary_defaults
+from daybook.session import SMALL_PARTITIONS, temporary_defaults
 from daybook.sources.files import Location
 from daybook.sources.schemas import SCHEMAS
 from daybook.sources.scratch import scratch_folder, scratch_scope
 from daybook.sources.warehouse import Warehouse, table_path
+from daybook.streaming.keyed_table import KeyedTable
 from daybook.streaming.monthly_table import MonthlyTable
 
 # A backlog is worked off in batches of this much input per source.
@@ -28,8 +30,9 @@ class StreamJob(ABC):
     """
 
     name: str
-    # What the stream runs with, unless the session has its own choice.
-    settings: dict[str, str]
+    source_table: str
+    # Spark's number of the batch that this object merges, if the stream made it for one.
+    batch_id: int | None = None
 
     def __init__(
         self,
@@ -44,30 +47,31 @@ class StreamJob(ABC):
         self.files_per_batch = files_per_batch
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The stream with its sink."""
+    def merge(self, batch: DataFrame) -> None:
+        """Apply a batch, with at most one write to each table."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the stream has stored so far."""
 
+    def arrivals(self) -> DataFrame:
+        """The stream whose batches are merged."""
+        return self.read_stream(self.source_table)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as "1 minute", or by default until all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with temporary_defaults(self.spark, self.settings):
-            return writer.trigger(**trigger).start()
+        writer = self.arrivals().writeStream.foreachBatch(self._merge_in_stream_session)
+        with temporary_defaults(self.spark, SMALL_PARTITIONS):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def drain(self) -> None:
-        """Process all input that has arrived, and stop. Losing a row to a watermark is an error."""
+        """Process all input that has arrived, and stop."""
         query = self.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            raise RuntimeError(f"stream {self.name}: {dropped} rows came out of load order")
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, and return the stored result."""
@@ -93,23 +97,14 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, day: str | Column) -> MonthlyTable:
         """One of the job's stored tables, split by the month of `day`."""
-        return MonthlyTable(self.spark, f"{self.folder}/{name}", schema, day)
-
-
-class MergingJob(StreamJob):
-    """A stream that merges each batch of one source table into its stored tables."""
-
-    source_table: str
-    # Even a small batch spans many months, whose files should be written side by side.
-    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
-    @abstractmethod
-    def merge(self, batch: DataFrame) -> None:
-        """Apply a batch. Doing so again, after a stop at any point, must give the same result."""
+        return MonthlyTable(self.spark, f"{self.folder}/{name}", schema, day, self.batch_id)
 
-    def writer(self) -> DataStreamWriter:
-        def merge_in_stream_session(batch: DataFrame, _batch_id: int) -> None:
-            with scratch_scope():
-                type(self)(batch.sparkSession, self.data_dir, self.folder).merge(batch)
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """One of the job's stored tables, split by a hash of `keys`."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, self.batch_id)
 
-        return self.read_stream(self.source_table).writeStream.foreachBatch(merge_in_stream_session)
+    def _merge_in_stream_session(self, batch: DataFrame, batch_id: int) -> None:
+        job = type(self)(batch.sparkSession, self.data_dir, self.folder)
+        job.batch_id = batch_id
+        with scratch_scope():
+            job.merge(batch)

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.functions.dates import month_key
-from daybook.operators.skew import join_lookup
+from daybook.functions.dates import each_day, month_key
 from daybook.sources.scratch import materialize
-from daybook.sources.versioned import VersionedTable, no_rows
-
-# A month that more appends than this have added to is rewritten in one piece.
-MAX_APPENDS_PER_MONTH = 48
+from daybook.sources.versioned import no_rows
+from daybook.streaming.batch_log import BatchLog, net, signed
 
 # Some days by their `unix_date`, each with its month, or None for all days.
 Days = dict[int | None, int] | None
@@ -23,26 +20,36 @@ Days = dict[int | None, int] | None
 class MonthlyTable:
     """Rows of a declared schema, split by the month of their `day`. It is empty until written."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, day: str | Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        day: str | Column,
+        batch: int | None = None,
+    ) -> None:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._day = F.col(day) if isinstance(day, str) else day
-        self._versions = VersionedTable(spark, folder, partition_by=["month"])
+        self._log = BatchLog(spark, folder, "month", batch)
 
     def is_new(self) -> bool:
-        return not self._versions.exists()
+        return not self._log.exists()
 
-    def read(self, months: Collection[int | str] | None = None) -> DataFrame:
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some yyyymm months. Later writes do not change them."""
         if self.is_new():
             return no_rows(self._spark, self._schema)
-        return self._versions.read(months).drop("month")
+        return self._log.read(months).drop("month")
 
-    def touched_days(self, rows: DataFrame) -> Days:
-        """The days of the table that these rows bear on: their own, or all if it is new."""
+    def touched_days(self, rows: DataFrame, reach: int = 0) -> Days:
+        """The days that these rows bear on: their own and `reach` around them, or all if new."""
         if self.is_new():
             return None
-        return dict(rows.select(F.unix_date(self._day), month_key(self._day)).distinct().collect())
+        days = rows.select(self._day.alias("day")).distinct()
+        if reach:
+            days = days.select(each_day(days.day - reach, days.day + reach).alias("day"))
+        return dict(days.select(F.unix_date("day"), month_key("day")).collect())
 
     def on_days(self, days: Days) -> DataFrame:
         """The stored rows of some days. No other month is opened."""
@@ -51,21 +58,10 @@ class MonthlyTable:
         dates = [F.date_from_unix_date(F.lit(day)) for day in days if day is not None]
         return self.read(set(days.values())).where(self._day.isin(dates) | self._day.isNull())
 
-    def with_keys_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows, of any month, whose key occurs in `rows`.
-
-        The table is scanned once, and is not shuffled if the keys prove few enough to broadcast.
-        """
-        if self.is_new():
-            return self.read()
-        wanted = materialize(rows.select(*keys).distinct(), "keys")
-        return materialize(join_lookup(self.read(), wanted, keys, "left_semi"), "held")
-
     def append(self, rows: DataFrame) -> None:
         """Add rows in one step."""
-        self._versions.append(self._laid_out(rows))
-        if months := self._versions.fragmented_partitions(MAX_APPENDS_PER_MONTH):
-            self._versions.replace_partitions(self._laid_out(self.read(months)), months)
+        self._log.append(self._laid_out(rows))
+        self._log.compact(self._laid_out)
 
     def swap(self, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in place of the stored rows `old`, in one step. Neither may repeat a row.
@@ -75,19 +71,12 @@ class MonthlyTable:
         if self.is_new():
             self.append(new)
             return
-        changes = materialize(self._net(self._signed(new, 1), self._signed(old, -1)), "changes")
+        names = self._schema.names
+        changes = materialize(net(signed(new, names, 1), signed(old, names, -1)), "changes")
         months = [month for (month,) in changes.select(month_key(self._day)).distinct().collect()]
         if months:
-            rows = self._net(self._signed(self.read(months), 1), changes)
-            self._versions.replace_partitions(self._laid_out(rows), months)
-
-    def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(*self._schema.names, F.lit(sign).alias("sign"))
-
-    def _net(self, first: DataFrame, second: DataFrame) -> DataFrame:
-        """The signed rows of two tables that do not cancel out."""
-        both = first.unionByName(second).groupBy(*self._schema.names)
-        return both.agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+            rows = net(signed(self.read(months), names, 1), changes)
+            self._log.replace_partitions(self._laid_out(rows), months)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows in evenly sized files per month, sorted so that a scan can skip unwanted days."""

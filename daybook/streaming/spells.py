@@ -1,4 +1,10 @@
-"""Visitors' spells of activity, which a late row can extend or unite."""
+"""Visitors' spells of activity, which a late row can extend or unite.
+
+Distinct sessions cannot be added up, but steps can. A step is a session's visit on one day, noted
+with that session's day before, and a spell has one session for each step that enters it: from no
+day, or from a day before the spell. A stored spell keeps the counts of its entering steps, so it
+can be extended or united without looking at its visits again.
+"""
 
 from __future__ import annotations
 
@@ -8,68 +14,91 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.analytics.visitors import dated_visits
-from daybook.functions.measures import sum_if
-from daybook.operators.series import active_days
-from daybook.streaming.job import MergingJob
-from daybook.streaming.monthly_table import MonthlyTable
+from daybook.operators.expansion import stack
+from daybook.sources.scratch import materialize
+from daybook.streaming.job import StreamJob
+from daybook.streaming.keyed_table import KeyedTable
 
 # The most days by which one visit of a spell follows the one before.
 MAX_GAP_DAYS = 7
 
+_SESSION = ["fullvisitorid", "sessionid"]
 
-def spells_of(visits: DataFrame) -> DataFrame:
-    """Each visitor's runs of days without a longer gap, with their distinct days and sessions.
 
-    A session counts on those of its days that are its first in a spell. Each such day therefore
-    remembers the session's day before, and a visitor's days can be sorted without their sessions.
-    """
-    day, session_before = F.col("day"), F.col("previous_day")
-    timeline = Window.partitionBy("fullvisitorid").orderBy(day)
-    gap = F.coalesce(F.datediff(day, F.lag(day).over(timeline)), F.lit(MAX_GAP_DAYS + 1))
-    is_new_to_spell = session_before.isNull() | (session_before < F.col("first_day"))
+def steps_of(sessions: DataFrame, sign: int) -> DataFrame:
+    """One row per day in each session's sorted `days`. Visits without a session count for none."""
+    steps = F.transform(
+        "days", lambda day, place: F.struct(day.alias("day"), F.get("days", place - 1).alias("since"))
+    )
+    weight = F.when(F.isnotnull("sessionid"), sign).otherwise(0)
+    return sessions.select("fullvisitorid", F.inline(steps), weight.alias("steps"))
+
+
+def united_spells(spells: DataFrame, steps: DataFrame) -> DataFrame:
+    """The spells that stored ones and signed steps make together."""
+    entering = F.array(F.struct("since", "steps")).alias("entering")
+    one_day_spells = steps.select("fullvisitorid", F.array("day").alias("days"), entering)
+    first, last = F.array_min("days"), F.array_max("days")
+    timeline = Window.partitionBy("fullvisitorid").orderBy(first)
+    reached = F.max(last).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.isnull("reached") | (F.datediff(first, "reached") > MAX_GAP_DAYS)
+    enters = (F.isnull("since") | (F.col("since") < F.col("first_day"))) & (F.col("steps") != 0)
+    all_days = F.sort_array(F.array_distinct(F.flatten(F.collect_set("days")))).alias("days")
+    all_entering = F.sort_array(F.collect_list(F.when(enters, F.struct("since", "steps"))))
     return (
-        active_days(visits, ["fullvisitorid", "sessionid"], F.col("date_aest"))
-        .groupBy("fullvisitorid", day, session_before)
-        .agg(F.count("sessionid").alias("sessions"))
-        .withColumn("gap", gap)
-        .withColumn("first_day", F.max(F.when(F.col("gap") > MAX_GAP_DAYS, day)).over(timeline))
+        spells.unionByName(one_day_spells)
+        .withColumn("reached", reached)
+        .withColumn("first_day", F.max(F.when(opens, first)).over(timeline))
+        .select("fullvisitorid", "first_day", "days", F.inline_outer("entering"))
+        .groupBy("fullvisitorid", "first_day", "since")
+        .agg(all_days, F.sum("steps").alias("steps"))
         .groupBy("fullvisitorid", "first_day")
-        .agg(
-            F.max(day).alias("last_day"),
-            F.count_if(F.col("gap") > 0).alias("active_days"),
-            sum_if(is_new_to_spell, "sessions").alias("sessions"),
-        )
+        .agg(all_days, all_entering.alias("entering"))
     )
 
 
-class VisitorSpells(MergingJob):
-    """Keeps all visits, and redraws the spells of the visitors that a batch brings."""
+class VisitorSpells(StreamJob):
+    """Updates the spells within a week of the days whose steps a batch changes."""
 
     name = "visitor_spells"
     source_table = "web_sessions"
 
     @cached_property
-    def visits(self) -> MonthlyTable:
-        schema = "fullvisitorid string, sessionid string, date_aest date"
-        return self.table("visits", schema, "date_aest")
+    def sessions(self) -> KeyedTable:
+        schema = "fullvisitorid string, sessionid string, days array<date>"
+        return self.keyed_table("sessions", schema, _SESSION)
 
     @cached_property
-    def spells(self) -> MonthlyTable:
-        schema = (
-            "fullvisitorid string, first_day date, last_day date, "
-            "active_days bigint, sessions bigint"
-        )
-        return self.table("spells", schema, "last_day")
+    def spells(self) -> KeyedTable:
+        entering = "array<struct<since: date, steps: bigint>>"
+        schema = f"fullvisitorid string, days array<date>, entering {entering}"
+        return self.keyed_table("spells", schema, ["fullvisitorid"])
 
     def merge(self, batch: DataFrame) -> None:
-        arrived = dated_visits(batch).select("fullvisitorid", "sessionid", "date_aest")
-        earlier = self.visits.with_keys_of(arrived, ["fullvisitorid"])
-        self.visits.append(arrived.distinct())
-        redrawn = spells_of(arrived.unionByName(earlier))
-        self.spells.swap(self.spells.with_keys_of(arrived, ["fullvisitorid"]), redrawn)
+        arrived = dated_visits(batch).select(*_SESSION, "date_aest")
+        before = self.sessions.with_keys_of(arrived)
+        visits = arrived.union(before.select(*_SESSION, F.explode("days")))
+        after = visits.groupBy(_SESSION).agg(F.sort_array(F.collect_set("date_aest")).alias("days"))
+        after = materialize(after, "sessions")
+        steps = stack([steps_of(after, 1), steps_of(before, -1)])
+        steps = steps.groupBy("fullvisitorid", "day", "since").agg(F.sum("steps").alias("steps"))
+
+        reach = F.array_min("days") - MAX_GAP_DAYS, F.array_max("days") + MAX_GAP_DAYS
+        touched = steps.groupBy("fullvisitorid").agg(F.collect_set("day").alias("touched"))
+        near = self.spells.matching(touched, F.exists("touched", lambda day: day.between(*reach)))
+        # The spells go first: a replay can only derive them from sessions without this batch.
+        self.spells.swap(near, united_spells(near, steps))
+        self.sessions.swap(before, after.where(F.isnotnull("sessionid")))
 
     def result(self) -> DataFrame:
-        return self.spells.read()
+        sessions = F.aggregate("entering.steps", F.lit(0).cast("long"), lambda sum, n: sum + n)
+        return self.spells.read().select(
+            "fullvisitorid",
+            F.array_min("days").alias("first_day"),
+            F.array_max("days").alias("last_day"),
+            F.size("days").cast("long").alias("active_days"),
+            sessions.alias("sessions"),
+        )
 
 
 def stream_visitor_spells(

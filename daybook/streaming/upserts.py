@@ -7,42 +7,44 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import date_from_key, day_of
+from daybook.functions.dates import day_of
 from daybook.functions.labels import BRAINTREE, OTHER_PLATFORMS
-from daybook.operators.expansion import fan_out
+from daybook.functions.measures import sums
+from daybook.operators.expansion import fan_out, stack
 from daybook.plans.coupons import classify_invoices, first_coupons
 from daybook.plans.subscriptions import latest_records
 from daybook.sources.schemas import PLATFORM, RECURRING_ID, START, SUBSCRIPTION_KEY, TERMINATION
-from daybook.sources.versioned import VersionedTable
-from daybook.streaming.job import MergingJob
+from daybook.sources.scratch import materialize
+from daybook.streaming.job import StreamJob
+from daybook.streaming.keyed_table import KeyedTable
 from daybook.streaming.monthly_table import MonthlyTable
 
 
-class FirstCoupons(MergingJob):
+class FirstCoupons(StreamJob):
     """Keeps one row per subscription, which an earlier invoice replaces whenever it arrives."""
 
     name = "first_coupon_upsert"
     source_table = "subscription_transactions"
 
     @cached_property
-    def firsts(self) -> MonthlyTable:
+    def firsts(self) -> KeyedTable:
         schema = (
             f"{SUBSCRIPTION_KEY} bigint, dim_coupon_key bigint, "
             "dim_date_key int, coupon_type string"
         )
-        return self.table("first_coupons", schema, date_from_key(F.col("dim_date_key")))
+        return self.keyed_table("first_coupons", schema, [SUBSCRIPTION_KEY])
 
     def merge(self, batch: DataFrame) -> None:
         invoices = batch.where(F.isnotnull(SUBSCRIPTION_KEY))
         arrived = classify_invoices(invoices, self.warehouse().coupons)
-        held = self.firsts.with_keys_of(arrived, [SUBSCRIPTION_KEY])
+        held = self.firsts.with_keys_of(arrived)
         self.firsts.swap(held, first_coupons(arrived.unionByName(held)))
 
     def result(self) -> DataFrame:
         return self.firsts.read()
 
 
-class Terminations(MergingJob):
+class Terminations(StreamJob):
     """Keeps the record that decides each subscription's end, and the daily counts of those ends.
 
     A Braintree record decides for itself. A recurring id is decided by its latest record, so a
@@ -54,29 +56,31 @@ class Terminations(MergingJob):
     subject = ("platform_group", "subject")
 
     @cached_property
-    def deciding(self) -> MonthlyTable:
+    def deciding(self) -> KeyedTable:
         schema = (
             f"platform_group string, subject string, {SUBSCRIPTION_KEY} bigint, "
             f"{START} timestamp_ntz, termination_day date"
         )
-        return self.table("deciding_records", schema, day_of(START))
+        return self.keyed_table("deciding_records", schema, self.subject)
 
     @cached_property
-    def counts(self) -> VersionedTable:
-        """Two rows per day at most, so it is simply replaced."""
-        return VersionedTable(self.spark, f"{self.folder}/counts")
+    def counts(self) -> MonthlyTable:
+        schema = "termination_day date, platform_group string, terminations bigint"
+        return self.table("counts", schema, "termination_day")
 
     def merge(self, batch: DataFrame) -> None:
         arrived = self._candidates(batch)
-        held = self.deciding.with_keys_of(arrived, self.subject)
-        self.deciding.swap(held, latest_records(arrived.unionByName(held), self.subject))
-        recounted = (
-            self.deciding.read()
-            .where(F.isnotnull("termination_day"))
-            .groupBy("termination_day", "platform_group")
-            .agg(F.count("*").alias("terminations"))
+        held = self.deciding.with_keys_of(arrived)
+        winners = materialize(latest_records(arrived.unionByName(held), self.subject), "winners")
+        changes = stack(
+            records.where(F.isnotnull("termination_day")).withColumn("terminations", F.lit(sign))
+            for records, sign in ((winners, 1), (held, -1))
         )
-        self.counts.replace(recounted)
+        before = self.counts.on_days(self.counts.touched_days(changes))
+        after = stack([before, changes]).groupBy("termination_day", "platform_group")
+        # The counts go first: a replay can only derive them from records without this batch.
+        self.counts.swap(before, after.agg(*sums(["terminations"])).where("terminations > 0"))
+        self.deciding.swap(held, winners)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -11,7 +11,8 @@ import pytest
 
 from daybook.catalog import STREAMS
 from daybook.definitions import definition
-from daybook.streaming import monthly_table
+from daybook.streaming import batch_log
+from daybook.streaming.keyed_table import KeyedTable
 from daybook.streaming.monthly_table import MonthlyTable
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -34,8 +35,8 @@ LAST_COMMITS = {
     "daily_sessions": "counts",
     "signups_yoy": "counts",
     "first_coupon_upsert": "first_coupons",
-    "terminations": "counts",
-    "visitor_spells": "spells",
+    "terminations": "deciding_records",
+    "visitor_spells": "sessions",
 }
 
 
@@ -149,12 +150,44 @@ def test_two_days_are_forty_eight_hours_on_the_wall_clock(tables, resume):
     assert sorted(row.channel for row in matches) == ["earliest", "latest"]
 
 
-def test_loads_out_of_order_are_an_error_and_not_a_silent_loss(tables, resume):
-    data = tables(signups=[signup(1, "s")], session_channels=[channel_row("s")])
-    add_file(data, "session_channels", [channel_row("t")])
-    add_file(data, "session_channels", [channel_row("u", loaded="2019-01-01")])
-    with pytest.raises(RuntimeError, match="out of load order"):
-        resume("signup_attribution", data, files_per_batch=1).catch_up()
+@pytest.mark.parametrize("failing", ["attributions", "channel_rows"])
+def test_files_out_of_load_order_and_a_failed_run_lose_no_match(tables, resume, failing):
+    rows, data = awkward_tables(), tables()
+    for source, ages in (("signups", (1, 3, 2)), ("session_channels", (3, 1, 2))):
+        in_load_order = sorted(rows[source], key=lambda row: row[-1])
+        size = len(in_load_order) // 3 + 1
+        for part, age in enumerate(ages):
+            file = add_file(data, source, in_load_order[part * size : (part + 1) * size])
+            os.utime(file, (time.time() - 60 * age,) * 2)
+    with stopped_at_commit(f"/{failing}/commits/00000002"):
+        resume("signup_attribution", data, files_per_batch=1).drain()
+    resume("signup_attribution", data, files_per_batch=1).drain()
+    stored = resume("signup_attribution", data).result()
+    assert_same_rows(stored, run_sql(data, definition("stream_signup_attribution")))
+
+
+def test_an_endless_stream_stores_unmatched_signups_of_a_hot_id(tables, resume, as_if_large):
+    data = tables(signups=[signup(1, "hot", "2020-01-01"), signup(2, "hot")])
+    job = resume("signup_attribution", data)
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert [row.matched for row in job.result().collect()] == [False, False]
+        add_file(data, "session_channels", [channel_row("hot", detail=str(n)) for n in range(30)])
+        add_file(data, "signups", [signup(user, "hot") for user in range(3, 30)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), run_sql(data, definition("stream_signup_attribution")))
+
+
+def test_a_replayed_batch_is_not_appended_twice(tables, resume):
+    data = tables(signups=[signup(1, "s")])
+    with stopped_at_commit("/counts/commits"):
+        resume("signups_yoy", data).drain()
+    job = resume("signups_yoy", data)
+    job.drain()
+    assert job.sightings.read().count() == 2
 
 
 @pytest.fixture
@@ -176,8 +209,18 @@ def test_a_swap_rewrites_only_the_months_that_change(spark, monthly):
 
 
 def test_many_appends_to_a_month_are_compacted(spark, monthly, monkeypatch):
-    monkeypatch.setattr(monthly_table, "MAX_APPENDS_PER_MONTH", 2)
+    monkeypatch.setattr(batch_log, "MAX_APPENDS", 2)
     for value in range(3):
         monthly.append(dated(spark, ("2021-01-05", value)))
     assert sorted(row.value for row in monthly.read().collect()) == [0, 1, 2]
     assert len({Path(file).parent for file in monthly.read().inputFiles()}) == 1
+
+
+def test_changes_to_a_key_cancel_when_its_bucket_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "MAX_APPENDS", 2)
+    table = KeyedTable(spark, str(tmp_path), "day date, value int", ["day"], None)
+    for value in range(3):
+        new = dated(spark, ("2021-01-05", value))
+        table.swap(table.with_keys_of(new), new)
+    assert [row.value for row in table.read().collect()] == [2]
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.analytics.visitors import dated_visits
 from daybook.functions.dates import day_of, month_of
 from daybook.operators.expansion import fan_out
+from daybook.operators.skew import deal_out
 from daybook.plans.sessions import attributions, join_sessions, known_channels
 from daybook.plans.subscriptions import distinct_records
 from daybook.sources.schemas import SESSION_TABLES, START, TERMINATION
@@ -19,6 +20,9 @@ from daybook.sources.warehouse import Source, Warehouse
 HLL_PRECISION = 13
 # A theta sketch of 2^14 hashes takes up to 256 KB and has a standard error of 0.8%.
 THETA_PRECISION = 14
+# Pairs of channels are made in a square grid of tiles, with this many to a side.
+GRID_SIDE = 16
+_TILE = ["row", "column"]
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 1_000
 QUANTILE_PERCENTS = (10, 25, 50, 75, 90)
@@ -105,15 +109,12 @@ def approx_channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.theta_sketch_agg(_visitor(), THETA_PRECISION).alias("sketch"))
         .transform(materialize, "audiences")
     )
-    later_channels = F.filter("channels", lambda channel: channel > F.col("channel_a"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_PRECISION))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        audiences.agg(F.collect_list("channel").alias("channels"))
-        .withColumn("channel_a", F.explode("channels"))
-        .select("channel_a", F.explode(later_channels).alias("channel_b"))
-        .join(audiences.toDF("channel_a", "a"), "channel_a")
-        .join(audiences.toDF("channel_b", "b"), "channel_b")
+        _tiled(audiences.toDF("channel_a", "a"), "channel_a", "row", "column")
+        .join(_tiled(audiences.toDF("channel_b", "b"), "channel_b", "column", "row"), _TILE)
+        .where(F.col("channel_a") < F.col("channel_b"))
         .select(
             "channel_a",
             "channel_b",
@@ -121,3 +122,10 @@ def approx_channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
             F.least(shared, either).alias("shared_visitors"),
         )
     )
+
+
+def _tiled(audiences: DataFrame, channel: str, own: str, other: str) -> DataFrame:
+    """Each sketch in all tiles of its own row or column, so that every two meet in one tile."""
+    place = F.pmod(F.hash(channel), F.lit(GRID_SIDE))
+    placed = audiences.withColumns({own: place, other: F.explode(F.lit(list(range(GRID_SIDE))))})
+    return deal_out(placed, *_TILE)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
+from daybook.operators.skew import deal_out, shuffle_tasks
 from daybook.plans.sessions import join_sessions, known_channels
+from daybook.shipping import ship_package
 from daybook.sources.schemas import TRAFFIC_TABLES
-from daybook.sources.scratch import materialize
 from daybook.sources.warehouse import Source, Warehouse
 
-# The chain is solved as one dense matrix, of at most 128 MB.
-MAX_CHANNELS = 4_000
+# Journeys are followed until those still under way, and all given up, are this unlikely.
+TOLERANCE = 1e-14
+# Removals are followed together, as many as keep the flows along all steps within this number.
+FLOWS_AT_ONCE = 1 << 19
 
 
 def channel_steps(warehouse: Warehouse) -> DataFrame:
@@ -48,40 +52,79 @@ def channel_steps(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def solve_chain(steps: pd.DataFrame) -> pa.Table:
-    """Each channel's touches, and the chance of a signup with and without it.
+class Chain:
+    """The steps between channels as a sparse Markov chain that ends in a signup or a loss."""
 
-    Removing a channel loses the journeys that reach it and would have gone on to a signup. Both
-    chances follow from the chain's fundamental matrix, so one inversion serves all channels.
-    """
-    target, channels = pd.factorize(steps["channel"], sort=True)
-    origin, counts = channels.get_indexer(steps["previous"]), steps["steps"].to_numpy()
-    opens, size = origin < 0, len(channels)
-    touches = np.bincount(target, counts, size)
-    first_touch = np.bincount(target[opens], counts[opens], size) / max(counts[opens].sum(), 1)
-    moves = np.zeros((size, size))
-    moves[origin[~opens], target[~opens]] = counts[~opens] / touches[origin[~opens]]
-
-    expected_visits = np.linalg.inv(np.eye(size) - moves)
-    signs_up_from = expected_visits @ (np.bincount(target, steps["signups"], size) / touches)
-    is_reached = first_touch @ expected_visits / expected_visits.diagonal()
-    base = first_touch @ signs_up_from
-    return pa.table(
+    def __init__(self, steps: pd.DataFrame) -> None:
+        steps = steps.sort_values(["channel", "previous"])
+        target, self.channels = pd.factorize(steps["channel"])
+        origin, counts = self.channels.get_indexer(steps["previous"]), steps["steps"].to_numpy()
+        opens, stays = origin < 0, origin == target
+        self.touches = np.bincount(target, counts)
+        self._start = np.bincount(target, counts * opens) / counts[opens].sum()
+        # Staying in a channel changes no outcome, so only the ways out of it are weighed.
+        exits = self.touches - np.bincount(target, counts * stays)
+        self._signs_up = np.bincount(target, steps["signups"]) / exits
+        moves = ~(opens | stays)
+        self._origin, self._target = origin[moves], target[moves]
+        self._chance = counts[moves] / exits[origin[moves]]
+
+    def signup_chances(self, removed: np.ndarray) -> np.ndarray:
+        """The chance of a signup without each of these channels, by number; -1 removes none.
+
+        All journeys advance a step at a time. A channel that next to none is in is given up, by an
+        allowance that shrinks with every step, so long journeys cost only the channels they use.
+        """
+        size = len(self.channels)
+        places, chances = np.arange(size), np.zeros(len(removed))
+        under_way = np.repeat(self._start[None, :], len(removed), axis=0)
+        for step in count(2):
+            under_way[removed[:, None] == places] = 0
+            chances += under_way @ self._signs_up[places]
+            matters = np.flatnonzero(under_way.max(axis=0) > TOLERANCE / size / step**2)
+            column = np.full(size, -1)
+            column[places[matters]] = matters
+            moves = np.flatnonzero(column[self._origin] >= 0)
+            if not len(moves):
+                break
+            flows = under_way.take(column[self._origin[moves]], axis=1) * self._chance[moves]
+            places, firsts = np.unique(self._target[moves], return_index=True)
+            under_way = np.add.reduceat(flows, firsts, axis=1)
+            if under_way.sum(axis=1).max() < TOLERANCE:
+                break
+        return chances
+
+
+def _solve_share(steps: pd.DataFrame, shares: int) -> pd.DataFrame:
+    """One task's share of the removals: every `shares`-th channel."""
+    chain = Chain(steps)
+    own = np.arange(steps["share"].iloc[0], len(chain.channels), shares)
+    at_once = FLOWS_AT_ONCE // len(steps) + 1
+    groups = [np.array([-1]), *(own[at : at + at_once] for at in range(0, len(own), at_once))]
+    base, *without = np.concatenate([chain.signup_chances(group) for group in groups])
+    return pd.DataFrame(
         {
-            "channel": pa.array(channels, pa.string()),
-            "touches": touches.astype("int64"),
-            "base_probability": np.full(size, base),
-            "probability_without": np.maximum(base - is_reached * signs_up_from, 0.0),
+            "channel": chain.channels[own],
+            "touches": chain.touches[own].astype("int64"),
+            "base_probability": base,
+            "probability_without": np.minimum(without, base),
         }
     )
 
 
 def channel_removal_attribution(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of signups that would be lost if visitors who reach a channel went no further."""
-    warehouse = Warehouse.open(spark, source).check(*TRAFFIC_TABLES)
-    steps = materialize(channel_steps(warehouse), "channel-steps")
-    if steps.select("channel").distinct().count() > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} channels; clean up their labels first")
-    chances = spark.createDataFrame(solve_chain(steps.toArrow().to_pandas()))
+    """The share of signups that would be lost if visitors who reach a channel went no further.
+
+    Journeys are reduced to counts of their different steps. Each task gets those counts and works
+    out its share of the removals, for any number of channels.
+    """
+    steps = channel_steps(Warehouse.open(spark, source).check(*TRAFFIC_TABLES))
+    shares = shuffle_tasks(steps)
+    ship_package(spark)
+    copies = steps.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    chances = deal_out(copies, "share").groupBy("share").applyInPandas(
+        lambda share: _solve_share(share, shares),
+        "channel string, touches bigint, base_probability double, probability_without double",
+    )
     kept_share = F.try_divide("probability_without", "base_probability")
     return chances.withColumn("removal_effect", 1 - kept_share)

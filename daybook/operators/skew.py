@@ -39,7 +39,7 @@ def deal_out(rows: DataFrame, *by: str | Column) -> DataFrame:
 
     Stating the number of tasks keeps adaptive execution from merging them by compressed size.
     """
-    return rows.repartition(_shuffle_tasks(rows), *by)
+    return rows.repartition(shuffle_tasks(rows), *by)
 
 
 def find_hot_keys(rows: DataFrame, on: Keys) -> HotKeys:
@@ -59,7 +59,7 @@ def find_hot_keys(rows: DataFrame, on: Keys) -> HotKeys:
         .orderBy(F.desc("is_total"), F.desc("seen"))
         .take(1 + MAX_HOT_KEYS)
     )
-    all_pieces = PIECES_PER_TASK * _shuffle_tasks(rows)
+    all_pieces = PIECES_PER_TASK * shuffle_tasks(rows)
     pieces = {row.key: ceil(all_pieces * row.seen / counts[0].seen) for row in counts[1:]}
     return {key: needed for key, needed in pieces.items() if needed > 1}
 
@@ -85,12 +85,15 @@ def route_hot_keys(
     return ordinary(rows.where(~crowded)).unionByName(spread(rows.where(crowded)))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, on: Keys, how: str, hot: HotKeys) -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: Keys, how: str, hot: HotKeys, apart: Sequence[str] = ()
+) -> DataFrame:
     """`rows.join(other, on, how)`, with the rows of each hot key split over many tasks.
 
     `other` should have few rows per key; only those with a hot key are copied, once per piece. A
     row's piece follows from its input partition, which also splits exact copies of one row and
-    comes out the same when a lost task is run again.
+    comes out the same when a lost task is run again. Rows that an earlier step has gathered by the
+    key lie in one partition, and need columns that tell them `apart`.
 
     Adaptive execution alone is not enough: it splits no join that reads from an aggregation or
     whose partitioning is used further on.
@@ -105,7 +108,10 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Keys, how: str, hot: HotK
     if not without_null(hot):
         return _join_spreading_nulls(rows, other, keys[0], how)
     pieces = _pieces(on, hot)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    place = F.hash(*apart, F.spark_partition_id()) if apart else F.spark_partition_id()
+    salted = rows.withColumn("_salt", F.pmod(place, pieces))
+    if apart:
+        salted = deal_out(salted, *keys, "_salt")
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     copied = other.where(F.isnotnull(keys[0])).withColumn("_salt", every_salt)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -137,7 +143,7 @@ def _pieces(on: Keys, hot: HotKeys) -> Column:
     return F.when(is_hot(on, hot), of_hot_key).otherwise(1)
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

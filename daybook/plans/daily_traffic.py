@@ -79,8 +79,12 @@ def signup_facts(
 def with_attributions(
     facts: DataFrame, warehouse: Warehouse, labels: Sequence[str] = CHANNEL_LABELS
 ) -> DataFrame:
-    """Facts once per attribution of their session, their weights times its channel rows."""
-    joined = join_sessions(facts, attributions(warehouse, labels), warehouse)
+    """Facts once per attribution of their session, their weights times its channel rows.
+
+    A placeholder's signup facts come out of one task, so they are spread by day and country.
+    """
+    apart = ("day", "geonetwork_country")
+    joined = join_sessions(facts, attributions(warehouse, labels), warehouse, apart=apart)
     copies = at_least_once("channel_rows")
     weights = {name: F.col(name) * copies for name in WEIGHTS if name in facts.columns}
     return joined.withColumns(weights).drop("sessionid", "channel_rows")

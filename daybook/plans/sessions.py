@@ -51,9 +51,11 @@ def join_sessions(
     warehouse: Warehouse,
     how: str = "left",
     table: str = "web_sessions",
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows that come from a source `table` with something known per session id."""
-    return salted_join(rows, per_session, "sessionid", how, warehouse.hot_keys(table, "sessionid"))
+    hot = warehouse.hot_keys(table, "sessionid")
+    return salted_join(rows, per_session, "sessionid", how, hot, apart)
 
 
 def rows_of_sessions(warehouse: Warehouse, table: str, sessions: DataFrame) -> DataFrame:

@@ -39,8 +39,9 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def load_gaps(spark: SparkSession, source: Source, least_hours: int = 6) -> DataFrame:
-    """Runs of hours in which a table got no rows, between two in which it did.
+    """Runs of hours in which a table got no rows, after one in which it did.
 
+    A table that has stopped loading is silent through the newest load hour of any table.
     `expected_rows` is what the pace of the week before would have brought. A high figure tells an
     outage, which leaves a dent in the reports, from a quiet night.
     """
@@ -51,7 +52,8 @@ def load_gaps(spark: SparkSession, source: Source, least_hours: int = 6) -> Data
         for name in LOADED_TABLES
     )
     timeline, first_silent = Window.partitionBy("table_name").orderBy("hour"), F.col("hour") + 1
-    silent_hours = F.lead("hour").over(timeline) - first_silent
+    after_all = F.max("hour").over(Window.partitionBy()) + 1
+    silent_hours = F.coalesce(F.lead("hour").over(timeline), after_all) - first_silent
     weeks_rows = F.sum("count").over(timeline.rangeBetween(1 - HOURS_PER_WEEK, 0))
     first_day = F.date_from_unix_date(F.floor(first_silent / HOURS_PER_DAY).cast("int"))
     return (

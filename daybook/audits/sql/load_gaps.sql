@@ -9,7 +9,8 @@ WITH arrivals(table_name, loaded_at) AS (
 )
 SELECT table_name, (load_hour + INTERVAL 1 HOUR)::DATE AS first_day,
        hour(load_hour + INTERVAL 1 HOUR)::INT AS first_hour,
-       (date_diff('hour', load_hour, lead(load_hour) OVER timeline) - 1)::INT AS silent_hours,
+       coalesce(date_diff('hour', load_hour, lead(load_hour) OVER timeline) - 1,
+                date_diff('hour', load_hour, max(load_hour) OVER ()))::INT AS silent_hours,
        silent_hours * sum(row_count) OVER (timeline RANGE INTERVAL 167 HOUR PRECEDING) / 168
            AS expected_rows
 FROM loads

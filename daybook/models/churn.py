@@ -14,11 +14,10 @@ from daybook.models.classifier import learn_and_score, magnitude
 from daybook.operators.expansion import fan_out
 from daybook.operators.skew import salted_join
 from daybook.plans.subscriptions import with_one_channel, with_one_country
+from daybook.report_calendar import PINNED_RUN_DAY
 from daybook.sources.schemas import NON_TRIVIAL_PAYMENT, SLICE_LOOKUPS, START, SUBSCRIPTION_KEY
 from daybook.sources.warehouse import Source, Warehouse, loaded_since
 
-# The latest first of a month whose 90 days have passed by the pinned run day.
-PINNED_BASE_DAY = date(2021, 5, 1)
 # Earlier bases to learn from, one horizon apart.
 TRAINING_BASES = 6
 DAYS_PER_YEAR = 365
@@ -64,12 +63,18 @@ def subscriber_bases(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
 
 
 def churn_risk(
-    spark: SparkSession, source: Source, base_day: date = PINNED_BASE_DAY, horizon_days: int = 90
+    spark: SparkSession,
+    source: Source,
+    run_day: date = PINNED_RUN_DAY,
+    horizon_days: int = 90,
+    base_day: date | None = None,
 ) -> DataFrame:
     """The chance that an agreement of a day's base ends within the horizon, and whether it did.
 
-    The model learns from earlier bases whose horizons were all over by that day.
+    Unless `base_day` is given, it is the latest first of a month whose horizon is over by the run
+    day. The model learns from earlier bases whose horizons were all over by the base day.
     """
+    base_day = base_day or (run_day - timedelta(days=horizon_days)).replace(day=1)
     warehouse = Warehouse.open(spark, source)
     warehouse.check("subscriptions", "subscription_transactions", *SLICE_LOOKUPS)
     days = [base_day - timedelta(days=horizon_days * back) for back in range(TRAINING_BASES + 1)]

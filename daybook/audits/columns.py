@@ -9,13 +9,13 @@ from pyspark.sql.types import BooleanType, DateType, IntegralType, StructField
 from daybook.functions.dates import date_from_key
 from daybook.functions.measures import sum_if
 from daybook.operators.expansion import stack
-from daybook.sources.schemas import SCHEMAS
+from daybook.sources.schemas import REPORT_TABLES, SCHEMAS
 from daybook.sources.warehouse import Source, Warehouse
 
 DATE_KEY_COLUMNS = ("date_key", "dim_date_key")
 
 # Every source column. While the values are shuffled, a column goes by its place in this list.
-_COLUMNS = [(table, field) for table, schema in SCHEMAS.items() for field in schema]
+_COLUMNS = [(table, field) for table in REPORT_TABLES for field in SCHEMAS[table]]
 
 # The columns, with their types, in which values of all source types travel without loss.
 _SLOTS = {"text": "string", "number": "bigint", "moment": "timestamp_ntz"}
@@ -43,7 +43,7 @@ def source_validation(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source).check()
     cells = [spark.range(len(_COLUMNS)).selectExpr("CAST(id AS INT) AS place", "0L AS rows")]
-    for name in SCHEMAS:
+    for name in REPORT_TABLES:
         own = [_cell(_COLUMNS.index((name, field)), field) for field in SCHEMAS[name]]
         cells.append(warehouse.table(name).select(F.inline(F.array(*own))))
     values = stack(cells).groupBy("place", *_SLOTS).agg(F.sum("rows").alias("rows"))

@@ -18,7 +18,7 @@ from daybook.plans.draft import STARTS_INCLUDED, draft_rows
 from daybook.plans.layout import CURRENT_YEAR, REPORT_KEYS
 from daybook.plans.sessions import with_fanout
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import SCHEMAS, SLICE_LOOKUPS, START, TRAFFIC_TABLES
+from daybook.sources.schemas import REPORT_TABLES, SLICE_LOOKUPS, START, TRAFFIC_TABLES
 from daybook.sources.warehouse import Source, Warehouse
 
 
@@ -90,7 +90,8 @@ def _without_repeats(warehouse: Warehouse) -> Warehouse:
         content = rows.drop("loaded_at").columns
         return rows.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at"))
 
-    return warehouse.narrowed(**{name: first_deliveries(warehouse.table(name)) for name in SCHEMAS})
+    tables = {name: first_deliveries(warehouse.table(name)) for name in REPORT_TABLES}
+    return warehouse.narrowed(**tables)
 
 
 def repeat_inflation(

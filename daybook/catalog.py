@@ -60,6 +60,7 @@ from daybook.jobs.refresh import daily_report_refresh
 from daybook.jobs.session_load import session_load_quarantine
 from daybook.models.allocation import unattributed_start_allocation
 from daybook.models.churn import churn_risk
+from daybook.models.customer_value import customer_value_forecast
 from daybook.models.forecast import session_forecast
 from daybook.models.journeys import channel_removal_attribution
 from daybook.models.payment import payment_propensity
@@ -82,6 +83,10 @@ from daybook.plans.draft import (
 )
 from daybook.plans.sessions import session_base
 from daybook.plans.subscriptions import latest_recurring_record, subscription_labels
+from daybook.revenue.accounts import customer_accounts, signup_to_payment_funnel
+from daybook.revenue.coverage import billing_gaps_and_overlaps
+from daybook.revenue.ledger import revenue_month_close
+from daybook.revenue.movements import recurring_revenue_movements
 from daybook.streaming.attribution import SignupAttribution, stream_signup_attribution
 from daybook.streaming.counts import (
     DailySessions,
@@ -170,6 +175,12 @@ _ALL = (
     visitor_identity_groups,
     winback_gaps,
     robot_session_share,
+    # Revenue
+    revenue_month_close,
+    customer_accounts,
+    recurring_revenue_movements,
+    signup_to_payment_funnel,
+    billing_gaps_and_overlaps,
     # Models
     channel_removal_attribution,
     unattributed_start_allocation,
@@ -179,6 +190,7 @@ _ALL = (
     session_forecast,
     visitor_segments,
     trial_launch_effect,
+    customer_value_forecast,
     # Streams
     stream_daily_sessions,
     stream_session_dedup,

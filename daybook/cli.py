@@ -17,6 +17,8 @@ from daybook.jobs.publish import StoredReport, control_totals, publish_report
 from daybook.jobs.refresh import refresh_report
 from daybook.jobs.session_load import session_load_quarantine
 from daybook.report_calendar import business_day
+from daybook.revenue.accounts import publish_accounts
+from daybook.revenue.ledger import Ledger
 from daybook.session import create_session
 from daybook.sources.export import FORMAT_OPTIONS, export
 from daybook.sources.schemas import SourceSchemaError
@@ -86,6 +88,18 @@ def _load_sessions(spark: SparkSession, args: Namespace) -> DataFrame:
     return session_load_quarantine(spark, _warehouse(spark, args), args.folder)
 
 
+def _close_books(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Close the finished months that the ledger lacks; gives the totals of all closed ones."""
+    ledger = Ledger(spark, args.folder)
+    ledger.close(_warehouse(spark, args), args.run_day)
+    return ledger.totals()
+
+
+def _accounts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the account table in place of the earlier one."""
+    return publish_accounts(_warehouse(spark, args), args.folder, args.run_day)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume a stream until its input is read, or without end at an interval."""
     job = STREAMS[args.name](spark, args.data, args.folder, args.files_per_batch)
@@ -107,7 +121,7 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--data", required=run is _stream, help=data_help)
         if run is not _query:
             sub.add_argument("--folder", required=True, help="where the job keeps its tables")
-        if run in (_query, _publish, _refresh):
+        if run in (_query, _publish, _refresh, _close_books, _accounts):
             sub.add_argument("--run-day", type=date.fromisoformat, help="default: today at UTC+10")
         if run in (_publish, _refresh):
             sub.add_argument("--view", help="a catalog view to point at the new version")
@@ -122,6 +136,8 @@ def build_parser() -> ArgumentParser:
     command("refresh", _refresh)
     command("backfill", _backfill).add_argument("run_days", nargs="+", type=date.fromisoformat)
     command("load-sessions", _load_sessions)
+    command("close-books", _close_books)
+    command("accounts", _accounts)
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='an interval such as "1 minute"')

@@ -109,3 +109,9 @@ class ReportCalendar:
     def draft(self) -> DayRange:
         """Days that the draft report shows."""
         return DayRange(self.new_year(2), self.last_date)
+
+    @property
+    def finished_months(self) -> range:
+        """The months of the current period that are over, numbered from January 1970."""
+        first, end = (12 * (d.year - 1970) + d.month - 1 for d in (self.current.first, self.run_day))
+        return range(first, end)

@@ -1,4 +1,4 @@
-"""The declared schemas of the eight source tables, and the check against them."""
+"""The declared schemas of the source tables, and the check against them."""
 
 from __future__ import annotations
 
@@ -39,6 +39,7 @@ TRAFFIC_TABLES = (*SESSION_TABLES, "signups")
 BILLING_TABLES = ("subscriptions", "subscription_transactions", "coupons")
 LOADED_TABLES = (*TRAFFIC_TABLES, "subscription_transactions")
 SLICE_LOOKUPS = ("channels", "geo_networks")
+REPORT_TABLES = (*TRAFFIC_TABLES, *BILLING_TABLES, *SLICE_LOOKUPS)
 
 
 def _schema(**columns: DataType) -> StructType:
@@ -99,6 +100,18 @@ SCHEMAS: dict[str, StructType] = {
     "coupons": _schema(
         dim_coupon_key=LongType(), coupon_name=StringType(), discount_percent=IntegerType()
     ),
+    "subscription_owners": _schema(dim_subscription_key=LongType(), user_id=LongType()),
+    "invoices": _schema(
+        version_id=LongType(),
+        invoice_id=LongType(),
+        dim_subscription_key=LongType(),
+        service_start=DateType(),
+        service_end=DateType(),
+        amount_cents=LongType(),
+        discount_cents=LongType(),
+        status=StringType(),
+        loaded_at=TimestampNTZType(),
+    ),
 }
 
 

@@ -1,4 +1,4 @@
-"""Access to the eight source tables, each checked against its schema on first use."""
+"""Access to the source tables, each checked against its schema on first use."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.skew import HotKeys, find_hot_keys, without_null
 from daybook.session import side_by_side
-from daybook.sources.schemas import LOADED_TABLES, SCHEMAS, conform
+from daybook.sources.schemas import LOADED_TABLES, REPORT_TABLES, conform
 
 
 def table_path(folder: str, table: str) -> str:
@@ -49,8 +49,8 @@ class Warehouse:
         return self._tables[name]
 
     def check(self, *names: str) -> Warehouse:
-        """Open these tables, or all eight, so that a schema problem stops a run before any work."""
-        unopened = [name for name in names or SCHEMAS if name not in self._tables]
+        """Open these tables, or the report's eight, so that a schema problem stops a run early."""
+        unopened = [name for name in names or REPORT_TABLES if name not in self._tables]
         side_by_side(self.spark, self.table, unopened)
         return self
 
@@ -117,6 +117,14 @@ class Warehouse:
     def coupons(self) -> DataFrame:
         return self.table("coupons")
 
+    @property
+    def subscription_owners(self) -> DataFrame:
+        return self.table("subscription_owners")
+
+    @property
+    def invoices(self) -> DataFrame:
+        return self.table("invoices")
+
 
 # What a query reads: a folder of Parquet tables, or a warehouse that is already open.
 Source = str | Warehouse

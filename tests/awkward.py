@@ -102,6 +102,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     channels = [(key, *labels()) for key in (1, 2, 2, 3, 4)] + [(-1, None, None, None)]
     places = [(1, "Aland"), (2, "\u00d1and"), (2, None), (3, "\U0001f30d"), (3, "\uffee")]
+    owners = [(key, crowded(0, pick(range(150)))) for key in range(20, 320)]
+    starts = {row[0]: row[5].date() for row in records if row[5]}
+    bills = []
+    for number in range(700):
+        key = maybe(crowded(-1, pick(range(320))))
+        day = starts.get(key, some_day()) + timedelta(days=pick([-1, 0, 0, 15, 30, 60, 365]))
+        for version in range(pick([1, 1, 2, 3])):
+            end = day + timedelta(days=pick([30, 30, 30, 365, 7, 1, 0, -3]))
+            amount = maybe(pick([0, 100, 101, 1650, 1650, 19_799, 10**15, -5]), 0.05)
+            status = pick(["paid"] * 8 + ["Paid", "void", None])
+            facts = (maybe(day, 0.03), maybe(end, 0.03), amount, 0, status, after(day))
+            bills.append((10 * number + version, number, key, *facts))
     coupons = [(0, "free", 100), (1, "Gift", 100), (2, "CareFREE", 10), (3, None, None)]
     return {
         "web_sessions": with_repeats(sessions),
@@ -109,6 +121,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "signups": with_repeats(signups),
         "subscriptions": with_repeats(records + twins),
         "subscription_transactions": with_repeats(invoices),
+        "subscription_owners": with_repeats(owners),
+        "invoices": with_repeats(bills),
         "channels": channels + channels[3:4],
         "geo_networks": places + [(4, "ALAND"), (4, "ALAND"), (-1, None)],
         "coupons": coupons + [(4, "Half", 50), (4, "Free", None), (5, "Ten", 10), (5, "Ten", 10)],

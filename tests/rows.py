@@ -47,6 +47,12 @@ def invoice(key, coupon, date_key, loaded="2021-03-01"):
     return (key, coupon, date_key, moment(loaded))
 
 
+def bill(number, key, start, end, cents, *, version=0, status="paid", loaded=None):
+    """A version of an invoice, as the billing system has it."""
+    span = day(start), day(end)
+    return (100 * number + version, number, key, *span, cents, 0, status, moment(loaded or start))
+
+
 def record(
     key,
     start="2021-03-01",
@@ -78,7 +84,7 @@ def add_file(folder: str | Path, table: str, rows: Sequence[tuple]) -> Path:
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]], files: int = 1) -> str:
-    """Write all eight tables. One that is not given is empty, or a small lookup."""
+    """Write all source tables. One that is not given is empty, or a small lookup."""
     for table in SCHEMAS:
         content = rows.get(table, DEFAULT_LOOKUPS.get(table, []))
         for part in range(files):

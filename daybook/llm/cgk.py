@@ -32,8 +32,7 @@ class WalkHashes:
     coordinates: np.ndarray
 
     @classmethod
-    def draw(cls, size: int, walks: int) -> WalkHashes:
-        random = np.random.default_rng(size)
+    def draw(cls, size: int, walks: int, random: np.random.Generator) -> WalkHashes:
         # A walk takes two steps per symbol on average; later coordinates are mostly padding.
         steps = max(7 * size // 4, 1)
         shape = (_COORDINATES_PER_KEY, _KEYS_PER_WALK, walks)
@@ -63,15 +62,14 @@ def calibrated_hashes(size: int, edits: int, recall: float) -> WalkHashes:
     originals = _random_symbols(random, (_TRIALS, size + edits))
     copies = np.array([_edited(row, size, edits, random)[:size] for row in originals], np.uint64)
     both = np.concatenate([originals[:, :size], copies]).ravel()
-    walks = 1
-    while True:
-        hashes, found = WalkHashes.draw(size, walks), 0
-        for starts in np.array_split(np.arange(_TRIALS) * size, 50):
-            own, edited = (hashes.keys(both, at, at + size) for at in (starts, starts + copies.size))
-            found += (own == edited).any(axis=1).sum()
-        if found >= recall * _TRIALS:
-            return hashes
-        walks += walks // 2 + 1
+    drawn, missed = [], np.arange(_TRIALS) * size
+    # Half of the allowed misses is left as a margin for the error of the simulation.
+    while len(missed) > (1 - recall) * _TRIALS / 2:
+        drawn.append(WalkHashes.draw(size, 1, random))
+        own, edited = (drawn[-1].keys(both, at, at + size) for at in (missed, missed + copies.size))
+        missed = missed[(own != edited).all(axis=1)]
+    moves, coordinates = zip(*((walk.moves, walk.coordinates) for walk in drawn))
+    return WalkHashes(size, np.concatenate(moves, axis=-1), np.concatenate(coordinates, axis=-1))
 
 
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:

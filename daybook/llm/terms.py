@@ -11,6 +11,12 @@ import pyarrow.compute as pc
 from daybook.llm.ragged import eight_bytes, flat_bytes, scramble
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The last two bytes of the punctuation among the full-width forms.
+_FULL_WIDTH_MARKS = [
+    int.from_bytes(symbol.encode()[1:], "big")
+    for symbol in map(chr, range(0xFF01, 0xFF66))
+    if not symbol.isalnum()
+]
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,9 @@ class Words:
         wide = np.flatnonzero(data - np.uint8(0xE2) <= 0xE9 - 0xE2)
         block = data[wide].astype(np.uint16) << 8 | data[wide + 1]
         inside[wide[np.isin(block, [0xE280, 0xE281, 0xE380])][:, None] + np.arange(3)] = False
+        full_width = np.flatnonzero(data == 0xEF)
+        tails = data[full_width + 1].astype(np.uint16) << 8 | data[full_width + 2]
+        inside[full_width[np.isin(tails, _FULL_WIDTH_MARKS)][:, None] + np.arange(3)] = False
 
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]

@@ -12,22 +12,29 @@ from daybook.session import temporary_defaults
 from tests.comparing import physical_plan
 
 
+@pytest.fixture(params=[False, True], ids=["small tables", "large tables with hot keys"])
+def is_large(request):
+    if request.param:
+        request.getfixturevalue("as_if_large")
+    return request.param
+
+
 @pytest.fixture
-def plan_of(spark, small_dir):
+def plan_of(spark, awkward_dir, is_large):
     """A query's plan when Spark itself finds no table small enough to broadcast."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "2000",
     }
     with temporary_defaults(spark, settings):
-        yield lambda name: physical_plan(QUERIES[name](spark, small_dir))
+        yield lambda name: physical_plan(QUERIES[name](spark, awkward_dir))
 
 
 def scans(plan):
     return Counter(re.findall(r"FileScan.*?/(\w+)\.parquet", plan))
 
 
-def test_the_daily_report_reads_no_table_once_per_block(plan_of):
+def test_the_daily_report_reads_no_table_once_per_block(plan_of, is_large):
     plan = plan_of("daily_report")
     assert scans(plan) == {
         "web_sessions": 2,
@@ -39,7 +46,8 @@ def test_the_daily_report_reads_no_table_once_per_block(plan_of):
         "geo_networks": 1,
         "coupons": 1,
     }
-    assert plan.count("BroadcastExchange") == 3
+    assert plan.count("BroadcastExchange") == (0 if is_large else 3)
+    assert ("_salt" in plan) == is_large
 
 
 @pytest.mark.parametrize("name", ["daily_report", "draft_report_with_starts", "agreement_spans"])

@@ -22,6 +22,7 @@ from daybook.operators.components import connected_components, least_reachable
 
 SHINGLE_SEED = 42
 _SEGMENTS, _SEGMENT_BITS = 2, 32
+_VOTES_AT_ONCE = 1 << 15
 
 
 def near_duplicate_groups(
@@ -50,12 +51,17 @@ def drop_near_duplicates(
     def choose() -> DataFrame:
         prints = _fingerprints(corpus.identified(docs), shingle_words)
         firsts = _with_components(prints, max_distance, tile_rows).where("doc_id = component_id")
-        return firsts.groupBy("doc_id", "component").agg(F.min("text_key").alias("text_key"))
+        return firsts.groupBy("doc_id", "component").agg(
+            F.min("text_key").alias("text_key"), F.count("*").alias("rows")
+        )
 
     chosen = corpus.store_outcome(docs.sparkSession, "group-firsts", choose)
     group = corpus.unused_name(docs, "component")
     kept = corpus.attach(docs, chosen, "component", group).where(F.isnotnull(group))
-    return kept.dropDuplicates([group]).drop(group).union(docs.where(F.isnull("doc_id")))
+    # Only a table that repeats an id needs this second shuffle of the texts.
+    if not chosen.where("rows > 1").isEmpty():
+        kept = kept.dropDuplicates([group])
+    return kept.drop(group).union(docs.where(F.isnull("doc_id")))
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 3, tile_rows: int = 512) -> DataFrame:
@@ -156,6 +162,9 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    hashed = map(xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED))
+    hashes, votes = np.fromiter(hashed, ">u8"), np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "big", signed=True)

@@ -31,7 +31,8 @@ class Feistel:
             for number in rounds:
                 mixer = keyed.copy()
                 mixer.update(b"%d:%x" % (number, sides[1 - number % 2]))
-                sides[number % 2] ^= int.from_bytes(mixer.digest(half // 8 + 1), "big") % (1 << half)
+                mask = int.from_bytes(mixer.digest(half // 8 + 1), "big")
+                sides[number % 2] ^= mask % (1 << half)
             value = sides[0] << half | sides[1]
             if value < size:
                 return value

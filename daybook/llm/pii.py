@@ -3,7 +3,7 @@
 Each kind of value has a pattern, a test of validity, and a keyed Feistel permutation of the valid
 values of its format. So a card number stays a card number with a right check digit, a date stays a
 real date, and equal values get equal pseudonyms in all documents without any table or shuffle.
-Whoever holds the secret can reverse it. Names and street addresses have no format and are not found.
+Whoever holds the secret can reverse it. Names and streets have no format and are not found.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import cache
 from hashlib import sha256
 from string import ascii_lowercase, digits
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -94,8 +96,13 @@ def _replace_all(text: str | None, cipher: Feistel) -> tuple[str | None, list[tu
     return ("".join([*pieces, text[done:]]) if found else None), findings
 
 
+@cache
 def _same_class(symbol: str) -> str:
-    return digits if symbol.isdigit() else ascii_lowercase
+    """Digits, ASCII letters, or the characters of the same kind in the same block of 128."""
+    if symbol.isascii():
+        return digits if symbol.isdigit() else ascii_lowercase
+    block = map(chr, range(ord(symbol) & ~127, (ord(symbol) | 127) + 1))
+    return "".join(other for other in block if category(other) == category(symbol))
 
 
 def _permute_characters(
@@ -106,16 +113,17 @@ def _permute_characters(
     is_valid: Callable[[str], object] = bool,
     alphabet: Callable[[str], str] = _same_class,
 ) -> str | None:
-    """Permute the ASCII letters and digits after the first `keep`. Separators and case stay."""
-    places = [place for place, symbol in enumerate(value) if symbol.isascii() and symbol.isalnum()]
-    symbols = "".join(value[place] for place in places).lower()
+    """Permute the letters and digits after the first `keep`. Separators and case stay."""
+    places = [place for place, symbol in enumerate(value) if symbol.isalnum()]
+    symbols = "".join(value[place] for place in places).encode().lower().decode()
     if not is_valid(symbols):
         return None
     alphabets = [*symbols[:keep], *map(alphabet, symbols[keep:])]
     result = list(value)
     permuted = cipher.permute_symbols(symbols, alphabets, tweak + symbols[:keep], is_valid)
     for place, symbol in zip(places, permuted):
-        result[place] = symbol.upper() if value[place].isupper() or value.isupper() else symbol
+        is_capital = symbol.isascii() and (value[place].isupper() or value.isupper())
+        result[place] = symbol.upper() if is_capital else symbol
     return "".join(result)
 
 
@@ -127,10 +135,10 @@ def _opaque(match: re.Match[str], cipher: Feistel) -> str:
 
 def _opaque_piece(piece: str, cipher: Feistel) -> str | None:
     def is_hex(symbols: str) -> bool:
-        is_one_case = piece.islower() or piece.isupper()
-        return is_one_case and not symbols.isdigit() and bool(re.fullmatch("[0-9a-f]{16,}", symbols))
+        has_hex_form = re.fullmatch("[0-9a-f]{16,}", symbols) and not symbols.isdigit()
+        return bool(has_hex_form) and (piece.islower() or piece.isupper())
 
-    if is_hex(re.sub("[^0-9a-z]", "", piece.lower())):
+    if is_hex("".join(filter(str.isalnum, piece.lower()))):
         return _permute_characters(piece, cipher, "hex", 0, is_hex, lambda _: _HEX)
     return _permute_characters(piece, cipher, "text", 0, lambda found: found and not is_hex(found))
 
@@ -194,11 +202,14 @@ def _day_first_date(match: re.Match[str], cipher: Feistel) -> str | None:
 
 def _standing_alone(value: str, before: str = "") -> re.Pattern[str]:
     """A value that is no part of a word or of a longer dotted or dashed number."""
-    return re.compile(rf"(?<!\w)(?<!\d[.-]){before}(?P<value>{value})(?![.-]\d)(?:\b|(?=T\d))", re.A)
+    opening, closing = r"(?<!\w)(?<!\d[.-])", r"(?![.-]\d)(?:\b|(?=T\d))"
+    return re.compile(f"{opening}{before}(?P<value>{value}){closing}", re.A)
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
 _MONTH_NAME, _SHORT_DAY = f"(?P<month>{'|'.join(_MONTHS)})", r"(?P<day>[1-9]\d?)"
+_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+_AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 _ASSIGNED = r"""(?i:token|secret|passw(?:or)?d|key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 
 # Each kind of personal data: its pattern and its replacement, which gives None for invalid values.
@@ -207,7 +218,7 @@ _FORMATS = [
     ("secret", re.compile(rf"{_ASSIGNED}(?P<value>[\w/+-]{{16,}})", re.A), _opaque),
     ("secret", re.compile(r"\b(?:AKIA|gh[pousr]_|sk_live_)(?P<value>\w{16,})", re.A), _opaque),
     ("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
-    ("card", _standing_alone(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
+    ("card", _standing_alone(_CARD), _card),
     ("ssn", _standing_alone(r"\d{3}-\d\d-\d{4}"), _social_security),
     ("ipv4", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     ("date", _standing_alone(f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}"), _date),
@@ -216,7 +227,7 @@ _FORMATS = [
     ("date", _standing_alone(rf"(?P<day>1[3-9]|[23]\d)/{_MONTH}/{_YEAR}"), _day_first_date),
     ("date", _standing_alone(f"{_MONTH_NAME} {_SHORT_DAY}, {_YEAR}"), _date),
     ("date", _standing_alone(f"{_SHORT_DAY} {_MONTH_NAME} {_YEAR}"), _date),
-    ("phone", _standing_alone(r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", r"(?:\+?1[ .-])?"), _phone),
+    ("phone", _standing_alone(_AMERICAN_PHONE, r"(?:\+?1[ .-])?"), _phone),
     ("phone", _standing_alone(r"\(?\d{1,4}\)?(?:[ .-]\d{2,8}){1,4}", r"\+\d{1,3}[ .-]"), _phone),
     ("phone", _standing_alone(r"\d{8,14}", r"\+\d"), _phone),
 ]

@@ -36,7 +36,8 @@ class WalkHashes:
         # A walk takes two steps per symbol on average; later coordinates are mostly padding.
         steps = max(7 * size // 4, 1)
         shape = (_COORDINATES_PER_KEY, _KEYS_PER_WALK, walks)
-        return cls(size, _random_symbols(random, (steps, walks)), random.integers(steps, size=shape))
+        moves = _random_symbols(random, (steps, walks))
+        return cls(size, moves, random.integers(steps, size=shape))
 
     def keys(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A row of keys for the window at each start. It is padded where it passes its end."""
@@ -100,7 +101,7 @@ def _random_symbols(random: np.random.Generator, shape: tuple[int, ...]) -> np.n
 def _edited(symbols: np.ndarray, size: int, edits: int, random: np.random.Generator) -> list[int]:
     """The symbols after random insertions, deletions and substitutions among the first `size`."""
     edited = symbols.tolist()
-    news = _random_symbols(random, (edits,)).tolist()
-    for at, kind, new in zip(random.integers(size, size=edits), random.integers(3, size=edits), news):
-        edited[at : at + (kind != 0)] = [new] if kind != 1 else []
+    for new in _random_symbols(random, (edits,)).tolist():
+        at, kind = divmod(int(random.integers(3 * size)), 3)
+        edited[at : at + 1] = ([new, edited[at]], [], [new])[kind]
     return edited

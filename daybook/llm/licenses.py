@@ -55,7 +55,8 @@ _UNITS_TYPE = "array<struct<first_line: int, last_line: int, digest: binary>>"
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """The common permissive licences, standard headers, and one-sentence notices."""
-    return spark.createDataFrame(pa.table(list(map(list, zip(*known_texts()))), ["license", "text"]))
+    licenses, texts = zip(*known_texts())
+    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:

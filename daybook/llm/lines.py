@@ -73,8 +73,9 @@ def _sections(docs: DataFrame, section_lines: int) -> DataFrame:
     return (
         corpus.keyed(docs, trimmed.alias("lines"))
         .select(*corpus.KEY, F.posexplode(parts).alias("number", "lines"))
+        .withColumn("first", F.col("number") * section_lines)
         .select(
-            F.struct(*corpus.KEY, (F.col("number") * section_lines).alias("first")).alias("section"),
+            F.struct(*corpus.KEY, "first").alias("section"),
             F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
             F.transform("lines", lambda line: F.length(line)).alias("sizes"),
         )
@@ -85,7 +86,9 @@ def _with_partners(sections: DataFrame) -> DataFrame:
     """The sections that share lines with earlier documents, and those `partners`, rarest first."""
     filled = F.array_distinct(F.array_remove("hashes", F.xxhash64(F.lit(""))))
     held = sections.select("section", F.explode(filled).alias("line"))
-    shared = held.groupBy("line").agg(F.min("section").alias("partner"), F.count("*").alias("holders"))
+    shared = held.groupBy("line").agg(
+        F.min("section").alias("partner"), F.count("*").alias("holders")
+    )
     pairs = (
         corpus.look_up(held, shared.where("holders > 1"), "line")
         .where("partner.doc_id < section.doc_id")
@@ -93,12 +96,13 @@ def _with_partners(sections: DataFrame) -> DataFrame:
         .agg(F.min("holders").alias("holders"), F.collect_set("line").alias("shared"))
     )
     theirs = sections.select(F.col("section").alias("partner"), "hashes").distinct()
+    partner = F.struct("holders", "partner", "shared", "hashes")
     partners = (
         corpus.look_up(pairs, theirs, "partner")
         .groupBy("section")
-        .agg(F.collect_list(F.struct("holders", "partner", "shared", "hashes")).alias("partners"))
+        .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
     )
-    return corpus.look_up(sections, partners, "section").withColumn("partners", F.sort_array("partners"))
+    return corpus.look_up(sections, partners, "section")
 
 
 def _aligned_blocks(sections: DataFrame, min_block_chars: int) -> DataFrame:

@@ -31,6 +31,8 @@ from daybook.sources.files import Location
 from daybook.sources.scratch import scratch_scope
 
 FORMAT = "huffman-tokens/1"
+# Beyond this many, shards grow in size, which bounds the manifest and its broadcast.
+MAX_SHARDS = 1 << 18
 _CODED = "doc_id long, n_tokens long, bits binary, checkpoints array<long>"
 _RECORD = f"{_CODED}, shard int, offset long"
 
@@ -72,8 +74,9 @@ def write_token_files(
         coded = map_batches(plain, coding, _CODED).withColumn("source", F.spark_partition_id())
         # The source partition lets even the copies of one row spread over several shards.
         order = ["doc_id", F.crc32("bits"), "source"]
+        wanted = max(ceil(counts.sum() / shard_tokens), 1)
         shards = (
-            coded.repartitionByRange(max(ceil(counts.sum() / shard_tokens), 1), *order)
+            coded.repartitionByRange(min(wanted, MAX_SHARDS), *order)
             .sortWithinPartitions(*order)
             .drop("source")
             .withColumn("shard", F.spark_partition_id())

@@ -77,11 +77,9 @@ def fit_toxicity(
     Null labels are ignored, an id counts once, and it is toxic if any of its labels says so.
     Without examples of both classes every text gets the smoothed share of toxic ones.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", corpus.valid_text().alias("text"))
-    labelled = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
+    sample = F.broadcast(_sample(labels, max_examples))
+    labelled = texts.join(sample, "doc_id").groupBy("doc_id", "toxic")
     with scratch_scope():
         examples = corpus.store(labelled.agg(F.max("text").alias("text")), "examples")
         vocabulary, scales = _choose_terms(examples, telling_terms, frequent_terms)
@@ -91,7 +89,17 @@ def fit_toxicity(
     features, offsets = flat_values(rows["features"].combine_chunks())
     matrix = SparseRows(offsets, features, flat_values(rows["values"].combine_chunks())[0])
     toxic = rows["toxic"].to_numpy().astype(float)
-    return ToxicityModel(vocabulary, FactorizationMachine.fit(matrix, toxic, scales.repeat(2), rank))
+    machine = FactorizationMachine.fit(matrix, toxic, scales.repeat(2), rank)
+    return ToxicityModel(vocabulary, machine)
+
+
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The labels with the lowest hashes. A filter leaves only about twice as many to be sorted."""
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = known.where(draw * known.count() <= 2 * size)
+    once = likely.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return once.orderBy(draw, "doc_id").limit(size)
 
 
 def _choose_terms(examples: DataFrame, telling: int, frequent: int) -> tuple[np.ndarray, ...]:

@@ -40,7 +40,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Empty texts are one group."""
+    """Keep the row with the smallest id of each group of near copies. Empty texts are a group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 

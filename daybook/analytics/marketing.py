@@ -9,6 +9,7 @@ from daybook.analytics.visitors import dated_visits
 from daybook.functions.dates import day_of, month_of
 from daybook.functions.measures import sums
 from daybook.operators.ranking import top_per_group
+from daybook.operators.skew import join_lookup
 from daybook.plans.sessions import (
     attributing_only,
     attributions,
@@ -17,6 +18,7 @@ from daybook.plans.sessions import (
     rows_of_sessions,
 )
 from daybook.sources.schemas import CHANNEL_LABELS, TRAFFIC_TABLES
+from daybook.sources.scratch import materialize
 from daybook.sources.warehouse import Source, Warehouse
 
 
@@ -60,9 +62,13 @@ def _with_touches(users: DataFrame, warehouse: Warehouse, lookback_days: int) ->
     """Users with each different day and channel of their visitor in the days up to the signup.
 
     Time is cut into blocks as long as the look-back, and a signup meets only the two blocks that
-    can hold its touches. A block without any leaves a row of nulls.
+    can hold its touches. A block without any leaves a row of nulls. Most visitors never sign up,
+    and their visits are dropped first.
     """
+    users = materialize(users, "users")
+    signed_up = users.select(F.col("visitor").alias("fullvisitorid"))
     visits = dated_visits(warehouse.web_sessions)
+    visits = join_lookup(visits, signed_up, "fullvisitorid", "left_semi")
     touches = (
         join_sessions(visits, known_channels(warehouse), warehouse, "inner")
         .select("fullvisitorid", "date_aest", "channel")

@@ -46,7 +46,8 @@ def _records_before(warehouse: Warehouse, day: date) -> DataFrame:
 def customers_on(warehouse: Warehouse, day: date) -> DataFrame:
     """Everyone who had started a subscription by a day: their yearly `price` and their `GROUPS`."""
     known = paid_invoices(warehouse.invoices.where(~loaded_since(day))).where("amount_cents > 0")
-    bill = F.struct("service_end", cents_for(F.lit(365)).alias("price"), service_days().alias("days"))
+    price = cents_for(F.lit(365)).alias("price")
+    bill = F.struct("service_end", price, service_days().alias("days"))
     last_bills = known.groupBy(SUBSCRIPTION_KEY).agg(F.max(bill).alias("bill"))
     records = _records_before(warehouse, day).join(last_bills, SUBSCRIPTION_KEY, "left")
 
@@ -77,7 +78,8 @@ def _shares(earlier: DataFrame, present: DataFrame) -> DataFrame:
     totals = seen.agg(*(F.sum(name).alias(name) for name in ("cents", "price"))).fillna(0)
     share: Column = F.lit(0.5)
     for depth in range(len(GROUPS) + 1):
-        cents, price = (F.sum(n).over(Window.partitionBy(*GROUPS[:depth])) for n in ("cents", "price"))
+        group = Window.partitionBy(*GROUPS[:depth])
+        cents, price = F.sum("cents").over(group), F.sum("price").over(group)
         share = (cents + PRIOR_CENTS * share) / (price + PRIOR_CENTS)
     return totals.select(*GROUPS, share.alias("share"))
 
@@ -85,7 +87,7 @@ def _shares(earlier: DataFrame, present: DataFrame) -> DataFrame:
 def customer_value_forecast(
     spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
 ) -> DataFrame:
-    """What each customer of a year before the run day was forecast to pay since, and what they paid.
+    """What each customer of a year ago was forecast to pay since, and what they paid.
 
     The forecast uses nothing that was loaded, started or ended on or after its own day.
     """
@@ -97,11 +99,13 @@ def customer_value_forecast(
     known = known.groupBy(SUBSCRIPTION_KEY, "service_start").sum("amount_cents")
     known = known.toDF(SUBSCRIPTION_KEY, "service_start", "amount_cents")
     known = known.join(_records_before(warehouse, day), SUBSCRIPTION_KEY, "left_semi")
-    earlier = _with_payments(customers_on(warehouse, earlier_day), known, warehouse, earlier_day, day)
+    earlier = customers_on(warehouse, earlier_day)
+    earlier = _with_payments(earlier, known, warehouse, earlier_day, day)
 
     present = materialize(customers_on(warehouse, day), "customers")
     scored = join_lookup(present, materialize(_shares(earlier, present), "shares"), GROUPS)
-    return _with_payments(scored, paid_invoices(warehouse.invoices), warehouse, day, run_day).select(
+    scored = _with_payments(scored, paid_invoices(warehouse.invoices), warehouse, day, run_day)
+    return scored.select(
         "user_id",
         F.col("cents").alias("actual_cents"),
         (F.col("price") * F.col("share")).alias("forecast_cents"),

@@ -34,7 +34,8 @@ def fill_days(
 def fill_months(rows: DataFrame, months: range) -> DataFrame:
     """Rows of a `month` number and measures, with a row of zeros for each missing month."""
     numbers = rows.sparkSession.range(months.start, months.stop, numPartitions=1)
-    return rows.join(numbers.select(F.col("id").cast("int").alias("month")), "month", "full").fillna(0)
+    every_month = numbers.select(F.col("id").cast("int").alias("month"))
+    return rows.join(every_month, "month", "full").fillna(0)
 
 
 def running_sum(value: str | Column, keys: Sequence[str], *order: str | Column) -> Column:

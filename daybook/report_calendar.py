@@ -113,5 +113,5 @@ class ReportCalendar:
     @property
     def finished_months(self) -> range:
         """The months of the current period that are over, numbered from January 1970."""
-        first, end = (12 * (d.year - 1970) + d.month - 1 for d in (self.current.first, self.run_day))
-        return range(first, end)
+        ends = self.current.first, self.run_day
+        return range(*(12 * (day.year - 1970) + day.month - 1 for day in ends))

@@ -26,13 +26,18 @@ TRIVIAL_CENTS = 100
 
 def first_signups(warehouse: Warehouse, run_day: date) -> DataFrame:
     """Each user's first `signup_day` before the run day, and that moment's lowest known channel."""
-    channels = warehouse.session_channels.groupBy("sessionid").agg(F.min("channel").alias("channel"))
+    channels = warehouse.session_channels.groupBy("sessionid").agg(
+        F.min("channel").alias("channel")
+    )
     signups = warehouse.signups.where(day_of("signup_date") < run_day)
     first = F.min(F.struct("signup_date", *nulls_high("channel")))
     return (
         join_sessions(signups, channels, warehouse, table="signups")
         .groupBy("user_id")
-        .agg(day_of(first["signup_date"]).alias("signup_day"), first["channel"].alias("signup_channel"))
+        .agg(
+            day_of(first["signup_date"]).alias("signup_day"),
+            first["channel"].alias("signup_channel"),
+        )
     )
 
 
@@ -57,6 +62,7 @@ def account_rows(warehouse: Warehouse, run_day: date) -> DataFrame:
         .where(F.isnotnull("user_id"))
     )
     runs = F.max("is_running")
+    state = F.when(runs, "active").when(~runs, "lapsed").otherwise("prospect")
     return (
         stack([per_key, first_signups(warehouse, run_day), warehouse.signups.select("user_id")])
         .groupBy("user_id")
@@ -65,7 +71,7 @@ def account_rows(warehouse: Warehouse, run_day: date) -> DataFrame:
             F.max("signup_channel").alias("signup_channel"),
             F.min("start_day").alias("first_start_day"),
             F.count("start_day").alias("record_count"),
-            F.when(runs, "active").when(~runs, "lapsed").otherwise("prospect").alias("account_state"),
+            state.alias("account_state"),
             F.coalesce(F.sum("cents"), F.lit(0)).alias("revenue_cents"),
         )
     )

@@ -17,7 +17,9 @@ from daybook.sources.warehouse import Source, Warehouse
 
 def _edges(spans: DataFrame, first: Column, end: Column, name: str) -> DataFrame:
     """A 1 on the first `day` of each span that has any, and a -1 on the day after its last."""
-    roles = [(first < end, {"day": day, name: F.lit(step)}) for day, step in ((first, 1), (end, -1))]
+    roles = [
+        (first < end, {"day": day, name: F.lit(step)}) for day, step in ((first, 1), (end, -1))
+    ]
     return fan_out(spans, roles).select(SUBSCRIPTION_KEY, "day", name)
 
 

@@ -86,7 +86,9 @@ class Ledger:
         opening = self.quarantine.properties().get("opening", finished[0] - 1)
         invoices = warehouse.invoices
         if months := self._open_months(self.quarantine, opening, finished):
-            faulty = invoices.withColumns({"reason": invoice_fault(), "month": _load_month(opening)})
+            faulty = invoices.withColumns(
+                {"reason": invoice_fault(), "month": _load_month(opening)}
+            )
             is_due = F.isnotnull("reason") & F.col("month").between(months[0], months[-1])
             self._book(self.quarantine, faulty.where(is_due), opening, months)
         if months := self._open_months(self.entries, opening, finished):

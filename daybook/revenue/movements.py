@@ -54,7 +54,7 @@ def customer_movements(warehouse: Warehouse) -> DataFrame:
 def recurring_revenue_movements(
     spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
 ) -> DataFrame:
-    """Each month's recurring revenue, split into new, expansion, contraction, churn and comeback."""
+    """Monthly recurring revenue, split into new, expansion, contraction, churn and comeback."""
     warehouse = Warehouse.open(spark, source).check("invoices", "subscription_owners")
     months, kind = ReportCalendar(run_day).finished_months, F.col("kind")
     joined = F.count_if(kind.isin("new", "comeback")) - F.count_if(kind == "churn")

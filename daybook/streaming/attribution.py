@@ -51,19 +51,22 @@ def attribution_changes(signups: DataFrame, channel_rows: DataFrame) -> DataFram
     copies = (F.col("copies") * F.col("offer.copies")).alias("copies")
     labels = (f"offer.{label}" for label in CHANNEL_LABELS)
     matches = pairs.where("is_new OR offer.is_new").select(*_SIGNUP, *labels, copies)
+    # A new signup without any match is added, and an old one is taken back at its first.
+    is_changed = F.when(F.col("is_new"), F.isnull("all_new")).otherwise(F.col("all_new"))
+    sign = F.when(F.col("is_new"), 1).otherwise(-1)
     unmatched = (
         stack([signups, pairs])
         .groupBy(*signups.columns)
-        .agg(F.bool_and("offer.is_new").alias("is_first_match"))
-        .where(F.when(F.col("is_new"), F.isnull("is_first_match")).otherwise(F.col("is_first_match")))
-        .select(*_SIGNUP, (F.when(F.col("is_new"), 1).otherwise(-1) * F.col("copies")).alias("copies"))
+        .agg(F.bool_and("offer.is_new").alias("all_new"))
+        .where(is_changed)
+        .select(*_SIGNUP, (sign * F.col("copies")).alias("copies"), F.lit(False).alias("matched"))
     )
-    marked = [matches.withColumn("matched", F.lit(True)), unmatched.withColumn("matched", F.lit(False))]
-    return stack(marked).withColumn("signup_day", day_of("signup_date"))
+    changes = stack([matches.withColumn("matched", F.lit(True)), unmatched])
+    return changes.withColumn("signup_day", day_of("signup_date"))
 
 
 class SignupAttribution(StreamJob):
-    """Appends every signup at once, as unmatched if need be, and corrects that when a match comes."""
+    """Appends every signup at once, as unmatched if need be, and corrects that on a later match."""
 
     name = "signup_attribution"
     source_table = "signups"
@@ -92,7 +95,8 @@ class SignupAttribution(StreamJob):
 
     def merge(self, batch: DataFrame) -> None:
         useful = batch.where(F.col("is_signup") | F.isnotnull("sessionid"))
-        arrived = materialize(useful.groupBy(batch.columns).agg(F.count("*").alias("copies")), "batch")
+        counted = useful.groupBy(batch.columns).agg(F.count("*").alias("copies"))
+        arrived = materialize(counted, "batch")
         signups, channel_rows = arrived.where("is_signup"), arrived.where("NOT is_signup")
         days = MAX_DISTANCE.days
         changes = attribution_changes(

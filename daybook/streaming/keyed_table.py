@@ -53,7 +53,7 @@ class KeyedTable:
         return materialize(net(found.select(*self._schema.names, "sign")).drop("sign"), "held")
 
     def swap(self, old: DataFrame, new: DataFrame) -> None:
-        """Put `new` in place of the stored rows `old`, in one step. Only the difference is written."""
+        """Put `new` in place of the stored rows `old`, by one write of their difference."""
         names = self._schema.names
         self._log.append(self._laid_out(net(signed(new, names, 1), signed(old, names, -1))))
         self._log.compact(lambda changes: self._laid_out(net(changes.drop("bucket"))))

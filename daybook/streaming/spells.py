@@ -27,11 +27,10 @@ _SESSION = ["fullvisitorid", "sessionid"]
 
 def steps_of(sessions: DataFrame, sign: int) -> DataFrame:
     """One row per day in each session's sorted `days`. Visits without a session count for none."""
-    steps = F.transform(
-        "days", lambda day, place: F.struct(day.alias("day"), F.get("days", place - 1).alias("since"))
-    )
-    weight = F.when(F.isnotnull("sessionid"), sign).otherwise(0)
-    return sessions.select("fullvisitorid", F.inline(steps), weight.alias("steps"))
+    weight = F.when(F.isnotnull("sessionid"), sign).otherwise(0).alias("steps")
+    days = sessions.select("*", F.posexplode("days").alias("place", "day"))
+    since = F.get("days", F.col("place") - 1).alias("since")
+    return days.select("fullvisitorid", "day", since, weight)
 
 
 def united_spells(spells: DataFrame, steps: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +38,29 @@ class Work:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
-    """Once the block has ended, the result holds the totals of the stages that ran in it."""
-    context, work = spark.sparkContext._jsc.sc(), Work()
-    first = context.dagScheduler().numTotalJobs()
-    yield work
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    for number in {stage for job in jobs if job for stage in job.stageIds}:
-        if tracker.getStageInfo(number):
-            stage = context.statusStore().lastStageAttempt(number)
-            work.rows_read += stage.inputRecords()
-            work.rows_shuffled += stage.shuffleWriteRecords()
-            work.rows_written += stage.outputRecords()
+    """Once the block has ended, the result holds its tasks' totals, read from an event log."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Work()
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "events").read_bytes().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                work.rows_read += task["Input Metrics"]["Records Read"]
+                work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.rows_written += task["Output Metrics"]["Records Written"]
 
 
 def largest_task_share(rows: DataFrame) -> float:

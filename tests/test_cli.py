@@ -6,7 +6,7 @@ import pytest
 
 from daybook.catalog import QUERIES
 from daybook.cli import main
-from tests.rows import add_file, day, session
+from tests.rows import add_file, day, record, session
 
 
 def test_every_query_is_listed_with_what_it_does(capsys):
@@ -36,6 +36,14 @@ def test_misuse_is_explained(spark, arguments, message):
         main(["query", *arguments.split()])
 
 
+def test_the_run_day_moves_the_base_that_is_scored_for_churn(spark, tables, tmp_path):
+    data = tables(subscriptions=[record(1, "2020-01-15", "2020-09-01"), record(2, "2021-01-15")])
+    for run_day, base in (("2020-08-01", [1]), ("2021-08-01", [2])):
+        output = str(tmp_path / run_day)
+        main(["query", "churn_risk", "--data", data, "--run-day", run_day, "--output", output])
+        assert [row.agreement_key for row in spark.read.parquet(output).collect()] == base
+
+
 def test_a_published_report_and_its_view_are_refreshed_with_a_late_row(spark, tables, tmp_path):
     data, changes = tables(web_sessions=[session("a")]), str(tmp_path / "changes")
     job = ["--data", data, "--folder", str(tmp_path / "daily report"), "--view", "summary"]

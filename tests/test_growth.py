@@ -35,7 +35,13 @@ def rows_of_day(back: int) -> dict[str, list[tuple]]:
 
 @pytest.mark.parametrize(
     "name",
-    ["visitor_spells", "terminations", "first_coupon_upsert", "daily_sessions", "signup_attribution"],
+    [
+        "visitor_spells",
+        "terminations",
+        "first_coupon_upsert",
+        "daily_sessions",
+        "signup_attribution",
+    ],
 )
 def test_a_batch_costs_the_same_after_a_ten_times_longer_history(spark, tables, tmp_path, name):
     costs = []

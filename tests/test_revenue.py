@@ -31,9 +31,8 @@ def test_closing_in_steps_and_after_a_stop_equals_closing_at_once(spark, awkward
         ledger.close(warehouse, PINNED_RUN_DAY)
     assert_same_rows(ledger.totals(), run_sql(awkward_dir, definition("revenue_month_close")))
     assert set(closed) < set(ledger.entries.live_paths())
-    faulty = warehouse.invoices.where(
-        "loaded_at < '2021-08-01' AND (amount_cents >= 0 AND service_end > service_start) IS NOT TRUE"
-    )
+    loaded = warehouse.invoices.where("loaded_at < '2021-08-01'")
+    faulty = loaded.where("(amount_cents >= 0 AND service_end > service_start) IS NOT TRUE")
     assert_same_rows(ledger.quarantine.read().select(faulty.columns), faulty)
 
 
@@ -44,7 +43,9 @@ def test_a_late_invoice_is_caught_up_and_faulty_rows_get_a_reason(spark, tables,
     ledger.close(Warehouse.open(spark, data), date(2021, 4, 1))
     add_file(data, "invoices", [bill(9, 1, "2021-03-22", "2021-04-21", 100, loaded="2021-04-05")])
     ledger.close(Warehouse.open(spark, data), date(2021, 5, 1))
-    assert ledger.totals().where("billed_cents <> 0").collect() == [(date(2021, 4, 1), 100, 100, 33, 0)]
+    assert ledger.totals().where("billed_cents <> 0").collect() == [
+        (date(2021, 4, 1), 100, 100, 33, 0)
+    ]
     reasons = Counter(row.reason for row in ledger.quarantine.read().collect())
     assert reasons == {"missing_amount": 1, "negative_amount": 1, "no_service_days": 2}
 
@@ -85,7 +86,11 @@ def test_the_value_forecast_knows_nothing_of_later_days(spark, medium_dir):
     records = warehouse.subscriptions.where(F.col(START) < day)
     past = warehouse.narrowed(
         invoices=warehouse.invoices.where(F.col("loaded_at") < day),
-        subscriptions=records.withColumn(TERMINATION, F.when(F.col(TERMINATION) < day, F.col(TERMINATION))),
+        subscriptions=records.withColumn(
+            TERMINATION, F.when(F.col(TERMINATION) < day, F.col(TERMINATION))
+        ),
+    )
+    forecasts = (
+        customer_value_forecast(spark, each).drop("actual_cents") for each in (warehouse, past)
     )
-    forecasts = (customer_value_forecast(spark, each).drop("actual_cents") for each in (warehouse, past))
     assert_same_rows(*forecasts)

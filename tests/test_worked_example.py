@@ -82,8 +82,8 @@ EXPECTED = {
         [(1, False), (2, True), (3, False), (3, True), (4, False), (5, True)],
     ),
     "source_validation": (
-        "* EXCLUDE table_name FROM result WHERE invalid_count > 0 OR null_count = 1 AND row_count = 3"
-        " AND column_name = 'sessionid'",
+        "* EXCLUDE table_name FROM result WHERE invalid_count > 0"
+        " OR null_count = 1 AND column_name = 'sessionid'",
         [("dim_date_key", 5, 0, 5, 1), ("sessionid", 3, 1, 2, 0)],
     ),
     "repeated_keys": (
@@ -92,7 +92,12 @@ EXPECTED = {
     ),
     "orphan_references": (
         "parent_table, child_rows, orphan_rows FROM result WHERE orphan_keys > 0",
-        [("channels", 7, 1), ("session_channels", 8, 1), ("subscriptions", 5, 1), ("web_sessions", 7, 1)],
+        [
+            ("channels", 7, 1),
+            ("session_channels", 8, 1),
+            ("subscriptions", 5, 1),
+            ("web_sessions", 7, 1),
+        ],
     ),
     "signup_fanout_audit": (
         "* FROM result",
@@ -105,7 +110,12 @@ EXPECTED = {
     "report_reconciliation": (
         "measure_name, published_value, difference FROM result"
         f" WHERE calendar_month = {MARCH} AND channel = 'Email' AND difference <> 0",
-        [("sessions", 6, -3), ("signups", 6, -6), ("total_subs", 3, -1), ("total_subs_payment", 3, -1)],
+        [
+            ("sessions", 6, -3),
+            ("signups", 6, -6),
+            ("total_subs", 3, -1),
+            ("total_subs_payment", 3, -1),
+        ],
     ),
     "start_exclusion_reasons": (
         f"reason, source_rows, reported_starts FROM result WHERE start_month >= {MARCH}",
@@ -114,7 +124,11 @@ EXPECTED = {
     "subscription_timeline_faults": ("* FROM result", [(5, "no_recurring_id")]),
     "attribution_coverage": (
         f"* FROM result WHERE session_date > {MARCH}",
-        [("2021-03-05", 1, 0, 0, 1, 1), ("2021-04-02", 1, 0, 1, 0, 1), ("2021-07-31", 1, 1, 0, 0, 0)],
+        [
+            ("2021-03-05", 1, 0, 0, 1, 1),
+            ("2021-04-02", 1, 0, 1, 0, 1),
+            ("2021-07-31", 1, 1, 0, 0, 0),
+        ],
     ),
     "slice_label_mismatches": (
         "* FROM result",
@@ -151,8 +165,14 @@ EXPECTED = {
         [("Aland", 7, 1, 1, 14), ("aland ", 1, 0, 0, None)],
     ),
     "yoy_top_movers": (
-        f"direction, mover_rank, initial_plan, difference FROM result WHERE calendar_month = {MARCH}",
-        [("gain", 1, "solo_annual", 2), ("gain", 2, "solo_monthly", 1), ("loss", 1, "solo_monthly", -1)],
+        f"direction, mover_rank, initial_plan, difference FROM result WHERE calendar_month = {
+            MARCH
+        }",
+        [
+            ("gain", 1, "solo_annual", 2),
+            ("gain", 2, "solo_monthly", 1),
+            ("loss", 1, "solo_monthly", -1),
+        ],
     ),
     "trailing_measures": (
         f"day_value, sum_7d, sum_28d, sum_28d_year_before FROM result WHERE {SESSIONS}"
@@ -160,7 +180,9 @@ EXPECTED = {
         [(0, 0, 4, 0), (0, 4, 6, 1), (4, 6, 6, 1)],
     ),
     "monthly_funnel": (
-        f"channel, sessions, signups, starts, start_rate FROM result WHERE calendar_month = {MARCH}",
+        f"channel, sessions, signups, starts, start_rate FROM result WHERE calendar_month = {
+            MARCH
+        }",
         [("Email", 6, 6, 3, 0.5), (None, 0, 1, 0, 0)],
     ),
     "starts_cube": (
@@ -201,7 +223,9 @@ EXPECTED = {
         "campaign_rank, channel_detail, user_count FROM result",
         [(1, "spring", 2), (2, "autumn", 1)],
     ),
-    "visitor_identity_groups": ("* FROM result", [("v1", "v1", 2), ("v2", "v1", 2), ("v3", "v3", 1)]),
+    "visitor_identity_groups": (
+        "* FROM result", [("v1", "v1", 2), ("v2", "v1", 2), ("v3", "v3", 1)]
+    ),
     "robot_session_share": (
         f"sessions, robot_sessions FROM result WHERE calendar_month >= {MARCH}",
         [(1, 0), (1, 1), (6, 4)],
@@ -239,7 +263,10 @@ EXPECTED = {
     ),
     "billing_gaps_and_overlaps": (
         "* FROM result WHERE dim_subscription_key < 3",
-        [(2, "2021-04-15", "2021-04-19", "paid_twice", 2), (2, "2021-05-15", "2021-07-01", "unpaid", 0)],
+        [
+            (2, "2021-04-15", "2021-04-19", "paid_twice", 2),
+            (2, "2021-05-15", "2021-07-01", "unpaid", 0),
+        ],
     ),
 }
 # With so few visitors, only one that has half of all rows is a robot.
@@ -270,7 +297,9 @@ def test_a_query_gives_the_figures_worked_out_by_hand(outcomes, name):
 
 def test_the_audits_add_up_to_the_daily_report(spark, awkward_dir):
     names = ["daily_report", "termination_undercount", "start_exclusion_reasons"]
-    report, ends, starts = side_by_side(spark, lambda n: QUERIES[n](spark, awkward_dir).toArrow(), names)
+    report, ends, starts = side_by_side(
+        spark, lambda n: QUERIES[n](spark, awkward_dir).toArrow(), names
+    )
     per_month = (
         "period, date_trunc('month', calendar_date)::DATE, sum(terminations + terminations_ly) AS n"
         " FROM result GROUP BY ALL HAVING n > 0"

@@ -7,6 +7,7 @@ than once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,13 @@ from daybook.plans.layout import (
 )
 from daybook.plans.sessions import attributions, is_tracked, join_sessions, with_fanout
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
-from daybook.sources.schemas import NON_TRIVIAL_PAYMENT, SESSION_TABLES, START, TRAFFIC_TABLES
+from daybook.sources.schemas import (
+    CHANNEL_LABELS,
+    NON_TRIVIAL_PAYMENT,
+    SESSION_TABLES,
+    START,
+    TRAFFIC_TABLES,
+)
 from daybook.sources.warehouse import Source, Warehouse
 
 # Years from the newest start's year to the first year whose starts count. The standing setting
@@ -50,12 +57,14 @@ def session_block(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
     )
 
 
-def signup_block(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
+def signup_block(
+    warehouse: Warehouse, calendar: ReportCalendar, shared_labels: Sequence[str] = ()
+) -> DataFrame:
     """Signups per day, multiplied by the rows that their session has in both session tables."""
     warehouse.check(*TRAFFIC_TABLES)
     day = day_of("signup_date")
     return (
-        with_fanout(warehouse.signups.where(calendar.draft.holds(day)), warehouse)
+        with_fanout(warehouse.signups.where(calendar.draft.holds(day)), warehouse, shared_labels)
         .groupBy(day.alias("calendar_date"))
         .agg(F.sum("fanout").alias("signups"))
     )
@@ -79,7 +88,7 @@ def draft_rows(warehouse: Warehouse, calendar: ReportCalendar, start_year_offset
         subscriptions.new_subscriptions(offsets),
         subscriptions.terminations(calendar.draft),
         session_block(warehouse, calendar),
-        signup_block(warehouse, calendar),
+        signup_block(warehouse, calendar, shared_labels=CHANNEL_LABELS),
     ]
     return stack_measures(blocks, BASE_MEASURES)
 

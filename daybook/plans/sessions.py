@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.expansion import repeat_rows, stack
+from daybook.operators.expansion import repeat_rows
 from daybook.operators.skew import is_hot, route_hot_keys, salted_join
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
 from daybook.sources.schemas import CHANNEL_LABELS, SESSION_TABLES
@@ -70,22 +70,20 @@ def attributing_only(warehouse: Warehouse, sessions: DataFrame) -> Warehouse:
     return warehouse.narrowed(session_channels=their_rows)
 
 
-def with_fanout(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add `fanout`: how many rows a signup becomes when joined with both session tables."""
-    both_tables = stack(
-        [
-            warehouse.web_sessions.select("sessionid", F.lit(True).alias("is_session")),
-            warehouse.session_channels.select("sessionid", F.lit(False).alias("is_session")),
-        ]
-    )
-    counts = both_tables.groupBy("sessionid").agg(
-        F.count_if("is_session").alias("session_rows"),
-        F.count_if(~F.col("is_session")).alias("channel_rows"),
-    )
+def with_fanout(signups: DataFrame, warehouse: Warehouse, labels: Sequence[str] = ()) -> DataFrame:
+    """Add `fanout`: how many rows a signup becomes when joined with both session tables.
+
+    A query that joins `attributions` anyway names their `labels`, so that one shuffle serves both.
+    """
+    counts = {
+        "session_rows": warehouse.web_sessions.groupBy("sessionid").count(),
+        "channel_rows": attributions(warehouse, labels).groupBy("sessionid").sum("channel_rows"),
+    }
+    for name, counted in counts.items():
+        repeated = counted.toDF("sessionid", name).where(F.col(name) > 1)
+        signups = join_sessions(signups, repeated, warehouse, table="signups")
     fanout = at_least_once("session_rows") * at_least_once("channel_rows")
-    repeated = counts.select("sessionid", fanout.alias("fanout")).where(F.col("fanout") > 1)
-    joined = join_sessions(signups, repeated, warehouse, table="signups")
-    return joined.withColumn("fanout", at_least_once("fanout"))
+    return signups.withColumn("fanout", fanout).drop(*counts)
 
 
 def session_base(spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY) -> DataFrame:

@@ -84,9 +84,10 @@ from daybook.plans.draft import (
 from daybook.plans.sessions import session_base
 from daybook.plans.subscriptions import latest_recurring_record, subscription_labels
 from daybook.revenue.accounts import customer_accounts, signup_to_payment_funnel
+from daybook.revenue.billing_health import failed_payment_recovery, invoice_source_mismatches
 from daybook.revenue.coverage import billing_gaps_and_overlaps
 from daybook.revenue.ledger import revenue_month_close
-from daybook.revenue.movements import recurring_revenue_movements
+from daybook.revenue.movements import net_revenue_retention, recurring_revenue_movements
 from daybook.streaming.attribution import SignupAttribution, stream_signup_attribution
 from daybook.streaming.counts import (
     DailySessions,
@@ -181,6 +182,9 @@ _ALL = (
     recurring_revenue_movements,
     signup_to_payment_funnel,
     billing_gaps_and_overlaps,
+    net_revenue_retention,
+    failed_payment_recovery,
+    invoice_source_mismatches,
     # Models
     channel_removal_attribution,
     unattributed_start_allocation,

@@ -16,6 +16,7 @@ from daybook.revenue.invoices import cents_for, paid_invoices, with_owner
 from daybook.sources.schemas import SUBSCRIPTION_KEY
 from daybook.sources.warehouse import Source, Warehouse
 
+CUSTOMER = ["user_id", "unowned_key"]
 MOVEMENTS = ("new", "expansion", "contraction", "churn", "comeback")
 
 
@@ -33,10 +34,10 @@ def customer_movements(warehouse: Warehouse) -> DataFrame:
     ]
     per_key = fan_out(paid_invoices(warehouse.invoices), edges).groupBy(SUBSCRIPTION_KEY, "month")
     unowned_key = F.when(F.isnull("user_id"), F.col(SUBSCRIPTION_KEY)).alias("unowned_key")
-    customer, change = ["user_id", "unowned_key"], F.col("change")
-    value = running_sum(change, customer, "month")
+    change = F.col("change")
+    value = running_sum(change, CUSTOMER, "month")
     kind = (
-        F.when(F.row_number().over(Window.partitionBy(customer).orderBy("month")) == 1, "new")
+        F.when(F.row_number().over(Window.partitionBy(CUSTOMER).orderBy("month")) == 1, "new")
         .when(value == change, "comeback")
         .when(value == 0, "churn")
         .when(change > 0, "expansion")
@@ -76,3 +77,37 @@ def recurring_revenue_movements(
             "paying_customers",
         )
     )
+
+
+def net_revenue_retention(
+    spark: SparkSession, source: Source, run_day: date = PINNED_RUN_DAY
+) -> DataFrame:
+    """The recurring revenue of each month's new customers in every month since, against its first.
+
+    Expansion and comebacks count, so unlike the retention of agreements it can exceed 1.
+    """
+    warehouse = Warehouse.open(spark, source).check("invoices", "subscription_owners")
+    end = ReportCalendar(run_day).finished_months.stop
+    first_month = F.min("month").over(Window.partitionBy(CUSTOMER).orderBy("month"))
+    timeline = Window.partitionBy("cohort").orderBy("month")
+    return (
+        customer_movements(warehouse)
+        .withColumn("cohort", first_month)
+        .where(F.col("month") < end)
+        .groupBy("cohort", "month")
+        .agg(*sums(["change"]))
+        .withColumns(
+            {
+                "first_cents": F.first("change").over(timeline),
+                "recurring_cents": F.sum("change").over(timeline),
+                "until": F.lead("month", default=end).over(timeline),
+            }
+        )
+        .withColumn("month", F.explode(F.sequence("month", F.col("until") - 1)))
+        .select(
+            month_from_number("cohort").alias("cohort_month"),
+            (F.col("month") - F.col("cohort")).alias("months_since"),
+            "recurring_cents",
+            (F.col("recurring_cents") / F.col("first_cents")).alias("retention"),
+        )
+    )

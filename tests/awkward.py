@@ -111,7 +111,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for version in range(pick([1, 1, 2, 3])):
             end = day + timedelta(days=pick([30, 30, 30, 365, 7, 1, 0, -3]))
             amount = maybe(pick([0, 100, 101, 1650, 1650, 19_799, 10**15, -5]), 0.05)
-            status = pick(["paid"] * 8 + ["Paid", "void", None])
+            status = pick(["paid"] * 8 + ["Paid", "failed", "failed", "void", None])
             facts = (maybe(day, 0.03), maybe(end, 0.03), amount, 0, status, after(day))
             bills.append((10 * number + version, number, key, *facts))
     coupons = [(0, "free", 100), (1, "Gift", 100), (2, "CareFREE", 10), (3, None, None)]

@@ -58,7 +58,9 @@ TABLES = {
     "invoices": [
         bill(1, 1, "2021-03-01", "2021-03-21", 2000),
         bill(2, 2, "2021-03-21", "2021-04-20", 3000),
-        bill(3, 2, "2021-04-15", "2021-05-15", 6000),
+        bill(3, 2, "2021-04-15", "2021-05-15", 6000, status="failed"),
+        bill(3, 2, "2021-04-15", "2021-05-15", 6000, version=1, loaded="2021-04-18"),
+        bill(6, 3, "2021-04-11", "2021-05-11", 2000, status="failed"),
         bill(4, 2, "2021-07-02", "2021-08-01", 900),
         bill(5, 3, "2021-03-12", "2021-04-11", 300),
         bill(5, 3, "2021-03-12", "2021-04-11", 300, version=1, status="void", loaded="2021-04-02"),
@@ -268,6 +270,20 @@ EXPECTED = {
             (2, "2021-05-15", "2021-07-01", "unpaid", 0),
         ],
     ),
+    "net_revenue_retention": (
+        "months_since, retention FROM result",
+        [(0, 1), (1, 2), (2, 0), (3, 0), (4, 0.3)],
+    ),
+    "failed_payment_recovery": ("* FROM result", [("2021-04-01", 2, 1, 8000, 6000, 0.75)]),
+    "invoice_source_mismatches": (
+        "* FROM result",
+        [
+            ("2021-03-01", 1, 2, 2),
+            ("2021-04-01", 0, 1, 2),
+            ("2021-07-01", 0, 0, 1),
+            (None, 0, 1, 0),
+        ],
+    ),
 }
 # With so few visitors, only one that has half of all rows is a robot.
 OPTIONS = {"robot_session_share": {"one_in": 2}}

@@ -16,9 +16,16 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of a list array, and where each row starts and ends. A null row is empty."""
+    """The numbers of a list array, and where each row starts and ends. Nulls are left out."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(), offsets_of(lengths)
+    values, offsets = without_nulls(lists.flatten(), offsets_of(lengths))
+    return values.to_numpy(), offsets
+
+
+def without_nulls(values: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    if not values.null_count:
+        return values, offsets
+    return values.drop_null(), offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -48,9 +48,9 @@ def write_token_files(
 ) -> None:
     """Write each row's `ids`, followed by `end_id` if given, to a new folder.
 
-    Null ids count as none. Rows without a `doc_id` come first, rows that share one follow each
+    Null ids are skipped. Rows without a `doc_id` come first, rows that share one follow each
     other, and other columns are not written. An empty table gives a valid folder without records.
-    An id that is null or outside the vocabulary stops the write, as it could not be read back.
+    An id outside the vocabulary stops the write, as it could not be read back.
     """
     spark, folder = rows.sparkSession, Location(rows.sparkSession, path)
     kind = np.min_scalar_type(vocabulary_size - 1).newbyteorder("<")

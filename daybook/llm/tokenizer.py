@@ -3,26 +3,40 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
-from itertools import chain
+import re
+from collections.abc import Sequence
+from functools import lru_cache
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from daybook.llm import corpus
 from daybook.llm.ragged import binary_array, flat_bytes, flat_values, list_array, offsets_of
 from daybook.llm.workers import prepare_workers
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# A task forgets the words it has encoded once it knows this many, or this many bytes of them.
-_MEMORY_WORDS, _MEMORY_BYTES = 600_000, 16 * 1024 * 1024
+# A worker forgets the later half of the words that it has encoded once they take this much.
+_MEMORY_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 256
-_PROBE = " It's  a \n\ttest, e.g. 1.5: Café!\r\n\r\ńΟΔΟΣ <|endoftext|> so... ok? "
+_PROBE = " It's  a \n\ttest, e.g. 1.5: Café!\r\n\r\ńΟΔΟΣ <|endoftext|> so... (ok)? a-b "
+
+# Latin, Greek and Cyrillic letters that stay single letters under normalising and lower-casing.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+")
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*,-./:;?'))
+
+# A byte-level vocabulary writes visible bytes as themselves and numbers the rest from U+0100.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+BYTE_SYMBOLS = [
+    chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
+]
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -43,13 +57,15 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[s
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and where each text's words start and end. No byte is left out.
 
-    A word starts with the white space before it, and sentence marks after a letter start a new
+    A word starts with the white space before it, and punctuation after a letter starts a new
     one. These cuts are a subset of a tokenizer's own, so it still does all Unicode work itself.
     """
     data, offsets = flat_bytes(texts)
     is_space = (data == 32) | (data - np.uint8(9) <= 4)
     is_letter = (data | 32) - np.uint8(ord("a")) < 26
-    is_mark = np.logical_or.reduce([data == mark for mark in b".,:;!?"])
+    # The letters of Latin-1, which lie around the signs of multiplication and division.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
+    is_mark = _IS_MARK.take(data)
     opens = np.zeros(len(data) + 1, bool)
     opens[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_mark[1:] & is_letter[:-1])
     # Every other Unicode space has one of these as its second last byte, and may join the next.
@@ -70,54 +86,100 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separators = [
-            (token.content.encode(), number)
+            (token.content, number)
             for number, token in self._tokenizer.get_added_tokens_decoder().items()
             if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
         ][:1]
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = WhitespaceSplit()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        pieces = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix and p and p.endswith(suffix)) for p in pieces])
+        probe = [f"a{symbol}b" for symbol in map(chr, range(0x500)) if _PLAIN_WORD.match(symbol)]
+        self._has_shortcut = self._encode_plain(probe) == self._encode_any(probe)
 
     def encode(self, words: Sequence[bytes]) -> pa.Array:
         """The list of ids of each word."""
-        starts = range(0, max(len(words), 1), _WORDS_PER_CALL)
-        return pa.concat_arrays([self._encode(words[at : at + _WORDS_PER_CALL]) for at in starts])
-
-    def _encode(self, words: Sequence[bytes]) -> pa.Array:
+        trimmed = [word.strip().decode() for word in words]
+        is_plain = np.array([*map(_PLAIN_WORD.fullmatch, trimmed)], bool) & self._has_shortcut
+        routes = [
+            (self._encode_any, [word.decode() for word in compress(words, ~is_plain)]),
+            (self._encode_plain, list(compress(trimmed, is_plain))),
+        ]
+        parts = [
+            encode(some[at : at + _WORDS_PER_CALL])
+            for encode, some in routes
+            for at in range(0, len(some), _WORDS_PER_CALL)
+        ]
+        by_route = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        return by_route.take(is_plain.argsort(kind="stable").argsort())
+
+    def _encode_plain(self, words: Sequence[str]) -> pa.Array:
+        """A run of letters needs no splitting, which is most of a tokenizer's time. This shortcut
+        uses its normaliser and merges alone, if that gives the same ids for every such letter."""
+        text = " ".join(words)
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        symbols = text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        [ids] = _ids_of(self._merger, [symbols.replace(BYTE_SYMBOLS[32], " ")])
+        ids = np.array(ids, np.int32)
+        return list_array(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_any(self, words: Sequence[str]) -> pa.Array:
         """A call costs more than a word, so words go in one text with a special token between."""
         for separator, separator_id in self._separators:
-            ids = np.array(self._call([separator.join(words)])[0], np.int32)
+            ids = np.array(_ids_of(self._tokenizer, [separator.join(words)])[0], np.int32)
             ends = np.append(np.flatnonzero(ids == separator_id), len(ids))
             if len(ends) == len(words):
                 offsets = np.append(0, ends - np.arange(len(ends)))
                 return list_array(ids[ids != separator_id], offsets)
-        lists = self._call(words)
+        lists = _ids_of(self._tokenizer, words)
         return list_array(np.fromiter(chain(*lists), np.int32), offsets_of(list(map(len, lists))))
 
-    def _call(self, texts: Sequence[bytes]) -> list[list[int]]:
-        decoded = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+
+def _ids_of(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
+    return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+class _WordMemory:
+    """Encoded words in order of first sight, which puts the frequent ones first."""
+
+    def __init__(self, definition: str) -> None:
+        self._encoder = WordEncoder(definition)
+        self._words, self._ids = pa.array([], pa.binary()), self._encoder.encode([])
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        places = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        new_ids = self._encoder.encode(new.to_numpy(zero_copy_only=False))
+        self._words, self._ids = map(pa.concat_arrays, ([self._words, new], [self._ids, new_ids]))
+        return self._ids.take(rows)
+
+
+@lru_cache(maxsize=1)
+def _worker_memory(definition: str) -> _WordMemory:
+    return _WordMemory(definition)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add each text's `ids` without any shuffle. A task remembers the words that it has encoded.
+    """Add each text's `ids` without any shuffle. A worker remembers the words it has encoded.
 
     The ids equal those of `bpe.encode`, which encodes a word once in the whole corpus instead.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(definition.value)
-        numbers, known, size = {}, encoder.encode([]), 0
-        for texts in batches:
-            if len(numbers) > _MEMORY_WORDS or size > _MEMORY_BYTES:
-                numbers, known, size = {}, encoder.encode([]), 0
-            words, offsets = cut_words(texts)
-            words = words.dictionary_encode()
-            distinct = words.dictionary.to_numpy(zero_copy_only=False)
-            rows = np.array([numbers.setdefault(word, len(numbers)) for word in distinct], int)
-            new = distinct[rows >= len(known)].tolist()
-            known, size = pa.concat_arrays([known, encoder.encode(new)]), size + sum(map(len, new))
-            yield join_ids(known.take(rows[words.indices.to_numpy()]), offsets)
+    def token_ids(texts: pa.Array) -> pa.Array:
+        words, offsets = cut_words(texts)
+        words = words.dictionary_encode()
+        ids = _worker_memory(definition.value).ids_of(words.dictionary)
+        return join_ids(ids.take(words.indices), offsets)
 
     return docs.withColumn("ids", token_ids(corpus.valid_text()))
 

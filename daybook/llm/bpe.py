@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm import corpus
-from daybook.llm.ragged import flat_values, list_array, offsets_of, pack_varints, unpack_varints
-from daybook.llm.tokenizer import WordEncoder, cut_words, join_ids, share_tokenizer
+from daybook.llm.ragged import flat_values, list_array, pack_varints, unpack_varints, without_nulls
+from daybook.llm.tokenizer import BYTE_SYMBOLS, WordEncoder, cut_words, join_ids, share_tokenizer
 from daybook.llm.workers import Batches, map_batches
 
 # Longer words are never broadcast, which bounds the broadcast in bytes as well as in rows.
@@ -36,13 +37,12 @@ def encode(
     """Add `ids`: each whole text as the tokenizer encodes it without added special tokens.
 
     Null and empty texts have no ids. Repeated rows and rows without an id are encoded like any
-    other. `frequent_words` is the number of words to broadcast and has no bearing on the result.
+    other. `frequent_words` bounds the words to broadcast and has no bearing on the result.
     """
     spark = docs.sparkSession
     texts = corpus.keyed(docs, corpus.valid_text().alias("text"))
     table = corpus.store(word_table(docs, tokenizer_path), "word-table")
-    short = table.where(F.length("word") <= _MAX_FREQUENT_BYTES)
-    top = short.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
+    top = _most_frequent(table, frequent_words).toArrow()
     top_words = spark.sparkContext.broadcast(top["word"].combine_chunks())
     top_ids = spark.sparkContext.broadcast(list_array(*unpack_varints(top["ids"].combine_chunks())))
 
@@ -61,11 +61,9 @@ def encode(
 
     rare = corpus.store_outcome(spark, "rare-ids", lambda: _rare_ids(texts, table, top_words))
     numbered = corpus.unused_name(docs, "word_numbers")
-    return (
-        corpus.attach(docs.withColumn(numbered, word_numbers(corpus.valid_text())), rare, "ids", "ids")
-        .withColumn("ids", spliced_ids(numbered, "ids"))
-        .drop(numbered)
-    )
+    docs = docs.withColumn(numbered, word_numbers(corpus.valid_text()))
+    with_rare = corpus.attach(docs, rare, "ids", "ids")
+    return with_rare.withColumn("ids", spliced_ids(numbered, "ids")).drop(numbered)
 
 
 def word_table(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -89,16 +87,23 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     @F.arrow_udf("binary")
     def joined_pieces(lists: pa.Array) -> pa.Array:
         pieces, separator = table.value
-        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids, offsets = flat_values(lists)
         found = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        if found.null_count:
-            offsets = offsets_of(found.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        return pc.binary_join(list_array(found.drop_null(), offsets), separator)
+        return pc.binary_join(list_array(*without_nulls(found, offsets)), separator)
 
     return rows.withColumn("decoded", F.make_valid_utf8(joined_pieces("ids").cast("string")))
 
 
+def _most_frequent(table: DataFrame, most: int) -> DataFrame:
+    """Up to `most` short words. A histogram finds the cut, where a sort would end in one task."""
+    short = table.where(F.length("word") <= _MAX_FREQUENT_BYTES)
+    level = F.floor(8 * F.log2("count"))
+    sizes = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [each for (each, _), total in zip(sizes, totals) if total <= most]
+    return short.where(level.isin(fitting))
+
+
 def _rare_ids(texts: DataFrame, table: DataFrame, top_words: Broadcast[pa.Array]) -> DataFrame:
     """For each text with rare words, their packed `ids` in order of position."""
     finding = partial(_find_rare_words, top_words=top_words)
@@ -117,7 +122,7 @@ def _count_words(batches: Batches) -> Batches:
 def _encode_words(batches: Batches, definition: Broadcast[str]) -> Batches:
     encoder = WordEncoder(definition.value)
     for batch in batches:
-        ids = encoder.encode(batch["word"].to_pylist())
+        ids = encoder.encode(batch["word"].to_numpy(zero_copy_only=False))
         yield batch.append_column("ids", pack_varints(*flat_values(ids)))
 
 
@@ -145,10 +150,7 @@ def _piece_table(definition: str) -> tuple[pa.Array, bytes]:
         return pa.array(tokens, pa.binary()), b" "
     if decoder["type"] != "ByteLevel":
         raise ValueError(f"a {decoder['type']} decoder cannot be applied piece by piece")
-    # A byte-level vocabulary writes visible bytes as themselves and numbers the rest from U+0100.
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 32]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    byte_of = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
     pieces = [
         bytes(map(byte_of.get, token)) if token and byte_of.keys() >= set(token) else token
         for token in tokens

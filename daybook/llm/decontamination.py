@@ -3,8 +3,8 @@
 Items of about one length form a class. Every window of that length in a document is a possible
 copy. Windows with too few of the class's word pairs provably are not, and are passed over. The
 others are embedded by CGK walks and looked up by sampled coordinates (see `cgk`), and each item
-found that way is verified by its exact edit distance. The documents are never shuffled for this:
-the benchmark comes to them in broadcast blocks of bounded size.
+found that way is verified by its exact edit distance. The benchmark comes to the documents in
+broadcast blocks of bounded size, and if one block holds it, nothing is shuffled at all.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import corpus
 from daybook.llm.cgk import WalkHashes, best_match, calibrated_hashes
 from daybook.llm.ragged import offsets_of, ranges, scramble
 from daybook.llm.terms import Words
-from daybook.llm.workers import Batches, map_batches, scan_per_block
+from daybook.llm.workers import prepare_workers, scan_per_block
 
 # The longest item of a class is at most this many times as long as the shortest.
 _CLASS_RATIO = 1.2
@@ -33,7 +33,8 @@ _CLASS_RATIO = 1.2
 _MAX_PART_WORDS = 64
 # Embeddings of about this many symbols in all are held at once.
 _EMBEDDED_SYMBOLS = 1 << 19
-_LEAK = pa.schema({"item_id": pa.int64(), "edits": pa.int32(), "end_word": pa.int32()})
+_LEAK = pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "end_word": pa.int32()})
+_LEAKS_TYPE = "array<struct<item_id: long, edits: int, end_word: int>>"
 
 
 def find_leaks(
@@ -41,7 +42,7 @@ def find_leaks(
     benchmark: DataFrame,
     max_edit_rate: float = 0.2,
     recall: float = 0.99,
-    block_bytes: int = 1 << 20,
+    block_bytes: int = 1 << 22,
 ) -> DataFrame:
     """Add `leaks`: the items (`item_id`, `text`) of the benchmark that each document holds.
 
@@ -58,17 +59,20 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), corpus.valid_text().alias("text"))
     items = corpus.store(items.dropna().distinct(), "benchmark")
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = corpus.keyed(docs, corpus.valid_text().alias("text"))
+    build = partial(_Index.of, rate=max_edit_rate, recall=recall)
+    prepare_workers(docs.sparkSession)
+    if size <= block_bytes:
+        index = docs.sparkSession.sparkContext.broadcast(build(items.toArrow()))
+        return docs.withColumn("leaks", _leaks(index))
 
-    def scan(index: Broadcast[_Index]) -> DataFrame:
-        schema = f"{corpus.KEY_SCHEMA}, item_id long, edits int, end_word int"
-        return map_batches(texts, partial(_search_batches, index=index), schema)
+    def scan(block: Broadcast[_Index]) -> DataFrame:
+        found = corpus.keyed(docs, F.explode_outer(_leaks(block)).alias("leak"))
+        return found.where(F.isnotnull("leak"))
 
-    build = partial(_Index.of, rate=max_edit_rate, recall=recall)
     leaks = (
         scan_per_block(items, ceil(size / block_bytes), build, scan)
-        .groupBy(*corpus.KEY, "item_id")
-        .agg(F.min(F.struct(*_LEAK.names)).alias("leak"))
+        .groupBy(*corpus.KEY, "leak.item_id")
+        .agg(F.min("leak").alias("leak"))
         .groupBy(corpus.KEY)
         .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     )
@@ -79,7 +83,8 @@ def find_leaks(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """The rows in which `find_leaks`, with these settings, finds nothing."""
     row = corpus.unused_name(docs, "row")
-    found = find_leaks(docs.select("doc_id", "text", F.struct("*").alias(row)), benchmark, **settings)
+    wrapped = docs.select("doc_id", "text", F.struct("*").alias(row))
+    found = find_leaks(wrapped, benchmark, **settings)
     return found.where(F.size("leaks") == 0).select(f"{row}.*")
 
 
@@ -169,13 +174,15 @@ class _Index:
                     yield row, self.item_ids[item], edits, first + end
 
 
-def _search_batches(batches: Batches, index: Broadcast[_Index]) -> Batches:
-    for batch in batches:
-        words = Words.of(batch["text"])
-        if len(words.starts) and (leaks := list(index.value.search(words))):
-            rows, *values = zip(*leaks)
-            columns = [*batch.select(corpus.KEY).take(list(rows)), *map(pa.array, values, _LEAK.types)]
-            yield pa.record_batch(columns, [*corpus.KEY, *_LEAK.names])
+def _leaks(index: Broadcast[_Index]) -> Column:
+    @F.arrow_udf(_LEAKS_TYPE)
+    def leaks(texts: pa.Array) -> pa.Array:
+        words, best = Words.of(texts), [{} for _ in range(len(texts))]
+        for row, *leak in sorted(index.value.search(words) if len(words.starts) else []):
+            best[row].setdefault(leak[0], tuple(leak))
+        return pa.array([list(by_item.values()) for by_item in best], pa.list_(_LEAK))
+
+    return leaks(corpus.valid_text())
 
 
 def _keys(

@@ -2,9 +2,11 @@
 
 Documents that overlap are found through their shared line hashes. Each shared line names its
 first holder as a partner, so pairs grow with the lines and never with the square of a group of
-copies. A document is aligned with its partners by patience diff, the partner of its rarest line
-first. A commoner line's partner is only tried if that line is still there, so rarity needs no
-cut-off, and a block that thousands of documents share is not lost to one.
+copies. Runs of lines do the same, which finds a document that only put known lines together.
+
+A document is aligned with its partners by patience diff, the partner of its rarest line first. A
+commoner line's partner is only tried if that line is still there, so rarity needs no cut-off, and a
+block that thousands of documents share is not lost to one.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from daybook.llm.patience import common_blocks
 from daybook.llm.ragged import true_runs
 from daybook.llm.workers import prepare_workers
 
+# Runs of this many lines name partners, and so does a whole section.
+_RUN_LINES = (1, 3)
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -82,18 +87,31 @@ def _sections(docs: DataFrame, section_lines: int) -> DataFrame:
     )
 
 
+def _runs(sections: DataFrame) -> DataFrame:
+    """The hash and the `span` of each `run` that can name a partner. None starts with a blank."""
+
+    def spans(size: int) -> Column:
+        starting = F.transform("sizes", lambda chars, at: F.when(chars > 0, F.array(at, at + size)))
+        return F.array_compact(starting)
+
+    def hashed(span: Column) -> Column:
+        lines = F.slice("hashes", span[0] + 1, span[1] - span[0])
+        return F.struct(F.xxhash64(lines).alias("run"), span.alias("span"))
+
+    every = F.array_append(F.concat(*map(spans, _RUN_LINES)), F.array(F.lit(0), F.size("hashes")))
+    return sections.select("section", F.inline(F.transform(every, hashed)))
+
+
 def _with_partners(sections: DataFrame) -> DataFrame:
     """The sections that share lines with earlier documents, and those `partners`, rarest first."""
-    filled = F.array_distinct(F.array_remove("hashes", F.xxhash64(F.lit(""))))
-    held = sections.select("section", F.explode(filled).alias("line"))
-    shared = held.groupBy("line").agg(
-        F.min("section").alias("partner"), F.count("*").alias("holders")
-    )
+    held = _runs(sections)
+    first, holders = F.min("section").alias("partner"), F.count("*").alias("holders")
+    shared = held.groupBy("run").agg(first, holders).where("holders > 1")
     pairs = (
-        corpus.look_up(held, shared.where("holders > 1"), "line")
+        corpus.look_up(held, shared, "run")
         .where("partner.doc_id < section.doc_id")
         .groupBy("section", "partner")
-        .agg(F.min("holders").alias("holders"), F.collect_set("line").alias("shared"))
+        .agg(F.min("holders").alias("holders"), F.collect_set("span").alias("shared"))
     )
     theirs = sections.select(F.col("section").alias("partner"), "hashes").distinct()
     partner = F.struct("holders", "partner", "shared", "hashes")
@@ -125,16 +143,15 @@ def _aligned_blocks(sections: DataFrame, min_block_chars: int) -> DataFrame:
 def _deleted_runs(
     hashes: list[int],
     sizes: list[int],
-    shared: list[list[int]],
+    shared: list[list[list[int]]],
     theirs: list[list[int]],
     min_block_chars: int,
 ) -> list[tuple[int, int]]:
-    deleted, left = np.zeros(len(hashes), bool), set(hashes)
-    for naming_lines, partner in zip(shared, theirs):
-        if left.isdisjoint(naming_lines):
+    deleted = np.zeros(len(hashes), bool)
+    for naming_spans, partner in zip(shared, theirs):
+        if all(deleted[start:end].all() for start, end in naming_spans):
             continue
         for block in common_blocks(hashes, partner):
             if sum(sizes[block.start : block.stop]) >= max(min_block_chars, 1):
                 deleted[block.start : block.stop] = True
-        left = {line for line, is_gone in zip(hashes, deleted) if not is_gone}
     return list(zip(*true_runs(deleted)))

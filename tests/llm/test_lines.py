@@ -55,6 +55,13 @@ def test_aligned_blocks_go_from_the_later_document(spark, tiny_batches):
     assert values(cleaned, "removed_lines") == [len(a) - len(b) for a, b in before_and_after]
 
 
+def test_a_document_made_of_known_lines_is_a_partner_too(spark):
+    menu = [f"entry {number} of the menu" for number in range(4)]
+    texts = [*menu, text("AB"), text("BA"), text("BA"), *("\n".join([*menu, n]) for n in "12")]
+    cleaned = values(remove_repeated_lines(documents(spark, texts)), "text")
+    assert cleaned[6:] == ["", texts[7], "2"]
+
+
 def test_a_block_in_every_document_and_a_very_long_copy(spark, as_if_large):
     own = [prose(12, n) for n in range(3000)]
     texts = [f"{text('AB')}\n{line}" for line in own[:300]] + ["\r\n".join(own[300:])]

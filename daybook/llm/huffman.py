@@ -58,10 +58,14 @@ class HuffmanCode:
         checkpoints = positions[firsts] - row_bits[:-1].repeat(blocks)
 
         row_bytes = ragged.offsets_of((np.diff(row_bits) + 7) // 8)
-        positions = positions[:-1] + (8 * row_bytes - row_bits)[:-1].repeat(sizes)
+        positions = positions[:-1]
+        positions += (8 * row_bytes - row_bits)[:-1].repeat(sizes)
+        codes = self._codes.take(symbols)
+        codes >>= positions.astype(np.uint8) & 31
+        positions >>= 5
         # A cell gathers the codes that start in one 32-bit word; its low half spills into the next.
         cells = np.zeros(row_bytes[-1] // 4 + 1, np.uint64)
-        np.add.at(cells, positions >> 5, self._codes.take(symbols) >> (positions & 31).view("u8"))
+        np.add.at(cells, positions, codes)
         cells[1:] |= cells[:-1] << np.uint64(32)
         data = (cells >> np.uint64(32)).astype(">u4").view(np.uint8)
         return (
@@ -73,23 +77,20 @@ class HuffmanCode:
         """Each row's symbols. All blocks advance together, by one table lookup per symbol."""
         data, row_bytes = ragged.flat_bytes(bits)
         starts, block_offsets = ragged.flat_values(checkpoints)
-        offsets, blocks = ragged.offsets_of(sizes), np.diff(block_offsets)
-        targets = ragged.ranges(offsets[:-1], blocks, self.block_symbols)
-        filled = np.minimum(offsets[1:].repeat(blocks) - targets, self.block_symbols)
-        fullest_first = (-filled).argsort(kind="stable")
-        positions = (starts + 8 * row_bytes[:-1].repeat(blocks))[fullest_first]
-        targets = targets[fullest_first]
-        unfinished = len(filled) - np.bincount(filled).cumsum()[:-1]
-
-        words, symbols = ragged.eight_bytes(data, ">"), np.empty(offsets[-1], np.int32)
-        unread_bits = np.uint64(64 - self._longest)
-        for step, count in enumerate(unfinished):
-            positions = positions[:count]
-            ahead = words[positions >> 3] << (positions & 7).view(np.uint64)
-            found = self._table.take((ahead >> unread_bits).view(np.int64))
-            symbols[step:][targets[:count]] = found
-            positions += self.lengths.take(found)
-        return ragged.list_array(symbols, offsets)
+        blocks = np.diff(block_offsets)
+        positions = starts + 8 * row_bytes[:-1].repeat(blocks)
+        # Each 32-bit word with the next one, so that one read holds any code that starts in it.
+        words = np.pad(data, (0, 8 - len(data) % 4)).view(">u4").astype(np.uint64)
+        words = words[:-1] << np.uint64(32) | words[1:]
+        found = np.empty((min(self.block_symbols, sizes.max(initial=0)), len(positions)), np.int32)
+        for symbols in found:
+            ahead = words.take(positions >> 5, mode="clip") << (positions & 31).view(np.uint64)
+            ahead >>= np.uint64(64 - self._longest)
+            self._table.take(ahead.view(np.int64), out=symbols, mode="clip")
+            positions += self.lengths.take(symbols)
+        # A row's last block has run on into what follows it, and is cut back to its size.
+        is_real = np.arange(len(found)) < ragged.ranges(sizes, blocks, -self.block_symbols)[:, None]
+        return ragged.list_array(found.T[is_real], ragged.offsets_of(sizes))
 
     @cached_property
     def _longest(self) -> int:

@@ -76,7 +76,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and verdict, and whether its label was hidden from the model."""
+    """Each document's toxicity and class, and whether its label was hidden from the model."""
     docs = read_table(spark, data_dir, "documents")
     scored = toxicity_model(spark, data_dir).score(docs, "score")
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")

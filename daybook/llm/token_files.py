@@ -28,7 +28,7 @@ from daybook.llm.huffman import HuffmanCode, code_lengths
 from daybook.llm.ragged import binary_array, flat_bytes, flat_values, offsets_of
 from daybook.llm.workers import Batches, map_batches, prepare_workers
 from daybook.sources.files import Location
-from daybook.sources.scratch import scratch_scope
+from daybook.sources.scratch import scratch_folder, scratch_scope
 
 FORMAT = "huffman-tokens/1"
 # Beyond this many, shards grow in size, which bounds the manifest and its broadcast.
@@ -66,22 +66,17 @@ def write_token_files(
         return binary_array(ids.astype(kind).view(np.uint8), offsets * kind.itemsize)
 
     with scratch_scope():
-        plain = rows.select(F.col("doc_id").cast("long"), packed("ids").alias("ids"))
-        plain = corpus.store(plain, "token-ids")
-        counts = _global_counts(plain, kind, vocabulary_size)
-        code = HuffmanCode(code_lengths(counts, max_code_bits), block_tokens)
-        coding = partial(_code_batches, kind=kind, code=spark.sparkContext.broadcast(code))
-        coded = map_batches(plain, coding, _CODED).withColumn("source", F.spark_partition_id())
-        # The source partition lets even the copies of one row spread over several shards.
-        order = ["doc_id", F.crc32("bits"), "source"]
-        wanted = max(ceil(counts.sum() / shard_tokens), 1)
-        shards = (
-            coded.repartitionByRange(min(wanted, MAX_SHARDS), *order)
-            .sortWithinPartitions(*order)
-            .drop("source")
-            .withColumn("shard", F.spark_partition_id())
-        )
-        corpus.write_table(map_batches(shards, _add_offsets, _RECORD), (folder / "shards").path)
+        coded = f"{scratch_folder(spark, 'coded-tokens')}/rows"
+        with scratch_scope():
+            plain = rows.select(F.col("doc_id").cast("long"), packed("ids").alias("ids"))
+            plain = corpus.store(plain, "token-ids")
+            counts = _global_counts(plain, kind, vocabulary_size)
+            code = HuffmanCode(code_lengths(counts, max_code_bits), block_tokens)
+            coding = partial(_code_batches, kind=kind, code=spark.sparkContext.broadcast(code))
+            corpus.write_table(map_batches(plain, coding, _CODED), coded)
+        shards = min(max(ceil(counts.sum() / shard_tokens), 1), MAX_SHARDS)
+        records = _in_order(spark.read.schema(_CODED).parquet(coded), shards)
+        corpus.write_table(records, (folder / "shards").path)
     sizes = sorted(_records(spark, folder).groupBy("shard").sum("n_tokens").collect())
     starts = accumulate((size for _, size in sizes), initial=0)
     manifest = {
@@ -121,6 +116,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _in_order(coded: DataFrame, shards: int) -> DataFrame:
+    """The source partition lets even the copies of one row spread over several shards."""
+    order = ["doc_id", F.crc32("bits"), "source"]
+    dealt = coded.withColumn("source", F.spark_partition_id()).repartitionByRange(shards, *order)
+    placed = dealt.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
+    return map_batches(placed.drop("source"), _add_offsets, _RECORD)
+
+
 def _records(spark: SparkSession, folder: Location) -> DataFrame:
     return spark.read.schema(_RECORD).parquet((folder / "shards").path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain, compress
@@ -24,19 +25,19 @@ from daybook.llm.workers import prepare_workers
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A worker forgets the later half of the words that it has encoded once they take this much.
-_MEMORY_BYTES = 32 * 1024 * 1024
-_WORDS_PER_CALL = 256
+_MEMORY_BYTES = 48 * 1024 * 1024
+_WORDS_PER_CALL = 512
 _PROBE = " It's  a \n\ttest, e.g. 1.5: Café!\r\n\r\ńΟΔΟΣ <|endoftext|> so... (ok)? a-b "
 
-# Latin, Greek and Cyrillic letters that stay single letters under normalising and lower-casing.
-_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+")
-_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*,-./:;?'))
+# Latin, Greek and Cyrillic letters whose lower case is one letter, wherever in a word they stand.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΤ-ώЀ-џ]+")
+_IS_MARK = bytes(byte in b'!"#$%&()*,-./:;?' for byte in range(256))
 
 # A byte-level vocabulary writes visible bytes as themselves and numbers the rest from U+0100.
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-BYTE_SYMBOLS = [
+BYTE_SYMBOLS = "".join(
     chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
-]
+)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -65,7 +66,7 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_letter = (data | 32) - np.uint8(ord("a")) < 26
     # The letters of Latin-1, which lie around the signs of multiplication and division.
     is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
-    is_mark = _IS_MARK.take(data)
+    is_mark = np.frombuffer(data.tobytes().translate(_IS_MARK), bool)
     opens = np.zeros(len(data) + 1, bool)
     opens[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_mark[1:] & is_letter[:-1])
     # Every other Unicode space has one of these as its second last byte, and may join the next.
@@ -116,11 +117,9 @@ class WordEncoder:
 
     def _encode_plain(self, words: Sequence[str]) -> pa.Array:
         """A run of letters needs no splitting, which is most of a tokenizer's time. This shortcut
-        uses its normaliser and merges alone, if that gives the same ids for every such letter."""
-        text = " ".join(words)
-        if normalizer := self._tokenizer.normalizer:
-            text = normalizer.normalize_str(text)
-        symbols = text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        gives lower-cased words straight to its merges, if that is right for every such letter."""
+        text = " ".join(words).lower()
+        symbols, _ = charmap_decode(text.encode(), "strict", BYTE_SYMBOLS)
         [ids] = _ids_of(self._merger, [symbols.replace(BYTE_SYMBOLS[32], " ")])
         ids = np.array(ids, np.int32)
         return list_array(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))

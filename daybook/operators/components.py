@@ -14,10 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import find_hot_keys, salted_join
+from daybook.operators.skew import estimated_bytes, find_hot_keys, salted_join
 from daybook.shipping import ship_package
 from daybook.sources.scratch import materialize
 
+# The more edges a task sees, the fewer levels are needed, so it gets at least about this much.
+MIN_TASK_BYTES = 1024 * 1024
+
 Batches = Iterator[pd.DataFrame]
 
 
@@ -72,6 +75,7 @@ def _choose_parents(edges: DataFrame, level: int) -> DataFrame:
     return (
         edges.select(F.inline(both_ways))
         .hint("rebalance", "node")
+        .coalesce(estimated_bytes(edges) // MIN_TASK_BYTES + 1)
         .sortWithinPartitions("node")
         .mapInPandas(_merge_batches(level), "node string, parent string")
         .groupBy("node")

@@ -4,15 +4,22 @@ The canonical form of a text has no case, punctuation, white space, list markers
 lines, and one spelling for words that have several. So a licence keeps its digest when it is
 wrapped anew, put in a comment or signed by someone else, and loses it when a single term changes.
 Digests of entire texts are joined to those of a catalogue; a mere mention matches nothing.
+
+A licence in the middle of a document has no delimiter. So a table of fixed size marks how the
+catalogue's long texts open and close, and each run of lines between such ends is digested too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import sha256
-from itertools import groupby
+from itertools import accumulate, groupby
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +52,21 @@ _SPELLINGS = {
     "wilful": "willful",
 }
 _COPYRIGHT_LINE = re.compile(r"[\W_]*?(?:©|\(c\) ?\d{4}|copyright:? *(?:©|\(c\)|\d{4}|[<\[{]))")
-_LIST_MARKER = re.compile(r"[\W_]*(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)] +(?=\S)")
+# A list marker opens a line or, once a list has been wrapped anew, a sentence. "v. 2" holds none.
+_MARKER = r"(?!v\. ?\d)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]"
+_LIST_MARKER = re.compile(rf"[\W_]*{_MARKER} +(?=\S)")
+_INNER_MARKER = re.compile(rf"[.:;](?<!\bv\.) +\(?{_MARKER}(?!\S)")
 _COMMENT_LINE = re.compile(r"\s*(?:#|//|/?\*|--|;|%)")
 _NOT_ALPHANUMERIC = re.compile(r"[\W_]+")
 
+# A text's ends are this many canonical characters each. They are cut from twice as many, since
+# another spelling can have another length.
+_END_CHARS = 32
+_LONG_TEXT_CHARS = 4 * _END_CHARS
+_MARKS = 1 << 20
+
+_ENTRY = pa.struct({"digest": pa.binary(), "chars": pa.int32(), "marks": pa.list_(pa.int32())})
+_ENTRY_TYPE = "struct<digest: binary, chars: int, marks: array<int>>"
 _UNIT = pa.struct({"first_line": pa.int32(), "last_line": pa.int32(), "digest": pa.binary()})
 _UNITS_TYPE = "array<struct<first_line: int, last_line: int, digest: binary>>"
 
@@ -62,7 +80,10 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Add `licenses`: each `license` found, with its `first_line` and `last_line` from 1.
 
-    The texts compared are the whole document and each of its comment blocks, paragraphs and lines.
+    The texts compared are the whole document, each of its comment blocks, paragraphs and lines,
+    and each run of lines that opens and closes as a long text of the catalogue does. Of a licence's
+    matches that end on one line, as with and without its title, the longest counts.
+
     `catalogue` has a `license` and a `text` per row and may be of any size; it replaces the
     built-in one. A text that it lists under several licences is reported for each.
 
@@ -71,32 +92,75 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     prepare_workers(docs.sparkSession)
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    digest = F.arrow_udf(_whole_digests, "binary")(corpus.valid_text()).alias("digest")
-    known = corpus.store(catalogue.select("license", digest).distinct(), "license-digests").dropna()
-    units = corpus.keyed(docs, F.arrow_udf(_units, _UNITS_TYPE)(corpus.valid_text()).alias("units"))
+    entry = F.arrow_udf(_entries, _ENTRY_TYPE)(corpus.valid_text()).alias("entry")
+    entries = catalogue.select("license", entry).select("license", "entry.*")
+    known = corpus.store(entries.distinct(), "license-digests").dropna()
+    ends = docs.sparkSession.sparkContext.broadcast(_KnownEnds.of(known))
+
+    @F.arrow_udf(_UNITS_TYPE)
+    def digested(texts: pa.Array) -> pa.Array:
+        by_text = [list(_units_of(text, ends.value)) for text in texts.to_pylist()]
+        return pa.array(by_text, pa.list_(_UNIT))
+
+    units = corpus.keyed(docs, digested(corpus.valid_text()).alias("units"))
     match = F.struct("first_line", "last_line", "license")
     matches = (
-        join_lookup(units.select(*corpus.KEY, F.inline_outer("units")), known, "digest")
+        units.select(*corpus.KEY, F.inline_outer("units"))
+        .transform(join_lookup, known.select("license", "digest"), "digest")
+        .groupBy(*corpus.KEY, "license", "last_line")
+        .agg(F.min("first_line").alias("first_line"))
         .groupBy(corpus.KEY)
-        .agg(F.sort_array(F.collect_set(match)).alias("licenses"))
+        .agg(F.sort_array(F.collect_list(match)).alias("licenses"))
     )
     found = corpus.attach(docs, corpus.store(matches, "licenses"), "licenses", "licenses")
     return found.withColumn("licenses", F.coalesce("licenses", F.array()))
 
 
-def _whole_digests(texts: pa.Array) -> pa.Array:
-    lines = (list(map(_canonical_line, text.split("\n"))) for text in texts.to_pylist())
-    return pa.array([_digest(each) if any(each) else None for each in lines], pa.binary())
+@dataclass(frozen=True)
+class _KnownEnds:
+    """Hashed ends of the catalogue's long texts. A collision only costs a digest."""
+
+    is_marked: np.ndarray
+    # No spelling of a text in the catalogue has more characters.
+    reach: int
+
+    @classmethod
+    def of(cls, known: DataFrame) -> _KnownEnds:
+        marks = known.select(F.explode("marks").alias("mark"), "chars")
+        longest = marks.groupBy("mark").agg(F.max("chars").alias("chars")).toArrow()
+        is_marked = np.zeros(_MARKS, bool)
+        is_marked[longest["mark"].to_numpy()] = True
+        return cls(is_marked, 2 * int(longest["chars"].to_numpy().max(initial=0)))
+
+    def runs(self, lines: list[str]) -> Iterator[range]:
+        """The runs of canonical lines that open and close as one known text does."""
+        numbers = [number for number, line in enumerate(lines) if line not in ("", _RESERVED)]
+        bounds = list(accumulate((len(lines[number]) for number in numbers), initial=0))
+        text = _joined(lines)
+        for first, start in enumerate(bounds[:-1]):
+            if not self.is_marked[_mark(opening := _opening(text, start))]:
+                continue
+            for stop in range(first + 1, bisect_right(bounds, start + self.reach)):
+                if self.is_marked[_mark(opening + _closing(text, bounds[stop]))]:
+                    yield range(numbers[first], numbers[stop - 1] + 1)
+
+
+def _entries(texts: pa.Array) -> pa.Array:
+    return pa.array([_entry_of(text) for text in texts.to_pylist()], _ENTRY)
 
 
-def _units(texts: pa.Array) -> pa.Array:
-    return pa.array([list(_units_of(text)) for text in texts.to_pylist()], pa.list_(_UNIT))
+def _entry_of(text: str) -> tuple[bytes | None, int, list[int]]:
+    lines = list(map(_canonical_line, text.split("\n")))
+    joined = _joined(lines)
+    opening, closing = _opening(joined, 0), _closing(joined, len(joined))
+    marks = [_mark(opening), _mark(opening + closing)] if len(joined) >= _LONG_TEXT_CHARS else []
+    return _digest(lines) if any(lines) else None, len(joined), marks
 
 
-def _units_of(text: str) -> Iterator[tuple[int, int, bytes]]:
+def _units_of(text: str, ends: _KnownEnds) -> Iterator[tuple[int, int, bytes]]:
     raw = text.split("\n")
     lines, numbers = list(map(_canonical_line, raw)), range(len(raw))
-    groups = [numbers, *([number] for number in numbers)]
+    groups = [numbers, *([number] for number in numbers), *ends.runs(lines)]
     for belongs in (lambda n: bool(lines[n]), lambda n: bool(_COMMENT_LINE.match(raw[n]))):
         groups += [list(group) for is_unit, group in groupby(numbers, belongs) if is_unit]
     filled = ([number for number in group if lines[number]] for group in groups)
@@ -110,6 +174,7 @@ def _canonical_line(line: str) -> str:
         line = RIGHTS_RESERVED.casefold() if "all rights reserved" in line else ""
     elif marker := _LIST_MARKER.match(line):
         line = line[marker.end() :]
+    line = _INNER_MARKER.sub("", line)
     return _NOT_ALPHANUMERIC.sub("", line.replace("&", "and").replace(" ", ""))
 
 
@@ -118,7 +183,26 @@ _RESERVED = _canonical_line(RIGHTS_RESERVED)
 
 def _digest(lines: list[str]) -> bytes:
     """Reserving all rights is a notice when it stands alone, and else part of a copyright line."""
-    canonical = "".join(line for line in lines if line != _RESERVED) or _RESERVED
+    return sha256(_respelled(_joined(lines) or _RESERVED).encode()).digest()
+
+
+def _joined(lines: list[str]) -> str:
+    return "".join(line for line in lines if line != _RESERVED)
+
+
+def _respelled(text: str) -> str:
     for variant, usual in _SPELLINGS.items():
-        canonical = canonical.replace(variant, usual)
-    return sha256(canonical.encode()).digest()
+        text = text.replace(variant, usual)
+    return text
+
+
+def _opening(text: str, start: int) -> str:
+    return _respelled(text[start : start + 2 * _END_CHARS])[:_END_CHARS]
+
+
+def _closing(text: str, end: int) -> str:
+    return _respelled(text[max(end - 2 * _END_CHARS, 0) : end])[-_END_CHARS:]
+
+
+def _mark(ends: str) -> int:
+    return crc32(ends.encode()) % _MARKS

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import textwrap
+from itertools import product
 
 from daybook.llm.corpus import read_table
 from daybook.llm.license_texts import FULL_TEXTS
@@ -35,6 +36,12 @@ def test_form_does_not_matter(spark):
     assert found_in(spark, [text for _, text in variants]) == [[name] for name, _ in variants]
 
 
+def test_no_width_of_lines_hides_a_licence(spark):
+    names, widths = zip(*product(FULL_TEXTS, range(30, 101)))
+    texts = [rewrapped(FULL_TEXTS[name], width, "") for name, width in zip(names, widths)]
+    assert found_in(spark, texts) == [[name] for name in names]
+
+
 def test_a_changed_term_or_a_mention_is_no_licence(spark):
     mit = FULL_TEXTS["MIT"]
     texts = [
@@ -51,6 +58,22 @@ def test_a_notice_is_placed_by_line_in_a_long_text(spark):
     assert matches == [[(5001, 5001, "GPL-2.0-only")]]
 
 
+def test_whole_licences_are_found_in_the_middle_of_a_document(spark):
+    lines, expected = [prose(20, "intro")], []
+    for width, (name, text) in enumerate(FULL_TEXTS.items(), 60):
+        wrapped = rewrapped(text.replace("icense", "icence"), width, "").rstrip().split("\n")
+        expected.append((len(lines) + 1, len(lines) + len(wrapped), name))
+        lines += [*wrapped, prose(20, name)]
+    assert values(scan_licenses(documents(spark, ["\n".join(lines)])), "licenses") == [expected]
+
+
+def test_an_embedded_licence_counts_once_with_its_title_and_not_at_all_if_changed(spark):
+    titled = f"MIT License\n\n{FULL_TEXTS['MIT'].strip()}"
+    texts = [f"Usage\n{each}\nThanks" for each in (titled, titled.replace("merge, ", ""))]
+    matches = values(scan_licenses(documents(spark, texts)), "licenses")
+    assert matches == [[(2, 2 + titled.count("\n"), "MIT")], []]
+
+
 def test_an_own_catalogue_odd_rows_and_clashing_columns(spark, as_if_large):
     listed = [
         ("A", "Use it."), ("A", "use it"), ("B", "USE IT"), ("C", ""), ("D", None), (None, "x")

@@ -20,22 +20,12 @@ class Feistel:
     def permute(self, value: int, size: int, tweak: str) -> int:
         """Map 0 to size - 1 onto itself. Each size and tweak gives an unrelated permutation.
 
-        The network permutes a power of four that is at most four times the size, and is applied
-        again until the value is back in range.
+        The network puts the values in a secret order, and each becomes the next one in it. That
+        is a single cycle, so no value stays itself while there is another to take.
         """
-        half = ((size - 1).bit_length() + 1) // 2
-        keyed = shake_256(repr((self.key, tweak, hex(size))).encode())
-        rounds = range(_ROUNDS)[:: -1 if self.backwards else 1]
-        while True:
-            sides = list(divmod(value, 1 << half))
-            for number in rounds:
-                mixer = keyed.copy()
-                mixer.update(b"%d:%x" % (number, sides[1 - number % 2]))
-                mask = int.from_bytes(mixer.digest(half // 8 + 1), "big")
-                sides[number % 2] ^= mask % (1 << half)
-            value = sides[0] << half | sides[1]
-            if value < size:
-                return value
+        place = self._encipher(value, size, tweak, range(_ROUNDS))
+        place += -1 if self.backwards else 1
+        return self._encipher(place % size, size, tweak, range(_ROUNDS)[::-1])
 
     def permute_symbols(
         self,
@@ -56,3 +46,18 @@ class Feistel:
                 permuted.insert(0, alphabet[place])
             if is_valid("".join(permuted)):
                 return permuted
+
+    def _encipher(self, value: int, size: int, tweak: str, rounds: range) -> int:
+        """Run the network, on the next power of four, until the value is back in range."""
+        half = ((size - 1).bit_length() + 1) // 2
+        keyed = shake_256(repr((self.key, tweak, hex(size))).encode())
+        while True:
+            sides = list(divmod(value, 1 << half))
+            for number in rounds:
+                mixer = keyed.copy()
+                mixer.update(b"%d:%x" % (number, sides[1 - number % 2]))
+                mask = int.from_bytes(mixer.digest(half // 8 + 1), "big")
+                sides[number % 2] ^= mask % (1 << half)
+            value = sides[0] << half | sides[1]
+            if value < size:
+                return value

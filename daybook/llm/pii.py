@@ -13,6 +13,7 @@ from collections.abc import Callable
 from datetime import date, timedelta
 from functools import cache
 from hashlib import sha256
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 from unicodedata import category
 
@@ -28,7 +29,9 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
 _HEX = digits + "abcdef"
+_HAS_LETTER = re.compile("[a-z]").search
 # The parts of an IPv4 address by their number of digits.
 _OCTETS = {size: [str(n) for n in range(256) if len(str(n)) == size] for size in (1, 2, 3)}
 # Arithmetic on a longer value would take quadratic time, so it is permuted in pieces.
@@ -43,9 +46,9 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Replace personal data in each `text`, and add `pii`: each pseudonym's kind, start and end.
 
     Found are e-mail addresses, access tokens, IBANs and card numbers with right check digits, US
-    social security numbers, IPv4 addresses, dates from 1900 to 2099, and phone numbers. Where two
-    overlap, the earlier in this list wins. Separators stay and do not affect the pseudonym. Places
-    count characters of the new text from 0, the end excluded.
+    social security numbers, IP and MAC addresses, dates from 1900 to 2099, and phone numbers. Where
+    two overlap, the earlier in this list wins. No value is its own pseudonym. Separators stay and
+    do not affect the pseudonym. Places count characters of the new text from 0, the end excluded.
 
     A text without findings, also a null or empty one, is unchanged. No other column is read.
     """
@@ -53,7 +56,11 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 
 
 def reveal(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo `pseudonymise` with the same secret."""
+    """Undo `pseudonymise` with the same secret.
+
+    Every value comes back. So does its spelling, but for what a pseudonym cannot show: whether a
+    date had leading zeros or a shortened month, and mixed case in a network address.
+    """
     return _rewrite(docs, secret, backwards=True)
 
 
@@ -175,10 +182,26 @@ def _ipv4(match: re.Match[str], cipher: Feistel) -> str | None:
     return ".".join(cipher.permute_symbols(octets, alphabets, "ipv4"))
 
 
+def _ipv6(match: re.Match[str], cipher: Feistel) -> str | None:
+    try:
+        IPv6Address(match["value"])
+    except ValueError:
+        return None
+    return _hex_address(match, cipher)
+
+
+def _hex_address(match: re.Match[str], cipher: Feistel) -> str | None:
+    """An address with letters keeps at least one, which carries its case."""
+    value = match["value"]
+    if not any(map(str.isalpha, value)):
+        return _permute_characters(value, cipher, "address")
+    return _permute_characters(value, cipher, "address", 0, _HAS_LETTER, lambda _: _HEX)
+
+
 def _date(match: re.Match[str], cipher: Feistel, least_day: int = 1) -> str | None:
     """The same day gets the same pseudonym in every format."""
-    is_named = match["month"] in _MONTHS
-    month = _MONTHS.index(match["month"]) + 1 if is_named else int(match["month"])
+    is_named = match["month"].isalpha()
+    month = _SHORT_MONTHS.index(match["month"][:3]) + 1 if is_named else int(match["month"])
     try:
         day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
@@ -188,9 +211,17 @@ def _date(match: re.Match[str], cipher: Feistel, least_day: int = 1) -> str | No
         day = FIRST_DAY + timedelta(number)
         if day.day >= least_day:
             break
-    fields = {"year": f"{day:%Y}", "month": f"{day:%m}", "day": f"{day:%d}"}
-    if is_named:
-        fields |= {"month": _MONTHS[day.month - 1], "day": str(day.day)}
+    return _written_like(match, day)
+
+
+def _written_like(match: re.Match[str], day: date) -> str:
+    if match["month"].isalpha():
+        width = 2 if match["day"].startswith("0") else 1
+        month = (_MONTHS if match["month"] in _MONTHS else _SHORT_MONTHS)[day.month - 1]
+    else:
+        width = min(len(match["month"]), len(match["day"]))
+        month = str(day.month).zfill(width)
+    fields = {"year": str(day.year), "month": month, "day": str(day.day).zfill(width)}
     in_order = iter(sorted(fields, key=match.start))
     return re.sub(r"\w+", lambda _: fields[next(in_order)], match["value"])
 
@@ -206,10 +237,14 @@ def _standing_alone(value: str, before: str = "") -> re.Pattern[str]:
     return re.compile(f"{opening}{before}(?P<value>{value}){closing}", re.A)
 
 
-_YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
-_MONTH_NAME, _SHORT_DAY = f"(?P<month>{'|'.join(_MONTHS)})", r"(?P<day>[1-9]\d?)"
+_YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?:[A-Z\d]{1,3}| \d[A-Z\d]{0,2})?"
+# At least three groups, since two are more likely a scoped name in source code.
+_IPV6 = r"(?i:[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7})"
+_MAC = r"(?i:[\da-f]{2}(?:[:-][\da-f]{2}){5})"
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-_AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+_AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _ASSIGNED = r"""(?i:token|secret|passw(?:or)?d|key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 
 # Each kind of personal data: its pattern and its replacement, which gives None for invalid values.
@@ -217,16 +252,18 @@ _FORMATS = [
     ("email", re.compile(r"(?<![\w.%+-])(?P<value>[\w.%+-]+)@[\w-]+(?:\.[\w-]+)+"), _opaque),
     ("secret", re.compile(rf"{_ASSIGNED}(?P<value>[\w/+-]{{16,}})", re.A), _opaque),
     ("secret", re.compile(r"\b(?:AKIA|gh[pousr]_|sk_live_)(?P<value>\w{16,})", re.A), _opaque),
-    ("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
+    ("iban", _standing_alone(_IBAN), _iban),
     ("card", _standing_alone(_CARD), _card),
     ("ssn", _standing_alone(r"\d{3}-\d\d-\d{4}"), _social_security),
     ("ipv4", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    ("ipv6", _standing_alone(_IPV6), _ipv6),
+    ("mac", _standing_alone(_MAC), _hex_address),
     ("date", _standing_alone(f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}"), _date),
     ("date", _standing_alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
     ("date", _standing_alone(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),
     ("date", _standing_alone(rf"(?P<day>1[3-9]|[23]\d)/{_MONTH}/{_YEAR}"), _day_first_date),
-    ("date", _standing_alone(f"{_MONTH_NAME} {_SHORT_DAY}, {_YEAR}"), _date),
-    ("date", _standing_alone(f"{_SHORT_DAY} {_MONTH_NAME} {_YEAR}"), _date),
+    ("date", _standing_alone(f"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
+    ("date", _standing_alone(f"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
     ("phone", _standing_alone(_AMERICAN_PHONE, r"(?:\+?1[ .-])?"), _phone),
     ("phone", _standing_alone(r"\(?\d{1,4}\)?(?:[ .-]\d{2,8}){1,4}", r"\+\d{1,3}[ .-]"), _phone),
     ("phone", _standing_alone(r"\d{8,14}", r"\+\d"), _phone),

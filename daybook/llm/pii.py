@@ -30,6 +30,28 @@ _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 _SHORT_MONTHS = [name[:3] for name in _MONTHS]
+# The days of a month whose ordinal does not end in "th".
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+# Countries by the number of characters in their IBANs, as ISO 13616 registers them.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 _HEX = digits + "abcdef"
 _HAS_LETTER = re.compile("[a-z]").search
 # The parts of an IPv4 address by their number of digits.
@@ -59,7 +81,9 @@ def reveal(docs: DataFrame, secret: str) -> DataFrame:
     """Undo `pseudonymise` with the same secret.
 
     Every value comes back. So does its spelling, but for what a pseudonym cannot show: whether a
-    date had leading zeros or a shortened month, and mixed case in a network address.
+    date had leading zeros or a shortened month, and mixed case in a network address. The exception
+    is a card number in groups right after four other digits. These pass as the start of its
+    pseudonym one time in ten, and then the wrong groups are turned back.
     """
     return _rewrite(docs, secret, backwards=True)
 
@@ -90,11 +114,16 @@ def _replace_all(text: str | None, cipher: Feistel) -> tuple[str | None, list[tu
         return None, []
     found, taken = [], bytearray(len(text))
     for kind, pattern, replace in _FORMATS:
-        for match in pattern.finditer(text):
+        place = 0
+        while match := pattern.search(text, place):
             start, end = match.span("value")
             if not any(taken[start:end]) and (pseudonym := replace(match, cipher)):
                 taken[start:end] = b"\x01" * (end - start)
                 found.append((start, end, kind, pseudonym))
+                place = end
+            else:
+                # A valid value can begin inside a refused match.
+                place = match.start() + 1
     pieces, findings, done, growth = [], [], 0, 0
     for start, end, kind, pseudonym in sorted(found):
         pieces += [text[done:start], pseudonym]
@@ -222,12 +251,14 @@ def _written_like(match: re.Match[str], day: date) -> str:
         width = min(len(match["month"]), len(match["day"]))
         month = str(day.month).zfill(width)
     fields = {"year": str(day.year), "month": month, "day": str(day.day).zfill(width)}
+    if match.groupdict().get("ending"):
+        fields["day"] += _ORDINAL_ENDINGS.get(day.day, "th")
     in_order = iter(sorted(fields, key=match.start))
     return re.sub(r"\w+", lambda _: fields[next(in_order)], match["value"])
 
 
 def _day_first_date(match: re.Match[str], cipher: Feistel) -> str | None:
-    """With slashes only a day above 12 shows that it comes first, so the pseudonym has one too."""
+    """Without dots only a day above 12 shows that it comes first, so the pseudonym has one too."""
     return _date(match, cipher, least_day=13)
 
 
@@ -239,20 +270,29 @@ def _standing_alone(value: str, before: str = "") -> re.Pattern[str]:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})"
-_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?:[A-Z\d]{1,3}| \d[A-Z\d]{0,2})?"
+_ORDINAL_DAY = f"{_DAY}(?P<ending>st|nd|rd|th)?"
+# Only its length parts an IBAN from a bank code or an amount that follows it.
+_REGISTERED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?:[A-Z\d]{1,3}| \d[A-Z\d]{0,2})?"
 # At least three groups, since two are more likely a scoped name in source code.
 _IPV6 = r"(?i:[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7})"
 _MAC = r"(?i:[\da-f]{2}(?:[:-][\da-f]{2}){5})"
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+# An apostrophe after a dot and one letter is part of a surname. Any other may be a quote.
+_MAILBOX = r"[\w.%+-]+(?:'(?<=\.\w')[\w.%+-]+)?"
 _ASSIGNED = r"""(?i:token|secret|passw(?:or)?d|key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 
 # Each kind of personal data: its pattern and its replacement, which gives None for invalid values.
 _FORMATS = [
-    ("email", re.compile(r"(?<![\w.%+-])(?P<value>[\w.%+-]+)@[\w-]+(?:\.[\w-]+)+"), _opaque),
+    ("email", re.compile(rf"(?<![\w.%+-])(?P<value>{_MAILBOX})@[\w-]+(?:\.[\w-]+)+"), _opaque),
     ("secret", re.compile(rf"{_ASSIGNED}(?P<value>[\w/+-]{{16,}})", re.A), _opaque),
     ("secret", re.compile(r"\b(?:AKIA|gh[pousr]_|sk_live_)(?P<value>\w{16,})", re.A), _opaque),
-    ("iban", _standing_alone(_IBAN), _iban),
+    ("iban", _standing_alone(_REGISTERED_IBAN, r"(?=[A-Z]{2}\d)"), _iban),
+    ("iban", _standing_alone(_OTHER_IBAN), _iban),
     ("card", _standing_alone(_CARD), _card),
     ("ssn", _standing_alone(r"\d{3}-\d\d-\d{4}"), _social_security),
     ("ipv4", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
@@ -260,10 +300,10 @@ _FORMATS = [
     ("mac", _standing_alone(_MAC), _hex_address),
     ("date", _standing_alone(f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}"), _date),
     ("date", _standing_alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
-    ("date", _standing_alone(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),
-    ("date", _standing_alone(rf"(?P<day>1[3-9]|[23]\d)/{_MONTH}/{_YEAR}"), _day_first_date),
-    ("date", _standing_alone(f"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
-    ("date", _standing_alone(f"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
+    ("date", _standing_alone(f"{_MONTH}[-/]{_DAY}[-/]{_YEAR}"), _date),
+    ("date", _standing_alone(rf"(?P<day>1[3-9]|[23]\d)[-/]{_MONTH}[-/]{_YEAR}"), _day_first_date),
+    ("date", _standing_alone(f"{_MONTH_NAME} {_ORDINAL_DAY},? {_YEAR}"), _date),
+    ("date", _standing_alone(f"{_ORDINAL_DAY} {_MONTH_NAME},? {_YEAR}"), _date),
     ("phone", _standing_alone(_AMERICAN_PHONE, r"(?:\+?1[ .-])?"), _phone),
     ("phone", _standing_alone(r"\(?\d{1,4}\)?(?:[ .-]\d{2,8}){1,4}", r"\+\d{1,3}[ .-]"), _phone),
     ("phone", _standing_alone(r"\d{8,14}", r"\+\d"), _phone),

@@ -54,17 +54,17 @@ def top_k(
     empty vector scores 0. Ties go to the smaller `vec_id`, and no row with the query's own id is a
     candidate. Repeated candidate rows are ranked one after the other; of several queries with one
     id the greatest vector counts. Scores beyond 64 bits stop at the limit. A query with fewer than
-    `k` candidates gets them all.
+    `k` candidates gets them all. A row with a null anywhere in these columns, or with more terms
+    than weights or fewer, takes no part.
 
     `block_entries` bounds the weights and results of the queries that are broadcast at once.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    columns = ["vec_id", "terms", "weights"]
+    queries, candidates = _complete(queries), _complete(candidates)
     vectors = queries.groupBy("vec_id").agg(F.max(F.struct("terms", "weights")).alias("vector"))
-    queries = corpus.store(vectors.select("vec_id", "vector.*").dropna(), "queries")
+    queries = corpus.store(vectors.select("vec_id", "vector.*"), "queries")
     entries = queries.select(F.sum(F.size("terms") + k)).first()[0] or 0
-    candidates = candidates.select(columns).dropna()
 
     def scan(block: Broadcast[list[_Postings]]) -> DataFrame:
         searching = partial(_search_batches, block=block, k=k)
@@ -76,6 +76,13 @@ def top_k(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _complete(rows: DataFrame) -> DataFrame:
+    """The sparse rows that have an id, and a weight for each of their terms."""
+    is_filled = F.forall("terms", F.isnotnull) & F.forall("weights", F.isnotnull)
+    is_paired = F.size("terms") == F.size("weights")
+    return rows.select("vec_id", "terms", "weights").dropna().where(is_filled & is_paired)
+
+
 @dataclass(frozen=True)
 class _Postings:
     """Sparse rows in order of id, inverted: for each term its rows and their weights."""

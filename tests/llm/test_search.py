@@ -47,6 +47,13 @@ def test_odd_vectors(spark):
     assert sorted(top_k(vectors, vectors).collect()) == brute_force(rows[:1] + rows[2:], rows, 20)
 
 
+def test_incomplete_sparse_rows_take_no_part(spark):
+    sound = [(0, [0, 1], [2, 3]), (1, [1], [5]), (2, [], [])]
+    broken = [(0, [7, None], [1, 2]), (3, [0, 1], [1, None]), (4, [0], [1, 2]), (5, None, [1])]
+    rows = table(spark, broken + sound, SPARSE)
+    assert sorted(top_k(rows, rows).collect()) == brute_force(sound, sound, 20)
+
+
 def test_scores_beyond_64_bits_stop_at_the_limit(spark):
     vectors = quantise(table(spark, [(0, [1e15]), (1, [1e15]), (2, [0.0])], DENSE))
     found = top_k(vectors.where("vec_id = 0"), vectors).collect()

@@ -52,6 +52,11 @@ _SPELLINGS = {
     "wilful": "willful",
 }
 _COPYRIGHT_LINE = re.compile(r"[\W_]*?(?:©|\(c\) ?\d{4}|copyright:? *(?:©|\(c\)|\d{4}|[<\[{]))")
+# How a sentence of terms begins when it follows the holder's name on a copyright line.
+_TERMS = re.compile(
+    r"(?<=\W )(?:(?:available|distributed|licen[cs]ed|released) under|spdx-license-identifier"
+    r"|permission (?:is hereby|to use)|redistribution and use)\b"
+)
 # A list marker opens a line or, once a list has been wrapped anew, a sentence. "v. 2" holds none.
 _MARKER = r"(?!v\. ?\d)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]"
 _LIST_MARKER = re.compile(rf"[\W_]*{_MARKER} +(?=\S)")
@@ -171,13 +176,20 @@ def _units_of(text: str, ends: _KnownEnds) -> Iterator[tuple[int, int, bytes]]:
 def _canonical_line(line: str) -> str:
     line = line.casefold()
     if _COPYRIGHT_LINE.match(line):
-        line = RIGHTS_RESERVED.casefold() if "all rights reserved" in line else ""
+        line = _without_holder(line)
     elif marker := _LIST_MARKER.match(line):
         line = line[marker.end() :]
     line = _INNER_MARKER.sub("", line)
     return _NOT_ALPHANUMERIC.sub("", line.replace("&", "and").replace(" ", ""))
 
 
+def _without_holder(line: str) -> str:
+    """What a copyright line says beside its years and names."""
+    if terms := _TERMS.search(line):
+        return line[terms.start() :]
+    return RIGHTS_RESERVED.casefold() if "all rights reserved" in line else ""
+
+
 _RESERVED = _canonical_line(RIGHTS_RESERVED)
 
 

@@ -98,3 +98,16 @@ def test_the_report_on_the_sample_corpus(spark, medium_dir):
     texts = values(read_table(spark, medium_dir, "documents"), "text")
     expected = [[name for name in notices if notices[name] in text.split("\n")] for text in texts]
     assert values(document_licenses(spark, medium_dir), "license_ids") == expected
+
+
+def test_terms_on_a_copyright_line_are_found(spark):
+    holder = "// Copyright (c) 2020 Example Inc."
+    terms = {
+        "Licensed under the MIT License.": ["MIT"],
+        "All rights reserved. SPDX-License-Identifier: ISC": ["ISC"],
+        " ".join(FULL_TEXTS["BSD-3-Clause"].split()): ["BSD-3-Clause"],
+        "Licensed under terms of its own.": [],
+        "Not licensed under the MIT License.": [],
+    }
+    found = scan_licenses(documents(spark, [f"{holder} {text}" for text in terms]))
+    assert values(found, "licenses.license") == list(terms.values())

@@ -23,29 +23,30 @@ from daybook.llm.workers import prepare_workers
 
 # Runs of this many lines name partners, and so does a whole section.
 _RUN_LINES = (1, 3)
+# A line of only these has no content. It frames the lines around it, and goes only with them.
+_FRAMING = " \t\r()[]{},;"
 
 
 def remove_repeated_lines(
     docs: DataFrame,
-    min_block_chars: int = 40,
     section_lines: int = 1024,
     count_column: str = "removed_lines",
 ) -> DataFrame:
     """Delete from each `text` the blocks that align with a document of a smaller `doc_id`.
 
     Lines end at a line feed and are compared by a 64-bit hash, without the white space around
-    them. A block goes if its lines have `min_block_chars` characters together, so that a brace or
-    a greeting alone stays. The number of lines deleted is added as `count_column`.
+    them. A block goes however short it is, unless it is nothing but blank lines and brackets with
+    their commas and semicolons. The number of lines deleted is added as `count_column`.
 
     Blocks are judged on the input. Repeats within one document or id stay, and so do null and
     empty texts and rows without an id. A text that loses every line becomes empty. A long text is
-    aligned in sections of `section_lines`, all of them, which bounds the size of an alignment; a
-    block that crosses a section's end counts as two.
+    aligned in sections of `section_lines` lines with content, all of them. Neighbouring sections
+    share one such line, so a block that crosses a section's end goes on both sides of it.
     """
 
     def find() -> DataFrame:
         sections = corpus.store(_sections(corpus.identified(docs), section_lines), "sections")
-        blocks = _aligned_blocks(_with_partners(sections), min_block_chars)
+        blocks = _aligned_blocks(_with_partners(sections))
         return blocks.groupBy(corpus.KEY).agg(F.sort_array(F.collect_set("block")).alias("blocks"))
 
     found = corpus.store_outcome(docs.sparkSession, "line-blocks", find)
@@ -54,9 +55,9 @@ def remove_repeated_lines(
     kept = F.zip_with(
         F.array_prepend(ends, 0),
         F.array_append(starts, F.size(lines)),
-        lambda start, end: F.slice(lines, start + 1, end - start),
+        lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))),
     )
-    removed = F.aggregate(blocks, F.lit(0), lambda sum, block: sum + block["end"] - block["start"])
+    removed = F.array_size(lines) - F.array_size(F.flatten(kept))
     return (
         corpus.attach(docs, found, "blocks", blocks)
         .withColumn(lines, F.when(F.isnotnull(blocks), _lines()))
@@ -71,27 +72,36 @@ def _lines() -> Column:
 
 
 def _sections(docs: DataFrame, section_lines: int) -> DataFrame:
-    """Each `section`, named by its document and first line, with its lines' hashes and sizes."""
-    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r")))
-    firsts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(section_lines))
-    parts = F.transform(firsts, lambda first: F.slice("lines", first + 1, section_lines))
-    return (
-        corpus.keyed(docs, trimmed.alias("lines"))
-        .select(*corpus.KEY, F.posexplode(parts).alias("number", "lines"))
-        .withColumn("first", F.col("number") * section_lines)
-        .select(
-            F.struct(*corpus.KEY, "first").alias("section"),
-            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-            F.transform("lines", lambda line: F.length(line)).alias("sizes"),
+    """Each `section`, named by its document and first line, its lines' `hashes`, and which of
+    them have `content`."""
+    hashes = F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r"))))
+    content = F.transform("lines", lambda line: F.btrim(line, F.lit(_FRAMING)) != "")
+    cuts = F.filter(_content_places(), lambda _, count: (count > 0) & (count % section_lines == 0))
+
+    def part(first: Column, last: Column) -> Column:
+        return F.struct(
+            F.struct(*corpus.KEY, first.alias("first")).alias("section"),
+            *(F.slice(of, first + 1, last - first + 1).alias(of) for of in ("hashes", "content")),
         )
+
+    parts = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size("hashes") - 1), part)
+    return (
+        corpus.keyed(docs, _lines().alias("lines"))
+        .select(*corpus.KEY, hashes.alias("hashes"), content.alias("content"))
+        .select(F.inline(parts))
+        .where(F.array_contains("content", True))
     )
 
 
+def _content_places() -> Column:
+    return F.array_compact(F.transform("content", lambda has, at: F.when(has, at)))
+
+
 def _runs(sections: DataFrame) -> DataFrame:
-    """The hash and the `span` of each `run` that can name a partner. None starts with a blank."""
+    """The hash and the `span` of each `run` that can name a partner. Short ones open on content."""
 
     def spans(size: int) -> Column:
-        starting = F.transform("sizes", lambda chars, at: F.when(chars > 0, F.array(at, at + size)))
+        starting = F.transform("content", lambda has, at: F.when(has, F.array(at, at + size)))
         return F.array_compact(starting)
 
     def hashed(span: Column) -> Column:
@@ -123,17 +133,17 @@ def _with_partners(sections: DataFrame) -> DataFrame:
     return corpus.look_up(sections, partners, "section")
 
 
-def _aligned_blocks(sections: DataFrame, min_block_chars: int) -> DataFrame:
+def _aligned_blocks(sections: DataFrame) -> DataFrame:
     """Each `block` to delete, as line numbers within its document."""
     prepare_workers(sections.sparkSession)
 
     @F.arrow_udf("array<array<int>>")
-    def aligned(hashes: pa.Array, sizes: pa.Array, shared: pa.Array, theirs: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in (hashes, sizes, shared, theirs)))
-        runs = [_deleted_runs(*row, min_block_chars) for row in rows]
+    def aligned(own: pa.Array, content: pa.Array, shared: pa.Array, theirs: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (own, content, shared, theirs)))
+        runs = [_deleted_runs(*row) for row in rows]
         return pa.array(runs, pa.list_(pa.list_(pa.int32())))
 
-    runs = aligned("hashes", "sizes", "partners.shared", "partners.hashes")
+    runs = aligned("hashes", "content", "partners.shared", "partners.hashes")
     start, end = (F.col("section.first") + F.col("run")[edge] for edge in (0, 1))
     return sections.select("section", F.explode(runs).alias("run")).select(
         "section.*", F.struct(start.alias("start"), end.alias("end")).alias("block")
@@ -142,16 +152,15 @@ def _aligned_blocks(sections: DataFrame, min_block_chars: int) -> DataFrame:
 
 def _deleted_runs(
     hashes: list[int],
-    sizes: list[int],
+    content: list[bool],
     shared: list[list[list[int]]],
     theirs: list[list[int]],
-    min_block_chars: int,
 ) -> list[tuple[int, int]]:
     deleted = np.zeros(len(hashes), bool)
     for naming_spans, partner in zip(shared, theirs):
         if all(deleted[start:end].all() for start, end in naming_spans):
             continue
         for block in common_blocks(hashes, partner):
-            if sum(sizes[block.start : block.stop]) >= max(min_block_chars, 1):
+            if any(content[block.start : block.stop]):
                 deleted[block.start : block.stop] = True
     return list(zip(*true_runs(deleted)))

@@ -59,7 +59,21 @@ def test_a_document_made_of_known_lines_is_a_partner_too(spark):
     menu = [f"entry {number} of the menu" for number in range(4)]
     texts = [*menu, text("AB"), text("BA"), text("BA"), *("\n".join([*menu, n]) for n in "12")]
     cleaned = values(remove_repeated_lines(documents(spark, texts)), "text")
-    assert cleaned[6:] == ["", texts[7], "2"]
+    assert cleaned[6:] == ["", "1", "2"]
+
+
+def test_short_blocks_go_and_only_lone_blanks_and_brackets_stay(spark):
+    short, framing = ["All rights reserved.", "Read more", "A.", "* * *"], ["", "});"]
+    texts = [f"before {n}\n{line}\nafter {n}" for n, line in enumerate((framing + short) * 2)]
+    cleaned = values(remove_repeated_lines(documents(spark, texts)), "text")
+    assert cleaned == texts[:8] + [f"before {n}\nafter {n}" for n in range(8, 12)]
+
+
+def test_a_block_goes_whole_across_the_ends_of_sections(spark):
+    texts = [text(each) for each in ("{AB-}C-}", "D{AB-}C-}E", "FG{AB-}H")]
+    cleaned = remove_repeated_lines(documents(spark, texts), section_lines=2)
+    assert values(cleaned, "text") == [texts[0], text("DE"), text("FGH")]
+    assert values(cleaned, "removed_lines") == [0, 8, 5]
 
 
 def test_a_block_in_every_document_and_a_very_long_copy(spark, as_if_large):

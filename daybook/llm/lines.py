@@ -1,16 +1,19 @@
 """Deleting the blocks of lines that a document shares with an earlier one.
 
-Documents that overlap are found through their shared line hashes. Each shared line names its
-first holder as a partner, so pairs grow with the lines and never with the square of a group of
-copies. Runs of lines do the same, which finds a document that only put known lines together.
+The result is that of a patience diff against every earlier document, without forming all pairs. A
+block can only take a line if the other document holds the line's run: the line itself or, for a
+blank or a bracket, the step from content to framing next to it.
 
-A document is aligned with its partners by patience diff, the partner of its rarest line first. A
-commoner line's partner is only tried if that line is still there, so rarity needs no cut-off, and a
-block that thousands of documents share is not lost to one.
+A document is first aligned with the first holder of each of its runs, the rarest run first, which
+settles nearly every line. A run whose lines are still there is then held against its other earlier
+holders, until the lines are gone or no holder is left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,11 +21,16 @@ from pyspark.sql import functions as F
 
 from daybook.llm import corpus
 from daybook.llm.patience import common_blocks
-from daybook.llm.ragged import true_runs
-from daybook.llm.workers import prepare_workers
+from daybook.llm.ragged import flat_values, true_runs
+from daybook.llm.workers import Batches, map_batches, prepare_workers
+
+Spans = list[list[int]]
 
-# Runs of this many lines name partners, and so does a whole section.
-_RUN_LINES = (1, 3)
+_SPANS = pa.list_(pa.list_(pa.int32()))
+# A run's holders are dealt into buckets of about this many, and a task keeps one in memory.
+_BUCKET_HOLDERS = 256
+# Each pass over the unsettled runs multiplies the number of buckets tried by this.
+_WIDENING = 16
 # A line of only these has no content. It frames the lines around it, and goes only with them.
 _FRAMING = " \t\r()[]{},;"
 
@@ -45,8 +53,12 @@ def remove_repeated_lines(
     """
 
     def find() -> DataFrame:
-        sections = corpus.store(_sections(corpus.identified(docs), section_lines), "sections")
-        blocks = _aligned_blocks(_with_partners(sections))
+        sections = _sections(corpus.identified(docs), section_lines).distinct()
+        aligned = _aligned_with_earlier(corpus.store(sections, "sections"))
+        start, end = (F.col("section.first") + F.col("span")[edge] for edge in (0, 1))
+        blocks = aligned.select("section", F.explode("gone").alias("span")).select(
+            "section.*", F.struct(start.alias("start"), end.alias("end")).alias("block")
+        )
         return blocks.groupBy(corpus.KEY).agg(F.sort_array(F.collect_set("block")).alias("blocks"))
 
     found = corpus.store_outcome(docs.sparkSession, "line-blocks", find)
@@ -98,69 +110,197 @@ def _content_places() -> Column:
 
 
 def _runs(sections: DataFrame) -> DataFrame:
-    """The hash and the `span` of each `run` that can name a partner. Short ones open on content."""
+    """The hash of each `run`, and the `span` of lines that only its other holders can delete.
 
-    def spans(size: int) -> Column:
-        starting = F.transform("content", lambda has, at: F.when(has, F.array(at, at + size)))
-        return F.array_compact(starting)
+    A whole section is a run too, so that a copy is settled by one alignment.
+    """
 
-    def hashed(span: Column) -> Column:
-        lines = F.slice("hashes", span[0] + 1, span[1] - span[0])
-        return F.struct(F.xxhash64(lines).alias("run"), span.alias("span"))
+    def run(start: Column, lines: Column | int, *span: Column) -> Column:
+        hashed = F.xxhash64(F.slice("hashes", start + 1, lines))
+        return F.struct(hashed.alias("run"), F.array(*span).alias("span"))
+
+    def around(at: Column, count: Column) -> Column:
+        start = F.coalesce(F.get("places", count - 1) + 1, F.lit(0))
+        end = F.coalesce(F.get("places", count + 1), size)
+        return F.array(
+            run(at, 1, at, at + 1),
+            F.when(start < at, run(at - 1, 2, start, at)),
+            F.when(at + 1 < end, run(at, 2, at + 1, end)),
+        )
 
-    every = F.array_append(F.concat(*map(spans, _RUN_LINES)), F.array(F.lit(0), F.size("hashes")))
-    return sections.select("section", F.inline(F.transform(every, hashed)))
+    size = F.size("hashes")
+    whole = F.when(size > 1, run(F.lit(0), size, F.lit(0), size))
+    every = F.array_compact(F.array_append(F.flatten(F.transform("places", around)), whole))
+    return sections.withColumn("places", _content_places()).select("section", F.inline(every))
 
 
-def _with_partners(sections: DataFrame) -> DataFrame:
-    """The sections that share lines with earlier documents, and those `partners`, rarest first."""
-    held = _runs(sections)
+def _aligned_with_earlier(sections: DataFrame) -> DataFrame:
+    """Each `section` that shares a run with an earlier document, and the spans that are `gone`."""
+    runs = _runs(sections)
     first, holders = F.min("section").alias("partner"), F.count("*").alias("holders")
-    shared = held.groupBy("run").agg(first, holders).where("holders > 1")
+    shared = runs.groupBy("run").agg(first, holders).where("holders > 1")
+    held = corpus.store(corpus.look_up(runs, shared, "run"), "held")
+    state = corpus.store(_with_first_holders(sections, held), "aligned")
+    settled, tried = state.where(F.size("runs") == 0), 0
+    while not (unsettled := state.where(F.size("runs") > 0)).isEmpty():
+        turns = range(tried, max(1, tried * _WIDENING))
+        state = corpus.store(_with_more_holders(unsettled, sections, held, turns), "aligned")
+        settled, tried = settled.unionByName(state.where(F.size("runs") == 0)), turns.stop
+    return settled
+
+
+def _state(aligned: DataFrame, tried: int) -> DataFrame:
+    """Leave each section the `runs` that still have lines, and more buckets than were `tried`."""
+
+    def is_unsettled(run: Column) -> Column:
+        start, end = run["span"][0], run["span"][1]
+        is_gone = F.exists("gone", lambda span: (span[0] <= start) & (end <= span[1]))
+        # Of two holders, one is the section itself and the other is the first.
+        return (run["holders"] > 2) & (_buckets(run["holders"]) > tried) & ~is_gone
+
+    runs = F.filter("runs", is_unsettled).alias("runs")
+    return aligned.select("section", "hashes", "content", "gone", runs)
+
+
+def _buckets(holders: Column) -> Column:
+    return F.ceil(holders / _BUCKET_HOLDERS)
+
+
+def _with_first_holders(sections: DataFrame, held: DataFrame) -> DataFrame:
+    """Align the sections with the first holders of their runs, rarest first."""
+    prepare_workers(sections.sparkSession)
+
+    @F.arrow_udf("array<array<int>>")
+    def aligned(own: pa.Array, content: pa.Array, shared: pa.Array, theirs: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (own, content, shared, theirs)))
+        found = []
+        for hashes, has_content, spans, partners in rows:
+            section = _Section(hashes, has_content)
+            for naming_spans, partner in zip(spans, partners):
+                section.align(naming_spans, [partner])
+            found.append(section.gone())
+        return pa.array(found, _SPANS)
+
+    runs = F.collect_set(F.struct("run", "holders", "span")).alias("runs")
     pairs = (
-        corpus.look_up(held, shared, "run")
-        .where("partner.doc_id < section.doc_id")
+        held.where("partner.doc_id < section.doc_id")
         .groupBy("section", "partner")
-        .agg(F.min("holders").alias("holders"), F.collect_set("span").alias("shared"))
+        .agg(F.min("holders").alias("rarest"), runs)
     )
-    theirs = sections.select(F.col("section").alias("partner"), "hashes").distinct()
-    partner = F.struct("holders", "partner", "shared", "hashes")
+    theirs = sections.select(F.col("section").alias("partner"), "hashes")
+    partner = F.struct("rarest", "partner", "runs", "hashes")
     partners = (
         corpus.look_up(pairs, theirs, "partner")
         .groupBy("section")
         .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
     )
-    return corpus.look_up(sections, partners, "section")
+    shared = F.transform("partners", lambda each: each["runs"]["span"])
+    gone = aligned("hashes", "content", shared, "partners.hashes")
+    paired = corpus.look_up(sections, partners, "section")
+    return _state(paired.withColumns({"gone": gone, "runs": F.flatten("partners.runs")}), 0)
 
 
-def _aligned_blocks(sections: DataFrame) -> DataFrame:
-    """Each `block` to delete, as line numbers within its document."""
-    prepare_workers(sections.sparkSession)
-
-    @F.arrow_udf("array<array<int>>")
-    def aligned(own: pa.Array, content: pa.Array, shared: pa.Array, theirs: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in (own, content, shared, theirs)))
-        runs = [_deleted_runs(*row) for row in rows]
-        return pa.array(runs, pa.list_(pa.list_(pa.int32())))
+def _with_more_holders(
+    unsettled: DataFrame, sections: DataFrame, held: DataFrame, turns: range
+) -> DataFrame:
+    """Align the sections with one more bucket of each unsettled run's holders per turn.
 
-    runs = aligned("hashes", "content", "partners.shared", "partners.hashes")
-    start, end = (F.col("section.first") + F.col("run")[edge] for edge in (0, 1))
-    return sections.select("section", F.explode(runs).alias("run")).select(
-        "section.*", F.struct(start.alias("start"), end.alias("end")).alias("block")
+    Each section starts at a bucket of its own and goes round, which spreads a common run's work.
+    """
+    buckets, home = _buckets(F.col("holders")), F.hash("section").cast("long")
+    open_runs = unsettled.select("section", F.inline("runs"))
+    turn = F.explode(F.sequence(F.lit(turns.start), F.least(F.lit(turns.stop), buckets) - 1))
+    seekers = (
+        open_runs.groupBy("section", "run", "holders")
+        .agg(F.collect_set("span").alias("spans"))
+        .withColumn("turn", turn)
+        .select("section", "run", F.pmod(home + F.col("turn"), buckets).alias("bucket"), "spans")
     )
-
-
-def _deleted_runs(
-    hashes: list[int],
-    content: list[bool],
-    shared: list[list[list[int]]],
-    theirs: list[list[int]],
-) -> list[tuple[int, int]]:
-    deleted = np.zeros(len(hashes), bool)
-    for naming_spans, partner in zip(shared, theirs):
-        if all(deleted[start:end].all() for start, end in naming_spans):
-            continue
-        for block in common_blocks(hashes, partner):
-            if any(content[block.start : block.stop]):
-                deleted[block.start : block.stop] = True
-    return list(zip(*true_runs(deleted)))
+    holders = (
+        corpus.look_up(held, open_runs.select("run").distinct(), "run")
+        .groupBy("section", "run", F.pmod(home, buckets).alias("bucket"))
+        .agg(F.count("*").alias("times"))
+    )
+    # The more often a section holds a run, the likelier it is to align, so it is tried sooner.
+    meetings = (
+        holders.unionByName(seekers, allowMissingColumns=True)
+        .join(sections.hint("merge"), "section")
+        .repartition("run", "bucket")
+        .sortWithinPartitions("run", "bucket", F.desc_nulls_last("times"))
+    )
+    schema = f"section {sections.schema['section'].dataType.simpleString()}, more array<array<int>>"
+    found = (
+        map_batches(meetings, _search_buckets, schema)
+        .select("section", F.explode("more").alias("span"))
+        .groupBy("section")
+        .agg(F.collect_set("span").alias("more"))
+    )
+    both = F.coalesce(F.concat("gone", "more"), "gone")
+    gone = F.arrow_udf(_merged, "array<array<int>>")(both)
+    joined = unsettled.join(found.hint("merge"), "section", "left")
+    return _state(joined.withColumn("gone", gone), turns.stop)
+
+
+def _search_buckets(batches: Batches) -> Batches:
+    """A bucket's holders come first, and then the sections that have `spans` to align with them."""
+    current, holders = None, []
+    for batch in batches:
+        hashes, offsets = flat_values(batch["hashes"])
+        columns = batch["run"], batch["bucket"], batch["section"].field("doc_id"), batch["spans"]
+        found = []
+        for row, (*bucket, doc_id, spans) in enumerate(zip(*(c.to_pylist() for c in columns))):
+            if bucket != current:
+                current, holders = bucket, []
+            own = hashes[offsets[row] : offsets[row + 1]].tolist()
+            if spans is None:
+                holders.append((doc_id, own))
+                continue
+            section = _Section(own, batch["content"][row].as_py())
+            section.align(spans, (theirs for their_id, theirs in holders if their_id < doc_id))
+            found.append(section.gone())
+        seekers = batch["section"].filter(batch["spans"].is_valid())
+        yield pa.record_batch({"section": seekers, "more": pa.array(found, _SPANS)})
+
+
+def _merged(lists: pa.Array) -> pa.Array:
+    """Each row's spans in order, with those that touch or overlap made one."""
+    merged = []
+    for spans in lists.to_pylist():
+        marks = np.zeros(max((end for _, end in spans), default=0), bool)
+        for start, end in spans:
+            marks[start:end] = True
+        merged.append(list(zip(*true_runs(marks))))
+    return pa.array(merged, _SPANS)
+
+
+class _Section:
+    """A section's lines, and which of them the alignments so far have deleted."""
+
+    def __init__(self, hashes: list[int], content: list[bool]) -> None:
+        self._hashes, self._content = hashes, content
+        self._known = dict(zip(hashes, hashes))
+        self._deleted = np.zeros(len(hashes), bool)
+        self._outlines: set[tuple[int | None, ...]] = set()
+
+    def align(self, spans: Spans, partners: Iterable[Sequence[int]]) -> None:
+        """Delete the blocks in common with one partner after another, until the spans are gone."""
+        if self._has_lost(spans):
+            return
+        for partner in partners:
+            # A stretch of foreign lines aligns like a single one, so many partners are alike.
+            steps = pairwise([0, *map(self._known.get, partner)])
+            outline = tuple(step[1] for step in steps if step != (None, None))
+            if outline in self._outlines:
+                continue
+            self._outlines.add(outline)
+            for block in common_blocks(self._hashes, outline):
+                if any(self._content[block.start : block.stop]):
+                    self._deleted[block.start : block.stop] = True
+            if self._has_lost(spans):
+                return
+
+    def gone(self) -> list[tuple[int, int]]:
+        return list(zip(*true_runs(self._deleted)))
+
+    def _has_lost(self, spans: Spans) -> bool:
+        return all(self._deleted[start:end].all() for start, end in spans)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,6 +25,15 @@ def is_subsequence(part, whole) -> bool:
     return all(line in rest for line in part)
 
 
+def aligned_with_all_earlier(texts: list[str]) -> list[str]:
+    docs, cleaned = [each.split("\n") for each in texts], []
+    for number, own in enumerate(docs):
+        blocks = (block for other in docs[:number] for block in common_blocks(own, other))
+        gone = {at for block in blocks if any(own[n].strip("{}") for n in block) for at in block}
+        cleaned.append("\n".join(line for at, line in enumerate(own) if at not in gone))
+    return cleaned
+
+
 @settings(database=None, deadline=None)
 @given(st.permutations(range(7)), st.permutations(range(2, 9)))
 def test_unique_lines_get_a_longest_common_subsequence(own, other):
@@ -62,6 +72,21 @@ def test_a_document_made_of_known_lines_is_a_partner_too(spark):
     assert cleaned[6:] == ["", "1", "2"]
 
 
+def test_a_first_holder_in_crossed_order_protects_no_passage(spark):
+    texts = [text("AB"), *(text(f"B{n}A") for n in range(6))]
+    cleaned = values(remove_repeated_lines(documents(spark, texts)), "text")
+    assert cleaned[2:] == list("12345")
+    assert cleaned == aligned_with_all_earlier(texts)
+
+
+def test_every_earlier_holder_counts_in_whatever_bucket(spark, tiny_batches, monkeypatch):
+    monkeypatch.setattr("daybook.llm.lines._BUCKET_HOLDERS", 4)
+    random = Random(0)
+    texts = [text(random.choices("ABCDEF-}", k=random.randint(1, 14))) for _ in range(150)]
+    cleaned = values(remove_repeated_lines(documents(spark, texts)), "text")
+    assert cleaned == aligned_with_all_earlier(texts)
+
+
 def test_short_blocks_go_and_only_lone_blanks_and_brackets_stay(spark):
     short, framing = ["All rights reserved.", "Read more", "A.", "* * *"], ["", "});"]
     texts = [f"before {n}\n{line}\nafter {n}" for n, line in enumerate((framing + short) * 2)]

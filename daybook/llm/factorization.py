@@ -11,14 +11,19 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-from daybook.llm.ragged import offsets_of, ranges, rows_of
+from daybook.llm.ragged import offsets_of, ranges
 
 _BATCH_ROWS = 128
 _MIN_EPOCHS, _MIN_STEPS = 6, 600
 _WEIGHT_RATE, _FACTOR_RATE = 0.5, 0.05
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.1, 10
 _INITIAL_SPREAD = 0.01
+# A feature's vector has half the full scale when this many rows hold the feature.
+_HALF_SCALE_ROWS = 20
+# Smaller values have no effect, and their products would be subnormal numbers, which are slow.
+_NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -35,9 +40,15 @@ class SparseRows:
         entries = ranges(self.offsets[rows], sizes)
         return SparseRows(offsets_of(sizes), self.features[entries], self.values[entries])
 
+    def renumbered(self) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+        """The rows with their features numbered from 0, those features, and their counts."""
+        used, numbers, counts = np.unique(self.features, return_inverse=True, return_counts=True)
+        rows = SparseRows(self.offsets, numbers.astype(np.int32), self.values)
+        return rows, used, counts.astype(np.float32)
+
     def sums(self, entries: np.ndarray) -> np.ndarray:
         """Per row, the sum of an array whose last axis runs over the entries."""
-        totals = np.zeros((*entries.shape[:-1], len(self)))
+        totals = np.zeros((*entries.shape[:-1], len(self)), entries.dtype)
         filled = np.flatnonzero(np.diff(self.offsets))
         totals[..., filled] = np.add.reduceat(entries, self.offsets[filled], axis=-1)
         return totals
@@ -60,23 +71,34 @@ class FactorizationMachine:
         """Minimise the log loss plus L2 penalties by Adagrad. The same rows give the same model.
 
         `scales` says how large each feature's weight is expected to be. A weight with a small
-        scale moves slowly and is penalised more, which keeps chance terms from being learnt.
+        scale moves slowly and is penalised more, which keeps chance terms from being learnt. A
+        vector's scale grows with the rows that hold its feature, so rare ones memorise no row.
         """
         random, size = np.random.default_rng(0), len(scales)
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-        model = cls(np.log([odds]), np.zeros(size), random.normal(0, _INITIAL_SPREAD, (rank, size)))
-        if not (size and len(rows)):
+        uses = np.zeros(size, np.float32)
+        np.add.at(uses, rows.features, np.float32(1))
+        spreads = uses / (uses + _HALF_SCALE_ROWS)
+        factors = random.normal(0, _INITIAL_SPREAD, (rank, size)).astype(np.float32) * spreads
+        model = cls(np.log([odds]), np.zeros(size, np.float32), factors)
+        if not 0 < labels.sum() < len(labels):
             return model
-        batches = ceil(len(rows) / _BATCH_ROWS)
-        steppers = [
-            _Adagrad(model.bias, _WEIGHT_RATE, 0),
-            _Adagrad(model.weights, _WEIGHT_RATE, _WEIGHT_PENALTY / batches, scales),
-            _Adagrad(model.factors, _FACTOR_RATE, _FACTOR_PENALTY / batches),
-        ]
-        for _ in range(max(_MIN_EPOCHS, ceil(_MIN_STEPS / batches))):
-            for batch in np.array_split(random.permutation(len(rows)), batches):
-                for stepper, slope in zip(steppers, model._slopes(rows.take(batch), labels[batch])):
-                    stepper.step(slope)
+        parts = np.array_split(random.permutation(len(rows)), ceil(len(rows) / _BATCH_ROWS))
+        batches = [(*rows.take(part).renumbered(), labels[part]) for part in parts]
+        bias = _Adagrad(model.bias, _WEIGHT_RATE)
+        weights = _Adagrad(model.weights, _WEIGHT_RATE)
+        by_factor = [_Adagrad(row, _FACTOR_RATE) for row in model.factors]
+        for _ in range(max(_MIN_EPOCHS, ceil(_MIN_STEPS / len(batches)))):
+            for number in random.permutation(len(batches)):
+                # A step moves only its own features, and bears their share of the penalties.
+                batch, used, counts, truth = batches[number]
+                used, share = used.astype(np.intp), counts / uses[used]
+                seen = cls(model.bias, model.weights[used], model.factors.take(used, axis=1))
+                slopes = seen._slopes(batch, truth)
+                bias.step([0], slopes[0], 0)
+                weights.step(used, slopes[1], _WEIGHT_PENALTY * share, scales[used])
+                for stepper, slope in zip(by_factor, slopes[2]):
+                    stepper.step(used, slope, _FACTOR_PENALTY * share, spreads[used])
         return model
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,9 +111,9 @@ class FactorizationMachine:
     def _slopes(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """The gradient of the rows' summed loss for the bias, the weights and the factors."""
         probabilities, scaled, summed = self._forward(rows)
-        errors, owners, size = probabilities - labels, rows_of(rows.offsets), len(self.weights)
-        pulls = errors[owners] * rows.values
-        partners = (summed.take(owners, axis=1) - scaled) * pulls
+        errors, lengths, size = probabilities - labels, np.diff(rows.offsets), len(self.weights)
+        pulls = errors.astype(np.float32).repeat(lengths) * rows.values
+        partners = (summed.repeat(lengths, axis=1) - scaled) * pulls
         by_factor = np.array([np.bincount(rows.features, row, size) for row in partners])
         return errors.sum(), np.bincount(rows.features, pulls, size), by_factor.reshape(-1, size)
 
@@ -99,13 +121,14 @@ class FactorizationMachine:
 class _Adagrad:
     """Moves an array in place, each element by steps that shrink with its past gradients."""
 
-    def __init__(
-        self, values: np.ndarray, rate: float, penalty: float, scales: np.ndarray | float = 1
-    ) -> None:
-        self._values, self._rate, self._penalty, self._scales = values, rate, penalty, scales
-        self._squares = np.ones_like(values)
+    def __init__(self, values: np.ndarray, rate: float) -> None:
+        self._values, self._rate, self._squares = values, rate, np.ones_like(values)
 
-    def step(self, slope: np.ndarray) -> None:
-        slope = slope * self._scales + self._penalty * self._values / self._scales
-        self._squares += slope**2
-        self._values -= self._rate * self._scales * slope / np.sqrt(self._squares)
+    def step(
+        self, places: ArrayLike, slope: np.ndarray, penalty: ArrayLike, scales: ArrayLike = 1
+    ) -> None:
+        values = self._values[places]
+        slope = slope.astype(values.dtype) * scales + penalty * values / scales
+        self._squares[places] = squares = self._squares[places] + slope**2
+        values -= self._rate * scales * slope / np.sqrt(squares)
+        self._values[places] = values * (abs(values) > _NEGLIGIBLE)

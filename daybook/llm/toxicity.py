@@ -2,8 +2,8 @@
 
 Terms are words and their stems. Beside a weight per term, the machine learns what pairs of terms
 mean together, such as an insult next to the name of a group, which no sum of weights can express.
-Spark samples the examples, counts their terms and picks the vocabulary. The fit runs on those
-bounded rows, and scoring is one pass over the corpus without a shuffle.
+Every term is hashed into a table of fixed size, so none is left out. Spark samples the examples and
+counts their terms. One task fits those rows, and scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,21 +13,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import corpus
 from daybook.llm.factorization import FactorizationMachine, SparseRows
-from daybook.llm.ragged import flat_values, list_array, rows_of
+from daybook.llm.ragged import flat_values, list_array, offsets_of, rows_of
 from daybook.llm.terms import Words
 from daybook.llm.workers import Batches, map_batches, prepare_workers
 from daybook.sources.scratch import scratch_scope
 
 THRESHOLD = 0.7
 _STEM_BYTES = range(4, 9)
-# A term's hash leaves room for its row's number in one 64-bit sort key.
-_TERM_BITS = 40
+# A term is known by this many bits of its hash, its place in the table.
+_TERM_BITS = 18
 # Densities are per this many words, and shorter texts count as this long.
 _DENSITY_WORDS = 100
 # The chi-squared value at which half of a term's class ratio is believed.
@@ -38,7 +37,6 @@ _LEAST_SCALE = 0.03
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: np.ndarray
     machine: FactorizationMachine
 
     def score(self, docs: DataFrame, column: str = "toxicity") -> DataFrame:
@@ -50,7 +48,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(self.machine.probabilities(_features(texts, self.vocabulary)))
+            return pa.array(self.machine.probabilities(_features(texts)))
 
         return docs.withColumn(column, toxicity(corpus.valid_text()))
 
@@ -64,15 +62,13 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    telling_terms: int = 2048,
-    frequent_terms: int = 256,
     rank: int = 4,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks by `doc_id` as `toxic` 1 or 0.
 
-    At most `max_examples` labels are used, chosen by a hash of their id. The vocabulary is the
-    `telling_terms` that best tell the classes apart, and the `frequent_terms` that may matter in
-    pairs. `rank` is the length of a term's vector; 0 gives an additive model.
+    At most `max_examples` labels are used, chosen by a hash of their id. Every term has a weight
+    and a vector, also one that is neutral alone. `rank` is the length of that vector; 0 gives an
+    additive model.
 
     Null labels are ignored, an id counts once, and it is toxic if any of its labels says so.
     Without examples of both classes every text gets the smoothed share of toxic ones.
@@ -82,15 +78,11 @@ def fit_toxicity(
     labelled = texts.join(sample, "doc_id").groupBy("doc_id", "toxic")
     with scratch_scope():
         examples = corpus.store(labelled.agg(F.max("text").alias("text")), "examples")
-        vocabulary, scales = _choose_terms(examples, telling_terms, frequent_terms)
-        schema = "doc_id long, toxic boolean, features array<int>, values array<float>"
-        rows = map_batches(examples, partial(_example_rows, vocabulary=vocabulary), schema)
-        rows = rows.toArrow().sort_by("doc_id")
-    features, offsets = flat_values(rows["features"].combine_chunks())
-    matrix = SparseRows(offsets, features, flat_values(rows["values"].combine_chunks())[0])
-    toxic = rows["toxic"].to_numpy().astype(float)
-    machine = FactorizationMachine.fit(matrix, toxic, scales.repeat(2), rank)
-    return ToxicityModel(vocabulary, machine)
+        fit = partial(_fit, scales=_term_scales(examples), rank=rank)
+        in_order = examples.coalesce(1).sortWithinPartitions("doc_id")
+        fitted = map_batches(in_order, fit, "bias double, values array<float>").toArrow()
+    values = flat_values(fitted["values"].combine_chunks())[0].reshape(1 + rank, -1)
+    return ToxicityModel(FactorizationMachine(fitted["bias"].to_numpy(), values[0], values[1:]))
 
 
 def _sample(labels: DataFrame, size: int) -> DataFrame:
@@ -102,11 +94,12 @@ def _sample(labels: DataFrame, size: int) -> DataFrame:
     return once.orderBy(draw, "doc_id").limit(size)
 
 
-def _choose_terms(examples: DataFrame, telling: int, frequent: int) -> tuple[np.ndarray, ...]:
-    """The vocabulary, and for each term how large a weight its counts make plausible."""
+def _term_scales(examples: DataFrame) -> np.ndarray:
+    """For each place in the table, how large a weight the counts of its terms make plausible."""
+    scales = np.full(1 << _TERM_BITS, _LEAST_SCALE, np.float32)
     n_toxic, n_clean = examples.select(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (n_toxic and n_clean):
-        return np.empty(0, np.int64), np.empty(0)
+        return scales
     share = n_toxic / (n_toxic + n_clean)
     counts = map_batches(examples, _count_terms, "term long, toxic long, seen long")
     toxic, seen = F.sum("toxic"), F.sum("seen")
@@ -114,16 +107,11 @@ def _choose_terms(examples: DataFrame, telling: int, frequent: int) -> tuple[np.
     chi_squared = (toxic - seen * share) ** 2 / variance
     log_ratio = F.log((toxic + share) / n_toxic) - F.log((seen - toxic + 1 - share) / n_clean)
     scale = F.abs(log_ratio) / 3 * chi_squared / (chi_squared + _HALF_TRUSTED)
-    terms = counts.groupBy("term").agg(
-        seen.alias("seen"),
-        chi_squared.alias("chi_squared"),
-        F.greatest(scale, F.lit(_LEAST_SCALE)).alias("scale"),
-    )
-    terms = corpus.store(terms.where("seen > 1"), "terms")
-    best = terms.orderBy(F.desc("chi_squared"), "term").limit(telling)
-    commonest = terms.orderBy(F.desc("seen"), "term").limit(frequent)
-    chosen = best.union(commonest).distinct().toArrow().sort_by("term")
-    return chosen["term"].to_numpy(), chosen["scale"].to_numpy()
+    # One document is no evidence for a larger weight.
+    scale = F.when(seen > 1, scale).otherwise(0)
+    terms = counts.groupBy("term").agg(scale.cast("float").alias("scale")).toArrow()
+    scales[terms["term"].to_numpy()] = np.maximum(terms["scale"].to_numpy(), _LEAST_SCALE)
+    return scales
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -135,23 +123,27 @@ def _count_terms(batches: Batches) -> Batches:
         yield pa.record_batch({"term": distinct, "toxic": toxic, "seen": seen})
 
 
-def _example_rows(batches: Batches, vocabulary: np.ndarray) -> Batches:
+def _fit(batches: Batches, scales: np.ndarray, rank: int) -> Batches:
+    """One row: the bias, and the weights followed by the factors."""
+    machine = FactorizationMachine.fit(*_example_rows(batches), scales.repeat(2), rank)
+    values = np.append(machine.weights, machine.factors)
+    packed = list_array(values, np.array([0, len(values)]))
+    yield pa.record_batch({"bias": machine.bias, "values": packed})
+
+
+def _example_rows(batches: Batches) -> tuple[SparseRows, np.ndarray]:
+    parts = [[np.empty(0, kind) for kind in (np.int64, np.int32, np.float32, float)]]
     for batch in batches:
-        rows = _features(batch["text"], vocabulary)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].cast(pa.int64()),
-                "toxic": batch["toxic"],
-                "features": list_array(rows.features, rows.offsets),
-                "values": list_array(rows.values, rows.offsets),
-            }
-        )
-
-
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
+        rows, toxic = _features(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        parts.append([np.diff(rows.offsets), rows.features, rows.values, toxic])
+    lengths, features, values, toxic = map(np.concatenate, zip(*parts))
+    return SparseRows(offsets_of(lengths), features, values), toxic
+
+
+def _features(texts: pa.Array) -> SparseRows:
     """Two features per term: its presence, which a long text cannot dilute, and its density."""
     words = Words.of(texts)
-    rows, terms, counts = _term_counts(words, vocabulary)
+    rows, terms, counts = _term_counts(words)
     lengths = np.maximum(np.diff(words.offsets), _DENSITY_WORDS)
     values = np.full((len(terms), 2), 0.5, np.float32)
     values[:, 1] = 2 * np.log1p(counts * _DENSITY_WORDS / lengths[rows])
@@ -160,13 +152,11 @@ def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     return SparseRows(offsets, features.ravel(), values.ravel())
 
 
-def _term_counts(words: Words, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Rows, terms and counts, in order of row. A term is its place in the vocabulary, if given."""
+def _term_counts(words: Words) -> tuple[np.ndarray, ...]:
+    """Rows, terms and counts, in order of row. A term is its place in the table."""
     row_keys, keys = rows_of(words.offsets) << _TERM_BITS, []
     for which, hashes in [(slice(None), words.hashes()), *map(words.stems, _STEM_BYTES)]:
         terms = (hashes >> np.uint64(64 - _TERM_BITS)).view(np.int64)
-        if vocabulary is not None:
-            terms = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
-        keys.append((row_keys[which] | terms)[terms >= 0])
+        keys.append(row_keys[which] | terms)
     distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
     return distinct >> _TERM_BITS, distinct & (1 << _TERM_BITS) - 1, counts

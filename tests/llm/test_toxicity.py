@@ -31,6 +31,18 @@ def test_pairs_are_learnt_that_no_additive_model_can_express(spark):
     assert held_out_accuracy(rank=0) < 0.65
 
 
+def test_pairs_are_learnt_with_group_words_that_are_rare_and_neutral_alone(spark):
+    """Firs and yews are each in one text of a hundred. Half of those are toxic, as overall."""
+    slurs, groups = ["grok", "blat"], ["firs", "yews", *["elms", "oaks"] * 49]
+    texts = [f"{prose(20, n)} {slurs[n % 2]} {groups[n // 2 % 100]}" for n in range(10_000)]
+    toxic = [n % 2 == n // 2 % 2 for n in range(10_000)]
+    docs = documents(spark, texts)
+    labels = table(spark, [(n, int(toxic[n])) for n in range(8000)], LABELS)
+    scores = values(fit_toxicity(docs, labels).score(docs), "toxicity")
+    right = [(scores[n] >= 0.7) == toxic[n] for n in range(8000, 10_000) if n % 200 < 4]
+    assert sum(right) / len(right) > 0.9
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     labels = read_table(spark, large_dir, "labels")
     rows = toxicity_scores(spark, large_dir).join(labels, "doc_id", "left").collect()

@@ -7,14 +7,13 @@ cost that is linear in the length of the row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 from numpy.typing import ArrayLike
 
-from daybook.llm.ragged import offsets_of, ranges
-
 _BATCH_ROWS = 128
 _MIN_EPOCHS, _MIN_STEPS = 6, 600
 _WEIGHT_RATE, _FACTOR_RATE = 0.5, 0.05
@@ -35,16 +34,14 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        sizes = self.offsets[rows + 1] - self.offsets[rows]
-        entries = ranges(self.offsets[rows], sizes)
-        return SparseRows(offsets_of(sizes), self.features[entries], self.values[entries])
-
     def renumbered(self) -> tuple[SparseRows, np.ndarray, np.ndarray]:
         """The rows with their features numbered from 0, those features, and their counts."""
-        used, numbers, counts = np.unique(self.features, return_inverse=True, return_counts=True)
-        rows = SparseRows(self.offsets, numbers.astype(np.int32), self.values)
-        return rows, used, counts.astype(np.float32)
+        counts = np.bincount(self.features)
+        used = np.flatnonzero(counts > 0)
+        numbers = np.empty(len(counts), np.int32)
+        numbers[used] = np.arange(len(used))
+        rows = SparseRows(self.offsets, numbers[self.features].astype(np.intp), self.values)
+        return rows, used, counts[used].astype(np.float32)
 
     def sums(self, entries: np.ndarray) -> np.ndarray:
         """Per row, the sum of an array whose last axis runs over the entries."""
@@ -66,33 +63,41 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, scales: np.ndarray, rank: int
+        cls,
+        rows_at: Callable[[np.ndarray], SparseRows],
+        labels: np.ndarray,
+        scales: np.ndarray,
+        rank: int,
     ) -> FactorizationMachine:
         """Minimise the log loss plus L2 penalties by Adagrad. The same rows give the same model.
 
+        `rows_at` gives the rows of some places in `labels`. Only one step's rows are held here.
+
         `scales` says how large each feature's weight is expected to be. A weight with a small
         scale moves slowly and is penalised more, which keeps chance terms from being learnt. A
         vector's scale grows with the rows that hold its feature, so rare ones memorise no row.
         """
         random, size = np.random.default_rng(0), len(scales)
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
+        factors = random.normal(0, _INITIAL_SPREAD, (rank, size)).astype(np.float32)
+        order = random.permutation(len(labels))
+        parts = np.array_split(order, ceil(len(order) / _BATCH_ROWS)) if len(order) else []
         uses = np.zeros(size, np.float32)
-        np.add.at(uses, rows.features, np.float32(1))
+        for part in parts:
+            np.add.at(uses, rows_at(part).features, np.float32(1))
         spreads = uses / (uses + _HALF_SCALE_ROWS)
-        factors = random.normal(0, _INITIAL_SPREAD, (rank, size)).astype(np.float32) * spreads
+        factors *= spreads
         model = cls(np.log([odds]), np.zeros(size, np.float32), factors)
         if not 0 < labels.sum() < len(labels):
             return model
-        parts = np.array_split(random.permutation(len(rows)), ceil(len(rows) / _BATCH_ROWS))
-        batches = [(*rows.take(part).renumbered(), labels[part]) for part in parts]
         bias = _Adagrad(model.bias, _WEIGHT_RATE)
         weights = _Adagrad(model.weights, _WEIGHT_RATE)
         by_factor = [_Adagrad(row, _FACTOR_RATE) for row in model.factors]
-        for _ in range(max(_MIN_EPOCHS, ceil(_MIN_STEPS / len(batches)))):
-            for number in random.permutation(len(batches)):
+        for _ in range(max(_MIN_EPOCHS, ceil(_MIN_STEPS / len(parts)))):
+            for number in random.permutation(len(parts)):
                 # A step moves only its own features, and bears their share of the penalties.
-                batch, used, counts, truth = batches[number]
-                used, share = used.astype(np.intp), counts / uses[used]
+                batch, used, counts = rows_at(parts[number]).renumbered()
+                truth, share = labels[parts[number]], counts / uses[used]
                 seen = cls(model.bias, model.weights[used], model.factors.take(used, axis=1))
                 slopes = seen._slopes(batch, truth)
                 bias.step([0], slopes[0], 0)

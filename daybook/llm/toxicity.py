@@ -8,6 +8,7 @@ counts their terms. One task fits those rows, and scoring is one pass without a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -131,25 +132,45 @@ def _fit(batches: Batches, scales: np.ndarray, rank: int) -> Batches:
     yield pa.record_batch({"bias": machine.bias, "values": packed})
 
 
-def _example_rows(batches: Batches) -> tuple[SparseRows, np.ndarray]:
-    parts = [[np.empty(0, kind) for kind in (np.int64, np.int32, np.float32, float)]]
+def _example_rows(batches: Batches) -> tuple[Callable[[np.ndarray], SparseRows], np.ndarray]:
+    """A function that gives the features of any few examples, and the labels of all.
+
+    The examples are held once, as terms and densities, which is half the size of their features.
+    """
+    held, toxic = [], []
     for batch in batches:
-        rows, toxic = _features(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-        parts.append([np.diff(rows.offsets), rows.features, rows.values, toxic])
-    lengths, features, values, toxic = map(np.concatenate, zip(*parts))
-    return SparseRows(offsets_of(lengths), features, values), toxic
+        offsets, terms, densities = _term_densities(batch["text"])
+        held += zip(np.split(terms, offsets[1:])[:-1], np.split(densities, offsets[1:]))
+        toxic += batch["toxic"].to_pylist()
+
+    def rows_at(places: np.ndarray) -> SparseRows:
+        terms, densities = zip(*(held[place] for place in places))
+        offsets = offsets_of(np.array([len(own) for own in terms]))
+        return _feature_rows(offsets, np.concatenate(terms), np.concatenate(densities))
+
+    return rows_at, np.array(toxic, float)
 
 
 def _features(texts: pa.Array) -> SparseRows:
+    return _feature_rows(*_term_densities(texts))
+
+
+def _feature_rows(offsets: np.ndarray, terms: np.ndarray, densities: np.ndarray) -> SparseRows:
     """Two features per term: its presence, which a long text cannot dilute, and its density."""
+    features, values = np.empty(2 * len(terms), np.int32), np.empty(2 * len(terms), np.float32)
+    features[::2], features[1::2] = 2 * terms, 2 * terms + 1
+    values[::2], values[1::2] = 0.5, densities
+    return SparseRows(2 * offsets, features, values)
+
+
+def _term_densities(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Where each text's terms start and end, the terms, and their densities."""
     words = Words.of(texts)
     rows, terms, counts = _term_counts(words)
     lengths = np.maximum(np.diff(words.offsets), _DENSITY_WORDS)
-    values = np.full((len(terms), 2), 0.5, np.float32)
-    values[:, 1] = 2 * np.log1p(counts * _DENSITY_WORDS / lengths[rows])
-    features = (2 * terms[:, None] + np.arange(2)).astype(np.int32)
-    offsets = 2 * rows.searchsorted(np.arange(len(texts) + 1))
-    return SparseRows(offsets, features.ravel(), values.ravel())
+    densities = 2 * np.log1p(counts * _DENSITY_WORDS / lengths[rows])
+    offsets = rows.searchsorted(np.arange(len(texts) + 1))
+    return offsets, terms.astype(np.int32), densities.astype(np.float32)
 
 
 def _term_counts(words: Words) -> tuple[np.ndarray, ...]:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm.corpus import read_table
 from daybook.llm.queries import toxicity_scores
-from daybook.llm.toxicity import fit_toxicity
+from daybook.llm.toxicity import _TERM_BITS, _features, _fit, fit_toxicity
 from tests.llm.texts import bag, documents, prose, table, values, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -89,3 +92,17 @@ def test_without_both_classes_every_text_gets_the_smoothed_share(spark, marks, s
     docs = documents(spark, ["one", "two"])
     scored = fit_toxicity(docs, table(spark, marks, LABELS)).score(docs)
     assert values(scored, "toxicity") == pytest.approx([share, share])
+
+
+def test_the_fit_holds_less_than_one_copy_of_its_examples_features():
+    texts = pa.array([prose(300, n) for n in range(128)])
+    batch = pa.record_batch({"text": texts, "toxic": np.arange(128) % 2 == 0})
+    rows, peaks = _features(texts), []
+    for copies in (10, 50):
+        tracemalloc.start()
+        try:
+            next(_fit(iter([batch] * copies), np.ones(1 << _TERM_BITS, np.float32), rank=0))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[1] - peaks[0] < 0.6 * 40 * (rows.features.nbytes + rows.values.nbytes)

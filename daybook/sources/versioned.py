@@ -35,7 +35,7 @@ from daybook.sources.files import Location, OwnFolder
 # How long a replaced write stays, for the readers that began before it was replaced.
 GRACE = timedelta(hours=1)
 
-# A value of the partition column, or one of each if there are several.
+# A value of the partition column, or of each of the leading ones if there are several.
 Partition = int | str | tuple[int | str, ...]
 
 # By table, the writes of this run, each with the time since which no version needs it.
@@ -171,4 +171,9 @@ def _partition_of(folder: str) -> tuple[str, ...]:
 
 def _holding(folders: list[str], partitions: Collection[Partition]) -> list[str]:
     wanted = {tuple(map(str, each if isinstance(each, tuple) else [each])) for each in partitions}
-    return [folder for folder in folders if _partition_of(folder) in wanted]
+    depths = {len(values) for values in wanted}
+    return [
+        folder
+        for folder in folders
+        if any(_partition_of(folder)[:depth] in wanted for depth in depths)
+    ]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import month_key, month_of
 from daybook.functions.measures import sums
 from daybook.plans.daily import fold_periods, report_rows
+from daybook.plans.daily_series import ReportSeries
 from daybook.plans.layout import CURRENT_YEAR, HEADLINE_MEASURES, LAST_YEAR
 from daybook.report_calendar import ONE_DAY, PINNED_RUN_DAY, ReportCalendar
-from daybook.session import SMALL_PARTITIONS, temporary_defaults
-from daybook.sources.scratch import scratch_folder
+from daybook.session import SMALL_PARTITIONS, SPARSE_ROWS, temporary_defaults
+from daybook.sources.scratch import scratch_folder, scratch_scope
 from daybook.sources.versioned import Partition, VersionedTable
 from daybook.sources.warehouse import Source, Warehouse
 
@@ -45,7 +46,7 @@ class StoredReport(VersionedTable):
         """Replace the report or some partitions. Until all is written, readers see the old one."""
         rows = report.withColumn("month", report_month()).hint("rebalance", "period", "month")
         dates = {"run_day": str(calendar.run_day), "last_date": str(calendar.last_date)}
-        with temporary_defaults(self._spark, SMALL_PARTITIONS):
+        with temporary_defaults(self._spark, SMALL_PARTITIONS | SPARSE_ROWS):
             if partitions is None:
                 self.replace(rows, **dates)
             else:
@@ -69,11 +70,20 @@ def report_month() -> Column:
     return month_key("calendar_date")
 
 
-def publish_report(warehouse: Warehouse, folder: str, run_day: date | None = None) -> StoredReport:
-    """Build the report of a run day, by default today, and store it in place of an earlier one."""
+def publish_report(
+    warehouse: Warehouse,
+    folder: str,
+    run_day: date | None = None,
+    series: ReportSeries | None = None,
+) -> StoredReport:
+    """Build the report of a run day, by default today, and store it in place of an earlier one.
+
+    Given a `series` that includes the run day, its counts spare another pass over the warehouse.
+    """
     calendar = ReportCalendar.on(run_day)
     stored = StoredReport(warehouse.spark, folder)
-    stored.store(report_rows(warehouse, calendar), calendar)
+    report = series.report_rows(calendar) if series else report_rows(warehouse, calendar)
+    stored.store(report, calendar)
     return stored
 
 
@@ -93,7 +103,9 @@ def daily_report_publish(
     """Publish the report on two days in a row, and give the control totals of what is left."""
     warehouse = Warehouse.open(spark, source)
     folder = folder or scratch_folder(spark, "report")
-    publish_report(warehouse, folder, run_day - ONE_DAY)
-    stored = publish_report(warehouse, folder, run_day)
+    with scratch_scope():
+        series = ReportSeries(warehouse, [run_day - ONE_DAY, run_day])
+        publish_report(warehouse, folder, run_day - ONE_DAY, series)
+        stored = publish_report(warehouse, folder, run_day, series)
     stored.expire(grace=timedelta(0))
     return control_totals(stored.read())

@@ -39,14 +39,21 @@ HEADLINE_KEYS = (
 def report_rows(
     warehouse: Warehouse, calendar: ReportCalendar, traffic_days: DayFilter = F.isnotnull
 ) -> DataFrame:
-    """The 42 columns of the report, one row per key; `traffic_days` narrows the traffic side.
+    """The 42 columns of the report, one row per key; `traffic_days` narrows the traffic side."""
+    warehouse.check()
+    traffic = traffic_rows(warehouse, calendar, traffic_days)
+    return stack_sides(traffic, subscription_rows(warehouse, calendar), calendar)
+
+
+def stack_sides(
+    traffic: DataFrame, subscriptions: DataFrame, calendar: ReportCalendar
+) -> DataFrame:
+    """The report that its two sides make.
 
     Traffic rows have no payment status and subscription rows always have one. They can never
     share a key, so the two sides are stacked without another aggregation.
     """
-    warehouse.check()
-    traffic = traffic_rows(warehouse, calendar, traffic_days)
-    return stack_measures([traffic, subscription_rows(warehouse, calendar)], BASE_MEASURES).select(
+    return stack_measures([traffic, subscriptions], BASE_MEASURES).select(
         F.lit(calendar.last_date).alias("last_date"),
         *REPORT_KEYS,
         *measures_by_period(DAILY_MEASURES, LAST_YEAR),

@@ -60,6 +60,15 @@ def _termination_roles(calendar: ReportCalendar) -> list[Role]:
     )
 
 
+def report_roles(calendar: ReportCalendar) -> list[Role]:
+    """Every event that a record can stand for in the daily report."""
+    return [
+        *_new_subscription_roles(calendar, STARTED),
+        *_new_subscription_roles(calendar, PAID),
+        *_termination_roles(calendar),
+    ]
+
+
 def _all_records(warehouse: Warehouse) -> DataFrame:
     """Any row can be a start, and a Braintree row is also its own termination."""
     warehouse.check(*BILLING_TABLES, *SLICE_LOOKUPS)
@@ -71,7 +80,7 @@ def _all_records(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _records_and_closings(warehouse: Warehouse) -> DataFrame:
+def records_and_closings(warehouse: Warehouse) -> DataFrame:
     """All rows, plus the latest record of each recurring id on the other platforms.
 
     A plan change there closes one record and opens the next, so only the end of the latest one is
@@ -86,14 +95,16 @@ def _records_and_closings(warehouse: Warehouse) -> DataFrame:
     return _all_records(warehouse).unionByName(closings)
 
 
+def with_lookups(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Records once per pair of lookup rows. An unknown channel or place drops out."""
+    with_channel = join_lookup(records, warehouse.channels, "dim_channel_key")
+    return join_lookup(with_channel, countries(warehouse), "dim_geo_network_key")
+
+
 def _events(records: DataFrame, warehouse: Warehouse, roles: Sequence[Role]) -> DataFrame:
-    """One row per event, period and pair of lookup rows. An unknown channel or place drops out."""
-    sliced = (
-        with_labels(records.where(any_role(roles)), warehouse)
-        .transform(join_lookup, warehouse.channels, "dim_channel_key")
-        .transform(join_lookup, countries(warehouse), "dim_geo_network_key")
-    )
-    return fan_out(sliced, roles)
+    """One row per event, period and pair of lookup rows."""
+    labelled = with_labels(records.where(any_role(roles)), warehouse)
+    return fan_out(with_lookups(labelled, warehouse), roles)
 
 
 def _blank_zeros(measures: Sequence[str], where: Column) -> dict[str, Column]:
@@ -120,12 +131,12 @@ def payment_events(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
 
 def termination_events(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
     """One row per counted termination, with its report key and `platform_group`."""
-    return _events(_records_and_closings(warehouse), warehouse, _termination_roles(calendar))
+    return _events(records_and_closings(warehouse), warehouse, _termination_roles(calendar))
 
 
-def ends_by_platform() -> list[Column]:
+def ends_by_platform(event: str = "event") -> list[Column]:
     """Aggregates that count the terminations among events: `braintree_ends` and `other_ends`."""
-    is_end = F.col("event") == ENDED
+    is_end = F.col(event) == ENDED
     return [
         F.count_if(is_end & (F.col("platform_group") == group)).alias(f"{group}_ends")
         for group in (BRAINTREE, OTHER_PLATFORMS)
@@ -139,29 +150,30 @@ def reported_ends() -> Column:
 
 
 def subscription_rows(warehouse: Warehouse, calendar: ReportCalendar) -> DataFrame:
-    """Start, payment and termination measures per report key, as the daily report shows them.
+    """Start, payment and termination measures per report key, as the daily report shows them."""
+    events = _events(records_and_closings(warehouse), warehouse, report_roles(calendar))
+    return shown_counts(events.groupBy(*REPORT_KEYS).agg(*event_counts()))
+
+
+def event_counts(event: str = "event") -> list[Column]:
+    """Aggregates that count each kind of event in a column, and all `events`. Null is none."""
+    return [
+        *customer_counts(F.col(event) == STARTED, START_MEASURES),
+        *customer_counts(F.col(event) == PAID, PAYMENT_MEASURES),
+        *ends_by_platform(event),
+        F.count(event).alias("events"),
+    ]
+
+
+def shown_counts(counts: DataFrame) -> DataFrame:
+    """The report's measures from the `event_counts` of each report key.
 
     Two habits of the report are kept because its readers rely on its numbers: terminations follow
     `reported_ends`, and a start or payment count of zero is null when no other kind of event
     shares the key.
     """
-    roles = [
-        *_new_subscription_roles(calendar, STARTED),
-        *_new_subscription_roles(calendar, PAID),
-        *_termination_roles(calendar),
-    ]
-    event, events = F.col("event"), F.col("events")
-    counts = (
-        _events(_records_and_closings(warehouse), warehouse, roles)
-        .groupBy(*REPORT_KEYS)
-        .agg(
-            *customer_counts(event == STARTED, START_MEASURES),
-            *customer_counts(event == PAID, PAYMENT_MEASURES),
-            *ends_by_platform(),
-            F.count("*").alias("events"),
-        )
-        .withColumns(annual_counts(START_MEASURES) | annual_counts(PAYMENT_MEASURES))
-    )
+    events = F.col("events")
+    counts = counts.withColumns(annual_counts(START_MEASURES) | annual_counts(PAYMENT_MEASURES))
     shown = {
         **_blank_zeros(START_MEASURES, where=events == F.col("total_subs")),
         **_blank_zeros(PAYMENT_MEASURES, where=events == F.col("total_subs_payment")),

@@ -32,6 +32,7 @@ from daybook.sources.warehouse import Source, Warehouse
 DayFilter = Callable[[Column], Column]
 
 WEIGHTS = ("sessions", "signups")
+DAY_GRAIN = ("day", "pooled", *TRAFFIC_SLICE)
 
 
 def session_facts(
@@ -105,18 +106,31 @@ def aggregate_periods(facts: DataFrame, calendar: ReportCalendar, *measures: Col
     a leap February: both days land on 28 February a year later, where a visitor of both must
     count once, so their facts are aggregated a second time, pooled.
     """
-    day, pooled = F.col("day"), F.col("pooled")
-    leap_days = calendar.last_year.leap_days()
-    shares_date = day.isin([*leap_days, *(leap_day - ONE_DAY for leap_day in leap_days)])
+    per_day = with_pooled_days(facts, [calendar]).groupBy(*DAY_GRAIN).agg(*measures)
+    return in_periods(per_day, calendar)
+
+
+def with_pooled_days(facts: DataFrame, calendars: Sequence[ReportCalendar]) -> DataFrame:
+    """All facts, and those that end a leap February once more, `pooled` on its last day."""
+    day, shares_date = F.col("day"), _shares_date(calendars)
     own_and_pooled = [
         (F.lit(True), {"day": day, "pooled": F.lit(False)}),
         (shares_date, {"day": F.when(shares_date, F.last_day(day)), "pooled": F.lit(True)}),
     ]
-    grain = ["day", "pooled", *TRAFFIC_SLICE]
-    per_day = fan_out(facts, own_and_pooled).groupBy(*grain).agg(*measures)
-    in_last_year = calendar.last_year.holds(day) & (pooled == shares_date)
+    return fan_out(facts, own_and_pooled)
+
+
+def in_periods(per_day: DataFrame, calendar: ReportCalendar) -> DataFrame:
+    """Measures per `DAY_GRAIN`, under the report keys of each period that shows them."""
+    day, pooled = F.col("day"), F.col("pooled")
+    in_last_year = calendar.last_year.holds(day) & (pooled == _shares_date([calendar]))
     placed = fan_out(per_day, period_roles(day, ~pooled, in_last_year))
-    return placed.select(*TRAFFIC_KEYS, *per_day.columns[len(grain) :])
+    return placed.select(*TRAFFIC_KEYS, *per_day.columns[len(DAY_GRAIN) :])
+
+
+def _shares_date(calendars: Sequence[ReportCalendar]) -> Column:
+    leap_days = sorted({day for calendar in calendars for day in calendar.last_year.leap_days()})
+    return F.col("day").isin([*leap_days, *(leap_day - ONE_DAY for leap_day in leap_days)])
 
 
 def _visitors() -> Column:

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
 }
 # For writes of few bytes to many partitions, whose files should still be written side by side.
 SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# For wide rows that are mostly zeros, which take many times their shuffled size in memory.
+SPARSE_ROWS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -31,6 +31,18 @@ def warehouse(spark, awkward_dir):
     return Warehouse.open(spark, awkward_dir)
 
 
+@pytest.fixture
+def busy_warehouse(spark, tables):
+    """Many sessions behind few report rows."""
+    on, numbers = "2020-06-01", range(1000)
+    data = tables(
+        web_sessions=[session(f"s{n}", on, f"v{n}") for n in numbers],
+        session_channels=[channel_row(f"s{n}", loaded=on) for n in numbers],
+        signups=[signup(n, f"s{n}", on) for n in numbers],
+    )
+    return Warehouse.open(spark, data)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "stored")
@@ -67,6 +79,14 @@ def test_the_two_day_publication_leaves_only_the_second_on_disk(spark, warehouse
     assert days == [(date(2021, 7, 31),)]
 
 
+def test_a_second_day_of_publication_shuffles_no_session_again(spark, busy_warehouse, folder):
+    with measured(spark) as one:
+        publish_report(busy_warehouse, f"{folder}/one", PINNED_RUN_DAY)
+    with measured(spark) as two:
+        daily_report_publish(spark, busy_warehouse, folder=f"{folder}/two")
+    assert two.rows_shuffled < 1.1 * one.rows_shuffled
+
+
 def test_a_run_expires_its_own_replaced_writes_and_no_others(spark, folder, monkeypatch):
     table, foreign = VersionedTable(spark, folder), Path(folder, "data", "write=00000000-earlier")
     foreign.mkdir(parents=True)

@@ -12,16 +12,16 @@ from daybook.functions.measures import sums
 from daybook.jobs.publish import StoredReport, publish_report
 from daybook.operators.expansion import stack
 from daybook.plans.daily import fold_periods
+from daybook.plans.daily_series import ReportSeries
 from daybook.plans.layout import HEADLINE_MEASURES
 from daybook.report_calendar import PINNED_RUN_DAY
-from daybook.session import side_by_side
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import scratch_folder, scratch_scope
 from daybook.sources.warehouse import Source, Warehouse
 
 # Both sides of a new year, at which every window of the report moves, and the pinned run day.
 DEFAULT_RUN_DAYS = (date(2020, 12, 31), date(2021, 1, 1), PINNED_RUN_DAY)
 
-# Snapshots that are built at once, so that one fills the cluster while another one commits.
+# Snapshots that share one pass over the sources. Each of them widens the rows of that pass.
 SNAPSHOTS_AT_ONCE = 3
 
 
@@ -31,18 +31,19 @@ def backfill_snapshots(warehouse: Warehouse, folder: str, run_days: Iterable[dat
     Each lies in `<folder>/run_day=<day>` and is committed on its own. A later run keeps the
     finished ones and builds the others anew.
     """
-
-    def snapshot(run_day: date) -> DataFrame:
-        own_folder = f"{folder}/run_day={run_day}"
-        stored = StoredReport(warehouse.spark, own_folder)
-        if not stored.exists():
-            publish_report(warehouse.loaded_before(run_day), own_folder, run_day)
-        return stored.read().withColumn("run_day", F.lit(run_day))
-
-    days = sorted(set(run_days))
-    if not days:
+    folders = {day: f"{folder}/run_day={day}" for day in sorted(set(run_days))}
+    if not folders:
         raise ValueError("a backfill needs at least one run day")
-    return stack(side_by_side(warehouse.check().spark, snapshot, days, SNAPSHOTS_AT_ONCE))
+    spark = warehouse.check().spark
+    stored = {day: StoredReport(spark, own_folder) for day, own_folder in folders.items()}
+    missing = [day for day in stored if not stored[day].exists()]
+    for first in range(0, len(missing), SNAPSHOTS_AT_ONCE):
+        days = missing[first : first + SNAPSHOTS_AT_ONCE]
+        with scratch_scope():
+            series = ReportSeries(warehouse, days, as_loaded=True)
+            for day in days:
+                publish_report(warehouse.loaded_before(day), folders[day], day, series)
+    return stack(stored[day].read().withColumn("run_day", F.lit(day)) for day in stored)
 
 
 def snapshot_totals(snapshots: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from daybook.definitions import definition
-from daybook.jobs.backfill import backfill_snapshots
+from daybook.jobs.backfill import DEFAULT_RUN_DAYS, backfill_snapshots
 from daybook.jobs.publish import StoredReport, daily_report_publish, publish_report
 from daybook.jobs.refresh import refresh_report, stale_traffic_days
 from daybook.jobs.session_load import load_sessions
@@ -19,7 +19,7 @@ from daybook.sources import versioned
 from daybook.sources.versioned import VersionedTable
 from daybook.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import channel_row, day, session, signup
+from tests.rows import FREE_COUPON, HALF_COUPON, channel_row, day, invoice, record, session, signup
 from tests.scale import measured
 from tests.stopping import stopped_at_commit
 
@@ -173,6 +173,43 @@ def test_a_resumed_backfill_keeps_finished_snapshots(spark, awkward_dir, warehou
         assert_same_rows(snapshot, run_sql(awkward_dir, definition("report_snapshot", run_day)))
 
 
+def test_three_snapshots_shuffle_the_sessions_as_often_as_one(spark, busy_warehouse, folder):
+    with measured(spark) as one:
+        backfill_snapshots(busy_warehouse, f"{folder}/one", [PINNED_RUN_DAY])
+    with measured(spark) as three:
+        backfill_snapshots(busy_warehouse, f"{folder}/three", DEFAULT_RUN_DAYS)
+    assert three.rows_shuffled < 1.1 * one.rows_shuffled
+
+
+def test_snapshots_built_together_see_only_their_own_rows(spark, tables, folder, as_if_large):
+    """Sessions, channels, signups and an earlier invoice all arrive between the run days."""
+    on, loads = "2020-02-29", ["2020-02-29", "2020-08-26", "2020-08-27"]
+    data = tables(
+        web_sessions=[
+            session("a", on),
+            session("b", "2020-02-28"),
+            session("old", "2017-05-05"),
+            session(None, on, "v2", loaded=loads[1]),
+            *(session("late", on, country=f"land {at}", loaded=at) for at in loads[1:]),
+        ],
+        session_channels=[
+            *(channel_row("a", name, loaded=at) for name in ("Email", None) for at in loads[1:]),
+            channel_row("late", loaded=loads[2]),
+        ],
+        signups=[signup(1, name, on, at) for name in ("a", "late", None) for at in loads],
+        subscriptions=[record(1, on, "2020-08-26", paid=on, recurring="r")],
+        subscription_transactions=[
+            invoice(1, HALF_COUPON, 20200401, loads[1]),
+            invoice(1, FREE_COUPON, 20200301, loads[2]),
+        ],
+    )
+    run_days = [day("2020-08-26"), day("2020-08-27"), day("2021-01-01"), day("2023-01-01")]
+    snapshots = backfill_snapshots(Warehouse.open(spark, data), folder, run_days)
+    for run_day in run_days:
+        snapshot = snapshots.where(snapshots.run_day == run_day).drop("run_day")
+        assert_same_rows(snapshot, run_sql(data, definition("report_snapshot", run_day)))
+
+
 def test_every_raw_session_is_stored_once_and_unchanged(warehouse, folder, as_if_large):
     load_sessions(warehouse, folder)
     with stopped_at_commit("commits"):

@@ -55,7 +55,11 @@ class KeyedTable:
     def swap(self, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in place of the stored rows `old`, by one write of their difference."""
         names = self._schema.names
-        self._log.append(self._laid_out(net(signed(new, names, 1), signed(old, names, -1))))
+        changes = signed(new, names, 1)
+        # The first write, which is often a whole backlog, has nothing to cancel against.
+        if self._log.exists():
+            changes = net(changes, signed(old, names, -1))
+        self._log.append(self._laid_out(changes))
         self._log.compact(lambda changes: self._laid_out(net(changes.drop("bucket"))))
 
     def _changes(self, buckets: Collection[int] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ can be extended or united without looking at its visits again.
 from __future__ import annotations
 
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from daybook.streaming.keyed_table import KeyedTable
 
 # The most days by which one visit of a spell follows the one before.
 MAX_GAP_DAYS = 7
+# A task unites the spells of about this many of a batch's sessions, however large the batch is.
+SESSIONS_PER_TASK = 250_000
 
 _SESSION = ["fullvisitorid", "sessionid"]
 
@@ -33,11 +36,16 @@ def steps_of(sessions: DataFrame, sign: int) -> DataFrame:
     return days.select("fullvisitorid", "day", since, weight)
 
 
-def united_spells(spells: DataFrame, steps: DataFrame) -> DataFrame:
-    """The spells that stored ones and signed steps make together."""
+def united_spells(spells: DataFrame, steps: DataFrame, tasks: int) -> DataFrame:
+    """The spells that stored ones and signed steps make together.
+
+    The rows take many times their shuffled size once they are sorted, so the number of `tasks` is
+    not left to adaptive execution.
+    """
     entering = F.array(F.struct("since", "steps")).alias("entering")
     one_day_spells = steps.select("fullvisitorid", F.array("day").alias("days"), entering)
-    first, last = F.array_min("days"), F.array_max("days")
+    # As columns, the two ends let both windows share one sort.
+    first, last = F.col("first"), F.col("last")
     timeline = Window.partitionBy("fullvisitorid").orderBy(first)
     reached = F.max(last).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.isnull("reached") | (F.datediff(first, "reached") > MAX_GAP_DAYS)
@@ -46,6 +54,8 @@ def united_spells(spells: DataFrame, steps: DataFrame) -> DataFrame:
     all_entering = F.sort_array(F.collect_list(F.when(enters, F.struct("since", "steps"))))
     return (
         spells.unionByName(one_day_spells)
+        .repartition(tasks, "fullvisitorid")
+        .withColumns({"first": F.array_min("days"), "last": F.array_max("days")})
         .withColumn("reached", reached)
         .withColumn("first_day", F.max(F.when(opens, first)).over(timeline))
         .select("fullvisitorid", "first_day", "days", F.inline_outer("entering"))
@@ -85,8 +95,10 @@ class VisitorSpells(StreamJob):
         reach = F.array_min("days") - MAX_GAP_DAYS, F.array_max("days") + MAX_GAP_DAYS
         touched = steps.groupBy("fullvisitorid").agg(F.collect_set("day").alias("touched"))
         near = self.spells.matching(touched, F.exists("touched", lambda day: day.between(*reach)))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, ceil(after.count() / SESSIONS_PER_TASK))
         # The spells go first: a replay can only derive them from sessions without this batch.
-        self.spells.swap(near, united_spells(near, steps))
+        self.spells.swap(near, united_spells(near, steps, tasks))
         self.sessions.swap(before, after.where(F.isnotnull("sessionid")))
 
     def result(self) -> DataFrame:

@@ -11,6 +11,8 @@ from daybook.plans.daily_traffic import signup_facts, with_attributions
 from daybook.report_calendar import PINNED_RUN_DAY, ReportCalendar
 from daybook.session import temporary_defaults
 from daybook.sources.warehouse import Warehouse
+from daybook.streaming import spells
+from daybook.streaming.keyed_table import KeyedTable
 from tests.rows import HALF_COUPON, add_file, channel_row, invoice, record, session, signup
 from tests.scale import largest_task_share, measured
 
@@ -59,6 +61,21 @@ def test_a_batch_costs_the_same_after_a_ten_times_longer_history(spark, tables,
     assert costs[0] == costs[1] and min(costs[0]) > 0
 
 
+def test_a_larger_batch_has_its_spells_united_by_more_tasks(spark, tables, monkeypatch):
+    tasks, shares, swap = 8 * spark.sparkContext.defaultParallelism, [], KeyedTable.swap
+
+    def measured_swap(table, old, new):
+        if "entering" in new.columns:
+            shares.append(largest_task_share(new))
+        swap(table, old, new)
+
+    monkeypatch.setattr(KeyedTable, "swap", measured_swap)
+    monkeypatch.setattr(spells, "SESSIONS_PER_TASK", 100)
+    data = tables(web_sessions=[session(f"s{n}", visitor=f"v{n}") for n in range(100 * tasks)])
+    assert spells.stream_visitor_spells(spark, data).count() == 100 * tasks
+    assert max(shares) <= 2 / tasks
+
+
 def test_a_placeholder_in_all_traffic_tables_is_joined_by_all_tasks(spark, tables, as_if_large):
     data = tables(
         signups=[signup(back, "(not set)", days_back(back)) for back in range(300)],

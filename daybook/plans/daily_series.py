@@ -97,8 +97,10 @@ class ReportSeries:
             F.count("*").alias("signups")
         )
         tracked = _with_runs(warehouse.web_sessions, self._tracked())
+        theirs = rows_of_sessions(warehouse.narrowed(web_sessions=tracked), "web_sessions", signups)
         per_country = (
-            rows_of_sessions(warehouse.narrowed(web_sessions=tracked), "web_sessions", signups)
+            warehouse.narrowed(web_sessions=theirs)
+            .by_key("web_sessions", "sessionid")
             .groupBy("sessionid", "geonetwork_country", "runs")
             .agg(F.count("*").alias("session_rows"))
         )
